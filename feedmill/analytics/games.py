@@ -35,12 +35,6 @@ def team_games(games: DataFrame) -> DataFrame:
     )
 
 
-def read_detailed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The matches that have both a summary and details. The league is the summary's."""
-    details = read_table(spark, data_dir, "matches_dim").drop("league_id")
-    return read_table(spark, data_dir, "pro_matches_fact").join(details, "match_id")
-
-
 def read_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per match, the sorted sets of heroes that ``radiant`` and ``dire`` picked; empty without a draft."""
     details = read_table(spark, data_dir, "matches_dim")

@@ -115,17 +115,26 @@ def record_count(payload: Column, path: str = "$") -> Column:
 
 
 def record_texts(text: Column, payload: Column) -> Column:
-    """The records of ``payload``, parsed from ``text``, each as JSON text; null if it has none.
+    """The records of ``payload``, parsed from ``text``, each as JSON text; null if it has none."""
+    in_array = F.zip_with(F.from_json(text, "array<string>"), elements(payload), _spelled)
+    return F.when(is_object(payload), F.array(text)).otherwise(in_array)
 
-    They are cut out of ``text``, because a variant prints ``7.0`` as ``7`` and would make an
-    unfit record fit. Only strings, which lose their quotes that way, are printed anew.
-    """
 
-    def spelled(cut: Column, element: Column) -> Column:
-        return F.when(kind(element).isin("string", "null"), F.to_json(element)).otherwise(cut)
+def member_texts(text: Column, value: Column) -> Column:
+    """The members of the object ``value``, parsed from ``text``, as a map to JSON texts; else null."""
 
-    in_array = F.zip_with(F.from_json(text, "array<string>"), elements(payload), spelled)
-    return F.when(is_object(payload), F.array(text)).otherwise(in_array)
+    def spell_all(cuts: Column) -> Column:
+        def last_cut(name: Column) -> Column:
+            return F.try_element_at(F.filter(cuts, lambda cut: cut["key"] == name), F.lit(-1))["value"]
+
+        return F.transform_values(members(value), lambda name, member: _spelled(last_cut(name), member))
+
+    return bind(F.map_entries(F.from_json(text, "map<string, string>")), spell_all)
+
+
+def scalar_text(scalar: Column) -> Column:
+    """A string, number or boolean column as JSON text."""
+    return F.to_json(scalar.cast("variant"))
 
 
 def array_text(texts: Column) -> Column:
@@ -133,6 +142,12 @@ def array_text(texts: Column) -> Column:
     return F.concat(F.lit("["), F.array_join(texts, ","), F.lit("]"))
 
 
+def object_text(texts: Column) -> Column:
+    """One JSON object out of a map from names to JSON texts."""
+    pairs = F.transform(F.map_entries(texts), lambda pair: F.concat_ws(":", scalar_text(pair["key"]), pair["value"]))
+    return F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}"))
+
+
 def on_one_line(text: Column) -> Column:
     """Valid JSON without line breaks, which in it can only be white space."""
     return F.replace(F.replace(text, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
@@ -142,3 +157,11 @@ def put(entries: Column, **values: Column) -> Column:
     """The map ``entries`` with ``values`` set, replacing earlier values of the same keys."""
     others = F.map_filter(entries, lambda key, _: ~key.isin(*values))
     return F.map_concat(others, *[F.create_map(F.lit(key), value) for key, value in values.items()])
+
+
+def _spelled(cut: Column, value: Column) -> Column:
+    """The text that was cut out for a value, since a variant prints ``7.0`` as ``7`` and would make it fit.
+
+    Only strings, which lose their quotes in the cutting, and nulls are printed anew.
+    """
+    return F.when(kind(value).isin("string", "null"), F.to_json(value)).otherwise(cut)

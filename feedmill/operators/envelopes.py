@@ -17,7 +17,8 @@ EXTRACTED = "Data was extracted successfully"
 BAD_STATUS = "Status code of response is "
 PACKAGED = "Data package created successfully"
 
-BLANK = '{"stage": null, "start_time": null, "end_time": null, "data": [], "logs": {}, "meta": {}}'
+# The members of an envelope that no stage has touched, as JSON texts.
+BLANK = {"stage": "null", "start_time": "null", "end_time": "null", "data": "[]", "logs": "{}", "meta": "{}"}
 
 
 def unpack(lines: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def blocking_reasons() -> Column:
 def with_packages(unpacked: DataFrame) -> DataFrame:
     """Add ``reasons`` and, where there are none, the line's ``packages`` in place of its text."""
     usable = F.array_size("reasons") == 0
-    records = js.record_texts(_data_text(F.col("envelope")), js.at(F.col("document"), "$.data"))
+    records = js.record_texts(F.from_json("envelope", "data string")["data"], js.at(F.col("document"), "$.data"))
     outcome = {
         "packages": F.when(usable, packages_of(records, F.col("data_package_size"))),
         "envelope": F.when(~usable, F.col("envelope")),
@@ -101,38 +102,31 @@ def stamp(lines: DataFrame, stage: str, end_time: Column, **meta: Column) -> Dat
     under the key ``message``. ``meta`` may use the columns that ``unpack`` adds. The result has
     the new ``envelope`` and, as maps, its ``logs`` and ``meta``.
     """
-    nothing = constant({}, "map<string, variant>")
-    old_logs = js.at(F.col("document"), "$.logs")
-    bare_message = F.when(F.isnotnull(js.string(old_logs)), F.create_map(F.lit("message"), old_logs))
-    opened = unpack(lines).withColumns(
-        {
-            "_members": F.coalesce(js.members(F.col("document")), js.members(F.parse_json(F.lit(BLANK)))),
-            "logs": F.coalesce(js.members(old_logs), bare_message, nothing),
-            "meta": F.coalesce(js.members(F.col("document"), "$.meta"), nothing),
-        }
+    document, nothing = F.col("document"), constant({}, "map<string, string>")
+    members = F.coalesce(js.member_texts(F.col("envelope"), document), constant(BLANK, "map<string, string>"))
+    opened = unpack(lines).withColumn("_members", members)
+
+    def inner(name: str) -> Column:
+        return js.member_texts(F.col("_members")[name], js.at(document, f"$.{name}"))
+
+    is_bare = F.isnotnull(js.string(js.at(document, "$.logs")))
+    bare_message = F.when(is_bare, F.create_map(F.lit("message"), F.col("_members")["logs"]))
+    opened = opened.withColumns(
+        {"logs": F.coalesce(inner("logs"), bare_message, nothing), "meta": F.coalesce(inner("meta"), nothing)}
     )
     for key, value in meta.items():
-        with_value = js.put(F.col("meta"), **{key: value.cast("variant")})
+        with_value = js.put(F.col("meta"), **{key: js.scalar_text(value)})
         opened = opened.withColumn("meta", F.when(F.isnotnull(value), with_value).otherwise(F.col("meta")))
 
-    members = js.put(
+    stamped = js.put(
         F.col("_members"),
-        stage=F.lit(stage).cast("variant"),
-        end_time=end_time.cast("variant"),
-        logs=F.to_variant_object("logs"),
-        meta=F.to_variant_object("meta"),
-    )
-    # Records go around the variant, which would respell their numbers.
-    header = F.to_json(F.map_filter(members, lambda key, _: key != "data"))
-    text = F.when(F.isnull("n_records"), F.to_json(members)).otherwise(
-        _with_data(header, _data_text(F.col("envelope")))
+        stage=js.scalar_text(F.lit(stage)),
+        end_time=js.scalar_text(end_time),
+        logs=js.object_text(F.col("logs")),
+        meta=js.object_text(F.col("meta")),
     )
-    stamped = {"stage": F.lit(stage), "end_time": end_time, "envelope": text}
-    return opened.withColumns(stamped).drop("_members", "document")
-
-
-def _data_text(envelope: Column) -> Column:
-    return F.from_json(envelope, "data string")["data"]
+    changes = {"stage": F.lit(stage), "end_time": end_time, "envelope": js.object_text(stamped)}
+    return opened.withColumns(changes).drop("_members", "document")
 
 
 def _line(stage: str, start: Column | str, end: Column | str, logs: Column, meta: Column, data: Column) -> Column:
@@ -143,9 +137,6 @@ def _line(stage: str, start: Column | str, end: Column | str, logs: Column, meta
         logs.alias("logs"),
         meta.alias("meta"),
     )
-    return _with_data(F.to_json(header, js.KEEP_NULLS), F.coalesce(js.on_one_line(data), F.lit("null")))
-
-
-def _with_data(header: Column, data: Column) -> Column:
-    """A non-empty JSON object with the JSON text ``data`` added as it is, without being parsed."""
-    return F.concat(F.regexp_replace(header, r"\}\z", ',"data":'), data, F.lit("}"))
+    # The payload is set into the text as it is, without being parsed and printed again.
+    opening = F.regexp_replace(F.to_json(header, js.KEEP_NULLS), r"\}\z", ',"data":')
+    return F.concat(opening, F.coalesce(js.on_one_line(data), F.lit("null")), F.lit("}"))

@@ -15,7 +15,7 @@ from feedmill.functions.columns import stable_uid
 from feedmill.functions.times import DEFAULT_CLOCK, utc_now
 from feedmill.mappings import Feed
 from feedmill.operators.keyed import among, listed, stack, tally
-from feedmill.operators.packaging import RESPONSE, packages_of
+from feedmill.operators.packaging import RESPONSE, package_count, packages_of
 from feedmill.operators.records import row_key
 from feedmill.operators.requests import REQUEST, feed_requests, was_answered
 from feedmill.plans.extraction import WAVE_SIZE, daily_job_uid, extract, logged_requests
@@ -113,8 +113,12 @@ def _stage_and_load(store: Store, feeds: Sequence[Feed], responses: DataFrame, n
     one = F.lit(1)
     per_key = mapped.groupBy("table_name", row_key(mappings).alias("key")).agg(F.count("*").alias("records"))
     return [
-        responses.select("table_name", one.alias("requests"), was_answered().cast("int").alias("answered")),
-        packages.select("table_name", one.alias("packages")),
+        responses.select(
+            "table_name",
+            one.alias("requests"),
+            was_answered().cast("int").alias("answered"),
+            package_count(F.col("n_records"), F.col("data_package_size")).alias("packages"),
+        ),
         per_key.select(
             "table_name",
             "records",

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.operators.keyed import listed
+from feedmill.operators.upsert import without_bookkeeping
 from feedmill.schemas import TABLES, WAREHOUSE_TABLES
 from feedmill.session import configure
 from feedmill.sources import folders
@@ -30,15 +31,14 @@ def has_table(spark: SparkSession, folder: str, name: str) -> bool:
 
 
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """Read a table under its declared schema, if it has one.
+    """Read a stored table, or plain files under their declared schema if they have one.
 
     Ask for ``spread`` before costly work per row. A table in one file too small to occupy every
     core is then dealt out among them; a larger table is never shuffled for this.
     """
     configure(spark)
-    stored = open_stored(spark, folder, name, schema=TABLES.get(name))
-    if stored.exists():
-        return stored.read()
+    if (stored := open_stored(spark, folder, name)).exists():
+        return without_bookkeeping(stored.read())
     path = f"{folder}/{name}.parquet"
     rows = spark.read.load(path, format="parquet", schema=TABLES.get(name))
     if spread and folders.is_file(spark, path):
