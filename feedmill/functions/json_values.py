@@ -25,6 +25,24 @@ def parse(text: Column) -> Column:
     return bind(sealed, lambda pair: F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, at(pair, "$[0]")))
 
 
+def parse_plain(text: Column, data_type: str) -> Column:
+    """``text`` read straight into ``data_type``, which is several times faster than casting a variant.
+
+    The result is null unless the text is one standard JSON value in which every number, boolean,
+    array and object has just the declared type. Any value passes for a string: see ``surely_string``.
+    """
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit('{"value":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
+    read = F.from_json(sealed, f"value {data_type}, seal bigint, flaw string", strict)
+    return bind(read, lambda whole: F.when(F.isnull(whole["flaw"]) & (whole["seal"] == seal), whole["value"]))
+
+
+def surely_string(text: Column) -> Column:
+    """Whether a string from ``parse_plain`` is null or cannot be the spelling of another kind of value."""
+    return F.isnull(text) | ~text.rlike(r'\A(?:[\[{"]|(?:true|false|-?[0-9.]+(?:[eE][-+]?[0-9]+)?)\z)')
+
+
 def with_document(rows: DataFrame, text_column: str) -> DataFrame:
     """Add ``document``, the parsed ``text_column``.
 

@@ -23,35 +23,50 @@ class ValueType:
     def is_list(self) -> bool:
         return self.column_type.startswith("array")
 
+    def read(self, value: Column) -> Column:
+        """``value`` as this type; null if it does not fit."""
+        return F.when(self.fits(value), F.try_variant_get(value, "$", self.column_type))
 
-def _readable_by(read: Callable[[Column], Column]) -> Check:
-    return lambda value: js.is_null(value) | F.isnotnull(read(value))
 
+def _fits_if(plain: str, check: Check) -> Check:
+    """Nearly every value is stored as ``plain`` or is null, which one cheap look shows. Others need ``check``."""
+    return lambda value: F.when(~F.schema_of_variant(value).isin(plain, "VOID"), check(value)).otherwise(True)
 
-def _list_of(element_fits: Check) -> Check:
-    return lambda value: js.is_null(value) | F.coalesce(F.forall(js.elements(value), element_fits), F.lit(False))
 
+def _all_elements(element_fits: Check) -> Check:
+    return lambda value: F.coalesce(F.forall(js.elements(value), element_fits), F.lit(False))
 
-def _object_of(**member_fits: Check) -> Check:
-    def fits(value: Column) -> Column:
-        result = js.is_object(value)
-        for name, check in member_fits.items():
-            result &= F.forall(F.array(js.at(value, f"$.{name}")), check)
-        return js.is_null(value) | result
 
-    return fits
+def _never(value: Column) -> Column:
+    return F.lit(False)
 
 
-_fits_bigint = _readable_by(js.integer)
-_fits_int = _readable_by(lambda value: js.integer(value).try_cast("int"))
-_fits_boolean = _readable_by(js.boolean)
+_fits_string = _fits_if("STRING", _never)
+_fits_boolean = _fits_if("BOOLEAN", _never)
+_fits_bigint = _fits_if("BIGINT", lambda value: F.isnotnull(js.integer(value)))
+_fits_double = _fits_if("BIGINT", lambda value: F.isnotnull(F.coalesce(js.number(value), js.integer(value))))
+_fits_epoch = _fits_if("VOID", lambda value: F.isnotnull(js.epoch(value)))
+_fits_bigints = _fits_if("ARRAY<BIGINT>", _all_elements(_fits_bigint))
+
+
+def _fits_draft_entry(entry: Column) -> Column:
+    integers = F.forall(F.array(js.at(entry, "$.hero_id"), js.at(entry, "$.team")), _fits_bigint)
+    return js.is_null(entry) | (js.is_object(entry) & integers & _fits_boolean(js.at(entry, "$.is_pick")))
+
+
+def _fits_draft(value: Column) -> Column:
+    shape = _fits_if("ARRAY<OBJECT<hero_id: BIGINT, is_pick: BOOLEAN, team: BIGINT>>", _all_elements(_fits_draft_entry))
+    teams = F.try_variant_get(value, "$", "array<struct<team: bigint>>")["team"]
+    overflows = F.exists(teams, lambda team: ~team.between(-(2**31), 2**31 - 1))
+    return shape(value) & ~overflows.eqNullSafe(True)
+
 
 VALUE_TYPES = {
     "bigint": ValueType("bigint", _fits_bigint),
-    "double": ValueType("double", _readable_by(lambda value: F.coalesce(js.number(value), js.integer(value)))),
-    "string": ValueType("string", _readable_by(js.string)),
+    "double": ValueType("double", _fits_double),
+    "string": ValueType("string", _fits_string),
     "boolean": ValueType("boolean", _fits_boolean),
-    "epoch": ValueType("bigint", _readable_by(js.epoch)),
-    "bigints": ValueType("array<bigint>", _list_of(_fits_bigint)),
-    "draft": ValueType(DRAFT, _list_of(_object_of(hero_id=_fits_bigint, is_pick=_fits_boolean, team=_fits_int))),
+    "epoch": ValueType("bigint", _fits_epoch),
+    "bigints": ValueType("array<bigint>", _fits_bigints),
+    "draft": ValueType(DRAFT, _fits_draft),
 }

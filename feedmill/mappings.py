@@ -74,6 +74,7 @@ class Mapping:
         _check_name(self.feed, "feed")
         _check_name(self.table, "table")
         _check_distinct(self.columns, f"feed {self.feed!r} fills columns")
+        _check_distinct([field.source for field in self.fields], f"feed {self.feed!r} reads fields")
         self._check_known([self.unique_field], self.columns, "columns")
         if not self.keys:
             raise ValueError(f"feed {self.feed!r} has no key field")

@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.functions import json_values as js
-from feedmill.mappings import REQUEST_ID, Mapping
-from feedmill.operators.records import checked_records, per_feed
+from feedmill.mappings import Mapping
+from feedmill.operators.records import mapped_records, null_flags
 from feedmill.sources.catalog import read_mappings
 from feedmill.sources.folders import materialize
 from feedmill.sources.staging import STAGING
@@ -60,12 +59,11 @@ def detect_load_anomalies(
 
 
 def measure_loads(packages: DataFrame, mappings: list[Mapping]) -> DataFrame:
-    """Per job and feed: its records, the share of mapped fields that are null and the share rejected."""
-    sources = per_feed({m.feed: [f.source for f in m.fields if f.source != REQUEST_ID] for m in mappings}, "array<string>")
-    nulls = F.array_size(F.filter(sources, lambda source: js.is_null(F.col("fields")[source])))
-    null_share = F.when(F.isnotnull("fields"), F.try_divide(nulls, F.array_size(sources)))
+    """Per job and feed: its records, the share of nulls in the good ones and the share that is rejected."""
+    nulls = null_flags(mappings)
+    null_share = F.array_size(F.array_remove(nulls, False)) / F.array_size(nulls)
     return (
-        checked_records(packages, mappings)
+        mapped_records(packages, mappings)
         .groupBy("job_id", "table_name")
         .agg(
             F.count("*").alias("records"),

@@ -97,8 +97,7 @@ def approx_refreshed_keys(spark: SparkSession, data_dir: str, out_dir: str | Non
         value = F.col("fields")[key_field["source"]]
         text = F.when(key_field["source"] == REQUEST_ID, F.col("request_id").cast("string"))
         for name in key_types:
-            typed = F.try_variant_get(value, "$", VALUE_TYPES[name].column_type)
-            text = text.when((key_field["type"] == name) & VALUE_TYPES[name].fits(value), typed.cast("string"))
+            text = text.when(key_field["type"] == name, VALUE_TYPES[name].read(value).cast("string"))
         return text
 
     objects = staged_objects(store.source(STAGING, spread=True).where(F.isnotnull("load_date")), *key_fields)

@@ -1,21 +1,20 @@
 """From staged packages to records: opened, checked against their mapping, typed and renamed.
 
-All feeds are handled in one pass, which parses each package once and shuffles nothing.
+All feeds are handled in one pass over the packages, which shuffles nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions import json_values as js
-from feedmill.functions.columns import constant
+from feedmill.functions.columns import all_of, bind, constant
 from feedmill.functions.transformations import transformed
 from feedmill.functions.value_types import VALUE_TYPES
 from feedmill.mappings import REQUEST_ID, Field, Mapping
 
 OF_PACKAGE = ["table_name", "package_id", "job_id", "load_date", "request_id"]
-PLACE = [*OF_PACKAGE, "pos"]
 
 
 def arrival() -> Column:
@@ -35,78 +34,73 @@ def field(name: str) -> Column:
     return F.try_element_at("fields", F.lit(name))
 
 
-def checked_records(packages: DataFrame, mappings: Sequence[Mapping]) -> DataFrame:
-    """One row per element of the mapped feeds' packages: its place, its ``fields`` and a verdict.
+def mapped_records(packages: DataFrame, mappings: Sequence[Mapping]) -> DataFrame:
+    """One row per element of the mapped feeds' packages, with its place and its verdict.
 
-    ``reason`` is null for a good record, else the first that applies of ``not_object``,
-    ``bad_value`` and ``null_key``. A rejected record also has ``bad_fields``, the source fields
-    at fault, and its text in ``record``.
+    A good record has its fields, typed and renamed, in its feed's struct column. Any other has
+    its text in ``record``, the source fields at fault in ``bad_fields`` and as ``reason`` the
+    first that applies of ``not_object``, ``bad_value`` and ``null_key``.
     """
-    opened = js.with_document(_packages_of(packages, [mapping.feed for mapping in mappings]), "package")
-    judged = opened.withColumn("fields", js.objects(F.col("document"))).withColumn(
-        "faults", F.transform("fields", lambda fields: _faults(fields, mappings))
-    )
-    # Record texts cost another pass over the package, so only packages with a fault pay for them.
-    clean = F.expr("forall(faults, fault -> fault is not null and size(fault.unfit) + size(fault.unkeyed) = 0)")
-    texts = F.when(clean, F.array()).otherwise(js.record_texts(F.col("package"), F.col("document")))
-    exploded = judged.withColumn("text", texts).select(
-        *OF_PACKAGE, F.posexplode(F.arrays_zip("fields", "faults", "text")).alias("pos", "element")
+    rows = {_row_column(mapping): mapping for mapping in mappings}
+    # Most packages are flawless and need nothing but the fast reader. The rest are checked value by value.
+    read = _packages_of(packages, [mapping.feed for mapping in mappings]).withColumns(
+        {row: F.when(_is_of(mapping), _flawless_records(mapping)) for row, mapping in rows.items()}
     )
-    unfit, unkeyed = F.col("element.faults.unfit"), F.col("element.faults.unkeyed")
-    reason = (
-        F.when(F.isnull("element.fields"), "not_object")
-        .when(F.array_size(unfit) > 0, "bad_value")
-        .when(F.array_size(unkeyed) > 0, "null_key")
-    )
-    at_fault = F.coalesce(F.when(F.array_size(unfit) > 0, unfit), unkeyed, F.array())
-    return exploded.withColumn("reason", reason).select(
+    doubtful = F.when(all_of(map(F.isnull, rows)), F.col("package"))
+    opened = js.with_document(read.withColumn("package", doubtful), "package")
+
+    document = F.col("document")
+    lists = {row: F.coalesce(row, F.when(_is_of(mapping), _cast_records(mapping))) for row, mapping in rows.items()}
+    lists["fault"] = F.transform(js.objects(document), lambda fields: _fault(fields, mappings))
+    lists["text"] = js.record_texts(F.col("package"), F.when(~js.is_object(document), document))
+    elements = F.arrays_zip(*[F.coalesce(values, F.array()).alias(name) for name, values in lists.items()])
+    exploded = opened.select(*OF_PACKAGE, F.posexplode(elements).alias("pos", "element"))
+
+    def good_row(row: str) -> str:
+        values = [
+            f"request_id as `{mapped.target}`" if mapped.source == REQUEST_ID else f"element.{row}.`{mapped.target}`"
+            for mapped in rows[row].fields
+        ]
+        return f"if(element.fault is null and element.{row} is not null, struct({', '.join(values)}), null) as {row}"
+
+    return exploded.selectExpr(
         *OF_PACKAGE,
-        F.col("pos").cast("bigint"),
-        "element.fields",
-        "reason",
-        F.when(F.isnotnull("reason"), F.sort_array(F.array_distinct(at_fault))).alias("bad_fields"),
-        F.when(F.isnotnull("reason"), F.col("element.text")).alias("record"),
+        "bigint(pos) as pos",
+        "element.fault.*",
+        "if(element.fault is null, null, element.text) as record",
+        *map(good_row, rows),
     )
 
 
-def mapped_records(packages: DataFrame, mappings: Sequence[Mapping]) -> DataFrame:
-    """Checked records with their fields typed and renamed, in one struct column per feed."""
-    good_feed = F.when(F.isnull("reason"), F.col("table_name"))
-    rows = [
-        F.when(good_feed == mapping.feed, F.struct(*map(_typed, mapping.fields))).alias(_row_column(mapping))
-        for mapping in mappings
-    ]
-    return checked_records(packages, mappings).select(*PLACE, "reason", "bad_fields", "record", *rows)
-
-
 def accepted_rows(mapped: DataFrame, mapping: Mapping, *extra: Column | str) -> DataFrame:
     """The good records of one feed as rows of its table, transformations applied, followed by ``extra``."""
-    good = mapped.where((F.col("table_name") == mapping.feed) & F.isnull("reason"))
+    good = mapped.where(_is_of(mapping) & F.isnull("reason"))
     return _transform(good.select(f"{_row_column(mapping)}.*", *extra), mapping)
 
 
-def rejected_records(checked: DataFrame) -> DataFrame:
+def rejected_records(mapped: DataFrame) -> DataFrame:
     """The records that no load may take, as the quarantine holds them."""
     columns = ["package_id", "pos", "table_name", "job_id", "load_date", "reason", "bad_fields", "record"]
-    return checked.where(F.isnotnull("reason")).select(*columns)
+    return mapped.where(F.isnotnull("reason")).select(*columns)
 
 
 def row_key(mappings: Sequence[Mapping]) -> Column:
     """A mapped record's key values as a list of texts, whatever its feed; null if it is rejected."""
-    keys = []
-    for mapping in mappings:
-        row = _row_column(mapping)
-        values = [F.col(f"{row}.{key}").cast("string") for key in mapping.keys]
-        keys.append(F.when(F.isnotnull(row), F.array(*values)))
-    return F.coalesce(*keys)
+    return _across_feeds(mappings, lambda mapping: mapping.keys, "string({})")
+
+
+def null_flags(mappings: Sequence[Mapping]) -> Column:
+    """For each column of a mapped record, whatever its feed, whether it is null; null if it is rejected."""
+    return _across_feeds(mappings, lambda mapping: mapping.columns, "isnull({})")
 
 
 def lenient_rows(packages: DataFrame, mapping: Mapping) -> DataFrame:
     """Every object of one feed with its place, mapped and transformed; unfit values become null."""
 
     def fitting(mapped: Field) -> Column:
-        fits = VALUE_TYPES[mapped.value_type].fits(field(mapped.source)) | F.lit(mapped.source == REQUEST_ID)
-        return F.when(fits, _typed(mapped)).alias(mapped.target)
+        if mapped.source == REQUEST_ID:
+            return F.col("request_id").alias(mapped.target)
+        return VALUE_TYPES[mapped.value_type].read(field(mapped.source)).alias(mapped.target)
 
     rows = staged_objects(packages, mapping.feed).select("package_id", "pos", *map(fitting, mapping.fields))
     return _transform(rows, mapping)
@@ -125,10 +119,41 @@ def _row_column(mapping: Mapping) -> str:
     return f"row_of_{mapping.feed}"
 
 
-def _typed(mapped: Field) -> Column:
-    if mapped.source == REQUEST_ID:
-        return F.col("request_id").alias(mapped.target)
-    return F.try_variant_get(field(mapped.source), "$", mapped.column_type).alias(mapped.target)
+def _is_of(mapping: Mapping) -> Column:
+    return F.col("table_name") == mapping.feed
+
+
+def _across_feeds(mappings: Sequence[Mapping], columns: Callable[[Mapping], list[str]], template: str) -> Column:
+    cases = []
+    for mapping in mappings:
+        row = _row_column(mapping)
+        values = ", ".join(template.format(f"{row}.`{name}`") for name in columns(mapping))
+        cases.append(f"when {row} is not null then array({values})")
+    return F.expr(f"case {' '.join(cases)} end")
+
+
+def _records_type(mapping: Mapping, renamed: bool) -> str:
+    """The type of a list of a feed's records, under their source or their column names."""
+    sent = [mapped for mapped in mapping.fields if mapped.source != REQUEST_ID]
+    names = [mapped.target if renamed else mapped.source.replace("`", "``") for mapped in sent]
+    members = ", ".join(f"`{name}`: {mapped.column_type}" for name, mapped in zip(names, sent))
+    return f"array<struct<{members}>>"
+
+
+def _flawless_records(mapping: Mapping) -> Column:
+    """A package's records if it is certain that all are good and none needs converting; else null."""
+
+    def flawless(record: Column) -> Column:
+        keys = [F.col("request_id") if f.source == REQUEST_ID else record[f.target] for f in mapping.fields if f.is_key]
+        strings = [js.surely_string(record[f.target]) for f in mapping.fields if f.column_type == "string"]
+        return all_of([*map(F.isnotnull, [record, *keys]), *strings])
+
+    records = js.parse_plain(F.col("package"), _records_type(mapping, False)).cast(_records_type(mapping, True))
+    return bind(records, lambda read: F.when(F.forall(read, flawless), read))
+
+
+def _cast_records(mapping: Mapping) -> Column:
+    return F.try_variant_get("document", "$", _records_type(mapping, False)).cast(_records_type(mapping, True))
 
 
 def _transform(rows: DataFrame, mapping: Mapping) -> DataFrame:
@@ -136,26 +161,36 @@ def _transform(rows: DataFrame, mapping: Mapping) -> DataFrame:
     return rows.withColumns({mapped.target: transformed(mapped.target, mapped.transformation) for mapped in changed})
 
 
-def _faults(fields: Column, mappings: Sequence[Mapping]) -> Column:
-    """The source fields of an object that do not fit, and the key fields that are null.
+def _fault(fields: Column, mappings: Sequence[Mapping]) -> Column:
+    """The ``reason`` and ``bad_fields`` for which an element, given as a map, is rejected; null if it is not.
 
     The mappings enter as data, so the expression stays the same size however many feeds there are.
     """
     rules = {
-        mapping.feed: [{"source": f.source, "type": f.value_type} for f in mapping.fields if f.source != REQUEST_ID]
+        mapping.feed: [
+            {"source": mapped.source, "type": mapped.value_type, "is_key": mapped.is_key}
+            for mapped in sorted(mapping.fields, key=lambda mapped: mapped.source)
+        ]
         for mapping in mappings
     }
-    key_sources = {mapping.feed: [f.source for f in mapping.fields if f.is_key] for mapping in mappings}
-    used_types = {f.value_type for mapping in mappings for f in mapping.fields}
+    own_rules = per_feed(rules, "array<struct<source: string, type: string, is_key: boolean>>")
+    used_types = {mapped.value_type for mapping in mappings for mapped in mapping.fields}
 
     def is_unfit(rule: Column) -> Column:
         value, wanted = fields[rule["source"]], rule["type"]
         checks = [F.when(wanted == name, VALUE_TYPES[name].fits(value)) for name in VALUE_TYPES if name in used_types]
-        return ~F.coalesce(*checks)
+        return (rule["source"] != REQUEST_ID) & ~F.coalesce(*checks)
+
+    def is_missing_key(rule: Column) -> Column:
+        missing = F.when(rule["source"] == REQUEST_ID, F.isnull("request_id"))
+        return rule["is_key"] & missing.otherwise(js.is_null(fields[rule["source"]]))
+
+    def fault(reason: str, sources: Column) -> Column:
+        return F.struct(F.lit(reason).alias("reason"), sources.alias("bad_fields"))
 
-    def is_missing(source: Column) -> Column:
-        return F.when(source == REQUEST_ID, F.isnull("request_id")).otherwise(js.is_null(fields[source]))
+    def if_any(reason: str, breaks: Callable[[Column], Column]) -> Column:
+        broken = F.filter(own_rules, breaks)["source"]
+        return bind(broken, lambda sources: F.when(F.array_size(sources) > 0, fault(reason, sources)))
 
-    unfit = F.filter(per_feed(rules, "array<struct<source: string, type: string>>"), is_unfit)["source"]
-    unkeyed = F.filter(per_feed(key_sources, "array<string>"), is_missing)
-    return F.when(F.isnotnull(fields), F.struct(unfit.alias("unfit"), unkeyed.alias("unkeyed")))
+    not_object = F.when(F.isnull(fields), fault("not_object", F.array()))
+    return F.coalesce(not_object, if_any("bad_value", is_unfit), if_any("null_key", is_missing_key))

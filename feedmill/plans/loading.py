@@ -33,10 +33,10 @@ def map_once(scratch: Scratch, packages: DataFrame, mappings: Sequence[Mapping])
     return scratch.keep(mapped_records(packages, mappings), ["table_name"] if len(mappings) > 1 else [])
 
 
-def quarantine(store: Store, checked: DataFrame) -> DataFrame:
-    """Add the rejected ones among ``checked`` records to the quarantine, once each, and return all of it."""
+def quarantine(store: Store, mapped: DataFrame) -> DataFrame:
+    """Add the rejected ones among ``mapped`` records to the quarantine, once each, and return all of it."""
     table = store.table(QUARANTINE)
-    table.append_new(rejected_records(checked), ["package_id", "pos", "load_date"])
+    table.append_new(rejected_records(mapped), ["package_id", "pos", "load_date"])
     return table.read()
 
 

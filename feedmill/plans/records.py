@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedmill.feeds import HERO_STATS, HEROES, PRO_PLAYERS, TEAMS
 from feedmill.mappings import Mapping
-from feedmill.operators.records import arrival, checked_records, lenient_rows, mapped_records, row_key
+from feedmill.operators.records import arrival, lenient_rows, mapped_records, row_key
 from feedmill.operators.upsert import arrival_column, change_feed, latest_changes, without_bookkeeping
 from feedmill.plans.loading import quarantine
 from feedmill.sources.catalog import read_mappings
@@ -29,8 +29,8 @@ def transform_fields(spark: SparkSession, data_dir: str, mapping: Mapping = TIDY
 def quarantine_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store and list every staged record that a load must reject, with its place, reason and faulty fields."""
     store = Store(spark, data_dir, out_dir)
-    checked = checked_records(store.source(STAGING, spread=True), read_mappings(spark, data_dir))
-    return quarantine(store, checked).drop("load_date")
+    mapped = mapped_records(store.source(STAGING, spread=True), read_mappings(spark, data_dir))
+    return quarantine(store, mapped).drop("load_date")
 
 
 def record_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

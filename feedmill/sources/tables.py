@@ -44,7 +44,7 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     if spread and folders.is_file(spark, path):
         cores = spark.sparkContext.defaultParallelism
         if folders.size_in_bytes(spark, path) < cores * ROW_GROUP_BYTES:
-            return rows.repartition(cores)
+            return rows.hint("rebalance")
     return rows
 
 
