@@ -7,5 +7,6 @@ matchups AS (
     WHERE a.won IS NOT NULL
     GROUP BY 1, 2
 )
-SELECT *, (row_number() OVER (PARTITION BY subject_hero_id ORDER BY smoothed_win_rate, hero_id))::INTEGER AS counter_rank
+SELECT *,
+       (row_number() OVER (PARTITION BY subject_hero_id ORDER BY smoothed_win_rate, hero_id))::INTEGER AS counter_rank
 FROM matchups

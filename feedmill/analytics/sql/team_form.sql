@@ -3,7 +3,8 @@ ${played_games},
 earlier AS (
     SELECT g.match_id, g.team_id, g.opponent_id, g.won, e.won AS won_then,
            epoch_us(g.start_time) - epoch_us(e.start_time) AS micros_ago,
-           row_number() OVER (PARTITION BY g.match_id, g.team_id ORDER BY e.start_time DESC, e.match_id DESC) AS games_ago
+           row_number() OVER (
+               PARTITION BY g.match_id, g.team_id ORDER BY e.start_time DESC, e.match_id DESC) AS games_ago
     FROM sides g LEFT JOIN sides e ON e.team_id = g.team_id AND e.start_time < g.start_time
     WHERE g.start_time IS NOT NULL
 )

@@ -33,6 +33,11 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def weighted_sum(weights: Iterable[float], terms: Iterable[str]) -> Column:
+    """A linear combination of SQL ``terms``, with the weights at full precision."""
+    return F.expr(" + ".join(f"{weight:.17e}d * {term}" for weight, term in zip(weights, terms, strict=True)))
+
+
 def stable_uid(*parts: Column | str) -> Column:
     """A name-based UUID (version 3), so that a rerun gives the same thing the same uid."""
     named = [F.col(part) if isinstance(part, str) else part for part in parts]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.columns import bind
-from feedmill.functions.times import MAX_EPOCH, MIN_EPOCH
+from feedmill.functions.times import is_epoch
 
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
@@ -124,7 +124,7 @@ def integer(value: Column) -> Column:
 
 def epoch(value: Column) -> Column:
     """An integer of seconds since 1970 within the years 1 to 9999, else null."""
-    return bind(integer(value), lambda seconds: F.when(seconds.between(MIN_EPOCH, MAX_EPOCH), seconds))
+    return bind(integer(value), lambda seconds: F.when(is_epoch(seconds), seconds))
 
 
 def record_count(payload: Column, path: str = "$") -> Column:

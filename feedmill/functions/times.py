@@ -60,6 +60,11 @@ def epoch_seconds(time: Column | str) -> Column:
     return F.unix_seconds(F.to_timestamp(time))
 
 
+def is_epoch(seconds: Column) -> Column:
+    """Whether ``seconds`` since 1970 fall within the years 1 to 9999, which milliseconds of today do not."""
+    return seconds.between(MIN_EPOCH, MAX_EPOCH)
+
+
 def from_epoch(seconds: Column) -> Column:
     """The time that lies ``seconds`` after the start of 1970."""
     return F.timestamp_seconds(seconds).cast("timestamp_ntz")

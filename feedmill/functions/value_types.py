@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedmill.functions import json_values as js
+from feedmill.functions.times import is_epoch
 from feedmill.schemas import DRAFT
 
 Check = Callable[[Column], Column]
@@ -14,10 +15,15 @@ Check = Callable[[Column], Column]
 
 @dataclass(frozen=True)
 class ValueType:
-    """A column type, and a test that is true if a JSON value may be cast to it. Null always fits."""
+    """A column type and the tests that a value must pass to be loaded as it. Null always passes.
+
+    ``fits`` judges a JSON value. ``surely_fits`` judges one that the fast reader has already put
+    into ``column_type``, and is needed only where that is not proof enough.
+    """
 
     column_type: str
     fits: Check
+    surely_fits: Check | None = None
 
     @property
     def is_list(self) -> bool:
@@ -64,9 +70,9 @@ def _fits_draft(value: Column) -> Column:
 VALUE_TYPES = {
     "bigint": ValueType("bigint", _fits_bigint),
     "double": ValueType("double", _fits_double),
-    "string": ValueType("string", _fits_string),
+    "string": ValueType("string", _fits_string, js.surely_string),
     "boolean": ValueType("boolean", _fits_boolean),
-    "epoch": ValueType("bigint", _fits_epoch),
+    "epoch": ValueType("bigint", _fits_epoch, lambda seconds: F.isnull(seconds) | is_epoch(seconds)),
     "bigints": ValueType("array<bigint>", _fits_bigints),
     "draft": ValueType(DRAFT, _fits_draft),
 }

@@ -43,7 +43,7 @@ def cluster_players(
     with Scratch(spark) as scratch:
         styled = materialize(_with_styles(scratch.keep(player_vectors(pools)), space, styles, seed))
 
-    entries = styled.select("account_id", "style", F.inline(F.arrays_zip("indices", "values")).alias("hero_id", "value"))
+    entries = styled.selectExpr("account_id", "style", "inline(arrays_zip(indices, values)) as (hero_id, value)")
     sums = entries.groupBy("style", "hero_id").agg(F.sum("value").alias("total"))
     sizes = styled.groupBy("style").agg(F.count("*").alias("players"))
     means = store.table("style_means")
@@ -89,7 +89,7 @@ def _with_styles(players: DataFrame, space: HeroSpace, styles: int, seed: int) -
     if not space.heroes:
         return players.withColumn("style", F.lit(0))
     by_hero = F.map_from_arrays("indices", "values")
-    dense = bind(by_hero, lambda value_of: F.transform(space.ids(), lambda hero: F.coalesce(value_of[hero], F.lit(0.0))))
+    dense = bind(by_hero, lambda values: F.transform(space.ids(), lambda hero: F.coalesce(values[hero], F.lit(0.0))))
     featured = players.withColumn("features", array_to_vector(dense))
     model = KMeans(k=styles, seed=seed, maxIter=30, tol=0.005, predictionCol="style").fit(featured)
     return model.transform(featured).drop("features")

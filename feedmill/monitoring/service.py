@@ -25,7 +25,7 @@ def retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It shows whether retrying pays. Entries under another key than ``Try: N`` have no number.
     """
-    lines = unpack(read_table(spark, data_dir, "extract_envelopes")).where("stage = 'extract'")
+    lines = unpack(read_table(spark, data_dir, "extract_envelopes", spread=True)).where("stage = 'extract'")
     logs = js.at(F.col("document"), "$.logs")
     entries = lines.select(
         "line_id",
@@ -37,7 +37,9 @@ def retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = entries.withColumn("message", js.string(F.col("message"))).dropna(subset=["message"]).distinct()
     try_number = F.regexp_extract("key", rf"\A{TRY_KEY}([0-9]{{1,9}})\z", 1).try_cast("int")
     return messages.groupBy("table_name", try_number.alias("try_number"), "message").agg(
-        F.count("*").alias("entries"), F.count_if("has_data").alias("with_data"), F.max("received_at").alias("last_seen")
+        F.count("*").alias("entries"),
+        F.count_if("has_data").alias("with_data"),
+        F.max("received_at").alias("last_seen"),
     )
 
 

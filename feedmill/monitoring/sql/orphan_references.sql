@@ -9,7 +9,8 @@ pointers (reference, target, missing_id) AS (
     UNION ALL SELECT 'matches_dim.match_id', 'summary', match_id FROM matches_dim
     UNION ALL SELECT 'pro_players_heroes_dim.account_id', 'player', account_id FROM pro_players_heroes_dim
     UNION ALL SELECT 'pro_players_heroes_dim.hero_id', 'hero', hero_id FROM pro_players_heroes_dim
-    UNION ALL SELECT 'matches_dim.picks_bans', 'hero', unnest(list_distinct([e.hero_id FOR e IN picks_bans])) FROM matches_dim
+    UNION ALL SELECT 'matches_dim.picks_bans', 'hero', unnest(list_distinct([e.hero_id FOR e IN picks_bans]))
+    FROM matches_dim
 ),
 known (target, missing_id) AS (
     SELECT 'league', league_id FROM leagues_dict

@@ -1,10 +1,12 @@
 WITH
 ${staged_records},
+expected AS (
+    SELECT table_name, [f.source_field FOR f IN field_map IF f.source_field <> '<id>'] AS sources FROM feed_catalog
+),
 seen AS (
     SELECT table_name, load_date, record, sources, unnest(list_distinct(json_keys(record) || sources)) AS field
     FROM records
-    JOIN (SELECT table_name, [f.source_field FOR f IN field_map IF f.source_field <> '<id>'] AS sources FROM feed_catalog)
-        USING (table_name)
+    JOIN expected USING (table_name)
     WHERE json_type(record) = 'OBJECT'
 )
 SELECT table_name, field,

@@ -2,15 +2,18 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.functions.columns import weighted_sum
 from feedmill.operators.iteration import Iteration, broadcast_if_small
 from feedmill.operators.keyed import join_on, stack
 from feedmill.sources.folders import Scratch, materialize
 
 # How many PageRank steps share one plan and one write.
 STEPS_PER_WRITE = 8
+MOVES = [f"(score{step + 1} - score{step})" for step in range(STEPS_PER_WRITE)]
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
@@ -33,29 +36,14 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
         shares = weighted.select("source", "target", (F.col("weight") / F.col("outflow")).alias("share"))
         # A link without a share from each node to itself keeps the node, and its old scores, in every step.
         links = scratch.keep(stack([shares, state.selectExpr("node as source", "node as target")]))
-        own = F.isnull("share")
-        scores = state.select("node", "score")
-        for write in count():
-            scores = scores.withColumn("start", F.col("score"))
-            for _ in range(STEPS_PER_WRITE):
-                sources = broadcast_if_small(scores.withColumnRenamed("node", "source"), n_nodes)
-                scores = (
-                    join_on(links, sources, ["source"])
-                    .groupBy(F.col("target").alias("node"))
-                    .agg(
-                        (1 + damping * F.zeroifnull(F.sum(F.col("share") * F.col("score")))).alias("score"),
-                        F.max(F.when(own, F.col("score"))).alias("previous"),
-                        F.max(F.when(own, F.col("start"))).alias("start"),
-                    )
-                )
-            moved = F.zeroifnull(F.max(F.abs(F.col("score") - F.col("previous"))))
-            state, measured = iteration.step(scores, moved=moved, total=F.sum("score"))
+        scores = state.selectExpr("node", "score as score0")
+        while True:
+            for step in range(STEPS_PER_WRITE):
+                scores = _pass_on(links, broadcast_if_small(scores, n_nodes), step, damping)
+            scores, moved, total = _extrapolate(*iteration.step(scores, products=_move_products()))
             # Dividing by the total, which is as uncertain, can double the error.
-            if measured["moved"] <= 0.45 * tolerance:
-                return state.select("node", (F.col("score") / F.lit(measured["total"])).alias("rank"))
-            # Error inside closed groups shrinks by exactly ``damping`` per step, and can be subtracted.
-            slow = damping**STEPS_PER_WRITE if write % 2 and damping**STEPS_PER_WRITE < 1 / 3 else 0.0
-            scores = state.select("node", ((F.col("score") - slow * F.col("start")) / (1 - slow)).alias("score"))
+            if moved <= 0.45 * tolerance:
+                return scores.select("node", (F.col("score0") / F.lit(total)).alias("rank"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -84,3 +72,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
             merged = level.join(labels.toDF("component", "merged_into"), "component", "left")
             labels = merged.select("node", F.coalesce("merged_into", "component").alias("component"))
         return materialize(labels)
+
+
+def _pass_on(links: DataFrame, scores: DataFrame, step: int, damping: float) -> DataFrame:
+    """Add the scores after one more step as a new column."""
+    earlier = [f"max(if(share is null, score{done}, null)) as score{done}" for done in range(step + 1)]
+    following = f"1 + {damping!r}d * zeroifnull(sum(share * score{step})) as score{step + 1}"
+    flows = join_on(links, scores.withColumnRenamed("node", "source"), ["source"])
+    return flows.groupBy(F.col("target").alias("node")).agg(*map(F.expr, [*earlier, following]))
+
+
+def _move_products() -> Column:
+    sums = ", ".join(f"zeroifnull(sum({one} * {other}))" for one in MOVES for other in MOVES)
+    return F.expr(f"array({sums})")
+
+
+def _extrapolate(steps: DataFrame, measured: dict) -> tuple[DataFrame, float, float]:
+    """The blend of the last steps that would move least, with its largest move and its total.
+
+    This is reduced rank extrapolation, and about halves the steps needed. It is used only if
+    it beats the last step alone, so the iteration converges at least as fast as the plain one.
+    """
+    products = np.reshape(measured["products"], (STEPS_PER_WRITE, STEPS_PER_WRITE))
+    steadied = products + (1e-13 * np.trace(products) or 1.0) * np.eye(STEPS_PER_WRITE)
+    best = np.linalg.pinv(steadied, hermitian=True).sum(axis=1)
+    candidates = [np.eye(STEPS_PER_WRITE)[-1], best / best.sum()]
+    scores = [weighted_sum(weights, [f"score{step + 1}" for step in range(STEPS_PER_WRITE)]) for weights in candidates]
+    moves = [F.abs(weighted_sum(weights, MOVES)) for weights in candidates]
+    figures = [F.zeroifnull(figure) for m, s in zip(moves, scores) for figure in (F.sum(m), F.max(m), F.sum(s))]
+    outcomes = np.reshape(steps.agg(*figures).first(), (len(candidates), -1))
+    chosen = outcomes[:, 0].argmin()
+    _, moved, total = outcomes[chosen].tolist()
+    return steps.select("node", scores[chosen].alias("score0")), moved, total

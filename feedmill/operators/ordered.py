@@ -18,18 +18,22 @@ from feedmill.sources.folders import materialize
 SLICE = "_slice"
 
 
-def with_rising_ids(rows: DataFrame, order: Sequence[Column | str], name: str, after: int = -1) -> DataFrame:
-    """Add unique ids above ``after`` that rise with ``order`` and may have gaps.
+def in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """``rows`` in even partitions that follow ``order``. Spark reads them twice, first to choose the cuts."""
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
-    The ids depend on where Spark cuts the ranges, so write the rows before relying on them.
+
+def rising_id(after: int = -1) -> Column:
+    """Unique ids above ``after``, with gaps, that rise along rows which are ``in_order``.
+
+    The ids depend on where the partitions were cut, so write the rows before relying on them.
     """
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return in_order.withColumn(name, F.monotonically_increasing_id() + (after + 1))
+    return F.monotonically_increasing_id() + (after + 1)
 
 
 def with_positions(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
     """Number all rows from 0 without gaps by ``order``, which must be unique. Also returns their count."""
-    stored = materialize(with_rising_ids(rows, order, name).withColumn(SLICE, F.spark_partition_id()))
+    stored = materialize(in_order(rows, order).withColumns({name: rising_id(), SLICE: F.spark_partition_id()}))
     slices = sorted(stored.groupBy(SLICE).agg(F.min(name), F.count("*")).collect())
     shifts, total = [0] * (slices[-1][SLICE] + 1 if slices else 0), 0
     for index, first_id, count in slices:

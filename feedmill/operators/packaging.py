@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions import json_values as js
-from feedmill.functions.columns import bind, quotient
+from feedmill.functions.columns import bind, quotient, stable_uid
 from feedmill.operators.keyed import last_per_key, list_in_order
 from feedmill.operators.ordered import with_positions
 
@@ -21,6 +21,11 @@ def package_count(n_records: Column, size: Column) -> Column:
     return F.when(size > 0, F.when(n_records == 0, 0).otherwise(quotient(n_records - 1, size) + 1))
 
 
+def package_uid(number: Column | str) -> Column:
+    """The uid of a package of the row's response, which the text ``origin`` names. It is the same in every run."""
+    return stable_uid("origin", number)
+
+
 def packages_of(records: Column, size: Column) -> Column:
     """The packages of one response, given as a list of JSON texts, in order. ``size`` must be positive.
 

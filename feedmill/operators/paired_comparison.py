@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.functions.columns import weighted_sum
 from feedmill.operators.iteration import Iteration, broadcast_if_small
 
 MEMORY = 8
@@ -102,4 +103,4 @@ def _direction(measured: dict, depth: int) -> Column:
     of_parts = np.concatenate([np.zeros(depth), of_gradients])
     for age in reversed(usable):
         of_parts[age] = -of_gradients[age] - (of_parts @ products[:, age]) / products[age, age]
-    return F.expr(" + ".join(f"{-weight:.17e}d * {part}" for weight, part in zip(of_parts, parts)))
+    return weighted_sum(-of_parts, parts)

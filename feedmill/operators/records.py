@@ -5,14 +5,15 @@ All feeds are handled in one pass over the packages, which shuffles nothing.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions import json_values as js
 from feedmill.functions.columns import all_of, bind, constant
-from feedmill.functions.transformations import transformed
+from feedmill.functions.transformations import NAMED, transformed
 from feedmill.functions.value_types import VALUE_TYPES
 from feedmill.mappings import REQUEST_ID, Field, Mapping
+from feedmill.operators.keyed import listed
 
 OF_PACKAGE = ["table_name", "package_id", "job_id", "load_date", "request_id"]
 
@@ -78,6 +79,14 @@ def accepted_rows(mapped: DataFrame, mapping: Mapping, *extra: Column | str) ->
     return _transform(good.select(f"{_row_column(mapping)}.*", *extra), mapping)
 
 
+def check_transformations(spark: SparkSession, mappings: Sequence[Mapping]) -> None:
+    """Have Spark analyse the users' own transformations, so that a faulty one fails before data is read."""
+    for mapping in mappings:
+        if any(mapped.transformation not in (None, *NAMED) for mapped in mapping.fields):
+            schema = ", ".join(f"`{mapped.target}` {mapped.column_type}" for mapped in mapping.fields)
+            _transform(listed(spark, [], schema), mapping)
+
+
 def rejected_records(mapped: DataFrame) -> DataFrame:
     """The records that no load may take, as the quarantine holds them."""
     columns = ["package_id", "pos", "table_name", "job_id", "load_date", "reason", "bad_fields", "record"]
@@ -144,9 +153,12 @@ def _flawless_records(mapping: Mapping) -> Column:
     """A package's records if it is certain that all are good and none needs converting; else null."""
 
     def flawless(record: Column) -> Column:
-        keys = [F.col("request_id") if f.source == REQUEST_ID else record[f.target] for f in mapping.fields if f.is_key]
-        strings = [js.surely_string(record[f.target]) for f in mapping.fields if f.column_type == "string"]
-        return all_of([*map(F.isnotnull, [record, *keys]), *strings])
+        conditions = [F.isnotnull(record)]
+        for mapped in mapping.fields:
+            checks = [F.isnotnull if mapped.is_key else None, VALUE_TYPES[mapped.value_type].surely_fits]
+            for check in filter(None, checks):
+                conditions.append(check(F.col("request_id") if mapped.source == REQUEST_ID else record[mapped.target]))
+        return all_of(conditions)
 
     records = js.parse_plain(F.col("package"), _records_type(mapping, False)).cast(_records_type(mapping, True))
     return bind(records, lambda read: F.when(F.forall(read, flawless), read))

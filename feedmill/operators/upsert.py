@@ -10,7 +10,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.functions.columns import all_of
 from feedmill.mappings import Mapping
 from feedmill.operators.keyed import last_per_key
 from feedmill.operators.records import accepted_rows, arrival
@@ -56,15 +55,15 @@ def upsert(target: DataFrame | None, changes: DataFrame, mappings: Sequence[Mapp
     types = dict(target.dtypes)
     joined = _side_by_side(target, changes, keys, "full")
 
-    after = {name: F.col(name if name in keys else f"_old.{name}") for name in target.columns}
+    after = {name: f"`{name}`" if name in keys else f"_old.`{name}`" for name in target.columns}
     for mapping in mappings:
         stamp = arrival_column(mapping)
-        newer = F.expr(f"_new.{stamp} is not null and (_old.{stamp} is null or _new.{stamp} >= _old.{stamp})")
+        newer = f"_new.{stamp} is not null and (_old.{stamp} is null or _new.{stamp} >= _old.{stamp})"
         for name in [*mapping.values, stamp]:
-            after[name] = F.when(newer, F.col(f"_new.{name}").cast(types[name])).otherwise(after[name])
-    same = all_of(F.equal_null(after[name], f"_old.{name}") for mapping in mappings for name in mapping.values)
-    change = F.when(F.isnull("_old"), "insert").when(~same, "update")
-    return joined.select(*[value.alias(name) for name, value in after.items()], change.alias(CHANGE))
+            after[name] = f"if({newer}, cast(_new.`{name}` as {types[name]}), _old.`{name}`)"
+    same = " and ".join(f"{after[name]} <=> _old.`{name}`" for mapping in mappings for name in mapping.values)
+    after[CHANGE] = f"case when _old is null then 'insert' when not ({same or 'true'}) then 'update' end"
+    return joined.selectExpr(*[f"{value} as `{name}`" for name, value in after.items()])
 
 
 def change_feed(target: DataFrame, changes: DataFrame, mapping: Mapping) -> DataFrame:
@@ -81,6 +80,8 @@ def change_feed(target: DataFrame, changes: DataFrame, mapping: Mapping) -> Data
 
 
 def _side_by_side(target: DataFrame, changes: DataFrame, keys: list[str], how: str) -> DataFrame:
-    old = target.select(*keys, F.struct(*target.columns).dropFields(*keys).alias("_old"))
-    new = changes.select(*keys, F.struct(*changes.columns).dropFields(*keys).alias("_new"))
-    return old.join(new, keys, how)
+    def packed(rows: DataFrame, alias: str) -> DataFrame:
+        others = ", ".join(f"`{name}`" for name in rows.columns if name not in keys)
+        return rows.select(*keys, F.expr(f"struct({others}) as {alias}"))
+
+    return packed(target, "_old").join(packed(changes, "_new"), keys, how)

@@ -25,7 +25,8 @@ def unpack_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     for a line that is no JSON object.
     """
     # Payloads are left behind before repeated lines are removed, so the shuffle stays narrow.
-    headers = unpack(read_table(spark, data_dir, "extract_envelopes")).drop("envelope", "document").distinct()
+    lines = read_table(spark, data_dir, "extract_envelopes", spread=True)
+    headers = unpack(lines).drop("envelope", "document").distinct()
     return with_job_id(headers, read_table(spark, data_dir, "load_jobs")).select(
         "line_id",
         "readable",

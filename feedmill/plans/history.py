@@ -88,7 +88,7 @@ def ratings_at_match_time(spark: SparkSession, data_dir: str) -> DataFrame:
     sides = ["radiant_team_id", "dire_team_id"]
     seen = _dated_objects(spark, data_dir, PRO_MATCHES.feed, "match_id", "start_time", *sides)
     matches = last_per_key(seen.dropna(subset=["match_id"]), ["match_id"], "arrival")
-    questions = matches.withColumnRenamed("start_time", "epoch").unpivot(["match_id", "epoch"], sides, "side", "team_id")
+    questions = matches.unpivot(["match_id", F.col("start_time").alias("epoch")], sides, "side", "team_id")
     ratings = _ratings(spark, data_dir).withColumn("epoch", epoch_seconds("load_date"))
     # One rating per team and second is all that a match can see.
     ratings = last_per_key(ratings, ["team_id", "epoch"], "arrival")

@@ -17,7 +17,7 @@ from feedmill import feeds
 from feedmill.functions.times import format_time
 from feedmill.mappings import Mapping, by_table
 from feedmill.operators.keyed import listed, stack, tally
-from feedmill.operators.records import accepted_rows, mapped_records, per_feed, rejected_records
+from feedmill.operators.records import accepted_rows, check_transformations, mapped_records, per_feed, rejected_records
 from feedmill.operators.upsert import CHANGE, latest_changes, upsert, without_bookkeeping
 from feedmill.session import run_together
 from feedmill.sources.catalog import read_mappings
@@ -30,6 +30,7 @@ QUARANTINE = "quarantined_records"
 
 def map_once(scratch: Scratch, packages: DataFrame, mappings: Sequence[Mapping]) -> DataFrame:
     """Parse, check and type ``packages`` in one pass, and keep the records so that each feed is read alone."""
+    check_transformations(scratch.spark, mappings)
     return scratch.keep(mapped_records(packages, mappings), ["table_name"] if len(mappings) > 1 else [])
 
 

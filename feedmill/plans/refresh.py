@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions import json_values as js
-from feedmill.functions.columns import stable_uid
+from feedmill.functions.columns import bind
 from feedmill.functions.times import DEFAULT_CLOCK, utc_now
 from feedmill.mappings import Feed
 from feedmill.operators.keyed import among, listed, stack, tally
-from feedmill.operators.packaging import RESPONSE, package_count, packages_of
+from feedmill.operators.packaging import package_count, packages_of
 from feedmill.operators.records import row_key
 from feedmill.operators.requests import REQUEST, feed_requests, was_answered
 from feedmill.plans.extraction import WAVE_SIZE, daily_job_uid, extract, logged_requests
@@ -101,7 +101,9 @@ def _stage_and_load(store: Store, feeds: Sequence[Feed], responses: DataFrame, n
     """Take ``responses`` through staging into the warehouse. Returns frames of things to count per feed."""
     staging = store.table(STAGING)
     holds_others = staging.exists()
-    staging.stage_new(_packages(responses), ["sequence", *REQUEST, "package_number"], now)
+    filled = responses.where("n_records > 0").withColumn("origin", F.to_json(F.struct(*REQUEST)))
+    records = bind(js.parse(F.col("body")), lambda payload: js.record_texts(F.col("body"), payload))
+    staging.stage(staging.unstaged(filled), packages_of(records, F.col("data_package_size")), ["sequence"], now)
     packages = staging.read().where(F.col("table_name").isin([feed.name for feed in feeds]))
     if holds_others:
         packages = among(packages, responses.select("job_id").distinct(), ["job_id"])
@@ -128,13 +130,6 @@ def _stage_and_load(store: Store, feeds: Sequence[Feed], responses: DataFrame, n
     ]
 
 
-def _packages(responses: DataFrame) -> DataFrame:
-    bodies = js.with_document(responses.where("n_records > 0"), "body")
-    packages = packages_of(js.record_texts(F.col("body"), F.col("document")), F.col("data_package_size"))
-    exploded = bodies.select("sequence", "job_uid", *RESPONSE, F.inline(packages))
-    return exploded.withColumn("uid", stable_uid(*REQUEST, "package_number"))
-
-
 def _report(store: Store, feeds: Sequence[Feed], counts: list[DataFrame]) -> DataFrame:
     every_feed = listed(store.spark, [{"table_name": feed.name} for feed in feeds], "table_name string")
     table_rows = stack(store.current(f.mapping.table).select(F.lit(f.name).alias("table_name")) for f in feeds)

@@ -1,7 +1,8 @@
 WITH
 calls AS (
     SELECT a.*, data_package_size, row_number() OVER tries AS try,
-           count(*) FILTER (status_code = 200) OVER (tries ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS successes
+           count(*) FILTER (status_code = 200)
+               OVER (tries ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS successes
     FROM (SELECT DISTINCT * FROM http_attempts) a JOIN feed_catalog c USING (table_name)
     WHERE NOT contains(c.url, '<id>')
     WINDOW tries AS (PARTITION BY job_uid, table_name ORDER BY attempt_id)

@@ -9,7 +9,19 @@ from feedmill.models import heroes as hero_models
 from feedmill.models import players as player_models
 from feedmill.models import predictions, ratings
 from feedmill.monitoring import anomalies, service, staging, warehouse
-from feedmill.plans import envelopes, extraction, history, jobs, loading, packaging, planning, publishing, records, refresh, retention
+from feedmill.plans import (
+    envelopes,
+    extraction,
+    history,
+    jobs,
+    loading,
+    packaging,
+    planning,
+    publishing,
+    records,
+    refresh,
+    retention,
+)
 from feedmill.streaming import loading as streamed_loading
 from feedmill.streaming import matches as streamed_matches
 from feedmill.streaming import tracking

@@ -16,7 +16,7 @@ _made_in_this_run: set[str] = set()
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -35,6 +35,11 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def count_files(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getFileCount()
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder, sorted; none if it does not exist."""
     file_system, location = _locate(spark, path)

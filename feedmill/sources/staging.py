@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.times import moment, retention_start
-from feedmill.operators.ordered import with_rising_ids
+from feedmill.operators.keyed import not_among
+from feedmill.operators.ordered import in_order, rising_id
+from feedmill.operators.packaging import package_uid
 from feedmill.schemas import TABLES
 from feedmill.sources import folders
 from feedmill.sources.stored import StoredTable
@@ -44,16 +46,25 @@ class Staging(StoredTable):
         # Rebalancing gathers a small day in one file and splits a large one over many tasks.
         super().replace(self._by_day(rows).hint("rebalance", "load_day"), label)
 
-    def stage(self, packages: DataFrame, order: Sequence[str], now: datetime, label: str | None = None) -> None:
-        """Add ``packages`` as loaded at ``now``, with ids above all others that rise with ``order``."""
+    def unstaged(self, responses: DataFrame) -> DataFrame:
+        """The ``responses`` that were not staged before. Each is staged at once, so its first package tells."""
+        if not self.exists():
+            return responses
+        firsts = self.read().where("package_number = 0")
+        return not_among(responses.withColumn("uid", package_uid(F.lit(0))), firsts, ["uid"]).drop("uid")
+
+    def stage(
+        self, responses: DataFrame, packages: Column, order: Sequence[str], now: datetime, label: str | None = None
+    ) -> None:
+        """Add the list ``packages`` of each response as loaded at ``now``, under ids above all others.
+
+        Ids rise with the responses' ``order`` and then with the list, which is built only after the sort.
+        """
         if self.has(label):
             return
-        numbered = with_rising_ids(packages, order, "id", after=self._highest_id())
-        self.append(self._by_day(numbered.withColumn("load_date", moment(now))), label)
-
-    def stage_new(self, packages: DataFrame, order: Sequence[str], now: datetime) -> None:
-        """Stage the packages whose uid is not staged yet."""
-        self.stage(self.unknown(packages, ["uid"]), order, now)
+        rows = in_order(responses, order).select("*", F.inline(packages))
+        stamps = {"id": rising_id(self._highest_id()), "uid": package_uid("package_number"), "load_date": moment(now)}
+        self.append(self._by_day(rows.withColumns(stamps)), label)
 
     def purge(self, as_of: date, days: int = RETENTION_DAYS) -> list[str]:
         """Drop the packages loaded more than ``days`` days before ``as_of``.

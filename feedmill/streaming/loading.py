@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.feeds import PRO_PLAYERS
-from feedmill.functions.columns import fingerprint, stable_uid
+from feedmill.functions.columns import fingerprint
 from feedmill.functions.times import utc_now
 from feedmill.mappings import Mapping, by_table
 from feedmill.operators.envelopes import unpack, unusable_lines, with_packages
@@ -15,7 +15,6 @@ from feedmill.operators.records import rejected_records
 from feedmill.operators.upsert import latest_changes, upsert, without_bookkeeping
 from feedmill.plans.jobs import with_job_id
 from feedmill.plans.loading import QUARANTINE, map_once
-from feedmill.plans.packaging import LINE_ORDER
 from feedmill.session import run_together
 from feedmill.sources.catalog import read_mappings
 from feedmill.sources.folders import Scratch
@@ -74,15 +73,12 @@ def stream_package_envelopes(
 
     def apply(new_lines: DataFrame, label: str) -> None:
         with Scratch(spark) as scratch:
-            lines = scratch.keep(with_packages(unpack(new_lines)))
-            packages = with_job_id(lines, store.source("load_jobs")).select(
-                "line_id", "digest", "start_time", *RESPONSE, F.inline("packages")
-            )
-            packages = packages.withColumn("uid", stable_uid(F.hex("digest"), "package_number"))
+            lines = scratch.keep(with_packages(unpack(new_lines))).withColumn("origin", F.hex("digest"))
+            usable = with_job_id(lines.where(F.isnotnull("packages")), store.source("load_jobs"))
             run_together(
                 spark,
                 [
-                    lambda: staging.stage(packages, LINE_ORDER, utc_now(), label),
+                    lambda: staging.stage(usable, F.col("packages"), ["line_id"], utc_now(), label),
                     lambda: store.table("quarantined_envelopes").append(unusable_lines(lines), label),
                 ],
             )

@@ -128,7 +128,8 @@ def _pair_up(new: DataFrame, partners: DataFrame, reach: int) -> DataFrame:
     sighting = F.struct("package_id", "micros", "seconds")
     spans_in_reach = F.explode(F.sequence(span - 1, span + 1)).alias("span")
     left = new.select("match_id", "is_detail", sighting.alias("one"), spans_in_reach)
-    right = partners.select("match_id", (~F.col("is_detail")).alias("is_detail"), sighting.alias("other"), span.alias("span"))
+    opposite = (~F.col("is_detail")).alias("is_detail")
+    right = partners.select("match_id", opposite, sighting.alias("other"), span.alias("span"))
     close = left.join(right, ["match_id", "is_detail", "span"]).where(f"abs(one.micros - other.micros) <= {reach}")
     return close.selectExpr(
         "match_id",

@@ -6,14 +6,16 @@ lies on disk, in RocksDB state or in stored tables, and a batch touches only its
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.schemas import TABLES
+from feedmill.session import is_local
 from feedmill.sources import folders
 from feedmill.sources.tables import Store
 
@@ -42,8 +44,9 @@ class Intake:
 def read_stream(store: Store, name: str, intake: Intake) -> DataFrame:
     """An input table as a stream under its declared schema.
 
-    A folder is watched where it lies. A single file can neither grow nor be read in parts, so
-    its rows are first laid out as several files, in the order of its first column.
+    A folder is watched where it lies, and every file that appears in it is read once, so a
+    stored table that is rewritten delivers its rows again. A single file can neither grow nor be
+    read in parts; its rows are first laid out as several files, in the order of its first column.
     """
     spark = store.spark
     cores = spark.sparkContext.defaultParallelism
@@ -56,7 +59,7 @@ def read_stream(store: Store, name: str, intake: Intake) -> DataFrame:
         path = incoming.live_commits()[0].path
     else:
         path = path if folders.exists(spark, path) else f"{store.data_dir}/{name}"
-        backlog = len(store.source(name).inputFiles())
+        backlog = folders.count_files(spark, path)
         per_batch = intake.files_per_batch or (cores if intake.every else min(cores, backlog // intake.batches or 1))
     reader = spark.readStream.schema(TABLES[name]).options(maxFilesPerTrigger=per_batch, recursiveFileLookup=True)
     return reader.parquet(path)
@@ -70,17 +73,10 @@ def run_stream(
     Progress is kept in the output folder. After a stop the last batch may come again, with
     the same rows and label, so a write under that label happens once.
     """
-    spark = store.spark
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", store.path(f"progress/{job}"))
     writer = writer.trigger(processingTime=intake.every) if intake.every else writer.trigger(availableNow=True)
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
+    with _stream_defaults(store.spark):
         query = writer.foreachBatch(lambda batch, number: apply(batch, f"{job}-{number}")).start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
     try:
         query.awaitTermination()
     finally:
@@ -120,5 +116,22 @@ def near(history: DataFrame, new: DataFrame, column: str, margin: int = 0) -> Da
     The bounds are literals, so the scan skips the files of batches that lie outside them.
     """
     low, high = new.agg(F.min(column), F.max(column)).first()
-    inside: Column = F.lit(False) if low is None else F.col(column).between(low - margin, high + margin)
+    inside = F.lit(False) if low is None else F.col(column).between(low - margin, high + margin)
     return history.where(inside)
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Supply the settings that the user has left open, for as long as a stream takes to copy them."""
+    defaults = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # State is never coalesced, and Spark's 200 partitions would swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

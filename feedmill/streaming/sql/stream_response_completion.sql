@@ -11,6 +11,7 @@ responses AS (
     FROM numbers
     GROUP BY 1, 2, 3, 4
 )
-SELECT job_id, table_name, request_id, packages_total, len(seen) AS packages_seen, len(seen) = packages_total AS complete,
+SELECT job_id, table_name, request_id, packages_total, len(seen) AS packages_seen,
+       len(seen) = packages_total AS complete,
        [n FOR n IN range(packages_total) IF NOT list_contains(seen, n)][1] AS first_missing, completed_at
 FROM responses

@@ -19,7 +19,8 @@ ID_SOURCES = {
 MAPPINGS = {mapping.feed: mapping for mapping in feeds.ALL}
 JOB_UIDS = [str(uuid.UUID(int=0xABC000 + number)) for number in range(12)]
 
-TEXTS = ["Alpha", "alpha", "", "  padded ", "\ttab", " ", 'quo"te\\', "line\nbreak\r", "ü🐉 ", "7", "null", "x" * 900]
+BLANKS = ["", "  padded ", "\ttab", "\u00a0", "line\nbreak\r"]
+TEXTS = ["Alpha", "alpha", *BLANKS, 'quo"te\\', "ü🐉\u2028", "7", "null", "x" * 900]
 TIMES = ["2024-01-31T10:00:00.123Z", "2024-02-30T10:00:00.123Z", "2024-01-31T10:00:00Z", "2024-01-31T24:00:00.000Z"]
 MISFITS = [1.5, 7.0, "seven", " 7", "+7", "7.0", "", True, 2**63, -(2**63) - 1, {"n": 1}, [1, "x"], [], "true"]
 NO_RECORDS = [None, 3, "text", '{"team_id": 1, "match_id": 1, "id": 1}', True, [{"team_id": 1}], {}]

@@ -37,7 +37,7 @@ def package(package_id: int, feed: str, records: list, **columns) -> dict:
     """A staged package that is a whole response, unless ``columns`` say otherwise."""
     whole = {"package_number": 0, "packages_total": 1, "job_id": 1, "load_date": datetime(2024, 3, 1)}
     identity = {"id": package_id, "uid": f"uid-{package_id}", "table_name": feed, "package": json.dumps(records)}
-    return identity | whole | columns
+    return identity | whole | {"request_id": None} | columns
 
 
 @contextmanager

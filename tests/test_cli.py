@@ -30,8 +30,9 @@ def test_settings_become_typed_arguments():
 
 def test_the_example_catalog_can_be_stored_and_old_versions_are_named(spark, out_dir, capsys):
     example = Path(__file__).parent.parent / "examples"
+    files = ["--endpoints", f"{example}/endpoints.json", "--mappings", f"{example}/mappings.json"]
     for _ in range(2):
-        main(["catalog", "--endpoints", f"{example}/endpoints.json", "--mappings", f"{example}/mappings.json", "--out", out_dir])
+        main(["catalog", *files, "--out", out_dir])
     assert len(read_catalog(spark, out_dir)) == 9
     main(["unused", out_dir])
     assert [Path(line).parent.name for line in capsys.readouterr().out.splitlines()] == ["feed_catalog"]

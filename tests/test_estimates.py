@@ -63,7 +63,7 @@ def test_refreshed_keys(spark, request, folder):
                     days[row["table_name"], row["load_date"].date()].append(key)
 
     estimates = tuples_of(approx_refreshed_keys(spark, data_dir))
-    assert {(feed, day): records for feed, day, records, _, _ in estimates} == {at: len(keys) for at, keys in days.items()}
+    assert {row[:2]: row[2] for row in estimates} == {at: len(keys) for at, keys in days.items()}
     for feed, day, _, day_keys, week_keys in estimates:
         week = {key for age in range(7) for key in days.get((feed, day - timedelta(age)), [])}
         assert day_keys == pytest.approx(len(set(days[feed, day])), rel=0.05, abs=2)
@@ -74,7 +74,8 @@ def test_weekly_keys_come_from_small_sketches_that_outlive_staging(spark, tables
     for day, first in [(1, 0), (7, 20_000)]:
         records = [{"team_id": key} for key in range(first, first + 40_000)]
         staged = [package(1, "teams", records, load_date=datetime(2024, 3, day))]
-        result = approx_refreshed_keys(spark, tables(feed_catalog=[catalog_row(TEAMS)], staged_packages=staged), out_dir)
+        data_dir = tables(feed_catalog=[catalog_row(TEAMS)], staged_packages=staged)
+        result = approx_refreshed_keys(spark, data_dir, out_dir)
     assert [row[-1] for row in tuples_of(result)] == pytest.approx([40_000, 60_000], rel=0.05)
     assert all(len(row["sketch"]) < 17_000 for row in rows_of(read_table(spark, out_dir, "key_sketches")))
 

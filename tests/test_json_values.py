@@ -13,9 +13,12 @@ from feedmill.functions import json_values as js
 from feedmill.functions import times
 from feedmill.functions.columns import stable_uid
 from feedmill.functions.value_types import VALUE_TYPES
+from feedmill.mappings import Field, Mapping
+from feedmill.operators.records import mapped_records
+from feedmill.schemas import TABLES
 from tests import by_hand
 from tests.awkward import MISFITS, NO_PAYLOADS, NO_RECORDS, SCALARS
-from tests.helpers import frame, rows_of
+from tests.helpers import frame, rows_of, tuples_of
 
 scalars = (
     st.none()
@@ -39,7 +42,7 @@ def evaluate(spark, texts, /, **columns):
 
 def test_only_one_whole_standard_value_is_json(spark):
     lenient = ["[NaN]", "[Infinity]", "['a']", "[01]", "[1,]", "[+1]", "[.5]", '["a\tb"]', "{a: 1}", "[1] // note"]
-    escaping = ["1,2", "1]", "1],[2", '"a', "[", "]", "[1", "﻿[1]", "tru", "nullx"]
+    escaping = ["1,2", "1]", "1],[2", '"a', "[", "]", "[1", "\ufeff[1]", "tru", "nullx"]
     texts = [None, *NO_PAYLOADS, *SCALARS, *lenient, *escaping, " [1]\r\n", "{}", '{"a": 1, "a": 2}', "-0", "1e2"]
     found = evaluate(spark, texts, valid=F.isnotnull("document"))
     assert [row["valid"] for row in found] == [by_hand.parse(text) is not by_hand.NOT_JSON for text in texts]
@@ -74,6 +77,24 @@ def test_record_texts_keep_every_value_and_fraction(spark, batch):
     assert repr(restored) == repr([by_hand.records(value) for value in batch])
 
 
+@in_batches
+@given(st.lists(values, min_size=30, max_size=30))
+@example([*MISFITS, *NO_RECORDS, "NaN", "Infinity", "1e5", '"quoted"', 1e22, [1, 2], [1.0], [{"team": 1}], [[]]])
+@example([times.MIN_EPOCH - 1, times.MIN_EPOCH, times.MAX_EPOCH, times.MAX_EPOCH + 1, [{"team": 2**31}]])
+def test_the_fast_reader_takes_nothing_that_the_rules_reject(spark, batch):
+    one_of_each = [Field(name, name, name) for name in VALUE_TYPES]
+    mapping = Mapping("feed", "table", "key", (Field("key", "key", "bigint", True), *one_of_each))
+    spelled = [*map(json.dumps, batch), "1e400", "NaN", "'a'", '1, "key": null', '1}] [{"key": 1']
+    texts = [f'[{{"key": 1, "{name}": {text}}}]' for text in spelled for name in VALUE_TYPES]
+    rows = [(number, None, text, None, None, "feed") for number, text in enumerate(texts)]
+    mapped = mapped_records(frame(spark, TABLES["staged_packages"], rows), [mapping])
+    assert tuples_of(mapped.select("package_id", "reason", "bad_fields")) == [
+        (number, *(by_hand.verdict(json.loads(text)[0], mapping, None) or (None, None)))
+        for number, text in enumerate(texts)
+        if by_hand.parse(text) is not by_hand.NOT_JSON
+    ]
+
+
 def test_only_real_times_in_the_exact_shape_are_read(spark):
     texts = ["2024-02-29 23:59:59", "2023-02-29 10:00:00", "2024-03-01 10:00:60", "2024-03-01", "0000-01-01 00:00:00"]
     found = evaluate(spark, [*texts, "2024-03-01 10:00:00\n", None], time=times.parse_time(F.col("text")))

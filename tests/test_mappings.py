@@ -2,8 +2,10 @@
 
 import json
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from feedmill.feeds import ALL, HERO_STATS, HEROES, LEAGUES, PRO_PLAYERS, TEAMS
 from feedmill.mappings import Feed, Field, by_table
@@ -47,6 +49,14 @@ def test_a_bad_catalog_stops_a_load_before_it_looks_for_staging(spark, tables):
         load_all_feeds(spark, tables(feed_catalog=[row]))
 
 
+def test_faulty_sql_in_a_transformation_stops_a_load_before_it_reads_staging(spark, tables):
+    data_dir = tables(feed_catalog=[catalog_row(TEAMS.with_transformations({"name": "shout(<value>)"}))])
+    # Made up for the test: reading this file would fail with another error.
+    Path(data_dir, "staged_packages.parquet").write_text("not Parquet")
+    with pytest.raises(AnalysisException, match="shout"):
+        load_all_feeds(spark, data_dir)
+
+
 def test_the_standard_mappings_are_those_of_the_sample_catalog(spark, sample_dir):
     assert read_mappings(spark, sample_dir) == list(ALL)
 
@@ -69,7 +79,8 @@ def test_a_catalog_from_files_survives_being_stored(spark, tmp_path):
     (tmp_path / "mappings.json").write_text(json.dumps([venues]))
 
     feeds = read_catalog_files(spark, f"{tmp_path}/endpoints.json", f"{tmp_path}/mappings.json")
-    assert [(feed.name, feed.priority, feed.templated) for feed in feeds] == [("leagues", 0, False), ("venues", 1, True)]
+    summary = [(feed.name, feed.priority, feed.templated) for feed in feeds]
+    assert summary == [("leagues", 0, False), ("venues", 1, True)]
     assert feeds[0].mapping == LEAGUES and feeds[1].mapping.keys == ["league_id", "city"]
     catalog_table(spark, feeds).write.parquet(f"{tmp_path}/feed_catalog.parquet")
     assert read_catalog(spark, str(tmp_path)) == feeds

@@ -25,6 +25,10 @@ def is_scored(match):
     return match["start_time"] is not None and match["start_time"] >= SCORED_FROM
 
 
+def picking_teams(draft):
+    return {entry["team"] for entry in draft if entry and entry["is_pick"] and entry["hero_id"] is not None}
+
+
 def played(data_dir):
     return [row for row in read_rows(data_dir, "pro_players_heroes_dim") if (row["games"] or 0) > 0]
 
@@ -64,10 +68,7 @@ def test_predictions_cover_odd_matches_and_ignore_what_came_later(spark, awkward
 
     scored = {match["match_id"] for match in awkward["pro_matches_fact"] if is_scored(match)}
     details = [match for match in awkward["matches_dim"] if match["match_id"] in scored]
-    picking = {
-        match["match_id"]: {e["team"] for e in match["picks_bans"] or [] if e and e["is_pick"] and e["hero_id"] is not None}
-        for match in details
-    }
+    picking = {match["match_id"]: picking_teams(match["picks_bans"] or []) for match in details}
     expected = {
         predict_duration: {(match_id,) for match_id in picking},
         predict_win_from_draft: {(match_id,) for match_id, teams in picking.items() if teams >= {0, 1}},

@@ -6,14 +6,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from feedmill.operators.ordered import SLICE, OrderedGroups, as_of_join, with_positions, with_rank, with_rising_ids
+from feedmill.operators.ordered import SLICE, OrderedGroups, as_of_join, in_order, rising_id, with_positions, with_rank
 from tests.helpers import frame, tuples_of
 
 
 @pytest.fixture(scope="module")
 def events(spark):
     pick = Random(3).choice
-    rows = [(pick(["hot"] * 12 + ["a", "z", None]), pick([None, *range(40)]), n, pick([None] * 8 + [1, 2])) for n in range(400)]
+    owners, times, values = ["hot"] * 12 + ["a", "z", None], [None, *range(40)], [None] * 8 + [1, 2]
+    rows = [(pick(owners), pick(times), number, pick(values)) for number in range(400)]
     return frame(spark, "owner string, time bigint, id bigint, value bigint", rows)
 
 
@@ -26,7 +27,10 @@ def test_looking_back_matches_a_window(events):
     before = Window.partitionBy("owner").orderBy("time", "id").rowsBetween(Window.unboundedPreceding, -1)
     rare = F.when(F.col("id") % 200 == 1, F.col("id"))
     expected = events.select(
-        "*", F.zeroifnull(F.sum("value").over(before)), F.last("value", True).over(before), F.last(rare, True).over(before)
+        "*",
+        F.zeroifnull(F.sum("value").over(before)),
+        F.last("value", ignorenulls=True).over(before),
+        F.last(rare, ignorenulls=True).over(before),
     )
     groups = OrderedGroups.of(events, ["owner"], ["time", "id"])
     found = groups.look_back(totals={"total": F.col("value")}, latest={"last": F.col("value"), "rare": rare})
@@ -52,12 +56,13 @@ def test_positions_have_no_gaps(events):
 
 
 def test_ids_rise_with_the_order(events):
-    ids = [new for _, new in tuples_of(with_rising_ids(events, ["id"], "new", after=1000).select("id", "new"))]
+    ids = [new for _, new in tuples_of(in_order(events, ["id"]).select("id", rising_id(after=1000)))]
     assert ids == sorted(set(ids)) and ids[0] == 1001
 
 
 def test_an_as_of_join_never_looks_ahead(spark):
-    history = frame(spark, "owner int, time int, value string", [(1, 10, "a"), (1, 20, None), (None, 0, "x"), (1, None, "y")])
+    known = [(1, 10, "a"), (1, 20, None), (None, 0, "x"), (1, None, "y")]
+    history = frame(spark, "owner int, time int, value string", known)
     asked = [(1, 9), (1, 10), (1, 19), (1, 25), (1, None), (2, 50), (None, 50)]
     questions = frame(spark, "id int, owner int, time int", [(n, *question) for n, question in enumerate(asked)])
     answers = tuples_of(as_of_join(questions, history, ["owner"], "time", "value"))

@@ -20,7 +20,8 @@ from tests.helpers import assert_same_rows, frame, package, read_lines, read_row
 @given(st.lists(st.tuples(st.integers(0, 30), st.integers(1, 12)), min_size=25, max_size=25))
 @example([(0, 2), (1, 2), (4, 2), (5, 2), (3, 1), (3, 10), (3, 2**63 - 1)])
 def test_packages_are_full_consecutive_slices(spark, cases):
-    responses = frame(spark, "texts array<string>, size bigint", [([str(n) for n in range(length)], size) for length, size in cases])
+    rows = [([str(record) for record in range(length)], size) for length, size in cases]
+    responses = frame(spark, "texts array<string>, size bigint", rows)
     for row in rows_of(responses.withColumn("packages", packages_of(F.col("texts"), F.col("size")))):
         records, size = list(range(len(row["texts"]))), row["size"]
         slices = [records[first : first + size] for first in range(0, len(records), size)]
@@ -46,7 +47,8 @@ def test_a_response_of_megabytes_is_cut_whole(spark, tables):
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_envelopes_are_packaged_staged_and_handed_on_once(spark, request, folder, out_dir):
     data_dir = request.getfixturevalue(folder)
-    jobs, lines = read_rows(data_dir, "load_jobs"), by_hand.distinct(read_rows(data_dir, "extract_envelopes"), "line_id")
+    jobs = read_rows(data_dir, "load_jobs")
+    lines = by_hand.distinct(read_rows(data_dir, "extract_envelopes"), "line_id")
     cut = {line["line_id"]: by_hand.line_packages(line, jobs) for line in lines}
 
     with stopping_at("staged_packages", after_writing=True, skip=1):

@@ -61,7 +61,7 @@ def test_a_large_table_is_patched_and_now_and_then_rewritten(spark, out_dir):
         table.put(pairs(spark, (key, str(step))), ["key"])
         expected[key] = str(step)
         kinds.append(table.commits()[-1].kind)
-        assert_same_rows(rows_of(StoredTable(spark, out_dir).read()), [{"key": k, "value": v} for k, v in expected.items()])
+        assert sorted(tuples_of(StoredTable(spark, out_dir).read()), key=str) == sorted(expected.items(), key=str)
     assert kinds == ["full", "patch", "patch", "full", "patch", "patch", "full"]
     assert [commit.number for commit in table.commits()] == [4, 5, 6, 7]
 
@@ -95,7 +95,7 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_a_purge_removes_expired_days_from_storage(spark, tables, out_dir):
     data_dir = tables(staged_packages=AROUND_THE_CUTOFF)
     for _ in range(2):
-        assert_same_rows(rows_of(purge_staging(spark, data_dir, out_dir)), [row | {"request_id": None} for row in AROUND_THE_CUTOFF[2:]])
+        assert_same_rows(rows_of(purge_staging(spark, data_dir, out_dir)), AROUND_THE_CUTOFF[2:])
         assert ids_on_disk(spark, out_dir) == [3, 4]
 
 
@@ -110,11 +110,11 @@ def test_a_purge_drops_the_days_of_earlier_runs_and_names_their_folders(spark, t
 
 
 def test_the_archive_keeps_each_package_once_and_outlives_staging(spark, tables, out_dir):
-    latecomer = package(9, None, [1, 2], load_date=datetime(2023, 12, 1, 5), request_id=None)
+    latecomer = package(9, None, [1, 2], load_date=datetime(2023, 12, 1, 5))
     archive_expired_packages(spark, tables(staged_packages=AROUND_THE_CUTOFF), out_dir)
     archive_expired_packages(spark, tables(staged_packages=[*AROUND_THE_CUTOFF[1:], latecomer]), out_dir)
     stored = read_table(spark, out_dir, "package_archive").drop("load_day", "feed_folder")
-    assert_same_rows(rows_of(stored), [row | {"request_id": None} for row in [*AROUND_THE_CUTOFF[:2], latecomer]])
+    assert_same_rows(rows_of(stored), [*AROUND_THE_CUTOFF[:2], latecomer])
     assert list(Path(out_dir).glob("package_archive/*/load_day=2023-12-01/feed_folder=teams"))
 
 
