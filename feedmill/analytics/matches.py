@@ -10,7 +10,7 @@ from feedmill.functions.columns import quotient
 from feedmill.operators.keyed import join_on
 from feedmill.operators.ordered import OrderedGroups
 from feedmill.sources.folders import materialize
-from feedmill.sources.tables import Store, read_table, replace_partitions
+from feedmill.sources.tables import Store, read_table
 
 # The dimensions of the rollup, and what each adds to ``rolled_up`` when it is left out.
 DIMENSIONS = {"tier": 4, "patch": 2, "region": 1}
@@ -21,8 +21,8 @@ def match_star(
 ) -> DataFrame:
     """Join each match with its league, teams, details and hero names into one wide table for analysts.
 
-    An id without a partner gives nulls and never loses the match. The table is stored in
-    ``match_star.parquet`` by month. With ``months``, such as ``["2023-05"]``, only those are
+    An id without a partner gives nulls and never loses the match. The table is stored as
+    ``match_star``, in folders by month. With ``months``, such as ``["2023-05"]``, only those are
     built and replaced.
     """
     store = Store(spark, data_dir, out_dir)
@@ -38,7 +38,9 @@ def match_star(
     )
     summary = ["match_id", "start_month", "radiant_win", "duration", "league_name", "tier", "radiant_name", "dire_name"]
     details = ["patch", "first_blood_time", "radiant_heroes", "dire_heroes"]
-    return replace_partitions(wide.select(*summary, *details), store.path("match_star.parquet"), ["start_month"])
+    star = store.table("match_star", partition_by=["start_month"])
+    star.replace_partitions(wide.select(*summary, *details))
+    return star.read().select(*summary, *details)
 
 
 def match_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,13 +50,20 @@ def job_arguments(job: Callable, out_dir: str | None, settings: Sequence[str]) -
     """
     parameters = dict(list(inspect.signature(job).parameters.items())[2:])
     arguments = {"now": utc_now()} if "now" in parameters else {}
-    for setting in [*settings, *([f"out_dir={out_dir}"] if out_dir else [])]:
+    if out_dir and "out_dir" not in parameters:
+        raise SystemExit(f"{job.__name__} keeps no tables; use --save to write its result")
+    if out_dir:
+        arguments["out_dir"] = out_dir
+    for setting in settings:
         path, _, text = setting.partition("=")
         name, *inner = path.split(".")
         if name not in parameters:
             raise SystemExit(f"{job.__name__} has no parameter {name!r}; it has {list(parameters)}")
         parameter = parameters[name]
-        arguments[name] = _updated(arguments.get(name, parameter.default), parameter.annotation, inner, text)
+        try:
+            arguments[name] = _updated(arguments.get(name, parameter.default), parameter.annotation, inner, text)
+        except ValueError as error:
+            raise SystemExit(f"cannot set {path} to {text!r}: {error}") from None
     return arguments
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FractionalType, IntegralType, StringType, StructField
 
+from feedmill import feeds
 from feedmill.analytics.games import read_games, team_games
 from feedmill.operators.keyed import stack
 from feedmill.sources.tables import read_table, read_warehouse
@@ -22,6 +23,43 @@ FOREIGN_KEYS = {
     "pro_players_heroes_dim.hero_id": "heroes_dict",
 }
 
+# What must never be true of a row, per table. A condition that is null breaks no rule.
+RULES = {
+    "teams_dict": {"negative_record": "wins < 0 or losses < 0", "blank_name": "trim(name) = ''"},
+    "pro_players_dict": {"blank_name": "trim(name) = ''"},
+    "leagues_dict": {"blank_name": "trim(name) = ''", "tier_not_lower_case": "tier != lower(tier)"},
+    "heroes_dict": {"more_wins_than_picks": "pro_win > pro_pick"},
+    "pro_matches_fact": {
+        "one_team_on_both_sides": "radiant_team_id = dire_team_id",
+        "implausible_duration": "duration <= 0 or duration > 3 * 3600",
+        "negative_score": "radiant_score < 0 or dire_score < 0",
+    },
+    "matches_dim": {
+        "leads_of_unequal_length": "array_size(radiant_gold_adv) != array_size(radiant_xp_adv)",
+        "hero_drafted_twice": "array_distinct(array_compact(picks_bans.hero_id)) != array_compact(picks_bans.hero_id)",
+    },
+    "pro_players_heroes_dim": {"more_wins_than_games": "wins > games"},
+    "heroes_matchups_dim": {"more_wins_than_games": "wins > games_played"},
+}
+
+
+def rule_violations(spark: SparkSession, data_dir: str, rules: dict[str, dict[str, str]] | None = None) -> DataFrame:
+    """List the warehouse rows whose values have the right types and still cannot be true.
+
+    A load checks only types, so this finds what it let through: one row per table, key and
+    broken rule. ``rules`` gives SQL conditions by table and name in place of the standard ones.
+    """
+    tables = read_warehouse(spark, data_dir)
+    keys = {mapping.table: mapping.keys for mapping in feeds.ALL}
+
+    def violations(table: str, conditions: dict[str, str]) -> DataFrame:
+        broken = F.array_compact(F.array(*[F.when(F.expr(sql), rule) for rule, sql in conditions.items()]))
+        row = [F.lit(table).alias("table_name"), F.concat_ws("/", *keys[table]).alias("row_key")]
+        return tables[table].select(*row, F.explode(broken).alias("rule"))
+
+    rules = rules or {table: conditions for table, conditions in RULES.items() if table in tables}
+    return stack(violations(table, conditions) for table, conditions in rules.items())
+
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every id that a warehouse column points at and its dictionary or partner table lacks.

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.columns import weighted_sum
-from feedmill.operators.iteration import Iteration, broadcast_if_small
-from feedmill.operators.keyed import join_on, stack
+from feedmill.operators.iteration import Iteration, join_state
+from feedmill.operators.keyed import stack
 from feedmill.sources.folders import Scratch, materialize
 
 # How many PageRank steps share one plan and one write.
@@ -39,7 +39,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
         scores = state.selectExpr("node", "score as score0")
         while True:
             for step in range(STEPS_PER_WRITE):
-                scores = _pass_on(links, broadcast_if_small(scores, n_nodes), step, damping)
+                scores = _pass_on(links, scores, n_nodes, step, damping)
             scores, moved, total = _extrapolate(*iteration.step(scores, products=_move_products()))
             # Dividing by the total, which is as uncertain, can double the error.
             if moved <= 0.45 * tolerance:
@@ -74,11 +74,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return materialize(labels)
 
 
-def _pass_on(links: DataFrame, scores: DataFrame, step: int, damping: float) -> DataFrame:
+def _pass_on(links: DataFrame, scores: DataFrame, n_nodes: int, step: int, damping: float) -> DataFrame:
     """Add the scores after one more step as a new column."""
     earlier = [f"max(if(share is null, score{done}, null)) as score{done}" for done in range(step + 1)]
     following = f"1 + {damping!r}d * zeroifnull(sum(share * score{step})) as score{step + 1}"
-    flows = join_on(links, scores.withColumnRenamed("node", "source"), ["source"])
+    flows = join_state(links, scores.withColumnRenamed("node", "source"), "source", n_nodes)
     return flows.groupBy(F.col("target").alias("node")).agg(*map(F.expr, [*earlier, following]))
 
 

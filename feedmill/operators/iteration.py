@@ -5,6 +5,7 @@ from collections import deque
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill.operators.keyed import join_on
 from feedmill.sources.folders import Scratch
 
 # A frame of a few numbers per row is broadcast up to this many rows, some tens of megabytes.
@@ -37,6 +38,6 @@ class Iteration:
         self._folders.pop().release()
 
 
-def broadcast_if_small(rows: DataFrame, counted: int) -> DataFrame:
-    """Broadcast narrow ``rows`` if their known count allows it; otherwise their join is a shuffle."""
-    return F.broadcast(rows) if counted <= MAX_BROADCAST_ROWS else rows
+def join_state(rows: DataFrame, state: DataFrame, key: str, counted: int) -> DataFrame:
+    """Join a narrow ``state`` of ``counted`` rows: broadcast if it is small, else shuffled with hot keys split."""
+    return rows.join(F.broadcast(state), key) if counted <= MAX_BROADCAST_ROWS else join_on(rows, state, [key])

@@ -46,6 +46,18 @@ def not_among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFr
     return join_on(rows, others.select(*keys), keys, "left_anti")
 
 
+def near(history: DataFrame, new: DataFrame, column: str, margin: int = 0) -> DataFrame:
+    """The rows of ``history`` whose ``column`` is null or in the range that it spans in ``new``.
+
+    A numeric range is widened by ``margin``. The bounds become literals, so a scan skips the
+    files of earlier loads that lie outside them, and a join then sees little of a long history.
+    """
+    low, high = new.agg(F.min(column), F.max(column)).first()
+    if margin and low is not None:
+        low, high = low - margin, high + margin
+    return history.where(F.isnull(column) | F.col(column).between(F.lit(low), F.lit(high)))
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, **totals: Column) -> DataFrame:
     """The row with the greatest ``order`` of each key, next to any further aggregates ``totals``.
 

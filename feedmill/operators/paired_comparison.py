@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.columns import weighted_sum
-from feedmill.operators.iteration import Iteration, broadcast_if_small
+from feedmill.operators.iteration import Iteration, join_state
 
 MEMORY = 8
 MAX_PASSES = 1000
@@ -51,8 +51,8 @@ def fit_skills(results: DataFrame, tolerance: float = 0.008) -> DataFrame:
 def _move(results: DataFrame, state: DataFrame, step: Column, depth: int, players: int) -> DataFrame:
     """The state after ``step``. ``step0`` and ``change0`` are the newest move in skill and in gradient."""
     moved = state.withColumn("step", step).withColumn("skill", F.col("skill") + F.col("step"))
-    skills = broadcast_if_small(moved.select("player", "skill"), players)
-    games = results.join(skills.toDF("winner", "own"), "winner").join(skills.toDF("loser", "other"), "loser")
+    games = join_state(results, moved.selectExpr("player as winner", "skill as own"), "winner", players)
+    games = join_state(games, moved.selectExpr("player as loser", "skill as other"), "loser", players)
     terms = games.selectExpr(
         "games",
         "1 / (1 + exp(own - other)) as upset",

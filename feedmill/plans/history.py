@@ -13,7 +13,7 @@ from feedmill.operators.ordered import OrderedGroups, as_of_join, with_rank
 from feedmill.operators.records import arrival, field, staged_objects
 from feedmill.sources.folders import Scratch
 from feedmill.sources.staging import STAGING
-from feedmill.sources.tables import Store, read_table, replace_partitions
+from feedmill.sources.tables import Store, read_table
 
 
 def player_team_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -60,7 +60,7 @@ def team_weekly_snapshots(
     """Store each team's rating and rank as they stood when each Monday from ``first`` to ``last`` began.
 
     A rating stands until a newer one is seen, and ties share a rank. The snapshots are folders
-    of ``team_snapshots.parquet`` by date; a run replaces its own dates and returns them.
+    of ``team_snapshots`` by date; a run replaces its own dates and returns them.
     """
     if first.weekday() or last.weekday() or first > last:
         raise ValueError(f"snapshots run from one Monday to the same or a later one, not from {first} to {last}")
@@ -74,10 +74,11 @@ def team_weekly_snapshots(
     standing = weekly.withColumn("replaced_on", replaced_on).select(
         F.explode(mondays).alias("snapshot_date"), "team_id", "rating", F.col("load_date").alias("seen_at")
     )
+    snapshots = store.table("team_snapshots", partition_by=["snapshot_date"])
     with Scratch(spark) as scratch:
         ranked = with_rank(scratch.keep(standing), ["snapshot_date"], [-F.col("rating")], "rating_rank")
-        stored = replace_partitions(ranked, store.path("team_snapshots.parquet"), ["snapshot_date"])
-    return stored.where(F.col("snapshot_date").between(first, last))
+        snapshots.replace_partitions(ranked)
+    return snapshots.read().select(*ranked.columns).where(F.col("snapshot_date").between(first, last))
 
 
 def ratings_at_match_time(spark: SparkSession, data_dir: str) -> DataFrame:

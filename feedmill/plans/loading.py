@@ -41,13 +41,19 @@ def quarantine(store: Store, mapped: DataFrame) -> DataFrame:
     return table.read()
 
 
-def load(store: Store, mapped: DataFrame, mappings: Sequence[Mapping]) -> None:
-    """Upsert ``mapped`` records into a new version of each of their tables, and quarantine the rest."""
+def load_table(store: Store, mapped: DataFrame, sharing: Sequence[Mapping], label: str | None = None) -> None:
+    """Upsert the ``mapped`` records of the feeds that share one table, as a new version of it."""
+    name, keys = sharing[0].table, sharing[0].keys
+    table, changes = store.table(name), latest_changes(mapped, sharing)
+    if table.exists():
+        table.update(changes.select(*keys), lambda rows: upsert(rows, changes, sharing), label)
+    else:
+        table.replace(upsert(store.current(name), changes, sharing), label)
 
-    def load_table(name: str, sharing: list[Mapping]) -> None:
-        store.table(name).replace(upsert(store.current(name), latest_changes(mapped, sharing), sharing))
 
-    tables = [partial(load_table, name, sharing) for name, sharing in by_table(mappings).items()]
+def load(store: Store, mapped: DataFrame, mappings: Sequence[Mapping]) -> None:
+    """Upsert ``mapped`` records into all their tables side by side, and quarantine the rest."""
+    tables = [partial(load_table, store, mapped, sharing) for sharing in by_table(mappings).values()]
     run_together(store.spark, [*tables, partial(quarantine, store, mapped)])
 
 
@@ -67,18 +73,15 @@ def load_all_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     load(store, mapped, mappings)
 
     tables = list(by_table(mappings))
-    change = F.col(CHANGE)
-    of_rows = {
-        "rows_before": (~change.eqNullSafe("insert")).cast("int"),
-        "inserted": (change == "insert").cast("int"),
-        "updated": (change == "update").cast("int"),
-        "rows_after": F.lit(1),
-    }
-    rows = stack(store.current(name).select(F.lit(name).alias("table_name_dwh"), CHANGE) for name in tables)
+    latest = stack(store.table(name).read_latest().selectExpr(f"'{name}' as table_name_dwh", CHANGE) for name in tables)
+    changes = latest.selectExpr("*", f"int({CHANGE} = 'insert') as inserted", f"int({CHANGE} = 'update') as updated")
+    rows = stack(store.current(name).selectExpr(f"'{name}' as table_name_dwh", "1 as rows_after") for name in tables)
     table_of_feed = per_feed({mapping.feed: mapping.table for mapping in mappings}, "string")
     rejected = rejected_records(mapped).select(table_of_feed.alias("table_name_dwh"), F.lit(1).alias("rejected"))
     every_table = listed(spark, [{"table_name_dwh": name} for name in tables], "table_name_dwh string")
-    return tally([every_table, rows.withColumns(of_rows), rejected], "table_name_dwh", [*of_rows, "rejected"])
+    counts = ["inserted", "updated", "rows_after", "rejected"]
+    report = tally([every_table, changes, rows, rejected], "table_name_dwh", counts)
+    return report.selectExpr("table_name_dwh", "rows_after - inserted as rows_before", *counts)
 
 
 def load_teams(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

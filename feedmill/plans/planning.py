@@ -1,11 +1,14 @@
-"""Work lists for extraction: everything, what a stop left open, or only what is missing."""
+"""Work lists for extraction: everything, what a stop left open, or only what is stale or missing."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.feeds import MATCHES, PRO_MATCHES
 from feedmill.functions import json_values as js
-from feedmill.operators.keyed import last_per_key, tally
+from feedmill.functions.times import DEFAULT_CLOCK, moment
+from feedmill.operators.keyed import join_on, last_per_key, tally
 from feedmill.operators.ordered import with_positions
 from feedmill.operators.records import field, staged_objects
 from feedmill.operators.requests import REQUEST, feed_requests, fill_url, priority
@@ -60,6 +63,21 @@ def resume_extraction(
     return work_list.read()
 
 
+def plan_stale_requests(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_CLOCK, days: int = 7) -> DataFrame:
+    """List the requests of a full load that have staged nothing in the ``days`` before ``now``, stalest first.
+
+    The service allows fewer calls than a full fan-out needs. Taking this list from number 0 on
+    spends them on what was never fetched, in the catalog's order, and then on what is oldest.
+    """
+    requests = feed_requests(spark, read_catalog(spark, data_dir), lambda name: read_table(spark, data_dir, name))
+    keys = ["table_name", "request_id"]
+    staged = read_table(spark, data_dir, "staged_packages").groupBy(*keys).agg(F.max("load_date").alias("last_staged"))
+    is_stale = F.isnull("last_staged") | (F.col("last_staged") < moment(now - timedelta(days=days)))
+    stale = join_on(requests, staged, keys, "left").where(is_stale)
+    numbered, _ = with_positions(stale, ["last_staged", "priority", *keys], "request_number")
+    return numbered.select(*keys, "request_number", "url", "last_staged")
+
+
 def plan_missing_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the known matches, loaded or staged, whose details are neither, with the URL to fetch.
 
@@ -73,7 +91,7 @@ def plan_missing_details(spark: SparkSession, data_dir: str) -> DataFrame:
     attempts = read_table(spark, data_dir, "http_attempts")
     about_details = F.col("table_name") == MATCHES.feed
 
-    def mentions(rows: DataFrame, match_id, count: str) -> DataFrame:
+    def mentions(rows: DataFrame, match_id: Column, count: str) -> DataFrame:
         return rows.select(match_id.alias("match_id"), F.lit(1).alias(count))
 
     calls = attempts.where(about_details).select("attempt_id", "request_id").distinct()

@@ -14,7 +14,7 @@ from feedmill.functions import json_values as js
 from feedmill.functions.columns import bind
 from feedmill.functions.times import DEFAULT_CLOCK, utc_now
 from feedmill.mappings import Feed
-from feedmill.operators.keyed import among, listed, stack, tally
+from feedmill.operators.keyed import among, listed, near, stack, tally
 from feedmill.operators.packaging import package_count, packages_of
 from feedmill.operators.records import row_key
 from feedmill.operators.requests import REQUEST, feed_requests, was_answered
@@ -106,7 +106,8 @@ def _stage_and_load(store: Store, feeds: Sequence[Feed], responses: DataFrame, n
     staging.stage(staging.unstaged(filled), packages_of(records, F.col("data_package_size")), ["sequence"], now)
     packages = staging.read().where(F.col("table_name").isin([feed.name for feed in feeds]))
     if holds_others:
-        packages = among(packages, responses.select("job_id").distinct(), ["job_id"])
+        own_jobs = responses.select("job_id").distinct()
+        packages = among(near(packages, own_jobs, "job_id"), own_jobs, ["job_id"])
 
     mappings = [feed.mapping for feed in feeds]
     mapped = map_once(Scratch(store.spark), packages, mappings)

@@ -34,6 +34,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         jobs.register_jobs,
         planning.plan_requests,
         planning.resume_extraction,
+        planning.plan_stale_requests,
         planning.plan_missing_details,
         extraction.extract_fixed_feeds,
         extraction.extract_id_feeds,
@@ -86,6 +87,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         staging.job_audit,
         staging.schema_drift,
         staging.approx_refreshed_keys,
+        warehouse.rule_violations,
         warehouse.orphan_references,
         warehouse.warehouse_profile,
         warehouse.reconcile_team_records,

@@ -18,6 +18,8 @@ STAGING = "staged_packages"
 RETENTION_DAYS = 60
 
 _KEPT_FROM = "_kept_from_"
+# With each feed in one stretch of a file, a job on one feed skips the pages of the others.
+_FILE_ORDER = ["load_day", "table_name", "id"]
 
 
 def is_expired(as_of: date, days: int = RETENTION_DAYS) -> Column:
@@ -44,7 +46,7 @@ class Staging(StoredTable):
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         # Rebalancing gathers a small day in one file and splits a large one over many tasks.
-        super().replace(self._by_day(rows).hint("rebalance", "load_day"), label)
+        super().replace(self._by_day(rows).hint("rebalance", "load_day").sortWithinPartitions(*_FILE_ORDER), label)
 
     def unstaged(self, responses: DataFrame) -> DataFrame:
         """The ``responses`` that were not staged before. Each is staged at once, so its first package tells."""
@@ -62,9 +64,11 @@ class Staging(StoredTable):
         """
         if self.has(label):
             return
+        if now.date().isoformat() < self._kept_from():
+            raise ValueError(f"packages loaded at {now} would be lost: staging is purged up to {self._kept_from()}")
         rows = in_order(responses, order).select("*", F.inline(packages))
         stamps = {"id": rising_id(self._highest_id()), "uid": package_uid("package_number"), "load_date": moment(now)}
-        self.append(self._by_day(rows.withColumns(stamps)), label)
+        self.append(self._by_day(rows.withColumns(stamps)).sortWithinPartitions(*_FILE_ORDER), label)
 
     def purge(self, as_of: date, days: int = RETENTION_DAYS) -> list[str]:
         """Drop the packages loaded more than ``days`` days before ``as_of``.

@@ -1,26 +1,26 @@
 """Tables that change by adding a folder, so that a stop never leaves one half written.
 
 Each write goes to a new numbered folder, a commit, which counts once Spark has put its
-``_SUCCESS`` marker there. A table takes one writer at a time.
+``_SUCCESS`` marker there. Nothing is overwritten. A table takes one writer at a time.
 """
 
 import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from feedmill.operators.keyed import among, last_per_key, listed, not_among, stack
 from feedmill.sources import folders
 
 COMMIT = "_commit"
-FULL, APPEND, PATCH = "full", "append", "patch"
 
+# A commit holds the whole table, more rows, new rows for some keys or new contents for some partitions.
+FULL, APPEND, PATCH, PARTITIONS = "full", "append", "patch", "partitions"
 
-class Commit(NamedTuple):
-    """One write: the whole table (full), more rows (append) or new rows for some keys (patch)."""
 
+class Commit(NamedTuple):
     number: int
     kind: str
     label: str | None
@@ -33,9 +33,10 @@ class StoredTable:
     A write with a ``label`` that the table already has is skipped, which makes it safe to repeat.
     """
 
-    # ``update`` rewrites a table that is smaller than this, or that has this many patches.
+    # ``update`` rewrites a table that is this small, or whose patches have become this many or this large.
     rewrite_below_bytes = 128 << 20
     max_patches = 16
+    max_patched_share = 0.25
 
     def __init__(
         self,
@@ -70,29 +71,37 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The table as it is now; later commits do not change what this frame reads."""
         live = self.live_commits()
-        if not live and self._schema:
-            return listed(self.spark, [], self._schema)
-        if not live:
+        if not live and not self._schema:
             raise FileNotFoundError(f"no table has been written to {self.path}")
+        if not live:
+            return listed(self.spark, [], self._schema)
         rows = self.read_commits([commit for commit in live if commit.kind != PATCH])
-        patches = [commit for commit in live if commit.kind == PATCH]
+        patches = [commit.path for commit in live if commit.kind == PATCH]
         if not patches:
             return rows
-        patched = self._reader().option("mergeSchema", "true").load([commit.path for commit in patches])
+        patched = self._reader().option("mergeSchema", "true").load(patches)
         keys = [field.name for field in patched.schema if field.metadata.get("key")]
-        newest = last_per_key(patched, keys, COMMIT).drop(COMMIT)
-        merged = stack([not_among(rows, patched, keys), newest])
-        return merged.select(*rows.columns) if self._schema else merged
+        return stack([not_among(rows, patched, keys), last_per_key(patched, keys, COMMIT).drop(COMMIT)])
 
     def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows that ``commits`` wrote."""
+        whole = [commit.path for commit in commits if commit.kind != PARTITIONS]
+        newest_partitions = list(dict(self._partitions(commits)).values())
         schema = self._schema or self._written.get(commits[-1])
-        return self._reader().load([commit.path for commit in commits], schema=schema).drop(COMMIT)
+        return self._reader().load(whole + newest_partitions, schema=schema).drop(COMMIT)
+
+    def read_latest(self) -> DataFrame:
+        """The rows of the last commit alone."""
+        return self.read_commits(self.commits()[-1:])
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the new version of the table."""
         self._commit(rows, FULL, label)
 
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` fall into, all at once, and keep the others."""
+        self._commit(rows.hint("rebalance", *self._partition_by), PARTITIONS, None)
+
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows``, all of them or none."""
         self._commit(rows, APPEND, label)
@@ -108,21 +117,21 @@ class StoredTable:
     def update(self, touched: DataFrame, change: Callable[[DataFrame], DataFrame], label: str | None = None) -> None:
         """Apply ``change``, which alters or adds only rows with the keys listed in ``touched``.
 
-        Of a large table only those rows are written, as a patch. Versions that this run wrote
-        are dropped once two newer ones exist, so that a long stream does not fill the disk.
+        Of a large table only those rows are written, as a patch.
         """
         if self.has(label):
             return
         live = self.live_commits()
-        if len(live) > self.max_patches or folders.size_in_bytes(self.spark, live[0].path) < self.rewrite_below_bytes:
-            self.replace(change(self.read()), label)
-            for commit in [commit for commit in self._written if commit.number < live[0].number]:
-                folders.discard(self.spark, commit.path)
-                del self._written[commit]
+        if self._worth_patching(live):
+            patch = change(among(self.read(), touched, touched.columns))
+            marked = [patch[name].alias(name, metadata={"key": name in touched.columns}) for name in patch.columns]
+            self._commit(patch.select(*marked), PATCH, label)
             return
-        patch = change(among(self.read(), touched, touched.columns))
-        marked = [patch[name].alias(name, metadata={"key": name in touched.columns}) for name in patch.columns]
-        self._commit(patch.select(*marked), PATCH, label)
+        self.replace(change(self.read()), label)
+        # A long stream would fill the disk with its own versions. The previous one may still have readers.
+        for commit in [commit for commit in self._written if commit.number < live[0].number]:
+            folders.discard(self.spark, commit.path)
+            del self._written[commit]
 
     def put(
         self, rows: DataFrame, keys: Sequence[str], label: str | None = None, touched: DataFrame | None = None
@@ -135,11 +144,14 @@ class StoredTable:
         self.update(touched, lambda stored: stack([not_among(stored, touched, keys), rows]), label)
 
     def unused_folders(self) -> list[str]:
-        """Older versions and abandoned writes, which whoever runs the storage may remove."""
+        """Older versions, replaced partitions and abandoned writes, which whoever runs the storage may remove."""
         live = self.live_commits()
-        return [c.path for c in self._started() if live and c.number < live[-1].number and c not in live]
+        commits = [c.path for c in self._started() if live and c.number < live[-1].number and c not in live]
+        partitions = self._partitions(live)
+        newest = dict(partitions)
+        return commits + [path for name, path in partitions if path != newest[name]]
 
-    def _reader(self):
+    def _reader(self) -> DataFrameReader:
         return self.spark.read.format(self._format).option("basePath", self.path)
 
     def _started(self) -> list[Commit]:
@@ -147,6 +159,16 @@ class StoredTable:
         found = filter(None, map(pattern.fullmatch, folders.children(self.spark, self.path)))
         return [Commit(int(name[1]), name[2], name[3], f"{self.path}/{name[0]}") for name in found]
 
+    def _partitions(self, commits: Sequence[Commit]) -> list[tuple[str, str]]:
+        """The name and path of each partition that was written as a replacement, oldest first."""
+        listings = {c.path: folders.children(self.spark, c.path) for c in commits if c.kind == PARTITIONS}
+        return [(name, f"{path}/{name}") for path, names in listings.items() for name in names if "=" in name]
+
+    def _worth_patching(self, live: Sequence[Commit]) -> bool:
+        base, *patches = (folders.size_in_bytes(self.spark, commit.path) for commit in live)
+        few = len(patches) < self.max_patches and sum(patches) < self.max_patched_share * base
+        return base >= self.rewrite_below_bytes and few
+
     def _commit(self, rows: DataFrame, kind: str, label: str | None) -> None:
         if self.has(label):
             return

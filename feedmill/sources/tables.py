@@ -4,8 +4,6 @@ A table is either ``NAME.parquet``, a file or a folder of files, or ``NAME/``, a
 that an earlier job wrote. One job's output folder can therefore be the next one's input.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.operators.keyed import listed
@@ -56,16 +54,6 @@ def read_warehouse(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return tables
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
-    """Write ``rows`` as plain folders by ``partition_by`` and return the whole table at ``path``.
-
-    Partitions that ``rows`` has replace their earlier contents; all others stay.
-    """
-    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
-
-
 class Store:
     """The output folder of a job, laid over its input folder, which is never changed.
 

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from feedmill.feeds import PRO_PLAYERS
 from feedmill.functions.columns import fingerprint
 from feedmill.functions.times import utc_now
-from feedmill.mappings import Mapping, by_table
+from feedmill.mappings import by_table
 from feedmill.operators.envelopes import unpack, unusable_lines, with_packages
 from feedmill.operators.packaging import RESPONSE
 from feedmill.operators.records import rejected_records
-from feedmill.operators.upsert import latest_changes, upsert, without_bookkeeping
+from feedmill.operators.upsert import without_bookkeeping
 from feedmill.plans.jobs import with_job_id
-from feedmill.plans.loading import QUARANTINE, map_once
+from feedmill.plans.loading import QUARANTINE, load_table, map_once
 from feedmill.session import run_together
 from feedmill.sources.catalog import read_mappings
 from feedmill.sources.folders import Scratch
@@ -38,19 +38,12 @@ def stream_load_warehouse(
     store = Store(spark, data_dir, out_dir)
     mappings = read_mappings(spark, data_dir)
 
-    def load_table(mapped: DataFrame, name: str, sharing: list[Mapping], label: str) -> None:
-        table, changes = store.table(name), latest_changes(mapped, sharing)
-        if table.exists():
-            table.update(changes.select(*sharing[0].keys), lambda rows: upsert(rows, changes, sharing), label)
-        else:
-            table.replace(upsert(store.current(name), changes, sharing), label)
-
     def apply(packages: DataFrame, label: str) -> None:
         with Scratch(spark) as scratch:
             mapped = map_once(scratch, packages, mappings)
             arrived = {row.table_name for row in mapped.select("table_name").distinct().take(len(mappings))}
             loads = [
-                partial(load_table, mapped, name, sharing, label)
+                partial(load_table, store, mapped, sharing, label)
                 for name, sharing in by_table(mappings).items()
                 if any(mapping.feed in arrived for mapping in sharing) or not store.table(name).exists()
             ]

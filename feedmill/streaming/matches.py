@@ -7,13 +7,13 @@ from feedmill.feeds import MATCHES, PRO_MATCHES
 from feedmill.functions import json_values as js
 from feedmill.functions.columns import quotient
 from feedmill.functions.times import epoch_micros, epoch_seconds
-from feedmill.operators.keyed import among, stack, tally
+from feedmill.operators.keyed import among, near, stack, tally
 from feedmill.operators.records import arrival, field, mapped_records, staged_objects
 from feedmill.operators.upsert import latest_changes, upsert
 from feedmill.sources.folders import Scratch
 from feedmill.sources.staging import STAGING
 from feedmill.sources.tables import Store
-from feedmill.streaming.runner import Intake, keep_current, near, read_stream, run_stream
+from feedmill.streaming.runner import Intake, keep_current, read_stream, run_stream
 
 PAIRS = "match_id bigint, summary_package_id bigint, detail_package_id bigint, lag_seconds bigint"
 MICROS_PER_HOUR = 3600 * 1_000_000

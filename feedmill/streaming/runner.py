@@ -12,12 +12,11 @@ from dataclasses import dataclass
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedmill.schemas import TABLES
 from feedmill.session import is_local
 from feedmill.sources import folders
-from feedmill.sources.tables import Store
+from feedmill.sources.tables import Store, open_stored
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -50,7 +49,8 @@ def read_stream(store: Store, name: str, intake: Intake) -> DataFrame:
     """
     spark = store.spark
     cores = spark.sparkContext.defaultParallelism
-    path = f"{store.data_dir}/{name}.parquet"
+    stored = open_stored(spark, store.data_dir, name)
+    path = stored.path if stored.exists() else f"{stored.path}.parquet"
     if folders.is_file(spark, path):
         per_batch = intake.files_per_batch or min(cores, math.ceil(folders.size_in_bytes(spark, path) / (1 << 20)))
         incoming, rows = store.table(f"incoming_{name}"), store.source(name)
@@ -58,7 +58,6 @@ def read_stream(store: Store, name: str, intake: Intake) -> DataFrame:
             incoming.replace(rows.repartitionByRange(intake.batches * per_batch, rows.columns[0]))
         path = incoming.live_commits()[0].path
     else:
-        path = path if folders.exists(spark, path) else f"{store.data_dir}/{name}"
         backlog = folders.count_files(spark, path)
         per_batch = intake.files_per_batch or (cores if intake.every else min(cores, backlog // intake.batches or 1))
     reader = spark.readStream.schema(TABLES[name]).options(maxFilesPerTrigger=per_batch, recursiveFileLookup=True)
@@ -110,16 +109,6 @@ def keep_current(updates: DataFrame, store: Store, name: str, keys: list[str], i
     return table.read() if table.exists() else store.spark.createDataFrame([], updates.schema)
 
 
-def near(history: DataFrame, new: DataFrame, column: str, margin: int = 0) -> DataFrame:
-    """The rows of ``history`` within ``margin`` of the range that an integer column spans in ``new``.
-
-    The bounds are literals, so the scan skips the files of batches that lie outside them.
-    """
-    low, high = new.agg(F.min(column), F.max(column)).first()
-    inside = F.lit(False) if low is None else F.col(column).between(low - margin, high + margin)
-    return history.where(inside)
-
-
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Supply the settings that the user has left open, for as long as a stream takes to copy them."""

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.times import truncate
-from feedmill.operators.keyed import among
+from feedmill.operators.keyed import among, near
 from feedmill.operators.packaging import RESPONSE
 from feedmill.sources.staging import STAGING
 from feedmill.sources.tables import Store
-from feedmill.streaming.runner import Intake, first_arrivals, keep_current, near, read_stream, run_stream
+from feedmill.streaming.runner import Intake, first_arrivals, keep_current, read_stream, run_stream
 
 SIZED_RESPONSE = [*RESPONSE, "packages_total"]
 
@@ -58,7 +58,7 @@ def stream_response_completion(
 
     def apply(batch: DataFrame, label: str) -> None:
         seen.append(batch, label)
-        new = seen.read_commits(seen.commits()[-1:])
+        new = seen.read_latest()
         touched = new.select(*SIZED_RESPONSE).distinct()
         numbers = among(near(seen.read(), new, "job_id"), touched, SIZED_RESPONSE)
         completion.put(_completion(numbers), SIZED_RESPONSE, label, touched)

@@ -26,6 +26,8 @@ def test_settings_become_typed_arguments():
     assert job_arguments(JOBS["predict_duration"], None, ["score_from=2023-11-01"]) == {"score_from": date(2023, 11, 1)}
     with pytest.raises(SystemExit, match="no parameter 'colour'"):
         job_arguments(JOBS["match_star"], None, ["colour=red"])
+    with pytest.raises(SystemExit, match="cannot set top"):
+        job_arguments(JOBS["signature_heroes"], None, ["top=three"])
 
 
 def test_the_example_catalog_can_be_stored_and_old_versions_are_named(spark, out_dir, capsys):

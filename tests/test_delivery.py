@@ -9,7 +9,7 @@ from feedmill.analytics.matches import match_star
 from feedmill.plans.history import team_weekly_snapshots
 from feedmill.plans.publishing import publish_warehouse
 from feedmill.sources.database import Database, in_process_url
-from feedmill.sources.tables import read_table, read_warehouse
+from feedmill.sources.tables import open_stored, read_table, read_warehouse
 from tests.helpers import assert_same_rows, frame, package, rows_of, tuples_of
 
 
@@ -40,7 +40,8 @@ def test_rebuilding_a_month_leaves_the_others(spark, tables, out_dir):
     match_star(spark, warehouse(1), out_dir)
     rebuilt = match_star(spark, warehouse(2), out_dir, months=["2023-05"])
     assert tuples_of(rebuilt.select("start_month", "duration")) == [(None, 1), ("2023-04", 1), ("2023-05", 2)]
-    assert Path(out_dir, "match_star.parquet", "start_month=2023-04").is_dir()
+    replaced = open_stored(spark, out_dir, "match_star").unused_folders()
+    assert [Path(path).name for path in replaced] == ["start_month=2023-05"]
 
 
 def test_snapshots_replace_only_their_own_dates(spark, tables, out_dir):

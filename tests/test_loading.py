@@ -12,6 +12,7 @@ from feedmill.plans import loading
 from feedmill.plans.records import quarantine_records, transform_fields
 from feedmill.plans.refresh import refresh_from_service, refresh_warehouse
 from feedmill.sources.service import LiveService
+from feedmill.sources.stored import StoredTable
 from feedmill.sources.tables import read_table
 from tests import by_hand
 from tests.awkward import MAPPINGS, catalog_row
@@ -72,7 +73,9 @@ def test_the_two_hero_feeds_commute(spark, awkward_dir, tmp_path):
     )
 
 
-def test_a_second_load_changes_nothing(spark, awkward_dir, out_dir):
+@pytest.mark.parametrize("small_up_to", [0, 1 << 30], ids=["patched", "rewritten"])
+def test_a_second_load_changes_nothing(spark, awkward_dir, out_dir, monkeypatch, small_up_to):
+    monkeypatch.setattr(StoredTable, "rewrite_below_bytes", small_up_to)
     first = rows_of(loading.load_all_feeds(spark, awkward_dir, out_dir))
     unchanged = [row | {"rows_before": row["rows_after"], "inserted": 0, "updated": 0} for row in first]
     assert_same_rows(rows_of(loading.load_all_feeds(spark, awkward_dir, out_dir)), unchanged)

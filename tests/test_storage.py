@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from feedmill.plans.packaging import package_envelopes
 from feedmill.plans.retention import archive_expired_packages, delete_repeated_packages, purge_staging
 from feedmill.sources import folders
 from feedmill.sources.staging import Staging
@@ -55,7 +56,7 @@ def test_an_unfinished_write_does_not_count(spark, out_dir):
 
 def test_a_large_table_is_patched_and_now_and_then_rewritten(spark, out_dir):
     table = StoredTable(spark, out_dir)
-    table.rewrite_below_bytes, table.max_patches = 0, 2
+    table.rewrite_below_bytes, table.max_patches, table.max_patched_share = 0, 2, 100
     expected, kinds = {}, []
     for step, key in enumerate([1, None, 1, 2, None, 2, 3]):
         table.put(pairs(spark, (key, str(step))), ["key"])
@@ -66,6 +67,14 @@ def test_a_large_table_is_patched_and_now_and_then_rewritten(spark, out_dir):
     assert [commit.number for commit in table.commits()] == [4, 5, 6, 7]
 
 
+def test_patches_that_outgrow_their_table_are_folded_in(spark, out_dir):
+    table = StoredTable(spark, out_dir)
+    table.rewrite_below_bytes = 0
+    for key in range(3):
+        table.put(pairs(spark, (key, "a")), ["key"])
+    assert [commit.kind for commit in table.commits()] == ["full", "patch", "full"]
+
+
 def test_only_folders_of_this_run_can_be_discarded(spark, tmp_path):
     (tmp_path / "theirs").mkdir()
     assert not folders.discard(spark, str(tmp_path)) and not folders.discard(spark, str(tmp_path), "theirs")
@@ -109,6 +118,13 @@ def test_a_purge_drops_the_days_of_earlier_runs_and_names_their_folders(spark, t
     assert tuples_of(read_table(spark, inherited, "staged_packages").select("id")) == [(3,), (4,)]
 
 
+def test_nothing_is_staged_into_days_that_are_purged(spark, tables, out_dir):
+    data_dir = tables(staged_packages=AROUND_THE_CUTOFF, extract_envelopes=[], load_jobs=[])
+    purge_staging(spark, data_dir, out_dir)
+    with pytest.raises(ValueError, match="purged up to 2024-01-15"):
+        package_envelopes(spark, data_dir, out_dir, now=datetime(2024, 1, 14))
+
+
 def test_the_archive_keeps_each_package_once_and_outlives_staging(spark, tables, out_dir):
     latecomer = package(9, None, [1, 2], load_date=datetime(2023, 12, 1, 5))
     archive_expired_packages(spark, tables(staged_packages=AROUND_THE_CUTOFF), out_dir)
