@@ -100,7 +100,8 @@ def _in_every_subtotal(rows: DataFrame) -> DataFrame:
 def _named_details(details: DataFrame, heroes: DataFrame) -> DataFrame:
     """Match details with each side's picks as names, in draft order."""
     picks = F.posexplode_outer(F.filter("picks_bans", lambda entry: entry["is_pick"])).alias("pos", "pick")
-    entries = details.select("match_id", "patch", "first_blood_time", F.isnotnull("picks_bans").alias("drafted"), picks)
+    marked = details.withColumn("drafted", F.isnotnull("picks_bans"))
+    entries = marked.select("match_id", "patch", "first_blood_time", "drafted", picks)
     named = entries.join(heroes, F.col("pick.hero_id") == heroes.hero_id, "left")
 
     def names(team: int) -> Column:

@@ -31,11 +31,16 @@ def parse_plain(text: Column, data_type: str) -> Column:
     The result is null unless the text is one standard JSON value in which every number, boolean,
     array and object has just the declared type. Any value passes for a string: see ``surely_string``.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit('{"value":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
+    # As in ``parse``, the text stands between marks that it cannot contain, with nothing else allowed there.
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit('{"pair":{"'), seal, F.lit('":'), text, F.lit(',"'), seal, F.lit('.":null}}'))
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
-    read = F.from_json(sealed, f"value {data_type}, seal bigint, flaw string", strict)
-    return bind(read, lambda whole: F.when(F.isnull(whole["flaw"]) & (whole["seal"] == seal), whole["value"]))
+
+    def if_intact(read: Column) -> Column:
+        alone = F.map_keys(read["pair"]) == F.array(seal, F.concat(seal, F.lit(".")))
+        return F.when(F.isnull(read["flaw"]) & alone, F.get(F.map_values(read["pair"]), 0))
+
+    return bind(F.from_json(sealed, f"pair map<string, {data_type}>, flaw string", strict), if_intact)
 
 
 def surely_string(text: Column) -> Column:

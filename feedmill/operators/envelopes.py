@@ -3,6 +3,8 @@
 An envelope has ``stage``, ``start_time``, ``end_time``, ``data`` (the payload), ``logs`` and ``meta``.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,20 +28,7 @@ def unpack(lines: DataFrame) -> DataFrame:
 
     A missing value, or one of the wrong kind, gives null. No line is dropped.
     """
-    document = F.col("document")
-    return js.with_document(lines, "envelope").withColumns(
-        {
-            "readable": js.is_object(document),
-            "stage": js.string(js.at(document, "$.stage")),
-            "start_time": js.string(js.at(document, "$.start_time")),
-            "end_time": js.string(js.at(document, "$.end_time")),
-            "table_name": js.string(js.at(document, "$.meta.table_name")),
-            "job_uid": F.lower(js.string(js.at(document, "$.meta.job_uid"))),
-            "request_id": js.integer(js.at(document, "$.meta.request_id")),
-            "data_package_size": js.integer(js.at(document, "$.meta.data_package_size")),
-            "n_records": js.record_count(document, "$.data"),
-        }
-    )
+    return js.with_document(lines, "envelope").withColumns(_header())
 
 
 def blocking_reasons() -> Column:
@@ -53,11 +42,7 @@ def blocking_reasons() -> Column:
 def with_packages(unpacked: DataFrame) -> DataFrame:
     """Add ``reasons`` and, where there are none, the line's ``packages`` in place of its text."""
     usable = F.array_size("reasons") == 0
-    records = js.record_texts(F.from_json("envelope", "data string")["data"], js.at(F.col("document"), "$.data"))
-    outcome = {
-        "packages": F.when(usable, packages_of(records, F.col("data_package_size"))),
-        "envelope": F.when(~usable, F.col("envelope")),
-    }
+    outcome = {"packages": F.when(usable, _packages()), "envelope": F.when(~usable, F.col("envelope"))}
     return unpacked.withColumn("reasons", blocking_reasons()).withColumns(outcome).drop("document", "n_records")
 
 
@@ -129,6 +114,28 @@ def stamp(lines: DataFrame, stage: str, end_time: Column, **meta: Column) -> Dat
     return opened.withColumns(changes).drop("_members", "document")
 
 
+@cache
+def _header() -> dict[str, Column]:
+    document = F.col("document")
+    return {
+        "readable": js.is_object(document),
+        "stage": js.string(js.at(document, "$.stage")),
+        "start_time": js.string(js.at(document, "$.start_time")),
+        "end_time": js.string(js.at(document, "$.end_time")),
+        "table_name": js.string(js.at(document, "$.meta.table_name")),
+        "job_uid": F.lower(js.string(js.at(document, "$.meta.job_uid"))),
+        "request_id": js.integer(js.at(document, "$.meta.request_id")),
+        "data_package_size": js.integer(js.at(document, "$.meta.data_package_size")),
+        "n_records": js.record_count(document, "$.data"),
+    }
+
+
+@cache
+def _packages() -> Column:
+    records = js.record_texts(F.from_json("envelope", "data string")["data"], js.at(F.col("document"), "$.data"))
+    return packages_of(records, F.col("data_package_size"))
+
+
 def _line(stage: str, start: Column | str, end: Column | str, logs: Column, meta: Column, data: Column) -> Column:
     header = F.struct(
         F.lit(stage).alias("stage"),

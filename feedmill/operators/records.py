@@ -4,6 +4,7 @@ All feeds are handled in one pass over the packages, which shuffles nothing.
 """
 
 from collections.abc import Callable, Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from feedmill.operators.keyed import listed
 
 OF_PACKAGE = ["table_name", "package_id", "job_id", "load_date", "request_id"]
 
+# The large expressions take thousands of calls into the JVM to build, and a stream needs them in every batch.
+_built_once = lru_cache(maxsize=256)
+
 
 def arrival() -> Column:
     """The order in which records arrived, with undated ones first."""
@@ -45,14 +49,14 @@ def mapped_records(packages: DataFrame, mappings: Sequence[Mapping]) -> DataFram
     rows = {_row_column(mapping): mapping for mapping in mappings}
     # Most packages are flawless and need nothing but the fast reader. The rest are checked value by value.
     read = _packages_of(packages, [mapping.feed for mapping in mappings]).withColumns(
-        {row: F.when(_is_of(mapping), _flawless_records(mapping)) for row, mapping in rows.items()}
+        {row: _flawless_records(mapping) for row, mapping in rows.items()}
     )
     doubtful = F.when(all_of(map(F.isnull, rows)), F.col("package"))
     opened = js.with_document(read.withColumn("package", doubtful), "package")
 
     document = F.col("document")
-    lists = {row: F.coalesce(row, F.when(_is_of(mapping), _cast_records(mapping))) for row, mapping in rows.items()}
-    lists["fault"] = F.transform(js.objects(document), lambda fields: _fault(fields, mappings))
+    lists = {row: F.coalesce(row, _cast_records(mapping)) for row, mapping in rows.items()}
+    lists["fault"] = _faults(tuple(mappings))
     lists["text"] = js.record_texts(F.col("package"), F.when(~js.is_object(document), document))
     elements = F.arrays_zip(*[F.coalesce(values, F.array()).alias(name) for name, values in lists.items()])
     exploded = opened.select(*OF_PACKAGE, F.posexplode(elements).alias("pos", "element"))
@@ -149,6 +153,7 @@ def _records_type(mapping: Mapping, renamed: bool) -> str:
     return f"array<struct<{members}>>"
 
 
+@_built_once
 def _flawless_records(mapping: Mapping) -> Column:
     """A package's records if it is certain that all are good and none needs converting; else null."""
 
@@ -160,12 +165,16 @@ def _flawless_records(mapping: Mapping) -> Column:
                 conditions.append(check(F.col("request_id") if mapped.source == REQUEST_ID else record[mapped.target]))
         return all_of(conditions)
 
-    records = js.parse_plain(F.col("package"), _records_type(mapping, False)).cast(_records_type(mapping, True))
-    return bind(records, lambda read: F.when(F.forall(read, flawless), read))
+    as_sent = js.parse_plain(F.col("package"), _records_type(mapping, renamed=False))
+    records = as_sent.cast(_records_type(mapping, renamed=True))
+    return F.when(_is_of(mapping), bind(records, lambda read: F.when(F.forall(read, flawless), read)))
 
 
+@_built_once
 def _cast_records(mapping: Mapping) -> Column:
-    return F.try_variant_get("document", "$", _records_type(mapping, False)).cast(_records_type(mapping, True))
+    """A doubtful package's records, converted as far as possible. Only those without a fault are used."""
+    records = F.try_variant_get("document", "$", _records_type(mapping, renamed=False))
+    return F.when(_is_of(mapping), records.cast(_records_type(mapping, renamed=True)))
 
 
 def _transform(rows: DataFrame, mapping: Mapping) -> DataFrame:
@@ -173,6 +182,11 @@ def _transform(rows: DataFrame, mapping: Mapping) -> DataFrame:
     return rows.withColumns({mapped.target: transformed(mapped.target, mapped.transformation) for mapped in changed})
 
 
+@_built_once
+def _faults(mappings: tuple[Mapping, ...]) -> Column:
+    return F.transform(js.objects(F.col("document")), lambda fields: _fault(fields, mappings))
+
+
 def _fault(fields: Column, mappings: Sequence[Mapping]) -> Column:
     """The ``reason`` and ``bad_fields`` for which an element, given as a map, is rejected; null if it is not.
 

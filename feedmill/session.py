@@ -37,6 +37,9 @@ def configure(spark: SparkSession) -> SparkSession:
     """Prepare an existing session. Reading any table through the library does this too."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+    if is_local(spark):
+        # Spark would list a table's day folders with one task each, which on one machine only costs time.
+        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", "2")
     # The few Python helpers travel with their tasks, so executors need no copy of the package.
     cloudpickle.register_pickle_by_value(feedmill)
     return spark

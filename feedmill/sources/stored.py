@@ -6,6 +6,7 @@ Each write goes to a new numbered folder, a commit, which counts once Spark has
 
 import re
 from collections.abc import Callable, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -31,6 +32,7 @@ class StoredTable:
     """A folder of commits. Its rows are those of the last full commit and the ones after it.
 
     A write with a ``label`` that the table already has is skipped, which makes it safe to repeat.
+    An instance lists the folder once; open the table again to see what others have written since.
     """
 
     # ``update`` rewrites a table that is this small, or whose patches have become this many or this large.
@@ -55,7 +57,7 @@ class StoredTable:
 
     def commits(self) -> list[Commit]:
         """The finished commits, oldest first."""
-        return [c for c in self._started() if c in self._written or folders.exists(self.spark, f"{c.path}/_SUCCESS")]
+        return [commit for commit, finished in self._started.items() if finished]
 
     def live_commits(self) -> list[Commit]:
         """The commits that make up the table now."""
@@ -131,7 +133,7 @@ class StoredTable:
         # A long stream would fill the disk with its own versions. The previous one may still have readers.
         for commit in [commit for commit in self._written if commit.number < live[0].number]:
             folders.discard(self.spark, commit.path)
-            del self._written[commit]
+            del self._written[commit], self._started[commit]
 
     def put(
         self, rows: DataFrame, keys: Sequence[str], label: str | None = None, touched: DataFrame | None = None
@@ -146,7 +148,7 @@ class StoredTable:
     def unused_folders(self) -> list[str]:
         """Older versions, replaced partitions and abandoned writes, which whoever runs the storage may remove."""
         live = self.live_commits()
-        commits = [c.path for c in self._started() if live and c.number < live[-1].number and c not in live]
+        commits = [c.path for c in self._started if live and c.number < live[-1].number and c not in live]
         partitions = self._partitions(live)
         newest = dict(partitions)
         return commits + [path for name, path in partitions if path != newest[name]]
@@ -154,10 +156,13 @@ class StoredTable:
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format(self._format).option("basePath", self.path)
 
-    def _started(self) -> list[Commit]:
+    @cached_property
+    def _started(self) -> dict[Commit, bool]:
+        """Every commit folder, oldest first, and whether it was finished."""
         pattern = re.compile(rf"{COMMIT}=(\d+)-([a-z]+)(?:-(.+))?")
         found = filter(None, map(pattern.fullmatch, folders.children(self.spark, self.path)))
-        return [Commit(int(name[1]), name[2], name[3], f"{self.path}/{name[0]}") for name in found]
+        commits = [Commit(int(name[1]), name[2], name[3], f"{self.path}/{name[0]}") for name in found]
+        return {commit: folders.exists(self.spark, f"{commit.path}/_SUCCESS") for commit in commits}
 
     def _partitions(self, commits: Sequence[Commit]) -> list[tuple[str, str]]:
         """The name and path of each partition that was written as a replacement, oldest first."""
@@ -172,9 +177,10 @@ class StoredTable:
     def _commit(self, rows: DataFrame, kind: str, label: str | None) -> None:
         if self.has(label):
             return
-        number = max((commit.number for commit in self._started()), default=0) + 1
+        number = max((commit.number for commit in self._started), default=0) + 1
         name = "-".join(filter(None, [f"{number:010d}", kind, label]))
         commit = Commit(number, kind, label, folders.claim(self.spark, f"{self.path}/{COMMIT}={name}"))
+        self._started[commit] = False
         writer = rows.write.format(self._format).partitionBy(*self._partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(commit.path)
-        self._written[commit] = rows.schema
+        self._started[commit], self._written[commit] = True, rows.schema

@@ -44,8 +44,12 @@ def test_only_one_whole_standard_value_is_json(spark):
     lenient = ["[NaN]", "[Infinity]", "['a']", "[01]", "[1,]", "[+1]", "[.5]", '["a\tb"]', "{a: 1}", "[1] // note"]
     escaping = ["1,2", "1]", "1],[2", '"a', "[", "]", "[1", "\ufeff[1]", "tru", "nullx"]
     texts = [None, *NO_PAYLOADS, *SCALARS, *lenient, *escaping, " [1]\r\n", "{}", '{"a": 1, "a": 2}', "-0", "1e2"]
-    found = evaluate(spark, texts, valid=F.isnotnull("document"))
-    assert [row["valid"] for row in found] == [by_hand.parse(text) is not by_hand.NOT_JSON for text in texts]
+    texts += ['["\\x"]', '["\\u12"]', '[1],"other":[2]', '[1]},"pair":{"a":[2]', "[1]}}", "[]"]
+    as_list = js.parse_plain(F.col("text"), "array<string>")
+    found = evaluate(spark, texts, is_json=F.isnotnull("document"), is_list=F.isnotnull(as_list))
+    for text, row in zip(texts, found, strict=True):
+        value = by_hand.parse(text)
+        assert row == {"is_json": value is not by_hand.NOT_JSON, "is_list": type(value) is list}, text
 
 
 def test_the_last_of_a_repeated_name_counts_and_case_matters(spark):
@@ -84,7 +88,7 @@ def test_record_texts_keep_every_value_and_fraction(spark, batch):
 def test_the_fast_reader_takes_nothing_that_the_rules_reject(spark, batch):
     one_of_each = [Field(name, name, name) for name in VALUE_TYPES]
     mapping = Mapping("feed", "table", "key", (Field("key", "key", "bigint", True), *one_of_each))
-    spelled = [*map(json.dumps, batch), "1e400", "NaN", "'a'", '1, "key": null', '1}] [{"key": 1']
+    spelled = [*map(json.dumps, batch), "1e400", "NaN", "'a'", '1, "key": null', '1}],"more":[{"key": 1']
     texts = [f'[{{"key": 1, "{name}": {text}}}]' for text in spelled for name in VALUE_TYPES]
     rows = [(number, None, text, None, None, "feed") for number, text in enumerate(texts)]
     mapped = mapped_records(frame(spark, TABLES["staged_packages"], rows), [mapping])

@@ -1,5 +1,7 @@
 """Streams end like one batch would, whatever the order of arrival and wherever they are stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from shutil import copy
 
@@ -10,6 +12,8 @@ from feedmill.registry import JOBS
 from feedmill.sources.stored import StoredTable
 from feedmill.sources.tables import read_table
 from feedmill.streaming.loading import stream_load_warehouse, stream_package_envelopes
+from feedmill.streaming.runner import Intake
+from feedmill.streaming.tracking import stream_request_health
 from tests import by_hand
 from tests.helpers import assert_same_rows, assert_same_warehouse, read_rows, rows_of, run_sql, stopping_at, write_file
 
@@ -57,6 +61,27 @@ def test_a_streamed_load_leaves_all_tables_as_a_batch_load_does(spark, in_parts,
     assert StoredTable(spark, f"{out_dir}/matches_dim").commits()[-1].kind == "patch"
 
 
+def test_a_standing_stream_takes_in_files_as_they_appear(spark, awkward_dir, awkward, tmp_path, out_dir):
+    def deliver(number):
+        write_file(tmp_path / "next.parquet", "http_attempts", awkward["http_attempts"][number::2])
+        (tmp_path / "next.parquet").rename(tmp_path / "http_attempts.parquet" / f"{number}.parquet")
+        deadline = time.monotonic() + 120
+        while len(StoredTable(spark, f"{out_dir}/request_health").commits()) <= number:
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    (tmp_path / "http_attempts.parquet").mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_request_health, spark, str(tmp_path), out_dir, Intake(every="200 milliseconds"))
+        try:
+            deliver(0)
+            deliver(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_same_rows(rows_of(job.result()), run_sql("stream_request_health", awkward_dir).to_pylist())
+
+
 def staged_once(data_dir, columns):
     jobs, lines = read_rows(data_dir, "load_jobs"), read_rows(data_dir, "extract_envelopes")
     rows = [row for line in by_hand.distinct(lines, "envelope") for row in by_hand.line_packages(line, jobs) or []]
