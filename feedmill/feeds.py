@@ -66,12 +66,14 @@ HERO_STATS = Mapping(
     ),
 )
 
+MATCH_ID = Field("match_id", "match_id", "bigint", is_key=True)
+
 PRO_MATCHES = Mapping(
     feed="pro_matches",
     table="pro_matches_fact",
     unique_field="match_id",
     fields=(
-        Field("match_id", "match_id", "bigint", is_key=True),
+        MATCH_ID,
         Field("leagueid", "league_id", "bigint"),
         Field("start_time", "start_time", "epoch", transformation="epoch_to_text"),
         *_same_name("bigint", "duration", "series_type", "radiant_team_id", "dire_team_id"),
@@ -85,7 +87,7 @@ MATCHES = Mapping(
     table="matches_dim",
     unique_field="match_id",
     fields=(
-        Field("match_id", "match_id", "bigint", is_key=True),
+        MATCH_ID,
         Field("leagueid", "league_id", "bigint"),
         *_same_name("bigint", "patch", "region", "first_blood_time"),
         *_same_name("draft", "picks_bans"),

@@ -87,6 +87,11 @@ def is_object(value: Column, path: str = "$") -> Column:
     return F.isnotnull(F.try_variant_get(value, path, "struct<>"))
 
 
+def holds_only_objects(value: Column, path: str = "$") -> Column:
+    """Whether an array has nothing but objects in it; null for any other kind."""
+    return F.forall(F.try_variant_get(value, path, "array<struct<>>"), F.isnotnull)
+
+
 def is_null(value: Column) -> Column:
     """Whether the value is absent or JSON's null."""
     return F.isnull(value) | F.is_variant_null(value)
@@ -110,11 +115,6 @@ def string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
-def boolean(value: Column) -> Column:
-    """JSON's true or false, else null."""
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", F.try_variant_get(value, "$", "boolean"))
-
-
 def number(value: Column) -> Column:
     """Any unquoted JSON number as a double, else null."""
     return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), F.try_variant_get(value, "$", "double"))
@@ -139,8 +139,9 @@ def record_count(payload: Column, path: str = "$") -> Column:
 
 def record_texts(text: Column, payload: Column) -> Column:
     """The records of ``payload``, parsed from ``text``, each as JSON text; null if it has none."""
-    in_array = F.zip_with(F.from_json(text, "array<string>"), elements(payload), _spelled)
-    return F.when(is_object(payload), F.array(text)).otherwise(in_array)
+    cuts = F.from_json(text, "array<string>")
+    mixed = F.zip_with(cuts, elements(payload), _spelled)
+    return F.when(is_object(payload), F.array(text)).when(holds_only_objects(payload), cuts).otherwise(mixed)
 
 
 def member_texts(text: Column, value: Column) -> Column:

@@ -51,6 +51,7 @@ _fits_string = _fits_if("STRING", _never)
 _fits_boolean = _fits_if("BOOLEAN", _never)
 _fits_bigint = _fits_if("BIGINT", lambda value: F.isnotnull(js.integer(value)))
 _fits_double = _fits_if("BIGINT", lambda value: F.isnotnull(F.coalesce(js.number(value), js.integer(value))))
+_fits_number = _fits_if("BIGINT", lambda value: F.isnotnull(js.number(value)))
 _fits_epoch = _fits_if("VOID", lambda value: F.isnotnull(js.epoch(value)))
 _fits_bigints = _fits_if("ARRAY<BIGINT>", _all_elements(_fits_bigint))
 
@@ -70,6 +71,7 @@ def _fits_draft(value: Column) -> Column:
 VALUE_TYPES = {
     "bigint": ValueType("bigint", _fits_bigint),
     "double": ValueType("double", _fits_double),
+    "number": ValueType("double", _fits_number),
     "string": ValueType("string", _fits_string, js.surely_string),
     "boolean": ValueType("boolean", _fits_boolean),
     "epoch": ValueType("bigint", _fits_epoch, lambda seconds: F.isnull(seconds) | is_epoch(seconds)),

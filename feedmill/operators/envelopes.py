@@ -132,8 +132,11 @@ def _header() -> dict[str, Column]:
 
 @cache
 def _packages() -> Column:
-    records = js.record_texts(F.from_json("envelope", "data string")["data"], js.at(F.col("document"), "$.data"))
-    return packages_of(records, F.col("data_package_size"))
+    document = F.col("document")
+    # The usual payload, a list of objects, is cut straight out of the line.
+    usual = F.when(js.holds_only_objects(document, "$.data"), F.from_json("envelope", "data array<string>")["data"])
+    any_other = js.record_texts(F.from_json("envelope", "data string")["data"], js.at(document, "$.data"))
+    return packages_of(F.coalesce(usual, any_other), F.col("data_package_size"))
 
 
 def _line(stage: str, start: Column | str, end: Column | str, logs: Column, meta: Column, data: Column) -> Column:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from feedmill.functions.columns import weighted_sum
 from feedmill.operators.iteration import Iteration, join_state
 
-MEMORY = 8
+# How many earlier steps shape the next.
+MEMORY = 6
 MAX_PASSES = 1000
 
 

@@ -34,9 +34,21 @@ def staged_objects(packages: DataFrame, *feeds: str) -> DataFrame:
     return exploded.where(F.isnotnull("fields")).withColumn("pos", F.col("pos").cast("bigint"))
 
 
-def field(name: str) -> Column:
-    """A field of a staged object by its exact name; null if it is absent."""
-    return F.try_element_at("fields", F.lit(name))
+def staged_fields(packages: DataFrame, feeds: Sequence[str], fields: Sequence[Field]) -> DataFrame:
+    """One row per JSON object in the packages of ``feeds``: its place and a column for each of ``fields``.
+
+    Nothing is rejected; a value that does not fit its type is null.
+    """
+    sent = tuple(mapped for mapped in fields if mapped.source != REQUEST_ID)
+
+    def fitting(members: Column) -> Column:
+        values = [VALUE_TYPES[mapped.value_type].read(members[mapped.source]).alias(mapped.target) for mapped in sent]
+        return F.when(F.isnotnull(members), F.struct(*values))
+
+    records = F.coalesce(_plain_records(sent), F.transform(js.objects(js.parse(F.col("package"))), fitting))
+    exploded = _packages_of(packages, feeds).select(*OF_PACKAGE, F.posexplode(records).alias("pos", "record"))
+    objects = exploded.where(F.isnotnull("record"))
+    return objects.selectExpr(*OF_PACKAGE, "bigint(pos) as pos", *_values("record", fields))
 
 
 def mapped_records(packages: DataFrame, mappings: Sequence[Mapping]) -> DataFrame:
@@ -62,11 +74,8 @@ def mapped_records(packages: DataFrame, mappings: Sequence[Mapping]) -> DataFram
     exploded = opened.select(*OF_PACKAGE, F.posexplode(elements).alias("pos", "element"))
 
     def good_row(row: str) -> str:
-        values = [
-            f"request_id as `{mapped.target}`" if mapped.source == REQUEST_ID else f"element.{row}.`{mapped.target}`"
-            for mapped in rows[row].fields
-        ]
-        return f"if(element.fault is null and element.{row} is not null, struct({', '.join(values)}), null) as {row}"
+        values = ", ".join(_values(f"element.{row}", rows[row].fields))
+        return f"if(element.fault is null and element.{row} is not null, struct({values}), null) as {row}"
 
     return exploded.selectExpr(
         *OF_PACKAGE,
@@ -109,14 +118,8 @@ def null_flags(mappings: Sequence[Mapping]) -> Column:
 
 def lenient_rows(packages: DataFrame, mapping: Mapping) -> DataFrame:
     """Every object of one feed with its place, mapped and transformed; unfit values become null."""
-
-    def fitting(mapped: Field) -> Column:
-        if mapped.source == REQUEST_ID:
-            return F.col("request_id").alias(mapped.target)
-        return VALUE_TYPES[mapped.value_type].read(field(mapped.source)).alias(mapped.target)
-
-    rows = staged_objects(packages, mapping.feed).select("package_id", "pos", *map(fitting, mapping.fields))
-    return _transform(rows, mapping)
+    rows = staged_fields(packages, [mapping.feed], mapping.fields)
+    return _transform(rows.select("package_id", "pos", *mapping.columns), mapping)
 
 
 def per_feed(values: dict[str, object], value_type: str) -> Column:
@@ -145,36 +148,48 @@ def _across_feeds(mappings: Sequence[Mapping], columns: Callable[[Mapping], list
     return F.expr(f"case {' '.join(cases)} end")
 
 
-def _records_type(mapping: Mapping, renamed: bool) -> str:
-    """The type of a list of a feed's records, under their source or their column names."""
-    sent = [mapped for mapped in mapping.fields if mapped.source != REQUEST_ID]
+def _values(record: str, fields: Sequence[Field]) -> list[str]:
+    """Each field as SQL: out of the struct ``record``, or from the request."""
+    return [f"request_id as `{f.target}`" if f.source == REQUEST_ID else f"{record}.`{f.target}`" for f in fields]
+
+
+def _records_type(fields: Sequence[Field], renamed: bool) -> str:
+    """The type of a list of records, under their source or their column names."""
+    sent = [mapped for mapped in fields if mapped.source != REQUEST_ID]
     names = [mapped.target if renamed else mapped.source.replace("`", "``") for mapped in sent]
     members = ", ".join(f"`{name}`: {mapped.column_type}" for name, mapped in zip(names, sent))
     return f"array<struct<{members}>>"
 
 
-@_built_once
-def _flawless_records(mapping: Mapping) -> Column:
-    """A package's records if it is certain that all are good and none needs converting; else null."""
+def _plain_records(fields: Sequence[Field], keyed: bool = False) -> Column:
+    """A package's records by the fast reader, or null if there is any doubt that every value fits.
+
+    With ``keyed``, every element must also be an object that has its key.
+    """
 
-    def flawless(record: Column) -> Column:
-        conditions = [F.isnotnull(record)]
-        for mapped in mapping.fields:
-            checks = [F.isnotnull if mapped.is_key else None, VALUE_TYPES[mapped.value_type].surely_fits]
+    def beyond_doubt(record: Column) -> Column:
+        conditions = [F.isnotnull(record)] if keyed else []
+        for mapped in fields:
+            checks = [F.isnotnull if keyed and mapped.is_key else None, VALUE_TYPES[mapped.value_type].surely_fits]
             for check in filter(None, checks):
                 conditions.append(check(F.col("request_id") if mapped.source == REQUEST_ID else record[mapped.target]))
         return all_of(conditions)
 
-    as_sent = js.parse_plain(F.col("package"), _records_type(mapping, renamed=False))
-    records = as_sent.cast(_records_type(mapping, renamed=True))
-    return F.when(_is_of(mapping), bind(records, lambda read: F.when(F.forall(read, flawless), read)))
+    as_sent = js.parse_plain(F.col("package"), _records_type(fields, renamed=False))
+    records = as_sent.cast(_records_type(fields, renamed=True))
+    return bind(records, lambda read: F.when(F.forall(read, beyond_doubt), read))
+
+
+@_built_once
+def _flawless_records(mapping: Mapping) -> Column:
+    return F.when(_is_of(mapping), _plain_records(mapping.fields, keyed=True))
 
 
 @_built_once
 def _cast_records(mapping: Mapping) -> Column:
     """A doubtful package's records, converted as far as possible. Only those without a fault are used."""
-    records = F.try_variant_get("document", "$", _records_type(mapping, renamed=False))
-    return F.when(_is_of(mapping), records.cast(_records_type(mapping, renamed=True)))
+    records = F.try_variant_get("document", "$", _records_type(mapping.fields, renamed=False))
+    return F.when(_is_of(mapping), records.cast(_records_type(mapping.fields, renamed=True)))
 
 
 def _transform(rows: DataFrame, mapping: Mapping) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmill.feeds import PRO_MATCHES, PRO_PLAYERS, TEAMS
-from feedmill.functions import json_values as js
 from feedmill.functions.times import epoch_seconds
+from feedmill.mappings import Field
 from feedmill.operators.keyed import last_per_key
 from feedmill.operators.ordered import OrderedGroups, as_of_join, with_rank
-from feedmill.operators.records import arrival, field, staged_objects
+from feedmill.operators.records import arrival, staged_fields
 from feedmill.sources.folders import Scratch
 from feedmill.sources.staging import STAGING
 from feedmill.sources.tables import Store, read_table
@@ -103,14 +103,13 @@ def ratings_at_match_time(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _dated_objects(spark: SparkSession, data_dir: str, feed: str, *integers: str, **others) -> DataFrame:
-    """The objects of a feed's dated packages, with their arrival, some integer fields and ``others``."""
+def _dated_objects(spark: SparkSession, data_dir: str, feed: str, *integers: str, **others: str) -> DataFrame:
+    """The objects of a feed's dated packages, with their arrival, some integer fields and ``others`` by type."""
     packages = read_table(spark, data_dir, STAGING, spread=True).where(F.isnotnull("load_date"))
-    values = {name: js.integer(field(name)) for name in integers} | others
-    columns = [value.alias(name) for name, value in values.items()]
-    return staged_objects(packages, feed).select("load_date", arrival().alias("arrival"), *columns)
+    types = dict.fromkeys(integers, "bigint") | others
+    objects = staged_fields(packages, [feed], [Field(name, name, value_type) for name, value_type in types.items()])
+    return objects.select("load_date", arrival().alias("arrival"), *types)
 
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    seen = _dated_objects(spark, data_dir, TEAMS.feed, "team_id", rating=js.number(field("rating")))
-    return seen.dropna(subset=["team_id", "rating"])
+    return _dated_objects(spark, data_dir, TEAMS.feed, "team_id", rating="number").dropna(subset=["team_id", "rating"])

@@ -2,15 +2,14 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.feeds import MATCHES, PRO_MATCHES
-from feedmill.functions import json_values as js
+from feedmill.feeds import MATCH_ID, MATCHES, PRO_MATCHES
 from feedmill.functions.times import DEFAULT_CLOCK, moment
 from feedmill.operators.keyed import join_on, last_per_key, tally
 from feedmill.operators.ordered import with_positions
-from feedmill.operators.records import field, staged_objects
+from feedmill.operators.records import staged_fields
 from feedmill.operators.requests import REQUEST, feed_requests, fill_url, priority
 from feedmill.sources.catalog import read_catalog
 from feedmill.sources.service import RetryPolicy
@@ -91,17 +90,17 @@ def plan_missing_details(spark: SparkSession, data_dir: str) -> DataFrame:
     attempts = read_table(spark, data_dir, "http_attempts")
     about_details = F.col("table_name") == MATCHES.feed
 
-    def mentions(rows: DataFrame, match_id: Column, count: str) -> DataFrame:
-        return rows.select(match_id.alias("match_id"), F.lit(1).alias(count))
+    def mentions(rows: DataFrame, match_id: str, count: str) -> DataFrame:
+        return rows.select(F.col(match_id).alias("match_id"), F.lit(1).alias(count))
 
     calls = attempts.where(about_details).select("attempt_id", "request_id").distinct()
     matches = tally(
         [
-            mentions(read_table(spark, data_dir, PRO_MATCHES.table), F.col("match_id"), "loaded"),
-            mentions(staged_objects(packages, PRO_MATCHES.feed), js.integer(field("match_id")), "staged"),
-            mentions(read_table(spark, data_dir, MATCHES.table), F.col("match_id"), "details"),
-            mentions(packages.where(about_details), F.col("request_id"), "details"),
-            mentions(calls, F.col("request_id"), "earlier_attempts"),
+            mentions(read_table(spark, data_dir, PRO_MATCHES.table), "match_id", "loaded"),
+            mentions(staged_fields(packages, [PRO_MATCHES.feed], [MATCH_ID]), "match_id", "staged"),
+            mentions(read_table(spark, data_dir, MATCHES.table), "match_id", "details"),
+            mentions(packages.where(about_details), "request_id", "details"),
+            mentions(calls, "request_id", "earlier_attempts"),
         ],
         "match_id",
         ["loaded", "staged", "details", "earlier_attempts"],

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.feeds import MATCHES, PRO_MATCHES
-from feedmill.functions import json_values as js
+from feedmill.feeds import MATCH_ID, MATCHES, PRO_MATCHES
 from feedmill.functions.columns import quotient
 from feedmill.functions.times import epoch_micros, epoch_seconds
+from feedmill.mappings import Field
 from feedmill.operators.keyed import among, near, stack, tally
-from feedmill.operators.records import arrival, field, mapped_records, staged_objects
+from feedmill.operators.records import arrival, mapped_records, staged_fields
 from feedmill.operators.upsert import latest_changes, upsert
 from feedmill.sources.folders import Scratch
 from feedmill.sources.staging import STAGING
@@ -39,10 +39,8 @@ def stream_match_freshness(
     """
     store = Store(spark, data_dir, out_dir)
     packages = read_stream(store, STAGING, intake).where(F.isnotnull("load_date"))
-    sightings = staged_objects(packages, PRO_MATCHES.feed).select(
-        js.integer(field("match_id")).alias("match_id"),
-        arrival().withField("started", js.epoch(field("start_time"))).alias("sighting"),
-    )
+    seen = staged_fields(packages, [PRO_MATCHES.feed], [MATCH_ID, Field("start_time", "started", "epoch")])
+    sightings = seen.select("match_id", arrival().withField("started", F.col("started")).alias("sighting"))
     matches = (
         sightings.where(F.isnotnull("match_id"))
         .groupBy("match_id")
@@ -81,8 +79,8 @@ def stream_match_detail_join(
         pairs.append(_pair_up(new, stack(partners), reach), label)
 
     packages = read_stream(store, STAGING, intake).where(F.isnotnull("load_date"))
-    seen = staged_objects(packages, PRO_MATCHES.feed, MATCHES.feed).select(
-        js.integer(field("match_id")).alias("match_id"),
+    seen = staged_fields(packages, [PRO_MATCHES.feed, MATCHES.feed], [MATCH_ID]).select(
+        "match_id",
         (F.col("table_name") == MATCHES.feed).alias("is_detail"),
         "package_id",
         epoch_micros("load_date").alias("micros"),

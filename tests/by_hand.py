@@ -52,6 +52,7 @@ def fits(value, value_type: str) -> bool:
         "bigint": whole is not None,
         "epoch": whole is not None and -62135596800 <= whole <= 253402300799,
         "double": whole is not None or kind(value) == "number",
+        "number": kind(value) == "number",
         "string": kind(value) == "string",
         "boolean": kind(value) == "boolean",
     }[value_type]

@@ -35,9 +35,9 @@ in_batches = settings(max_examples=4, deadline=None, derandomize=True, database=
 
 
 def evaluate(spark, texts, /, **columns):
-    rows = frame(spark, "number int, text string", list(enumerate(texts)))
-    parsed = js.with_document(rows, "text").select("number", *[value.alias(name) for name, value in columns.items()])
-    return sorted(rows_of(parsed), key=lambda row: row.pop("number"))
+    rows = frame(spark, "place int, text string", list(enumerate(texts)))
+    parsed = js.with_document(rows, "text").select("place", *[value.alias(name) for name, value in columns.items()])
+    return sorted(rows_of(parsed), key=lambda row: row.pop("place"))
 
 
 def test_only_one_whole_standard_value_is_json(spark):
