@@ -1,4 +1,4 @@
-"""The terms that the analyses share: games, lineups and hero pools."""
+"""The terms that the analyses share: games, lineups, minutes and hero pools."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +52,19 @@ def lineup(team: int) -> Column:
     return F.sort_array(F.array_distinct(F.array_compact(F.coalesce(picks, F.array()))))
 
 
+def read_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per match, its patch and radiant's lead in gold and in experience at each minute."""
+    details = read_table(spark, data_dir, "matches_dim", spread=True)
+    return details.select("match_id", "patch", "radiant_gold_adv", "radiant_xp_adv")
+
+
+def minutes(matches: DataFrame, *kept: str) -> DataFrame:
+    """One row per ``game_minute`` with a ``gold`` lead, with the ``xp`` lead if known and the columns ``kept``."""
+    leads = F.arrays_zip(F.col("radiant_gold_adv").alias("gold"), F.coalesce("radiant_xp_adv", F.array()).alias("xp"))
+    exploded = matches.select(*kept, F.posexplode(leads).alias("game_minute", "lead"))
+    return exploded.select(*kept, "game_minute", "lead.*").where(F.isnotnull("gold"))
+
+
 def read_hero_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of players and heroes that have been played at least once."""
     return read_table(spark, data_dir, "pro_players_heroes_dim").where("games > 0")

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.analytics.games import read_results
-from feedmill.sources.tables import read_table
+from feedmill.analytics.games import minutes, read_leads, read_results
 
 # A quantile's place is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
@@ -12,17 +11,15 @@ QUANTILE_ACCURACY = 1000
 
 def lead_win_rates(spark: SparkSession, data_dir: str, band: int = 1000) -> DataFrame:
     """Show how often radiant won from a given gold lead, in steps of ``band``, at each minute."""
-    matches = read_table(spark, data_dir, "matches_dim").join(read_results(spark, data_dir), "match_id")
-    leads = F.arrays_zip(F.col("radiant_gold_adv").alias("gold"), F.coalesce("radiant_xp_adv", F.array()).alias("xp"))
-    moments = matches.select("radiant_win", F.posexplode(leads).alias("game_minute", "lead"))
-    lead_from = F.col("lead.gold") - F.pmod("lead.gold", F.lit(band))
+    matches = read_leads(spark, data_dir).join(read_results(spark, data_dir), "match_id")
+    lead_from = F.col("gold") - F.pmod("gold", F.lit(band))
     return (
-        moments.where(F.isnotnull("lead.gold"))
+        minutes(matches, "radiant_win")
         .groupBy("game_minute", lead_from.alias("lead_from"))
         .agg(
             F.count("*").alias("matches"),
             F.avg(F.col("radiant_win").cast("int")).alias("radiant_win_rate"),
-            F.avg("lead.xp").alias("avg_xp_lead"),
+            F.avg("xp").alias("avg_xp_lead"),
         )
     )
 
@@ -32,7 +29,7 @@ def match_swings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It finds comebacks and one-sided matches. All of it is worked out inside the match's own row.
     """
-    matches = read_table(spark, data_dir, "matches_dim").join(read_results(spark, data_dir), "match_id")
+    matches = read_leads(spark, data_dir).join(read_results(spark, data_dir), "match_id")
     with_leads = matches.where(F.exists("radiant_gold_adv", F.isnotnull)).selectExpr(
         "match_id", "transform(radiant_gold_adv, gold -> if(radiant_win, gold, -gold)) as leads"
     )
@@ -42,22 +39,21 @@ def match_swings(spark: SparkSession, data_dir: str) -> DataFrame:
         "least(array_min(leads), 0) as lowest",
         "array_max(transform(leads, (lead, minute) -> if(lead <= 0, minute, -1))) as last_not_ahead",
     )
-    return marked.selectExpr(
+    ahead = F.col("ahead")
+    flips = F.filter(ahead, lambda now, place: now != F.get(ahead, place - 1))
+    final = F.transform("leads", lambda lead, minute: F.when((lead > 0) & (minute > F.col("last_not_ahead")), minute))
+    return marked.select(
         "match_id",
-        "aggregate(ahead, struct(0 as changes, get(ahead, 0) as was),"
-        " (so_far, now) -> struct(so_far.changes + int(so_far.was != now) as changes, now as was)).changes"
-        " as lead_changes",
-        "-lowest as max_deficit",
-        "if(lowest < 0, int(array_position(leads, lowest) - 1), null) as deficit_minute",
-        "last_not_ahead + nullif(int(array_position(transform(slice(leads, last_not_ahead + 2, size(leads)),"
-        " lead -> lead > 0), true)), 0) as decided_minute",
+        F.array_size(flips).alias("lead_changes"),
+        (-F.col("lowest")).alias("max_deficit"),
+        F.expr("if(lowest < 0, int(array_position(leads, lowest) - 1), null)").alias("deficit_minute"),
+        F.when(F.col("last_not_ahead") < F.array_size("leads") - 1, F.array_min(final)).alias("decided_minute"),
     )
 
 
 def approx_lead_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the usual range of radiant's gold lead, its 10th, 50th and 90th percentile, per patch and minute."""
-    details = read_table(spark, data_dir, "matches_dim", spread=True)
-    moments = details.select("patch", F.posexplode("radiant_gold_adv").alias("game_minute", "gold"))
+    moments = read_leads(spark, data_dir).select("patch", F.posexplode("radiant_gold_adv").alias("game_minute", "gold"))
     summary = (
         moments.where(F.isnotnull("gold"))
         .groupBy("patch", "game_minute")

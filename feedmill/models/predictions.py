@@ -15,7 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.analytics.games import read_lineups
+from feedmill.analytics.games import minutes, read_leads, read_lineups
 from feedmill.functions.times import moment
 from feedmill.operators.keyed import listed, stack
 from feedmill.sources import folders
@@ -69,11 +69,10 @@ def predict_win_in_game(
     """Give radiant's chance of winning at each minute, from that minute's gold and experience leads.
 
     Like moments are counted together before the logistic regression sees them, so its passes
-    go over a table whose size does not depend on the number of matches.
+    go over a table that stops growing however many matches there are.
     """
     store = Store(spark, data_dir, out_dir)
-    details = store.source("matches_dim").select("match_id", "radiant_gold_adv", "radiant_xp_adv")
-    past, upcoming = _split(details.join(store.source("pro_matches_fact"), "match_id"), score_from)
+    past, upcoming = _split(read_leads(spark, data_dir).join(store.source("pro_matches_fact"), "match_id"), score_from)
 
     stepped = [(F.round(F.col(name) / LEAD_STEP) * LEAD_STEP).alias(name) for name in ("gold", "xp")]
     cells = (
@@ -141,13 +140,8 @@ def _saved(store: Store, name: str, model: Model) -> Model:
 
 def _moments(matches: DataFrame) -> DataFrame:
     """One row per minute with a gold lead. A missing experience lead is taken to be like the gold lead."""
-    leads = F.arrays_zip(F.col("radiant_gold_adv").alias("gold"), F.coalesce("radiant_xp_adv", F.array()).alias("xp"))
-    minutes = matches.select("match_id", "radiant_win", F.posexplode(leads).alias("game_minute", "lead"))
-    compressed = {
-        "gold": F.asinh(F.col("lead.gold") / LEAD_SCALE),
-        "xp": F.asinh(F.coalesce("lead.xp", "lead.gold") / LEAD_SCALE),
-    }
-    return minutes.where(F.isnotnull("lead.gold")).withColumns(compressed).drop("lead")
+    compressed = {"gold": F.asinh(F.col("gold") / LEAD_SCALE), "xp": F.asinh(F.coalesce("xp", "gold") / LEAD_SCALE)}
+    return minutes(matches, "match_id", "radiant_win").withColumns(compressed)
 
 
 def _lead_features() -> Column:

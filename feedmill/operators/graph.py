@@ -13,6 +13,7 @@ from feedmill.sources.folders import Scratch, materialize
 
 # How many PageRank steps share one plan and one write.
 STEPS_PER_WRITE = 8
+MAX_WRITES = 200
 MOVES = [f"(score{step + 1} - score{step})" for step in range(STEPS_PER_WRITE)]
 
 
@@ -37,13 +38,14 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
         # A link without a share from each node to itself keeps the node, and its old scores, in every step.
         links = scratch.keep(stack([shares, state.selectExpr("node as source", "node as target")]))
         scores = state.selectExpr("node", "score as score0")
-        while True:
+        for _ in range(MAX_WRITES):
             for step in range(STEPS_PER_WRITE):
                 scores = _pass_on(links, scores, n_nodes, step, damping)
             scores, moved, total = _extrapolate(*iteration.step(scores, products=_move_products()))
             # Dividing by the total, which is as uncertain, can double the error.
             if moved <= 0.45 * tolerance:
                 return scores.select("node", (F.col("score0") / F.lit(total)).alias("rank"))
+    raise RuntimeError(f"the ranks did not settle in {MAX_WRITES * STEPS_PER_WRITE} steps")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -99,8 +101,8 @@ def _extrapolate(steps: DataFrame, measured: dict) -> tuple[DataFrame, float, fl
     candidates = [np.eye(STEPS_PER_WRITE)[-1], best / best.sum()]
     scores = [weighted_sum(weights, [f"score{step + 1}" for step in range(STEPS_PER_WRITE)]) for weights in candidates]
     moves = [F.abs(weighted_sum(weights, MOVES)) for weights in candidates]
-    figures = [F.zeroifnull(figure) for m, s in zip(moves, scores) for figure in (F.sum(m), F.max(m), F.sum(s))]
-    outcomes = np.reshape(steps.agg(*figures).first(), (len(candidates), -1))
+    figures = [figure for move, score in zip(moves, scores) for figure in (F.sum(move), F.max(move), F.sum(score))]
+    outcomes = np.reshape(steps.agg(*map(F.zeroifnull, figures)).first(), (len(candidates), -1))
     chosen = outcomes[:, 0].argmin()
     _, moved, total = outcomes[chosen].tolist()
     return steps.select("node", scores[chosen].alias("score0")), moved, total

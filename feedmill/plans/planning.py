@@ -13,6 +13,7 @@ from feedmill.operators.records import staged_fields
 from feedmill.operators.requests import REQUEST, feed_requests, fill_url, priority
 from feedmill.sources.catalog import read_catalog
 from feedmill.sources.service import RetryPolicy
+from feedmill.sources.staging import STAGING
 from feedmill.sources.tables import Store, read_table
 
 
@@ -70,7 +71,7 @@ def plan_stale_requests(spark: SparkSession, data_dir: str, now: datetime = DEFA
     """
     requests = feed_requests(spark, read_catalog(spark, data_dir), lambda name: read_table(spark, data_dir, name))
     keys = ["table_name", "request_id"]
-    staged = read_table(spark, data_dir, "staged_packages").groupBy(*keys).agg(F.max("load_date").alias("last_staged"))
+    staged = read_table(spark, data_dir, STAGING).groupBy(*keys).agg(F.max("load_date").alias("last_staged"))
     is_stale = F.isnull("last_staged") | (F.col("last_staged") < moment(now - timedelta(days=days)))
     stale = join_on(requests, staged, keys, "left").where(is_stale)
     numbered, _ = with_positions(stale, ["last_staged", "priority", *keys], "request_number")
@@ -86,18 +87,19 @@ def plan_missing_details(spark: SparkSession, data_dir: str) -> DataFrame:
     urls = {feed.name: feed.url for feed in read_catalog(spark, data_dir)}
     if MATCHES.feed not in urls:
         raise ValueError(f"the catalog has no feed {MATCHES.feed!r}")
-    packages = read_table(spark, data_dir, "staged_packages")
+    packages = read_table(spark, data_dir, STAGING)
     attempts = read_table(spark, data_dir, "http_attempts")
     about_details = F.col("table_name") == MATCHES.feed
 
     def mentions(rows: DataFrame, match_id: str, count: str) -> DataFrame:
         return rows.select(F.col(match_id).alias("match_id"), F.lit(1).alias(count))
 
+    summaries = staged_fields(read_table(spark, data_dir, STAGING, spread=True), [PRO_MATCHES.feed], [MATCH_ID])
     calls = attempts.where(about_details).select("attempt_id", "request_id").distinct()
     matches = tally(
         [
             mentions(read_table(spark, data_dir, PRO_MATCHES.table), "match_id", "loaded"),
-            mentions(staged_fields(packages, [PRO_MATCHES.feed], [MATCH_ID]), "match_id", "staged"),
+            mentions(summaries, "match_id", "staged"),
             mentions(read_table(spark, data_dir, MATCHES.table), "match_id", "details"),
             mentions(packages.where(about_details), "request_id", "details"),
             mentions(calls, "request_id", "earlier_attempts"),

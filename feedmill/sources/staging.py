@@ -1,5 +1,6 @@
 """The staging table: packages of records waiting to be loaded, stored by day."""
 
+import re
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
@@ -60,6 +61,7 @@ class Staging(StoredTable):
     ) -> None:
         """Add the list ``packages`` of each response as loaded at ``now``, under ids above all others.
 
+        A response has ``job_id``, ``table_name``, ``request_id`` and ``origin``, the text behind its uids.
         Ids rise with the responses' ``order`` and then with the list, which is built only after the sort.
         """
         if self.has(label):
@@ -85,9 +87,10 @@ class Staging(StoredTable):
         return superseded + [f"{path}/{day}" for path, day in self._expired_days() if path not in superseded]
 
     def _expired_days(self) -> list[tuple[str, str]]:
-        first, end = "load_day=0", f"load_day={self._kept_from()}"
-        days = [(c.path, name) for c in self.commits() for name in folders.children(self.spark, c.path)]
-        return [(path, name) for path, name in days if first <= name < end]
+        """The commit and name of each folder of a purged day. That of the undated packages is none."""
+        first_kept = f"load_day={self._kept_from()}"
+        entries = [(c.path, name) for c in self.commits() for name in folders.children(self.spark, c.path)]
+        return [(path, name) for path, name in entries if re.match(r"load_day=\d", name) and name < first_kept]
 
     def _kept_from(self) -> str:
         markers = [name for name in folders.children(self.spark, self.path) if name.startswith(_KEPT_FROM)]
