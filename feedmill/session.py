@@ -17,6 +17,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark judges skew by compressed size, in which a flood of copies looks smaller than it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # The JVM never compiles a longer method, and a projection over all feeds would be one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }

@@ -31,7 +31,7 @@ def has_table(spark: SparkSession, folder: str, name: str) -> bool:
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """Read a stored table, or plain files under their declared schema if they have one.
 
-    Ask for ``spread`` before costly work per row. A table in one file too small to occupy every
+    Ask for ``spread`` before costly work per row. A small table in too few files to occupy every
     core is then dealt out among them; a larger table is never shuffled for this.
     """
     configure(spark)
@@ -39,11 +39,7 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
         return without_bookkeeping(stored.read())
     path = f"{folder}/{name}.parquet"
     rows = spark.read.load(path, format="parquet", schema=TABLES.get(name))
-    if spread and folders.is_file(spark, path):
-        cores = spark.sparkContext.defaultParallelism
-        if folders.size_in_bytes(spark, path) < cores * ROW_GROUP_BYTES:
-            return rows.hint("rebalance")
-    return rows
+    return rows.hint("rebalance") if spread and _leaves_cores_idle(spark, path) else rows
 
 
 def read_warehouse(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -98,3 +94,8 @@ class Store:
         if not table.exists():
             table.replace(self.current(name))
         return table
+
+
+def _leaves_cores_idle(spark: SparkSession, path: str) -> bool:
+    cores = spark.sparkContext.defaultParallelism
+    return folders.count_files(spark, path) < cores and folders.size_in_bytes(spark, path) < cores * ROW_GROUP_BYTES

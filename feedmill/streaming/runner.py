@@ -45,7 +45,7 @@ def read_stream(store: Store, name: str, intake: Intake) -> DataFrame:
 
     A folder is watched where it lies, and every file that appears in it is read once, so a
     stored table that is rewritten delivers its rows again. A single file can neither grow nor be
-    read in parts; its rows are first laid out as several files, in the order of its first column.
+    read in parts; its rows are first laid out as several files, unchanged and in their order.
     """
     spark = store.spark
     cores = spark.sparkContext.defaultParallelism
@@ -55,7 +55,8 @@ def read_stream(store: Store, name: str, intake: Intake) -> DataFrame:
         per_batch = intake.files_per_batch or min(cores, math.ceil(folders.size_in_bytes(spark, path) / (1 << 20)))
         incoming, rows = store.table(f"incoming_{name}"), store.source(name)
         if not incoming.exists():
-            incoming.replace(rows.repartitionByRange(intake.batches * per_batch, rows.columns[0]))
+            numbered = rows.select("*", "_metadata.row_index")
+            incoming.replace(numbered.repartitionByRange(intake.batches * per_batch, "row_index").drop("row_index"))
         path = incoming.live_commits()[0].path
     else:
         backlog = folders.count_files(spark, path)
