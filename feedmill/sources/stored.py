@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from feedmill.operators.keyed import among, last_per_key, listed, not_among, stack
+from feedmill.operators.ordered import in_order
 from feedmill.sources import folders
 
 COMMIT = "_commit"
@@ -39,6 +40,8 @@ class StoredTable:
     rewrite_below_bytes = 128 << 20
     max_patches = 16
     max_patched_share = 0.25
+    # ``remember`` folds a table's appends into one version when there are more than this.
+    max_appends = 256
 
     def __init__(
         self,
@@ -108,6 +111,16 @@ class StoredTable:
         """Add ``rows``, all of them or none."""
         self._commit(rows, APPEND, label)
 
+    def remember(self, rows: DataFrame, label: str, searched_by: str) -> DataFrame:
+        """Append a batch to a history that every batch reads, and return the batch as stored.
+
+        Earlier batches are now and then folded together, sorted by the column ``searched_by``.
+        """
+        if not self.has(label) and len(self.live_commits()) > self.max_appends:
+            self._rewrite(in_order(self.read(), [searched_by]))
+        self.append(rows, label)
+        return self.read_latest()
+
     def unknown(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose key the table does not hold."""
         return not_among(rows, self.read(), keys) if self.exists() else rows
@@ -123,17 +136,12 @@ class StoredTable:
         """
         if self.has(label):
             return
-        live = self.live_commits()
-        if self._worth_patching(live):
+        if self._worth_patching(self.live_commits()):
             patch = change(among(self.read(), touched, touched.columns))
             marked = [patch[name].alias(name, metadata={"key": name in touched.columns}) for name in patch.columns]
             self._commit(patch.select(*marked), PATCH, label)
-            return
-        self.replace(change(self.read()), label)
-        # A long stream would fill the disk with its own versions. The previous one may still have readers.
-        for commit in [commit for commit in self._written if commit.number < live[0].number]:
-            folders.discard(self.spark, commit.path)
-            del self._written[commit], self._started[commit]
+        else:
+            self._rewrite(change(self.read()), label)
 
     def put(
         self, rows: DataFrame, keys: Sequence[str], label: str | None = None, touched: DataFrame | None = None
@@ -174,6 +182,14 @@ class StoredTable:
         few = len(patches) < self.max_patches and sum(patches) < self.max_patched_share * base
         return base >= self.rewrite_below_bytes and few
 
+    def _rewrite(self, rows: DataFrame, label: str | None = None) -> None:
+        previous = self.live_commits()[0]
+        self.replace(rows, label)
+        # A long stream would fill the disk with its own versions. The previous one may still have readers.
+        for commit in [commit for commit in self._written if commit.number < previous.number]:
+            folders.discard(self.spark, commit.path)
+            del self._written[commit], self._started[commit]
+
     def _commit(self, rows: DataFrame, kind: str, label: str | None) -> None:
         if self.has(label):
             return

@@ -69,9 +69,8 @@ def stream_match_detail_join(
     reach = hours * MICROS_PER_HOUR
 
     def apply(batch: DataFrame, label: str) -> None:
-        sightings.append(batch.distinct(), label)
-        *earlier, latest = sightings.commits()
-        new = sightings.read_commits([latest])
+        new = sightings.remember(batch.distinct(), label, searched_by="micros")
+        earlier = sightings.live_commits()[:-1]
         # New details meet earlier summaries only; new summaries meet all details. So each pair comes once.
         partners = [new.where("is_detail")]
         if earlier:

@@ -57,8 +57,8 @@ def stream_response_completion(
     seen, completion = store.table("packages_seen"), store.table("response_completion", schema=COMPLETION)
 
     def apply(batch: DataFrame, label: str) -> None:
-        seen.append(batch.groupBy(*SIZED_RESPONSE, "package_number").agg(F.min("load_date").alias("load_date")), label)
-        new = seen.read_latest()
+        earliest = batch.groupBy(*SIZED_RESPONSE, "package_number").agg(F.min("load_date").alias("load_date"))
+        new = seen.remember(earliest, label, searched_by="job_id")
         touched = new.select(*SIZED_RESPONSE).distinct()
         numbers = among(near(seen.read(), new, "job_id"), touched, SIZED_RESPONSE)
         completion.put(_completion(numbers), SIZED_RESPONSE, label, touched)

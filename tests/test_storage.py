@@ -75,6 +75,15 @@ def test_patches_that_outgrow_their_table_are_folded_in(spark, out_dir):
     assert [commit.kind for commit in table.commits()] == ["full", "patch", "full"]
 
 
+def test_a_long_history_is_folded_without_confusing_a_repeated_batch(spark, out_dir):
+    table = StoredTable(spark, out_dir)
+    table.max_appends = 2
+    for key in [0, 1, 2, 2, 3, 3, 4]:
+        assert tuples_of(table.remember(pairs(spark, (key, "a")), f"batch{key}", "key")) == [(key, "a")]
+    assert [commit.kind for commit in table.live_commits()] == ["full", "append", "append"]
+    assert tuples_of(StoredTable(spark, out_dir).read()) == [(key, "a") for key in range(5)]
+
+
 def test_only_folders_of_this_run_can_be_discarded(spark, tmp_path):
     (tmp_path / "theirs").mkdir()
     assert not folders.discard(spark, str(tmp_path)) and not folders.discard(spark, str(tmp_path), "theirs")

@@ -21,8 +21,9 @@ from tests.helpers import assert_same_rows, assert_same_warehouse, read_rows, ro
 @pytest.fixture
 def in_parts(spark, awkward, tables, out_dir, monkeypatch):
     """Run a job while its table arrives in two shuffled parts, with a stop during the second."""
-    # Every table counts as large, so that batches are written as patches.
+    # Every table counts as large and every history as long, so that patching and folding happen.
     monkeypatch.setattr(StoredTable, "rewrite_below_bytes", 0)
+    monkeypatch.setattr(StoredTable, "max_appends", 0)
 
     def run(job, source, stop_in, after_writing):
         data_dir = tables(**{name: rows for name, rows in awkward.items() if name != source})
