@@ -60,7 +60,7 @@ class StoredTable:
 
     def commits(self) -> list[Commit]:
         """The finished commits, oldest first."""
-        return [commit for commit, finished in self._started.items() if finished]
+        return [commit for commit, finished in self._started.items() if finished or self._has_marker(commit)]
 
     def live_commits(self) -> list[Commit]:
         """The commits that make up the table now."""
@@ -166,11 +166,14 @@ class StoredTable:
 
     @cached_property
     def _started(self) -> dict[Commit, bool]:
-        """Every commit folder, oldest first, and whether it was finished."""
+        """Every commit folder, oldest first, and whether it is known to be finished."""
         pattern = re.compile(rf"{COMMIT}=(\d+)-([a-z]+)(?:-(.+))?")
         found = filter(None, map(pattern.fullmatch, folders.children(self.spark, self.path)))
         commits = [Commit(int(name[1]), name[2], name[3], f"{self.path}/{name[0]}") for name in found]
-        return {commit: folders.exists(self.spark, f"{commit.path}/_SUCCESS") for commit in commits}
+        return {commit: self._has_marker(commit) for commit in commits}
+
+    def _has_marker(self, commit: Commit) -> bool:
+        return folders.exists(self.spark, f"{commit.path}/_SUCCESS")
 
     def _partitions(self, commits: Sequence[Commit]) -> list[tuple[str, str]]:
         """The name and path of each partition that was written as a replacement, oldest first."""

@@ -6,6 +6,7 @@ from shutil import copytree
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from feedmill.plans.packaging import package_envelopes
 from feedmill.plans.retention import archive_expired_packages, delete_repeated_packages, purge_staging
@@ -13,7 +14,7 @@ from feedmill.sources import folders
 from feedmill.sources.staging import Staging
 from feedmill.sources.stored import StoredTable
 from feedmill.sources.tables import read_table
-from tests.helpers import assert_same_rows, frame, package, rows_of, stopping_at, tuples_of
+from tests.helpers import Stopped, assert_same_rows, frame, package, rows_of, stopping_at, tuples_of
 
 AROUND_THE_CUTOFF = [
     package(1, "teams", [1], load_date=datetime(2023, 12, 1)),
@@ -54,6 +55,21 @@ def test_an_unfinished_write_does_not_count(spark, out_dir):
     assert tuples_of(StoredTable(spark, out_dir).read()) == [(2, "b")]
 
 
+def test_a_write_that_is_interrupted_after_its_marker_counts(spark, out_dir, monkeypatch):
+    save = DataFrameWriter.save
+
+    def save_and_stop(writer, path):
+        save(writer, path)
+        raise Stopped
+
+    table = StoredTable(spark, out_dir)
+    table.replace(pairs(spark, (1, "a")))
+    monkeypatch.setattr(DataFrameWriter, "save", save_and_stop)
+    with pytest.raises(Stopped):
+        table.replace(pairs(spark, (2, "b")))
+    assert tuples_of(table.read()) == [(2, "b")]
+
+
 def test_a_large_table_is_patched_and_now_and_then_rewritten(spark, out_dir):
     table = StoredTable(spark, out_dir)
     table.rewrite_below_bytes, table.max_patches, table.max_patched_share = 0, 2, 100
