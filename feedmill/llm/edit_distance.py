@@ -27,8 +27,10 @@ def bigram_parities(text: Column) -> Column:
     """64 bits, each flipped by the pairs of neighbouring characters that hash to it. An edit flips four at most."""
 
     def parities(characters: Column) -> Column:
-        bits = F.transform(characters, lambda character, at: F.hash(character, F.get(characters, at + 1)))
-        return F.aggregate(bits, _long(0), lambda sum_, bit: sum_.bitwiseXOR(F.call_function("shiftleft", _long(1), bit)))
+        def bit(character: Column, at: Column) -> Column:
+            return F.call_function("shiftleft", _long(1), F.hash(character, F.get(characters, at + 1)))
+
+        return F.aggregate(F.transform(characters, bit), _long(0), lambda bits, flipped: bits.bitwiseXOR(flipped))
 
     return bind(characters_of(text), parities)
 

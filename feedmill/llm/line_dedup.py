@@ -122,7 +122,8 @@ def _candidates(different: DataFrame, named: DataFrame, max_edits: int, scratch:
     )
     found = hits.select("key", "size", F.inline(F.array_compact(both)))
 
-    by_line = found.groupBy("document", "number").agg(F.collect_set(F.struct("key", "indexed", "size")).alias("entries"))
+    entry = F.struct("key", "indexed", "size")
+    by_line = found.groupBy("document", "number").agg(F.collect_set(entry).alias("entries"))
     by_document = by_line.groupBy("document").agg(F.collect_list(F.struct("number", "entries")).alias("wanted"))
     wanted = lookup_table(by_document, 48 * (F.size("wanted") + F.size(F.flatten("wanted.entries"))), scratch)
 

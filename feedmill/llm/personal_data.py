@@ -91,13 +91,11 @@ def find_personal_data(
 
     # The rules and the digest come before the join, so that a caller who drops the text does not shuffle it.
     ruled = spare_name()
-    result = F.struct(fingerprint(text).alias("digest"), rule_spans(F.col(text)).alias("spans"))
-    rows = with_result(documents, ruled, F.when(F.col(text).rlike(TELLTALE), result))
-    key = F.coalesce(F.col(ruled)["digest"], F.monotonically_increasing_id().cast("string").cast("binary"))
-    digest = spare_name()
-    rows = join_by(rows.withColumn(digest, key), by_text, {"digest": F.col(digest)}, "left")
+    matches = F.when(F.col(text).rlike(TELLTALE), rule_spans(F.col(text)))
+    rows = with_result(documents, ruled, F.struct(fingerprint(text).alias("digest"), matches.alias("spans")))
+    rows = join_by(rows, by_text, {"digest": F.col(ruled)["digest"]}, "left")
     spans = F.flatten(F.array_compact(F.array(F.col(ruled)["spans"], F.col(added))))
-    return rows.withColumn("spans", _in_order(spans)).drop(ruled, added, digest)
+    return rows.withColumn("spans", _in_order(spans)).drop(ruled, added)
 
 
 def discover_identifiers(
@@ -146,7 +144,8 @@ def _bootstrap(
     known = trusted = scratch.keep(_seeds(mentions, seeds))
     iteration, before = Iteration(documents.sparkSession), None
     for _ in range(0 if edges.isEmpty() else rounds):
-        votes = join_on(edges, known, ["value"]).groupBy("pattern", "purity", "kind").agg(F.sum("confidence").alias("s"))
+        linked = join_on(edges, known, ["value"])
+        votes = linked.groupBy("pattern", "purity", "kind").agg(F.sum("confidence").alias("s"))
         patterns = votes.groupBy("pattern").agg(
             F.max(F.struct("s", "kind"))["kind"].alias("kind"),
             (F.max("purity") * F.max("s") / (F.sum("s") + 1)).alias("confidence"),
@@ -202,10 +201,12 @@ def _mentions(documents: DataFrame, text: str) -> DataFrame:
     texts = texts.select(fingerprint("text").alias("digest"), "text")
     found = texts.select("digest", F.inline(_locate(F.col("text"), IDENTIFIER)))
     found = found.withColumns({side: _letter_words(F.col(side)) for side in ("before", "after")})
-    contexts = [
-        F.struct(F.lit(side).alias("side"), _phrase(*[F.try_element_at(side, F.lit(n)) for n in places]).alias("phrase"))
-        for side, places in (("before", [-1]), ("before", [-2, -1]), ("after", [1]), ("after", [1, 2]))
-    ]
+
+    def context(side: str, *places: int) -> Column:
+        words = [F.try_element_at(side, F.lit(place)) for place in places]
+        return F.struct(F.lit(side).alias("side"), _phrase(*words).alias("phrase"))
+
+    contexts = [context("before", -1), context("before", -2, -1), context("after", 1), context("after", 1, 2)]
     return found.select("digest", "start", "end", "value", F.array(*contexts).alias("contexts"))
 
 

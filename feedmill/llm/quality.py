@@ -166,9 +166,10 @@ def _nearest(references: Column, words: Column, classes: Column) -> Column:
                 F.size(words) - F.size(common),
             ),
         )
-        both = F.array(_divergence(classes, reference["class_shares"]), _divergence(histogram, reference["word_shares"]))
+        of_classes = _divergence(classes, reference["class_shares"])
+        of_words = _divergence(histogram, reference["word_shares"])
         return bind(
-            both,
+            F.array(of_classes, of_words),
             lambda found: F.struct(
                 (found[0] + found[1]).alias("sum"),
                 reference["language"].alias("language"),

@@ -49,9 +49,12 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def spelled(spans: Column | str) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
+    def count(kind: str) -> Column:
+        return F.size(F.filter(ruled, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
     found = find_personal_data(_documents(spark, data_dir))
     ruled = F.filter("spans", lambda span: span["by_rule"])
-    counts = [(F.size(ruled) - F.size(F.array_remove(ruled.kind, kind))).cast("long").alias(f"n_{kind}") for kind in RULES]
+    counts = [count(kind) for kind in RULES]
     digest = F.sha2(spelled(ruled), 256).alias("base_sha256")
     return found.select("doc_id", *counts, digest, spelled("spans").alias("spans"))
 

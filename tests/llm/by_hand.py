@@ -58,7 +58,9 @@ def rule_matches(text: str | None) -> list[tuple[str, int, int]]:
         luhn = sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(reversed(digits)))
         if kind == "ip":
             return all(int(part) <= 255 for part in value.split("."))
-        return {"email": True, "card": 13 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 9 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 13 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
 
     found = [(kind, match) for kind, rule in BASE_RULES.items() for match in re.finditer(rule, text or "")]
     return [(kind, *match.span()) for kind, match in found if passes(kind, match[0])]

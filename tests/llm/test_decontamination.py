@@ -45,8 +45,8 @@ def test_hits_equal_those_of_all_windows_however_the_benchmark_is_cut(spark, mon
     monkeypatch.setattr(decontamination, "SHARD_BYTES", 3000)
     rng = random.Random(1)
     long = [prose(rng, 40) for _ in range(3)]
-    items = [*enumerate(long), (0, long[0]), (None, long[1]), (10, "Two, WORDS"), (11, "la " * 30), (12, None), (13, "?")]
-    pieces = [" ".join(text.split()[start : start + size]) for text in long for start, size in [(0, 12), (5, 13), (9, 40)]]
+    items = [*enumerate(long), (0, long[0]), (None, long[1]), *enumerate(["Two, WORDS", "la " * 30, None, "?"], 10)]
+    pieces = [" ".join(text.split()[start:end]) for text in long for start, end in [(0, 12), (5, 18), (9, 49)]]
     pieces += ["two-words!", "two", "la " * 12, "LA! " * 50]
     texts = [" ".join([prose(rng, rng.randrange(30)), *rng.sample(pieces, 2)]) for _ in range(60)]
     texts += [*ODD_TEXTS, texts[0], f"{prose(rng, 60_000)} {long[2]}"]

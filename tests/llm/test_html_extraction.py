@@ -22,7 +22,7 @@ READINGS = {
     "<header><h1>site</h1></header><nav>n</nav><p>a</p><aside>s</aside><form>f</form><footer>c": ["a"],
     "<div id=cookieNotice>x</div><div class='post'>a<div class='ad-slot'>y</div>b</div><div id=comments>z": ["a", "b"],
     "<div class=q>offer</div><article><header><h1>t</h1></header><p>a</p><footer>tags</footer></article>": ["t", "a"],
-    "<form><div class='sidebar-layout'><div class=sidebar>s</div><div><h1>title</h1>text</div></div>": ["title", "text"],
+    "<form><div class=sidebar-layout><div class=sidebar>s</div><div><h1>title</h1>text</div></div>": ["title", "text"],
     "<div><a href=/>Home</a> | <a href=/b>News</a></div><div>See <a href=/c>this</a> page</div>": ["See this page"],
     "<nav>only</nav><footer>furniture</footer>": [],
     "<div>" * 20_000 + "deep" + "<a " * 20_000: ["deep"],
@@ -50,14 +50,15 @@ def test_entropy_alone_removes_the_template_of_each_host(spark, monkeypatch, bro
     pages += [pages[0]] * 30
     urls = ["https://a.example/x", "http://user@A.example:80?y"]
     rows = [(n, urls[n % 2], html) for n, (html, _) in enumerate(pages)] + [(99, "http://b.example/", pages[0][0])]
-    *texts, (_, alone) = tuples_of(extract_main_text(frame(spark, SCHEMA, rows).repartition(3)).select("page_id", "text"))
+    found = extract_main_text(frame(spark, SCHEMA, rows).repartition(3))
+    *texts, (_, alone) = tuples_of(found.select("page_id", "text"))
     assert [text for _, text in texts] == ["\n\n".join(blocks) for _, blocks in pages]
     assert alone.endswith("Run by the same people.")
 
 
 def test_the_tree_scores_layouts_and_content(spark):
     rows = [(n, "https://a.example/", html) for n, (html, _) in enumerate(site(20))]
-    *template, article = sorted(rows_of(site_style_tree(frame(spark, SCHEMA, rows))), key=lambda node: node["importance"])
+    *template, article = rows_of(site_style_tree(frame(spark, SCHEMA, rows)).orderBy("importance"))
     assert (article["n_pages"], article["n_styles"]) == (20, 4)
     assert 0.3 < article["presentation"] < 0.8 < article["content"] < article["importance"] < 1
     assert len(template) == 4

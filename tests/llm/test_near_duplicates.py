@@ -22,7 +22,7 @@ def numbered(first: int, last: int, name: str = "w") -> str:
 @pytest.mark.parametrize("shared", [0, 100, 180])
 def test_the_corrected_estimate_is_unbiased(bits, shared):
     minhash = MinHash(shingle_words=1, bits=bits)
-    texts = [text for n in range(60) for text in (numbered(0, 200, f"{n}-"), numbered(200 - shared, 400 - shared, f"{n}-"))]
+    texts = [numbered(start, start + 200, f"{pair}-") for pair in range(60) for start in (0, 200 - shared)]
     signatures = arrays.bytes_of(minhash.sketch(pa.array(texts)).field("signature"))[0]
     assert len(signatures) == len(texts) * bits * minhash.n_hashes // 8
     assert np.diag(minhash.estimate(signatures), 1)[::2].mean() == pytest.approx(shared / (400 - shared), abs=0.025)
@@ -35,7 +35,8 @@ def test_components_equal_those_of_all_pairs(spark):
     # A chain whose ends are far apart, then pairs of exactly 75 % and just under.
     texts += [numbered(start, start + 100, "c") for start in range(0, 150, 10)]
     texts += [numbered(0, 34, "e"), numbered(0, 44, "e"), numbered(0, 303, "u"), numbered(0, 404, "u")]
-    texts += [*ODD_TEXTS * 2, "ONE", "a b", "A  b", "b a", "É", "é", "la " * 5, "la " * 50, long, altered(rng, long, 99)]
+    texts += [*ODD_TEXTS * 2, "ONE", "a b", "A  b", "b a", "É", "é", "la " * 5, "la " * 50]
+    texts += [long, altered(rng, long, 99)]
     rows = list(zip(rng.sample(range(-100, 1000), len(texts)), texts))
     rows += [rows[0], (rows[1][0], "under a used id"), (None, texts[2]), (None, "alone")]
     found = find_near_duplicates(with_clashing_columns(documents(spark, rows)))
@@ -52,8 +53,8 @@ def test_cutting_a_large_group_into_tiles_loses_no_link(spark, monkeypatch):
 
 
 def test_every_outsider_shares_a_tile_with_every_other_member(spark):
-    weight = near_duplicates.SLICE_SHINGLES // 5
-    members = spark.range(60).selectExpr("0 as group", "id as node", f"{weight} as weight", "least(id, 20) as component")
+    weight = f"{near_duplicates.SLICE_SHINGLES // 5} as weight"
+    members = spark.range(60).selectExpr("0 as group", "id as node", "least(id, 20) as component", weight)
     tiles = {}
     for node, tile, _ in tuples_of(near_duplicates._tiles_across_slices(members)):
         tiles.setdefault(node, set()).add(tile)

@@ -71,7 +71,8 @@ def test_short_texts_are_not_judged_by_their_histograms(spark, references):
 def test_an_unknown_language_is_judged_as_the_nearest(spark, references):
     text = prose(random.Random(4), 200, "de")
     rows = with_clashing_columns(frame(spark, SCHEMA, [(1, text, None), (2, text, "xx")]))
-    assert tuples_of(assess_quality(rows, references=references).select("reference_language", "kept")) == [("de", True)] * 2
+    found = assess_quality(rows, references=references)
+    assert tuples_of(found.select("reference_language", "kept")) == [("de", True)] * 2
     assert keep_quality(rows, references=[]).count() == 2
 
 
