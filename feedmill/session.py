@@ -13,6 +13,10 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Of a name written twice in one JSON object, the last counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+# Tuning, which holds only where the session has none of its own.
+DEFAULT_SETTINGS = {
     # A join on a hot key is split over many tasks, even where that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -23,6 +27,9 @@ REQUIRED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+# Spark would list a table's day folders with one task each, which on one machine only costs time.
+LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "2"}
+
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -37,11 +44,10 @@ MAX_CONCURRENT_ACTIONS = 12
 
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare an existing session. Reading any table through the library does this too."""
-    for key, value in REQUIRED_SETTINGS.items():
-        spark.conf.set(key, value)
-    if is_local(spark):
-        # Spark would list a table's day folders with one task each, which on one machine only costs time.
-        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", "2")
+    defaults = DEFAULT_SETTINGS | LOCAL_SETTINGS if is_local(spark) else DEFAULT_SETTINGS
+    for key, value in (REQUIRED_SETTINGS | defaults).items():
+        if key in REQUIRED_SETTINGS or spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     # The few Python helpers travel with their tasks, so executors need no copy of the package.
     cloudpickle.register_pickle_by_value(feedmill)
     return spark
