@@ -5,6 +5,9 @@ into integers and anything into a string. The readers here give null instead, so
 data is noticed and not loaded.
 """
 
+from collections.abc import Mapping
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,20 +15,35 @@ from feedmill.functions.columns import bind
 from feedmill.functions.times import is_epoch
 
 KEEP_NULLS = {"ignoreNullFields": "false"}
+# Lifts the limits of the reader that cuts JSON into texts. Those of the variant parser cannot be lifted.
+NO_LIMITS = dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1))
+
+# The variant parser takes no longer string than this. In a parsed value, the mark stands in for one.
+MAX_STRING_LENGTH = 20_000_000
+TOO_LARGE = "\uffff too large"
 
 
 def parse(text: Column) -> Column:
     """The value in ``text``, or null unless all of it is one standard JSON value.
 
-    Spark stops reading after the first value and would accept ``[1] oops``. The text is
-    therefore parsed inside an array, followed by its own hash, which has to come out second.
+    A string or number that is too long for a variant costs no other part of the value. The number
+    keeps its value as a double, and the string ``is_too_large``; ``record_texts`` has both in full.
+    Valid JSON that is still too much, being over 128 MB or 1,000 levels deep, stops the job.
     """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    return bind(sealed, lambda pair: F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, at(pair, "$[0]")))
 
+    def attempt(value: Column, again: Column) -> Column:
+        shortened = _with_shorter_numbers(_without_strings_over(text, MAX_STRING_LENGTH))
+        return F.coalesce(value, bind(F.when(again, shortened).otherwise(text), _parse_whole))
+
+    def unless_lost(value: Column) -> Column:
+        lost = bind(_without_strings_over(text, 10_000), _is_one_value)
+        complaint = F.concat(F.lit("JSON too large or too deep to read: "), F.left(text, F.lit(200)))
+        return F.coalesce(value, F.when(lost, F.raise_error(complaint)))
+
+    return F.aggregate(F.lit([False, True]), F.lit(None).cast("variant"), attempt, unless_lost)
 
-def parse_plain(text: Column, data_type: str) -> Column:
+
+def parse_plain(text: Column, data_type: str, limits: Mapping[str, str] | None = None) -> Column:
     """``text`` read straight into ``data_type``, which is several times faster than casting a variant.
 
     The result is null unless the text is one standard JSON value in which every number, boolean,
@@ -35,6 +53,7 @@ def parse_plain(text: Column, data_type: str) -> Column:
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit('{"pair":{"'), seal, F.lit('":'), text, F.lit(',"'), seal, F.lit('.":null}}'))
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
+    strict |= limits or {}
 
     def if_intact(read: Column) -> Column:
         alone = F.map_keys(read["pair"]) == F.array(seal, F.concat(seal, F.lit(".")))
@@ -54,7 +73,7 @@ def with_document(rows: DataFrame, text_column: str) -> DataFrame:
     It comes out of a generator, which keeps the optimizer from copying the parse into every
     later filter.
     """
-    return rows.select("*", F.explode(F.array(parse(F.col(text_column)))).alias("document"))
+    return rows.select("*", F.explode(F.array(_parsed(text_column))).alias("document"))
 
 
 def at(value: Column, path: str) -> Column:
@@ -111,8 +130,14 @@ def kind(value: Column) -> Column:
 
 
 def string(value: Column) -> Column:
-    """A JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    """A JSON string that is not too large, else null."""
+    text = F.try_variant_get(value, "$", "string")
+    return F.when((F.schema_of_variant(value) == "STRING") & (text != TOO_LARGE), text)
+
+
+def is_too_large(value: Column) -> Column:
+    """Whether the value stands in for a string of over ``MAX_STRING_LENGTH`` characters."""
+    return F.try_variant_get(value, "$", "string") == TOO_LARGE
 
 
 def number(value: Column) -> Column:
@@ -139,7 +164,7 @@ def record_count(payload: Column, path: str = "$") -> Column:
 
 def record_texts(text: Column, payload: Column) -> Column:
     """The records of ``payload``, parsed from ``text``, each as JSON text; null if it has none."""
-    cuts = F.from_json(text, "array<string>")
+    cuts = F.from_json(text, "array<string>", NO_LIMITS)
     mixed = F.zip_with(cuts, elements(payload), _spelled)
     return F.when(is_object(payload), F.array(text)).when(holds_only_objects(payload), cuts).otherwise(mixed)
 
@@ -153,7 +178,7 @@ def member_texts(text: Column, value: Column) -> Column:
 
         return F.transform_values(members(value), lambda name, member: _spelled(last_cut(name), member))
 
-    return bind(F.map_entries(F.from_json(text, "map<string, string>")), spell_all)
+    return bind(F.map_entries(F.from_json(text, "map<string, string>", NO_LIMITS)), spell_all)
 
 
 def scalar_text(scalar: Column) -> Column:
@@ -183,9 +208,48 @@ def put(entries: Column, **values: Column) -> Column:
     return F.map_concat(others, *[F.create_map(F.lit(key), value) for key, value in values.items()])
 
 
+def put_all(entries: Column, newer: Column) -> Column:
+    """The map ``entries`` with those of the map ``newer`` set."""
+    return F.map_zip_with(entries, newer, lambda _, old, new: F.coalesce(new, old))
+
+
+@cache
+def _parsed(text_column: str) -> Column:
+    return parse(F.col(text_column))
+
+
+def _parse_whole(text: Column) -> Column:
+    """Spark stops reading after the first value and would accept ``[1] oops``.
+
+    The text is therefore parsed inside an array, followed by its own hash, which has to come out second.
+    """
+    seal = F.xxhash64(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    return bind(sealed, lambda pair: F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, at(pair, "$[0]")))
+
+
+def _is_one_value(text: Column) -> Column:
+    """Whether ``text`` can be skipped both as the member of an object and as the element of an array."""
+    member = F.concat(F.lit('{"member":'), text, F.lit(',"elements":['), text, F.lit("]}"))
+    return F.isnotnull(parse_plain(member, "struct<neither: int>", NO_LIMITS))
+
+
+def _without_strings_over(text: Column, length: int) -> Column:
+    """``text`` with the mark in place of each valid string of over ``length`` characters."""
+    passed_over = rf'(?:[^"]++|"(?:[^"\\]|\\u[0-9a-fA-F]{{4}}|\\.){{0,{length}}}+")*+'
+    valid_string = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+    return F.regexp_replace(text, rf"\G({passed_over}){valid_string}", f'$1"{TOO_LARGE}"')
+
+
+def _with_shorter_numbers(text: Column) -> Column:
+    """``text`` with each run of digits outside strings cut to 400, which without an exponent changes no double."""
+    any_string, long_run = r'"(?:[^"\\]++|\\.)*+"?', r"(?<![0-9eE+-])(-?[0-9]{400})[0-9]++(?![.0-9]*+[eE])"
+    return F.regexp_replace(text, f"({any_string})|{long_run}", "$1$2")
+
+
 def _spelled(cut: Column, value: Column) -> Column:
     """The text that was cut out for a value, since a variant prints ``7.0`` as ``7`` and would make it fit.
 
     Only strings, which lose their quotes in the cutting, and nulls are printed anew.
     """
-    return F.when(kind(value).isin("string", "null"), F.to_json(value)).otherwise(cut)
+    return F.when(kind(value) == "string", scalar_text(cut)).when(F.is_variant_null(value), "null").otherwise(cut)

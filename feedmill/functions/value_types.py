@@ -47,7 +47,6 @@ def _never(value: Column) -> Column:
     return F.lit(False)
 
 
-_fits_string = _fits_if("STRING", _never)
 _fits_boolean = _fits_if("BOOLEAN", _never)
 _fits_bigint = _fits_if("BIGINT", lambda value: F.isnotnull(js.integer(value)))
 _fits_double = _fits_if("BIGINT", lambda value: F.isnotnull(F.coalesce(js.number(value), js.integer(value))))
@@ -56,6 +55,10 @@ _fits_epoch = _fits_if("VOID", lambda value: F.isnotnull(js.epoch(value)))
 _fits_bigints = _fits_if("ARRAY<BIGINT>", _all_elements(_fits_bigint))
 
 
+def _fits_string(value: Column) -> Column:
+    return js.is_null(value) | F.isnotnull(js.string(value))
+
+
 def _fits_draft_entry(entry: Column) -> Column:
     integers = F.forall(F.array(js.at(entry, "$.hero_id"), js.at(entry, "$.team")), _fits_bigint)
     return js.is_null(entry) | (js.is_object(entry) & integers & _fits_boolean(js.at(entry, "$.is_pick")))

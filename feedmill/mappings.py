@@ -47,8 +47,6 @@ class Field:
         if self.is_key and VALUE_TYPES[self.value_type].is_list:
             raise ValueError(f"the list {self.target!r} cannot be part of a key")
         if self.transformation is not None:
-            if self.is_key:
-                raise ValueError(f"the key {self.target!r} is stored as it arrives and cannot be transformed")
             check_transformation(self.transformation, self.value_type)
 
     @property
@@ -102,6 +100,10 @@ class Mapping:
         self._check_known(sources, [field.source for field in self.fields], "source fields")
         return replace(self, fields=tuple(field for field in self.fields if field.source not in sources))
 
+    def with_fields(self, *fields: Field) -> "Mapping":
+        """The same mapping with further fields."""
+        return replace(self, fields=(*self.fields, *fields))
+
     def with_transformations(self, by_source: dict[str, Transformation | None]) -> "Mapping":
         """The same mapping with transformations set, keyed by source field."""
         self._check_known(by_source, [field.source for field in self.fields], "source fields")

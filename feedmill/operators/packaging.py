@@ -67,7 +67,7 @@ def with_package_numbers(rows: DataFrame, order: Sequence[Column | str], size: i
 
 def package_length(package: Column) -> Column:
     """The number of records in a staged package; null if its text is no JSON array."""
-    return F.array_size(js.parse_plain(package, "array<string>")).cast("bigint")
+    return F.array_size(js.parse_plain(package, "array<string>", js.NO_LIMITS)).cast("bigint")
 
 
 def reassemble(packages: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ All feeds are handled in one pass over the packages, which shuffles nothing.
 """
 
 from collections.abc import Callable, Sequence
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,9 +54,9 @@ def staged_fields(packages: DataFrame, feeds: Sequence[str], fields: Sequence[Fi
 def mapped_records(packages: DataFrame, mappings: Sequence[Mapping]) -> DataFrame:
     """One row per element of the mapped feeds' packages, with its place and its verdict.
 
-    A good record has its fields, typed and renamed, in its feed's struct column. Any other has
-    its text in ``record``, the source fields at fault in ``bad_fields`` and as ``reason`` the
-    first that applies of ``not_object``, ``bad_value`` and ``null_key``.
+    A good record has its fields, typed and renamed, and its key transformed, in its feed's struct
+    column. Any other has its text in ``record``, the source fields at fault in ``bad_fields`` and as
+    ``reason`` the first that applies of ``not_object``, ``too_large``, ``bad_value`` and ``null_key``.
     """
     rows = {_row_column(mapping): mapping for mapping in mappings}
     # Most packages are flawless and need nothing but the fast reader. The rest are checked value by value.
@@ -64,12 +64,17 @@ def mapped_records(packages: DataFrame, mappings: Sequence[Mapping]) -> DataFram
         {row: _flawless_records(mapping) for row, mapping in rows.items()}
     )
     doubtful = F.when(all_of(map(F.isnull, rows)), F.col("package"))
-    opened = js.with_document(read.withColumn("package", doubtful), "package")
+    opened = js.with_document(read.withColumn("doubtful", doubtful), "doubtful")
 
     document = F.col("document")
     lists = {row: F.coalesce(row, _cast_records(mapping)) for row, mapping in rows.items()}
     lists["fault"] = _faults(tuple(mappings))
-    lists["text"] = js.record_texts(F.col("package"), F.when(~js.is_object(document), document))
+    lists["text"] = js.record_texts(F.col("doubtful"), F.when(~js.is_object(document), document))
+    if rekeyed := [mapping for mapping in mappings if _transformed_fields(mapping, keys=True)]:
+        # A flawless record can still lose its key to a transformation, and then its text is needed.
+        at_risk = F.when(F.col("table_name").isin([mapping.feed for mapping in rekeyed]), F.col("package"))
+        cuts = F.when(F.isnull("doubtful"), F.from_json(at_risk, "array<string>", js.NO_LIMITS))
+        lists["text"] = F.coalesce(lists["text"], cuts)
     elements = F.arrays_zip(*[F.coalesce(values, F.array()).alias(name) for name, values in lists.items()])
     exploded = opened.select(*OF_PACKAGE, F.posexplode(elements).alias("pos", "element"))
 
@@ -77,19 +82,15 @@ def mapped_records(packages: DataFrame, mappings: Sequence[Mapping]) -> DataFram
         values = ", ".join(_values(f"element.{row}", rows[row].fields))
         return f"if(element.fault is null and element.{row} is not null, struct({values}), null) as {row}"
 
-    return exploded.selectExpr(
-        *OF_PACKAGE,
-        "bigint(pos) as pos",
-        "element.fault.*",
-        "if(element.fault is null, null, element.text) as record",
-        *map(good_row, rows),
-    )
+    verdict = ["bigint(pos) as pos", "element.fault.*", "element.text as record"]
+    judged = reduce(_transform_keys, rekeyed, exploded.selectExpr(*OF_PACKAGE, *verdict, *map(good_row, rows)))
+    return judged.withColumn("record", F.when(F.isnotnull("reason"), F.col("record")))
 
 
 def accepted_rows(mapped: DataFrame, mapping: Mapping, *extra: Column | str) -> DataFrame:
     """The good records of one feed as rows of its table, transformations applied, followed by ``extra``."""
     good = mapped.where(_is_of(mapping) & F.isnull("reason"))
-    return _transform(good.select(f"{_row_column(mapping)}.*", *extra), mapping)
+    return _transform(good.select(f"{_row_column(mapping)}.*", *extra), _transformed_fields(mapping, keys=False))
 
 
 def check_transformations(spark: SparkSession, mappings: Sequence[Mapping]) -> None:
@@ -97,13 +98,13 @@ def check_transformations(spark: SparkSession, mappings: Sequence[Mapping]) -> N
     for mapping in mappings:
         if any(mapped.transformation not in (None, *NAMED) for mapped in mapping.fields):
             schema = ", ".join(f"`{mapped.target}` {mapped.column_type}" for mapped in mapping.fields)
-            _transform(listed(spark, [], schema), mapping)
+            _transform(listed(spark, [], schema), mapping.fields)
 
 
 def rejected_records(mapped: DataFrame) -> DataFrame:
     """The records that no load may take, as the quarantine holds them."""
-    columns = ["package_id", "pos", "table_name", "job_id", "load_date", "reason", "bad_fields", "record"]
-    return mapped.where(F.isnotnull("reason")).select(*columns)
+    place = ["package_id", "pos", "table_name", "job_id", "load_date", "request_id"]
+    return mapped.where(F.isnotnull("reason")).select(*place, "reason", "bad_fields", "record")
 
 
 def row_key(mappings: Sequence[Mapping]) -> Column:
@@ -119,7 +120,7 @@ def null_flags(mappings: Sequence[Mapping]) -> Column:
 def lenient_rows(packages: DataFrame, mapping: Mapping) -> DataFrame:
     """Every object of one feed with its place, mapped and transformed; unfit values become null."""
     rows = staged_fields(packages, [mapping.feed], mapping.fields)
-    return _transform(rows.select("package_id", "pos", *mapping.columns), mapping)
+    return _transform(rows.select("package_id", "pos", *mapping.columns), mapping.fields)
 
 
 def per_feed(values: dict[str, object], value_type: str) -> Column:
@@ -192,9 +193,25 @@ def _cast_records(mapping: Mapping) -> Column:
     return F.when(_is_of(mapping), records.cast(_records_type(mapping.fields, renamed=True)))
 
 
-def _transform(rows: DataFrame, mapping: Mapping) -> DataFrame:
-    changed = [mapped for mapped in mapping.fields if mapped.transformation is not None]
-    return rows.withColumns({mapped.target: transformed(mapped.target, mapped.transformation) for mapped in changed})
+def _transformed_fields(mapping: Mapping, keys: bool) -> list[Field]:
+    return [mapped for mapped in mapping.fields if mapped.transformation is not None and mapped.is_key == keys]
+
+
+def _transform(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    return rows.withColumns({mapped.target: transformed(mapped.target, mapped.transformation) for mapped in fields})
+
+
+def _transform_keys(records: DataFrame, mapping: Mapping) -> DataFrame:
+    """Transform the keys of one feed's good records, and reject those whose key becomes null."""
+    name = _row_column(mapping)
+    row, fields = F.col(name), sorted(_transformed_fields(mapping, keys=True), key=lambda mapped: mapped.source)
+    for mapped in fields:
+        rekeyed = row.withField(mapped.target, transformed("_key", mapped.transformation))
+        records = records.withColumn("_key", row[mapped.target]).withColumn(name, rekeyed).drop("_key")
+    lost = F.array_compact(F.array(*[F.when(F.isnull(row[mapped.target]), mapped.source) for mapped in fields]))
+    rejection = {"reason": F.lit("null_key"), "bad_fields": lost, name: F.lit(None)}
+    rejected = F.isnotnull(row) & (F.array_size(lost) > 0)
+    return records.withColumns({c: F.when(rejected, value).otherwise(F.col(c)) for c, value in rejection.items()})
 
 
 @_built_once
@@ -233,5 +250,9 @@ def _fault(fields: Column, mappings: Sequence[Mapping]) -> Column:
         broken = F.filter(own_rules, breaks)["source"]
         return bind(broken, lambda sources: F.when(F.array_size(sources) > 0, fault(reason, sources)))
 
+    def oversized_or(unfit: Column) -> Column:
+        return F.coalesce(if_any("too_large", lambda rule: js.is_too_large(fields[rule["source"]])), unfit)
+
     not_object = F.when(F.isnull(fields), fault("not_object", F.array()))
-    return F.coalesce(not_object, if_any("bad_value", is_unfit), if_any("null_key", is_missing_key))
+    bad_value = bind(if_any("bad_value", is_unfit), lambda unfit: F.when(F.isnotnull(unfit), oversized_or(unfit)))
+    return F.coalesce(not_object, bad_value, if_any("null_key", is_missing_key))

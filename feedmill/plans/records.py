@@ -30,7 +30,7 @@ def quarantine_records(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Store and list every staged record that a load must reject, with its place, reason and faulty fields."""
     store = Store(spark, data_dir, out_dir)
     mapped = mapped_records(store.source(STAGING, spread=True), read_mappings(spark, data_dir))
-    return quarantine(store, mapped).drop("load_date")
+    return quarantine(store, mapped).drop("load_date", "request_id")
 
 
 def record_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

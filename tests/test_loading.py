@@ -40,7 +40,7 @@ def test_the_quarantine_holds_each_unfit_record_once(spark, request, folder, out
         if (verdict := by_hand.verdict(record, MAPPINGS[row["table_name"]], row["request_id"]))
     ]
     loading.load_teams(spark, data_dir, out_dir)
-    of_load = read_table(spark, out_dir, loading.QUARANTINE).drop("load_date")
+    of_load = read_table(spark, out_dir, loading.QUARANTINE).drop("load_date", "request_id")
     assert_same_rows(rows_of(of_load), [row for row in expected if row["table_name"] == "teams"], ("record",))
     assert_same_rows(rows_of(quarantine_records(spark, data_dir, out_dir)), expected, ("record",))
 

@@ -29,7 +29,7 @@ from tests.awkward import catalog_row
         (lambda: PRO_PLAYERS.with_transformations({"nick": "trim_to_null"}), "has no source fields"),
         (lambda: PRO_PLAYERS.with_transformations({"name": "shout"}), "unknown transformation"),
         (lambda: PRO_PLAYERS.with_transformations({"team_id": "trim_to_null"}), "does not take a bigint"),
-        (lambda: PRO_PLAYERS.with_transformations({"account_id": "zero_to_null"}), "cannot be transformed"),
+        (lambda: PRO_PLAYERS.with_transformations({"account_id": "trim_to_null"}), "does not take a bigint"),
         (lambda: Feed(TEAMS, 0, "https://service.invalid/teams", 0), "positive package size"),
         (lambda: Feed(TEAMS, 0, "https://service.invalid/<id>", 5), "needs a table.column"),
         (lambda: by_table([TEAMS, TEAMS]), "more than once"),
