@@ -2,11 +2,18 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from feedmill.functions.columns import all_of, constant
+from feedmill.functions.columns import all_of, constant, quotient
+
+# ``near`` looks at values in so many cells of equal width, and joins these into so many ranges.
+RANGE_CELLS = 4096
+MAX_RANGES = 16
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -21,7 +28,9 @@ def listed(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:
 
 def tally(frames: Iterable[DataFrame], key: str, counts: Sequence[str]) -> DataFrame:
     """Sum ``counts`` per ``key`` over frames that each have some of them: one shuffle and no join."""
-    return stack(frames).groupBy(key).agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in counts])
+    rows = stack(frames)
+    sums = [F.sum(name if name in rows.columns else F.lit(0)) for name in counts]
+    return rows.groupBy(key).agg(*[F.zeroifnull(total).alias(name) for name, total in zip(counts, sums)])
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -47,15 +56,25 @@ def not_among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def near(history: DataFrame, new: DataFrame, column: str, margin: int = 0) -> DataFrame:
-    """The rows of ``history`` whose ``column`` is null or in the range that it spans in ``new``.
+    """The rows of ``history`` whose ``column`` is null or in one of a few ranges that cover its values in ``new``.
 
-    A numeric range is widened by ``margin``. The bounds become literals, so a scan skips the
-    files of earlier loads that lie outside them, and a join then sees little of a long history.
+    Integer ranges leave out the widest gaps, and are widened by ``margin``. The bounds become
+    literals, so a scan skips the files and pages outside them, and one stray old value opens
+    only its own stretch of a long history.
     """
-    low, high = new.agg(F.min(column), F.max(column)).first()
-    if margin and low is not None:
-        low, high = low - margin, high + margin
-    return history.where(F.isnull(column) | F.col(column).between(F.lit(low), F.lit(high)))
+    value = F.col(column)
+    whole_numbers = isinstance(new.schema[column].dataType, IntegralType)
+    cell = F.pmod(F.xxhash64(value), MAX_RANGES)
+    if whole_numbers:
+        low, high = new.agg(F.zeroifnull(F.min(value)), F.zeroifnull(F.max(value))).first()
+        cell = quotient(value.cast("bigint"), (high - low) // RANGE_CELLS + 1)
+    cells = new.where(value.isNotNull()).groupBy(cell).agg(F.min(value), F.max(value))
+    ranges = sorted(row[1:] for row in cells.collect())
+    if whole_numbers and ranges:
+        widest = sorted(range(1, len(ranges)), key=lambda at: ranges[at - 1][1] - ranges[at][0])[: MAX_RANGES - 1]
+        cuts = pairwise([0, *sorted(widest), len(ranges)])
+        ranges = [(ranges[first][0] - margin, ranges[end - 1][1] + margin) for first, end in cuts]
+    return history.where(reduce(or_, [value.between(low, high) for low, high in ranges], value.isNull()))
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, **totals: Column) -> DataFrame:

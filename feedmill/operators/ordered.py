@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.columns import constant
 from feedmill.operators.keyed import join_on, stack
-from feedmill.sources.folders import materialize
+from feedmill.sources.folders import Scratch, materialize
 
 SLICE = "_slice"
 
@@ -31,9 +31,15 @@ def rising_id(after: int = -1) -> Column:
     return F.monotonically_increasing_id() + (after + 1)
 
 
-def with_positions(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
-    """Number all rows from 0 without gaps by ``order``, which must be unique. Also returns their count."""
-    stored = materialize(in_order(rows, order).withColumns({name: rising_id(), SLICE: F.spark_partition_id()}))
+def with_positions(
+    rows: DataFrame, order: Sequence[Column | str], name: str, scratch: Scratch | None = None
+) -> tuple[DataFrame, int]:
+    """Number all rows from 0 without gaps by ``order``, which must be unique. Also returns their count.
+
+    The rows are stored in ``scratch``, or else until the application ends.
+    """
+    sliced = in_order(rows, order).withColumns({name: rising_id(), SLICE: F.spark_partition_id()})
+    stored = (scratch or Scratch(rows.sparkSession)).keep(sliced)
     slices = sorted(stored.groupBy(SLICE).agg(F.min(name), F.count("*")).collect())
     shifts, total = [0] * (slices[-1][SLICE] + 1 if slices else 0), 0
     for index, first_id, count in slices:

@@ -7,6 +7,7 @@ before it is written, and ``discard`` leaves every other path alone.
 import tempfile
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +50,34 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
 
+def file_stamps(spark: SparkSession, path: str) -> dict[str, str]:
+    """The file ``path``, or each data file under it, by a stamp that changes when the file is written again."""
+    file_system, location = _locate(spark, path)
+    stamps, pending = {}, [file_system.getFileStatus(location)] if file_system.exists(location) else []
+    while pending:
+        entry = pending.pop()
+        found = entry.getPath()
+        if entry.isDirectory():
+            pending += [inner for inner in file_system.listStatus(found) if inner.getPath().getName()[0] not in "._"]
+        else:
+            stamp = f"{found} {entry.getLen()} {entry.getModificationTime()}"
+            stamps[uuid.uuid5(uuid.NAMESPACE_URL, stamp).hex] = found.toString()
+    return stamps
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that must not exist yet."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless it is there already."""
     file_system, location = _locate(spark, path)

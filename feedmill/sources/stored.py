@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
-from feedmill.operators.keyed import among, last_per_key, listed, not_among, stack
+from feedmill.operators.keyed import among, last_per_key, listed, near, not_among, stack
 from feedmill.operators.ordered import in_order
 from feedmill.sources import folders
 
@@ -20,6 +20,8 @@ COMMIT = "_commit"
 
 # A commit holds the whole table, more rows, new rows for some keys or new contents for some partitions.
 FULL, APPEND, PATCH, PARTITIONS = "full", "append", "patch", "partitions"
+# A patch that stands for all patches before it.
+MERGED = "merged"
 
 
 class Commit(NamedTuple):
@@ -36,10 +38,11 @@ class StoredTable:
     An instance lists the folder once; open the table again to see what others have written since.
     """
 
-    # ``update`` rewrites a table that is this small, or whose patches have become this many or this large.
+    # ``update`` rewrites a table that is this small, or whose patches have become this large.
     rewrite_below_bytes = 128 << 20
-    max_patches = 16
     max_patched_share = 0.25
+    # So many patches are merged into one.
+    max_patches = 16
     # ``remember`` folds a table's appends into one version when there are more than this.
     max_appends = 256
 
@@ -65,7 +68,12 @@ class StoredTable:
     def live_commits(self) -> list[Commit]:
         """The commits that make up the table now."""
         commits = self.commits()
-        return commits[max((index for index, c in enumerate(commits) if c.kind == FULL), default=0) :]
+        base, merged = (max((c.number for c in commits if c.kind == kind), default=0) for kind in (FULL, MERGED))
+        return [c for c in commits if c.number >= base and (c.number >= merged or c.kind not in (PATCH, MERGED))]
+
+    def next_number(self) -> int:
+        """The number that the next commit will have."""
+        return max((commit.number for commit in self._started), default=0) + 1
 
     def exists(self) -> bool:
         return bool(self.commits())
@@ -73,19 +81,18 @@ class StoredTable:
     def has(self, label: str | None) -> bool:
         return label is not None and any(commit.label == label for commit in self.commits())
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later commits do not change what this frame reads."""
-        live = self.live_commits()
+    def read(self, live: Sequence[Commit] | None = None) -> DataFrame:
+        """The table as it is now, or as its ``live`` commits make it; later ones do not change what is read."""
+        live = self.live_commits() if live is None else live
         if not live and not self._schema:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         if not live:
             return listed(self.spark, [], self._schema)
-        rows = self.read_commits([commit for commit in live if commit.kind != PATCH])
-        patches = [commit.path for commit in live if commit.kind == PATCH]
+        patches = [commit for commit in live if commit.kind in (PATCH, MERGED)]
+        rows = self.read_commits([commit for commit in live if commit not in patches])
         if not patches:
             return rows
-        patched = self._reader().option("mergeSchema", "true").load(patches)
-        keys = [field.name for field in patched.schema if field.metadata.get("key")]
+        patched, keys = self._read_patches(patches)
         return stack([not_among(rows, patched, keys), last_per_key(patched, keys, COMMIT).drop(COMMIT)])
 
     def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
@@ -118,7 +125,7 @@ class StoredTable:
         """
         if not self.has(label) and len(self.live_commits()) > self.max_appends:
             self._rewrite(in_order(self.read(), [searched_by]))
-        self.append(rows, label)
+        self.append(rows.sortWithinPartitions(searched_by), label)
         return self.read_latest()
 
     def unknown(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -132,16 +139,22 @@ class StoredTable:
     def update(self, touched: DataFrame, change: Callable[[DataFrame], DataFrame], label: str | None = None) -> None:
         """Apply ``change``, which alters or adds only rows with the keys listed in ``touched``.
 
-        Of a large table only those rows are written, as a patch.
+        Of a large table only the ranges around those keys are read, and only their rows are written,
+        as a patch. It is kept sorted by key for that.
         """
         if self.has(label):
             return
-        if self._worth_patching(self.live_commits()):
-            patch = change(among(self.read(), touched, touched.columns))
-            marked = [patch[name].alias(name, metadata={"key": name in touched.columns}) for name in patch.columns]
-            self._commit(patch.select(*marked), PATCH, label)
+        keys, live = touched.columns, self.live_commits()
+        base, *patches = (folders.size_in_bytes(self.spark, commit.path) for commit in live)
+        if base < self.rewrite_below_bytes:
+            self._rewrite(change(self.read()).sortWithinPartitions(*keys), label)
+        elif sum(patches) >= self.max_patched_share * base:
+            self._rewrite(in_order(change(self.read()), keys), label)
         else:
-            self._rewrite(change(self.read()), label)
+            if len(patches) >= self.max_patches:
+                patched, _ = self._read_patches([commit for commit in live if commit.kind in (PATCH, MERGED)])
+                self._patch(last_per_key(patched, keys, COMMIT).drop(COMMIT), keys, MERGED, None)
+            self._patch(change(among(near(self.read(), touched, keys[0]), touched, keys)), keys, PATCH, label)
 
     def put(
         self, rows: DataFrame, keys: Sequence[str], label: str | None = None, touched: DataFrame | None = None
@@ -180,10 +193,14 @@ class StoredTable:
         listings = {c.path: folders.children(self.spark, c.path) for c in commits if c.kind == PARTITIONS}
         return [(name, f"{path}/{name}") for path, names in listings.items() for name in names if "=" in name]
 
-    def _worth_patching(self, live: Sequence[Commit]) -> bool:
-        base, *patches = (folders.size_in_bytes(self.spark, commit.path) for commit in live)
-        few = len(patches) < self.max_patches and sum(patches) < self.max_patched_share * base
-        return base >= self.rewrite_below_bytes and few
+    def _read_patches(self, patches: Sequence[Commit]) -> tuple[DataFrame, list[str]]:
+        """The rows of ``patches``, each with its commit, and the key that they were written under."""
+        patched = self._reader().option("mergeSchema", "true").load([commit.path for commit in patches])
+        return patched, [field.name for field in patched.schema if field.metadata.get("key")]
+
+    def _patch(self, rows: DataFrame, keys: Sequence[str], kind: str, label: str | None) -> None:
+        marked = [rows[name].alias(name, metadata={"key": name in keys}) for name in rows.columns]
+        self._commit(rows.select(*marked).sortWithinPartitions(*keys), kind, label)
 
     def _rewrite(self, rows: DataFrame, label: str | None = None) -> None:
         previous = self.live_commits()[0]
@@ -196,7 +213,7 @@ class StoredTable:
     def _commit(self, rows: DataFrame, kind: str, label: str | None) -> None:
         if self.has(label):
             return
-        number = max((commit.number for commit in self._started), default=0) + 1
+        number = self.next_number()
         name = "-".join(filter(None, [f"{number:010d}", kind, label]))
         commit = Commit(number, kind, label, folders.claim(self.spark, f"{self.path}/{COMMIT}={name}"))
         self._started[commit] = False

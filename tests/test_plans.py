@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedmill.feeds import ALL, TEAMS
 from feedmill.monitoring.service import approx_latency_quantiles
 from feedmill.operators.envelopes import unpack
-from feedmill.operators.keyed import join_on, last_per_key, top_per_key
+from feedmill.operators.keyed import join_on, last_per_key, near, top_per_key
 from feedmill.operators.records import mapped_records, rejected_records
 from feedmill.sources.tables import read_table
 
@@ -65,3 +65,15 @@ def test_a_hot_key_is_split_when_rows_join_their_own_aggregate(lopsided, plan_of
     joined = join_on(lopsided, lopsided.groupBy("key").count(), ["key"]).agg(F.max("payload"), F.max("count"))
     assert joined.collect()[0][1] == 20_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_one_old_value_opens_only_its_own_stretch_of_a_history(spark):
+    new = spark.range(90_000, 90_100).union(spark.range(5, 6))
+    assert near(spark.range(100_000), new, "id", margin=2).count() == 104 + 5
+
+
+def test_reading_a_table_leaves_the_sessions_own_tuning_alone(spark, sample_dir, settings):
+    settings({"spark.sql.adaptive.skewJoin.skewedPartitionFactor": "7.0", "spark.sql.session.timeZone": "CET"})
+    read_table(spark, sample_dir, "teams_dict")
+    assert spark.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionFactor") == "7.0"
+    assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
