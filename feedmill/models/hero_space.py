@@ -1,69 +1,56 @@
-"""Heroes as dimensions, for the models that learn from which heroes go together."""
+"""Heroes as dimensions, for the models that learn from which heroes go together. Every hero takes part."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.functions.columns import constant
+from feedmill.operators.ordered import with_positions
+from feedmill.sources.folders import Scratch
 
-# The game has little more than a hundred heroes. The limit keeps stray ids from blowing up a model.
-MAX_HEROES = 1024
 
+def hero_slots(mentions: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
+    """Each ``hero_id`` in ``mentions`` with its ``slot``, from 0 for the most common, and the number of heroes."""
+    counted = mentions.groupBy("hero_id").agg(F.count("*").alias("mentions"))
+    return with_positions(counted, [F.desc("mentions"), "hero_id"], "slot", scratch)
 
-@dataclass(frozen=True)
-class HeroSpace:
-    """The heroes that a model knows, most common first. A hero's place in the list is its slot."""
 
-    heroes: list[int]
+def co_occurrence(groups: DataFrame) -> DataFrame:
+    """How many of the lists ``heroes`` have a ``hero_id`` and an ``other_id`` ``together``.
 
-    @classmethod
-    def of(cls, mentions: DataFrame) -> "HeroSpace":
-        """The space of the most common ``hero_id`` values in ``mentions``."""
-        common = mentions.groupBy("hero_id").count().orderBy(F.desc("count"), "hero_id").take(MAX_HEROES)
-        return cls([row.hero_id for row in common])
+    Each task counts the pairs of its own lists, so only counts are shuffled.
+    """
+    ones = groups.select("heroes", F.explode("heroes").alias("hero_id"))
+    pairs = ones.select("hero_id", F.explode("heroes").alias("other_id")).where("hero_id != other_id")
+    return pairs.groupBy("hero_id", "other_id").agg(F.count("*").alias("together"))
 
-    def ids(self) -> Column:
-        return constant(self.heroes, "array<bigint>")
 
-    def slot(self, hero_id: Column) -> Column:
-        """A hero's slot; null for one outside the space."""
-        place = F.array_position(self.ids(), hero_id).cast("int")
-        return F.when(place > 0, place - 1)
+def along_main_axes(profiles: DataFrame, width: int, dimensions: int) -> DataFrame:
+    """Replace each ``profile`` of ``width`` numbers by its ``embedding``: a unit vector along their main axes.
 
-    def player_slots(self, pools: DataFrame, *aggregates: Column) -> DataFrame:
-        """One row per ``account_id`` with the ``slots`` of its heroes, which bounds the row's size."""
-        slots = F.collect_list(self.slot(F.col("hero_id"))).alias("slots")
-        return pools.groupBy("account_id").agg(slots, *aggregates)
+    The axes come from a ``width`` by ``width`` matrix of sums, however many profiles there are.
+    A profile that equals the mean of all gets zeros.
+    """
 
-    def indicators(self, slots: pa.Array) -> np.ndarray:
-        """Lists of slots as rows of zeros and ones."""
-        dense = np.zeros((len(slots), len(self.heroes)), np.float32)
-        dense[pc.list_parent_indices(slots).to_numpy(), pc.list_flatten(slots).to_numpy()] = 1
-        return dense
+    def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = np.pad(batch["profile"].flatten().to_numpy().reshape(-1, width), [(0, 0), (0, 1)], constant_values=1)
+            yield pa.record_batch({"cell": np.arange((width + 1) ** 2), "product": (rows.T @ rows).ravel()})
 
-    def co_occurrence(self, groups: DataFrame) -> np.ndarray:
-        """How many rows of ``groups`` have both of two ``slots``, as a square matrix over the heroes.
+    products = profiles.select("profile").mapInArrow(sum_products, "cell bigint, product double")
+    summed = products.groupBy("cell").agg(F.sum("product").alias("sum")).toArrow()
+    sums = np.bincount(summed["cell"].to_numpy(), summed["sum"].to_numpy(), (width + 1) ** 2).reshape(width + 1, -1)
+    mean = sums[-1, :-1] / max(sums[-1, -1], 1)
+    _, axes = np.linalg.eigh(sums[:-1, :-1] - np.outer(mean, sums[-1, :-1]))
+    axes = np.pad(axes[:, ::-1], [(0, 0), (0, dimensions)])[:, :dimensions]
 
-        Each task adds its rows to a matrix of its own, so what is shuffled and returned depends
-        on the number of heroes and not on the number of rows.
-        """
-        size = len(self.heroes)
+    @F.arrow_udf("array<double>")
+    def project(rows: pa.Array) -> pa.Array:
+        vectors = (rows.flatten().to_numpy().reshape(-1, width) - mean) @ axes
+        lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+        units = np.divide(vectors, lengths, out=np.zeros_like(vectors), where=lengths > 1e-9)
+        return pa.array(list(units), pa.list_(pa.float64()))
 
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            together = np.zeros(size * size)
-            for batch in batches:
-                dense = self.indicators(batch["slots"])
-                together += (dense.T @ dense).ravel()
-            cells = np.flatnonzero(together)
-            yield pa.record_batch({"cell": cells, "together": together[cells]})
-
-        parts = groups.select("slots").mapInArrow(count, "cell bigint, together double")
-        summed = parts.groupBy("cell").agg(F.sum("together").alias("together")).toArrow()
-        matrix = np.zeros(size * size)
-        matrix[summed["cell"].to_numpy()] = summed["together"].to_numpy()
-        return matrix.reshape(size, size)
+    return profiles.withColumn("embedding", project("profile")).drop("profile")

@@ -1,44 +1,44 @@
 """What hero pools and drafts say about heroes: which suit a player, and which can stand in for each other."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.analytics.games import read_hero_pools, read_lineups
-from feedmill.models.hero_space import MAX_HEROES, HeroSpace
-from feedmill.operators.keyed import listed, stack, tally
-from feedmill.session import run_together
-from feedmill.sources.folders import materialize
+from feedmill.functions.columns import bind
+from feedmill.models.hero_space import along_main_axes, co_occurrence, hero_slots
+from feedmill.operators.keyed import join_on, list_in_order, stack, tally, top_per_key
+from feedmill.operators.neighbors import nearest_neighbors
+from feedmill.sources.folders import Scratch
 from feedmill.sources.tables import Store
 
 HELD_OUT_ONE_IN = 5
-# Added to an observed and to an expected count, so that a few chance meetings show no affinity.
+# Added to an expected count, so that a few chance meetings show little affinity.
 SMOOTHING = 2.0
+# A hero's affinities are folded into this many numbers. With up to half as many heroes none share one.
+PROFILE_WIDTH = 256
 
 
 def recommend_heroes(spark: SparkSession, data_dir: str, out_dir: str | None = None, top: int = 5) -> DataFrame:
     """Suggest ``top`` further heroes to each player, learned from which heroes other players combine.
 
-    The model predicts each hero from a player's other heroes by ridge regression (Steck,
-    "Embarrassingly Shallow Autoencoders for Sparse Data", 2019) and is saved as ``hero_affinities``.
-    A fifth of the pairs of player and hero is hidden from it; ``held_out`` marks the suggestions
-    that turn out to be among those, which measures the model.
+    Each hero of a player votes for another with the share of its players who play that one too, and
+    popularity decides ties and fills up the list. The model is saved as ``hero_affinities`` and
+    ``hero_popularity``. A fifth of the pairs of player and hero is hidden from it; ``held_out`` marks
+    the suggestions that turn out to be among those, which measures the model.
     """
     store = Store(spark, data_dir, out_dir)
     pools = read_hero_pools(spark, data_dir).select("account_id", "hero_id")
     hidden = F.expr(f"(account_id % {HELD_OUT_ONE_IN} + hero_id % {HELD_OUT_ONE_IN}) % {HELD_OUT_ONE_IN} = 0")
-    space = HeroSpace.of(pools.where(~hidden))
-    players = materialize(space.player_slots(pools.where(~hidden)))
+    known, popularity, affinities = pools.where(~hidden), store.table("hero_popularity"), store.table("hero_affinities")
+    with Scratch(spark) as scratch:
+        popularity.replace(hero_slots(known, scratch)[0])
+    pairs = co_occurrence(_pools_as_lists(known)).join(popularity.read(), "hero_id")
+    affinities.replace(pairs.selectExpr("hero_id", "other_id", f"together / (mentions + {SMOOTHING}d) as weight"))
 
-    saved = store.table("hero_affinities")
-    saved.replace(_by_hero(spark, space, "weights", _affinities(space.co_occurrence(players), players.count())))
-    suggested = _suggest(players, saved.read(), top)
     marks = pools.where(hidden).withColumn("held_out", F.lit(True))
     return (
-        suggested.join(marks, ["account_id", "hero_id"], "left")
+        _suggest(known, affinities.read(), popularity.read(), top)
+        .join(marks, ["account_id", "hero_id"], "left")
         .select("account_id", "hero_rank", "hero_id", "held_out")
         .fillna(False, ["held_out"])
     )
@@ -47,7 +47,7 @@ def recommend_heroes(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def hero_embeddings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, dimensions: int = 16, top: int = 5
 ) -> DataFrame:
-    """Learn a unit vector per hero, so that heroes that can replace each other lie close together.
+    """Learn a unit vector for every hero, so that heroes that can replace each other lie close together.
 
     Two heroes are alike if the same kind of players play them and they are picked alongside the
     same teammates. The vectors factorise both affinities at once and are stored as
@@ -57,91 +57,68 @@ def hero_embeddings(
     pools = read_hero_pools(spark, data_dir).select("account_id", "hero_id", F.lit(1).alias("players"))
     lineups = read_lineups(spark, data_dir).select(F.explode(F.array("radiant", "dire")).alias("heroes"))
     picks = lineups.select(F.explode("heroes").alias("hero_id"), F.lit(1).alias("lineups"))
-    space = HeroSpace.of(stack([pools, picks]))
-    teams = lineups.select(F.array_compact(F.transform("heroes", lambda hero: space.slot(hero))).alias("slots"))
-    counts = run_together(
-        spark, [lambda: space.co_occurrence(space.player_slots(pools)), lambda: space.co_occurrence(teams)]
-    )
-    vectors = _factorise(np.hstack([_log_lift(matrix) for matrix in counts]), dimensions)
-
-    closeness = vectors @ vectors.T
-    np.fill_diagonal(closeness, -np.inf)
-    nearest = np.argsort(-closeness, axis=1, kind="stable")[:, : min(top, len(vectors) - 1)]
-    rows = [
-        {
-            "hero_id": hero,
-            "embedding": vectors[slot].tolist(),
-            "nearest_heroes": [space.heroes[other] for other in nearest[slot]],
-            "nearest_similarities": closeness[slot, nearest[slot]].tolist(),
-        }
-        for slot, hero in enumerate(space.heroes)
-    ]
-    schema = "hero_id bigint, embedding array<double>, nearest_heroes array<bigint>, nearest_similarities array<double>"
-    evidence = tally([picks, pools], "hero_id", ["lineups", "players"])
     table = store.table("hero_embeddings")
-    table.replace(evidence.join(listed(spark, rows, schema), "hero_id", "left"))
+    with Scratch(spark) as scratch:
+        slots, _ = hero_slots(stack([pools, picks]), scratch)
+        sources = enumerate([_pools_as_lists(pools), lineups])
+        counts = [co_occurrence(groups).withColumn("source", F.lit(source)) for source, groups in sources]
+        profiles = _profiles(_log_lifts(scratch.keep(stack(counts))), slots)
+        heroes = tally([picks, pools], "hero_id", ["lineups", "players"]).join(profiles, "hero_id", "left")
+        zeros = F.array_repeat(F.lit(0.0), PROFILE_WIDTH)
+        heroes = scratch.keep(heroes.withColumn("profile", F.coalesce("profile", zeros)))
+        embedded = scratch.keep(along_main_axes(heroes, PROFILE_WIDTH, dimensions))
+        table.replace(_with_nearest(embedded, dimensions, top))
     return table.read()
 
 
-def _affinities(together: np.ndarray, n_players: int) -> np.ndarray:
-    """Row ``i`` says how much playing hero ``i`` speaks for each other hero.
+def _pools_as_lists(pools: DataFrame) -> DataFrame:
+    return pools.groupBy("account_id").agg(F.collect_list("hero_id").alias("heroes"))
 
-    The penalty grows with the players. Without it the model learns that pools are of limited
-    size, and holds the heroes that a player has against those of the same style.
-    """
-    # Not np.linalg.inv: OpenBLAS can deadlock in it after the fork that launches the JVM.
-    strengths, axes = np.linalg.eigh(together)
-    inverse = (axes / (strengths + n_players)) @ axes.T
-    weights = -inverse / np.diag(inverse)
-    np.fill_diagonal(weights, 0.0)
-    return weights
-
-
-def _by_hero(spark: SparkSession, space: HeroSpace, name: str, matrix: np.ndarray) -> DataFrame:
-    columns = {
-        "slot": pa.array(range(len(space.heroes)), pa.int32()),
-        "hero_id": pa.array(space.heroes, pa.int64()),
-        name: pa.array(list(matrix), pa.list_(pa.float64())),
-    }
-    return spark.createDataFrame(pa.table(columns)).coalesce(1)
-
-
-def _suggest(players: DataFrame, model: DataFrame, top: int) -> DataFrame:
-    """Each player's best heroes among those that are not in their ``slots``, by a saved model."""
-    rows = sorted(model.take(MAX_HEROES))
-    space = HeroSpace([row.hero_id for row in rows])
-    weights = players.sparkSession.sparkContext.broadcast(np.array([row.weights for row in rows]))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            played = space.indicators(batch["slots"])
-            scores = np.where(played > 0, -np.inf, np.round(played @ weights.value, 12))
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :top]
-            player, place = np.nonzero(np.take_along_axis(played, best, 1) == 0)
-            yield pa.record_batch(
-                {
-                    "account_id": batch["account_id"].take(player),
-                    "hero_rank": (place + 1).astype(np.int32),
-                    "hero_id": np.array(space.heroes, np.int64)[best[player, place]],
-                }
-            )
-
-    return players.mapInArrow(score, "account_id bigint, hero_rank int, hero_id bigint")
-
-
-def _log_lift(together: np.ndarray) -> np.ndarray:
-    """How much more often than by chance two different heroes occur together, as a logarithm."""
-    pairs = together - np.diag(np.diag(together))
-    expected = np.outer(pairs.sum(axis=1), pairs.sum(axis=0)) / max(pairs.sum(), 1.0)
-    lift = np.log((pairs + SMOOTHING) / (expected + SMOOTHING))
-    np.fill_diagonal(lift, 0.0)
-    return lift
-
-
-def _factorise(profiles: np.ndarray, dimensions: int) -> np.ndarray:
-    """Each row along the ``dimensions`` main axes of ``profiles``, scaled to length 1 unless it is all zeros."""
-    axes, strengths, _ = np.linalg.svd(profiles, full_matrices=False)
-    vectors = (axes * strengths)[:, :dimensions]
-    vectors = np.pad(vectors, [(0, 0), (0, dimensions - vectors.shape[1])])
-    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
-    return np.divide(vectors, lengths, out=np.zeros_like(vectors), where=lengths > 1e-9)
+
+def _suggest(known: DataFrame, affinities: DataFrame, popularity: DataFrame, top: int) -> DataFrame:
+    """Each player's best heroes among those that they do not play, by a saved model."""
+    votes = join_on(known, affinities, ["hero_id"]).selectExpr("account_id", "other_id as hero_id", "weight")
+    # Of the most popular heroes, so many are sure to include enough that the player lacks.
+    enough = known.groupBy("account_id").agg(F.sequence(F.lit(0), F.count("*") + (top - 1)).alias("slots"))
+    popular = enough.select("account_id", F.explode("slots").alias("slot")).join(popularity, "slot")
+    mentions = stack([votes, popular.select("account_id", "hero_id"), known.withColumn("own", F.lit(True))])
+    scores = mentions.groupBy("account_id", "hero_id").agg(
+        F.round(F.zeroifnull(F.sum("weight")), 10).alias("score"), F.count("own").alias("own")
+    )
+    candidates = scores.where("own = 0").join(popularity, "hero_id")
+    return top_per_key(candidates, ["account_id"], [F.desc("score"), "slot"], top, "hero_rank")
+
+
+def _log_lifts(pairs: DataFrame) -> DataFrame:
+    """Add ``lift``: how much more often than by chance two heroes occur together in a ``source``, as a logarithm."""
+    totalled = pairs
+    for keys, name in [(["hero_id"], "of_hero"), (["other_id"], "of_other"), ([], "of_all")]:
+        totals = pairs.groupBy("source", *keys).agg(F.sum("together").cast("double").alias(name))
+        totalled = join_on(totalled, totals, ["source", *keys])
+    return totalled.withColumn("lift", F.expr(f"log1p(together / (of_hero * of_other / of_all + {SMOOTHING}d))"))
+
+
+def _profiles(lifts: DataFrame, slots: DataFrame) -> DataFrame:
+    """Each hero's lifts as a ``profile``. Those that share a place get random signs, and so cancel on average."""
+    placed = lifts.join(slots.withColumnRenamed("hero_id", "other_id"), "other_id")
+    place = F.pmod(2 * F.col("slot") + F.col("source"), PROFILE_WIDTH).cast("int").alias("place")
+    sign = 1 - 2 * F.pmod(F.xxhash64("other_id", "source"), 2)
+    sums = placed.groupBy("hero_id", place).agg(F.sum(sign * F.col("lift")).alias("sum"))
+
+    def dense(entries: Column) -> Column:
+        places = F.sequence(F.lit(0), F.lit(PROFILE_WIDTH - 1))
+        return F.transform(places, lambda at: F.coalesce(entries[at], F.lit(0.0)))
+
+    sparse = sums.groupBy("hero_id").agg(F.collect_list(F.struct("place", "sum")).alias("entries"))
+    return sparse.select("hero_id", bind(F.map_from_entries("entries"), dense).alias("profile"))
+
+
+def _with_nearest(heroes: DataFrame, dimensions: int, top: int) -> DataFrame:
+    heroes = heroes.withColumn("query", F.col("hero_id").cast("string").cast("binary"))
+    indices = f"sequence(1L, {dimensions}) as indices"
+    vectors = heroes.selectExpr("hero_id as id", indices, "embedding as values", "query")
+    found = nearest_neighbors(vectors, top + 1, recall=1.0)
+    lists = found.groupBy("query").agg(list_in_order(F.struct("id", "similarity"), "rank").alias("nearest"))
+    others = F.slice(F.filter(F.coalesce("nearest", F.array()), lambda other: other["id"] != F.col("hero_id")), 1, top)
+    nearest = {"nearest_heroes": others["id"], "nearest_similarities": others["similarity"]}
+    return heroes.join(lists, "query", "left").withColumns(nearest).drop("query", "nearest")

@@ -4,13 +4,14 @@ A player is a vector of games per hero, scaled to length 1, so that how much the
 """
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedmill.analytics.games import read_hero_pools
-from feedmill.functions.columns import bind, fingerprint
-from feedmill.models.hero_space import HeroSpace
+from feedmill.functions.columns import fingerprint
+from feedmill.models.hero_space import hero_slots
 from feedmill.operators.keyed import join_on, list_in_order, top_per_key
 from feedmill.operators.neighbors import nearest_neighbors
 from feedmill.sources.folders import Scratch, materialize
@@ -39,9 +40,11 @@ def cluster_players(
     """
     store = Store(spark, data_dir, out_dir)
     pools = read_hero_pools(spark, data_dir)
-    space = HeroSpace.of(pools)
     with Scratch(spark) as scratch:
-        styled = materialize(_with_styles(scratch.keep(player_vectors(pools)), space, styles, seed))
+        slots, n_heroes = hero_slots(pools, scratch)
+        by_slot = pools.join(slots, "hero_id").withColumn("hero_id", F.col("slot"))
+        assigned = _styles(scratch.keep(player_vectors(by_slot)), n_heroes, styles, seed)
+        styled = materialize(player_vectors(pools).join(assigned, "account_id"))
 
     entries = styled.selectExpr("account_id", "style", "inline(arrays_zip(indices, values)) as (hero_id, value)")
     sums = entries.groupBy("style", "hero_id").agg(F.sum("value").alias("total"))
@@ -85,11 +88,13 @@ def similar_players(spark: SparkSession, data_dir: str, top: int = 5, recall: fl
     return ranked.selectExpr("account_id", "pos + 1 as neighbor_rank", "other.id as neighbor_id", "other.similarity")
 
 
-def _with_styles(players: DataFrame, space: HeroSpace, styles: int, seed: int) -> DataFrame:
-    if not space.heroes:
-        return players.withColumn("style", F.lit(0))
-    by_hero = F.map_from_arrays("indices", "values")
-    dense = bind(by_hero, lambda values: F.transform(space.ids(), lambda hero: F.coalesce(values[hero], F.lit(0.0))))
-    featured = players.withColumn("features", array_to_vector(dense))
+def _styles(players: DataFrame, n_heroes: int, styles: int, seed: int) -> DataFrame:
+    """The ``style`` of each ``account_id``, from vectors whose indices are slots."""
+    if not n_heroes:
+        return players.select("account_id", F.lit(0).alias("style"))
+    # Spark has no function that builds a sparse vector, but it can read one from JSON.
+    sparse = F.struct(F.lit(0).alias("type"), F.lit(n_heroes).alias("size"), "indices", "values")
+    vector = F.from_json(F.to_json(F.struct(sparse.alias("vector"))), StructType().add("vector", VectorUDT()))
+    featured = players.select("account_id", vector["vector"].alias("features"))
     model = KMeans(k=styles, seed=seed, maxIter=30, tol=0.005, predictionCol="style").fit(featured)
     return model.transform(featured).drop("features")

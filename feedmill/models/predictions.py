@@ -24,8 +24,6 @@ from feedmill.sources.tables import Store
 
 SCORE_FROM = date(2023, 10, 1)
 
-# A model has weights for this many of the most common tokens. Rarer ones count for nothing.
-MAX_TOKENS = 2048
 # How hard weights are drawn to zero. It stays the same as matches are added, and so fades.
 DRAFT_PENALTY = 10.0
 DURATION_PENALTY = 10.0
@@ -124,7 +122,8 @@ def _fit_tokens(examples: DataFrame, learner: Estimator, penalty: float, prior_l
     rows = [{"tokens": ["prior"], "label": label} for label in prior_labels]
     with Scratch(spark) as scratch:
         stored = scratch.keep(stack([examples, listed(spark, rows, "tokens array<string>, label double")]))
-        counter = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=MAX_TOKENS)
+        # Every token gets a weight; the penalty keeps those of rare ones small.
+        counter = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=2**31 - 1)
         learner = learner.setStandardization(False).setRegParam(penalty / stored.count())
         return Pipeline(stages=[counter, learner]).fit(stored)
 

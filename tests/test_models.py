@@ -7,6 +7,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from feedmill.analytics.games import read_hero_pools
@@ -191,3 +192,19 @@ def test_heroes_that_fill_the_same_role_lie_closest(spark, tables):
     for hero in heroes:
         assert np.linalg.norm(hero["embedding"]) == pytest.approx(1)
         assert {hero["hero_id"], *hero["nearest_heroes"]} == set(roles[hero["hero_id"] // 10])
+
+
+def test_no_hero_and_no_token_is_too_rare_for_a_model(spark, tables, out_dir):
+    pools = [{"account_id": 5 * (hero // 10), "hero_id": 5 * hero + 1, "games": 1} for hero in range(1100)]
+    picks = [{"hero_id": hero, "is_pick": True, "team": hero % 2} for hero in range(2100)]
+    drafts = [picks[first : first + 10] for first in range(0, len(picks), 10)]
+    data_dir = tables(
+        pro_players_heroes_dim=pools,
+        matches_dim=[{"match_id": number, "picks_bans": draft} for number, draft in enumerate(drafts)],
+        pro_matches_fact=[{"match_id": n, "start_time": datetime(2023, 1, 1), "radiant_win": True} for n in range(210)],
+    )
+    assert Counter(row[0] for row in tuples_of(recommend_heroes(spark, data_dir))) == dict.fromkeys(range(0, 550, 5), 5)
+    vectors = [row["embedding"] for row in rows_of(hero_embeddings(spark, data_dir))]
+    assert np.linalg.norm(vectors, axis=1) == pytest.approx(np.ones(len({*range(2100), *range(1, 5500, 5)})))
+    predict_win_from_draft(spark, data_dir, out_dir)
+    assert PipelineModel.load(f"{out_dir}/models/win_from_draft/000001").stages[1].numFeatures >= 2 * 2100
