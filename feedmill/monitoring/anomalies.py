@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.mappings import Mapping
+from feedmill.operators.keyed import stack
+from feedmill.operators.packaging import package_length
 from feedmill.operators.records import mapped_records, null_flags
 from feedmill.sources.catalog import read_mappings
 from feedmill.sources.folders import materialize
@@ -25,7 +27,8 @@ def detect_load_anomalies(
 
     One row per job and feed, with a score for each of the three in standard deviations.
     ``reasons`` names those beyond ``threshold``: too few or too many records, too many nulls or
-    too many rejections. What is usual is learned from staging itself and stored in ``load_baselines``.
+    too many rejections. It also names a load with ``no_records`` or with ``unreadable_packages``.
+    What is usual is learned from staging itself and stored in ``load_baselines``.
     """
     store = Store(spark, data_dir, out_dir)
     loads = materialize(measure_loads(store.source(STAGING, spread=True), read_mappings(spark, data_dir)))
@@ -33,7 +36,7 @@ def detect_load_anomalies(
     baselines.replace(learn_baselines(loads))
 
     # One baseline per feed of the catalog.
-    scored = loads.join(F.broadcast(baselines.read()), "table_name").withColumns(
+    scored = loads.join(F.broadcast(baselines.read()), "table_name", "left").withColumns(
         {
             "volume_score": (F.log1p("records") - F.log1p("usual_records")) / F.col("volume_spread"),
             "null_score": _share_score("null_share", "usual_null_share"),
@@ -46,10 +49,12 @@ def detect_load_anomalies(
         "many_nulls": F.col("null_score"),
         "many_rejections": F.col("rejection_score"),
     }
-    reasons = F.array_compact(F.array(*[F.when(score > threshold, name) for name, score in departures.items()]))
+    faults = {"no_records": F.col("records") == 0, "unreadable_packages": F.col("unreadable_packages") > 0}
+    faults |= {name: score > threshold for name, score in departures.items()}
+    reasons = F.array_compact(F.array(*[F.when(holds, name) for name, holds in faults.items()]))
     jobs = store.source("load_jobs").toDF("job_id", "job_uid", "started_at")
     return scored.join(jobs, "job_id", "left").select(
-        *["job_id", "table_name", "job_uid", "started_at"],
+        *["job_id", "table_name", "job_uid", "started_at", "packages", "unreadable_packages"],
         *["records", "usual_records", "volume_score"],
         *["null_share", "usual_null_share", "null_score"],
         *["rejection_rate", "usual_rejection_rate", "rejection_score"],
@@ -59,25 +64,35 @@ def detect_load_anomalies(
 
 
 def measure_loads(packages: DataFrame, mappings: list[Mapping]) -> DataFrame:
-    """Per job and feed: its records, the share of nulls in the good ones and the share that is rejected."""
+    """Per job and feed that staged anything: its packages, records, share of nulls and share of rejections."""
     nulls = null_flags(mappings)
-    null_share = F.array_size(F.array_remove(nulls, False)) / F.array_size(nulls)
+    records = mapped_records(packages, mappings).select(
+        "job_id",
+        "table_name",
+        "pos",
+        "reason",
+        (F.array_size(F.array_remove(nulls, False)) / F.array_size(nulls)).alias("nulls"),
+    )
+    of_feeds = packages.where(F.col("table_name").isin([mapping.feed for mapping in mappings]))
+    opened = of_feeds.select("job_id", "table_name", F.isnull(package_length(F.col("package"))).alias("unreadable"))
     return (
-        mapped_records(packages, mappings)
+        stack([opened, records])
         .groupBy("job_id", "table_name")
         .agg(
-            F.count("*").alias("records"),
-            F.avg(null_share).alias("null_share"),
-            (F.count("reason") / F.count("*")).alias("rejection_rate"),
+            F.count("unreadable").alias("packages"),
+            F.count_if("unreadable").alias("unreadable_packages"),
+            F.count("pos").alias("records"),
+            F.avg("nulls").alias("null_share"),
+            F.try_divide(F.count("reason"), F.count("pos")).alias("rejection_rate"),
         )
     )
 
 
 def learn_baselines(loads: DataFrame) -> DataFrame:
-    """What is usual for each feed. Every load weighs the same, so one huge load cannot set the norm."""
+    """What is usual for each feed. Every load with records weighs the same, so a huge one cannot set the norm."""
     quartiles = F.percentile_approx("records", [0.25, 0.5, 0.75])
     spread = (F.log1p(quartiles[2]) - F.log1p(quartiles[0])) / QUARTILE_SPAN
-    return loads.groupBy("table_name").agg(
+    return loads.where("records > 0").groupBy("table_name").agg(
         F.count("*").alias("loads"),
         quartiles[1].alias("usual_records"),
         F.greatest(spread, F.lit(MIN_VOLUME_SPREAD)).alias("volume_spread"),
@@ -89,4 +104,4 @@ def learn_baselines(loads: DataFrame) -> DataFrame:
 def _share_score(share: str, usual: str) -> Column:
     """On the arcsine scale, the chance variation of a share depends only on the number of records."""
     difference = F.asin(F.sqrt(share)) - F.asin(F.sqrt(usual))
-    return difference / F.sqrt(0.25 / F.col("records") + MIN_SHARE_SPREAD**2)
+    return difference / F.sqrt(0.25 / F.greatest("records", F.lit(1)) + MIN_SHARE_SPREAD**2)

@@ -16,6 +16,7 @@ from feedmill.sources.tables import Store, read_table
 
 # 2^14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
 SKETCH_BITS = 14
+KEY_SKETCHES = "table_name string, load_day date, records bigint, last_id bigint, sketch binary"
 
 
 def job_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +85,8 @@ def approx_refreshed_keys(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Estimate how many different keys each feed refreshed on each day and in the seven days up to it.
 
     One small HyperLogLog sketch per feed and day is kept in ``key_sketches``, where it outlives
-    the packages. The weekly figure merges those sketches and reads no record again.
+    the packages; a package that comes after its day was purged is merged in. The weekly figure
+    merges those sketches and reads no record again.
     """
     store = Store(spark, data_dir, out_dir)
     key_fields = {
@@ -103,12 +105,22 @@ def approx_refreshed_keys(spark: SparkSession, data_dir: str, out_dir: str | Non
     objects = staged_objects(store.source(STAGING, spread=True).where(F.isnotnull("load_date")), *key_fields)
     key = F.transform(per_feed(key_fields, "array<struct<source: string, type: string>>"), as_text)
     complete = F.filter(F.array(key), lambda parts: F.forall(parts, F.isnotnull))
-    keys = objects.select("table_name", F.to_date("load_date").alias("load_day"), F.explode(complete).alias("key"))
-    daily = keys.groupBy("table_name", "load_day").agg(
-        F.count("*").alias("records"), F.hll_sketch_agg(F.xxhash64("key"), SKETCH_BITS).alias("sketch")
+    day = ["table_name", "load_day"]
+    keys = objects.withColumn("load_day", F.to_date("load_date")).withColumn("key", F.explode(complete))
+    sketches = store.table("key_sketches", schema=KEY_SKETCHES)
+    # Ids rise as packages are stored, so those above a day's last are the ones that it has not counted.
+    daily = keys.join(sketches.read().select(*day, "last_id"), day, "left").groupBy(*day).agg(
+        F.count("*").alias("staged"),
+        F.count_if(F.col("package_id") > F.col("last_id")).alias("records"),
+        F.max("package_id").alias("last_id"),
+        F.hll_sketch_agg(F.xxhash64("key"), SKETCH_BITS).alias("sketch"),
     )
-    sketches = store.table("key_sketches")
-    sketches.put(daily, ["table_name", "load_day"])
+    merged = stack([sketches.read(), daily]).groupBy(*day).agg(
+        F.greatest(F.sum("records"), F.max("staged")).alias("records"),
+        F.max("last_id").alias("last_id"),
+        F.hll_union_agg("sketch").alias("sketch"),
+    )
+    sketches.replace(merged)
 
     own_day = F.col("age") == 0
     in_weeks = sketches.read().withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(6))))

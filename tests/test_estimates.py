@@ -80,6 +80,14 @@ def test_weekly_keys_come_from_small_sketches_that_outlive_staging(spark, tables
     assert all(len(row["sketch"]) < 17_000 for row in rows_of(read_table(spark, out_dir, "key_sketches")))
 
 
+def test_a_late_package_adds_to_a_day_that_staging_no_longer_holds(spark, tables, out_dir):
+    for number, keys in [(1, range(50)), (2, range(45, 55)), (2, range(45, 55))]:
+        staged = [package(number, "teams", [{"team_id": key} for key in keys])]
+        data_dir = tables(feed_catalog=[catalog_row(TEAMS)], staged_packages=staged)
+        result = approx_refreshed_keys(spark, data_dir, out_dir)
+    assert tuples_of(result.select("records", "day_keys")) == [(60, 55)]
+
+
 def test_planted_anomalies_are_flagged_and_ordinary_loads_are_not(spark, tables):
     chance = Random(1)
 
@@ -93,14 +101,17 @@ def test_planted_anomalies_are_flagged_and_ordinary_loads_are_not(spark, tables)
 
     ordinary = [load(job_id, chance.randint(80, 120)) for job_id in range(60)]
     planted = [load(100, 5), load(101, 2000), load(102, 100, unnamed=1), load(103, 100, unfit=0.4)]
+    planted += [load(104, 0), load(105, 100) | {"package": '[{"leagueid": 1}, {"lea'}]
     data_dir = tables(feed_catalog=[catalog_row(LEAGUES)], load_jobs=[], staged_packages=ordinary + planted)
     loads = detect_load_anomalies(spark, data_dir)
-    assert loads.count() == 64
+    assert loads.count() == 66
     assert tuples_of(loads.where("is_anomaly").select("job_id", "reasons")) == [
         (100, ["low_volume"]),
         (101, ["high_volume"]),
         (102, ["many_nulls"]),
         (103, ["many_rejections"]),
+        (104, ["no_records", "low_volume"]),
+        (105, ["no_records", "unreadable_packages", "low_volume"]),
     ]
 
 
@@ -108,7 +119,7 @@ def test_every_staged_record_counts_toward_a_load(spark, awkward_dir, awkward):
     counted = defaultdict(int)
     for row in awkward["staged_packages"]:
         records = by_hand.parse(row["package"])
-        if row["table_name"] in MAPPINGS and type(records) is list and records:
-            counted[row["job_id"], row["table_name"]] += len(records)
+        if row["table_name"] in MAPPINGS:
+            counted[row["job_id"], row["table_name"]] += len(records) if type(records) is list else 0
     loads = rows_of(detect_load_anomalies(spark, awkward_dir))
     assert {(load["job_id"], load["table_name"]): load["records"] for load in loads} == counted
