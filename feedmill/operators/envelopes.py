@@ -61,15 +61,20 @@ def log_messages(statuses: Column) -> Column:
     return F.transform(statuses, message)
 
 
+def attempt_log(statuses: Column, first_try: Column | int = 0) -> Column:
+    """The messages of a request's attempts as a map, with their keys numbered from ``first_try``."""
+
+    def entry(message: Column, number: Column) -> Column:
+        return F.struct(F.concat(F.lit(TRY_KEY), (number + first_try).cast("string")), message)
+
+    return F.map_from_entries(F.transform(log_messages(statuses), entry))
+
+
 def extract_envelope() -> Column:
     """A response as one line of JSON. The ``data`` of a failed request is null."""
-    keyed = F.transform(
-        log_messages(F.col("statuses")),
-        lambda message, number: F.struct(F.concat(F.lit(TRY_KEY), number.cast("string")), message),
-    )
     meta = F.struct("job_uid", "table_name", "data_package_size", "request_id")
     data = F.when(F.col("is_json"), F.col("body"))
-    return _line("extract", "started_at", "ended_at", F.map_from_entries(keyed), meta, data)
+    return _line("extract", "started_at", "ended_at", attempt_log(F.col("statuses"), F.col("first_try")), meta, data)
 
 
 def package_envelope(package: Column, uid: Column, number: Column, total: Column, loaded_at: Column) -> Column:
@@ -80,12 +85,21 @@ def package_envelope(package: Column, uid: Column, number: Column, total: Column
     return _line("package", loaded_at, loaded_at, F.lit(PACKAGED), meta, package)
 
 
-def stamp(lines: DataFrame, stage: str, end_time: Column, **meta: Column) -> DataFrame:
+def stamp(
+    lines: DataFrame,
+    stage: str,
+    end_time: Column,
+    start_time: Column | None = None,
+    data: Column | None = None,
+    logs: Column | None = None,
+    **meta: Column,
+) -> DataFrame:
     """Set each envelope's stage, its end time and those of ``meta`` that are not null; keep the rest.
 
-    A line that is no JSON object starts from the blank envelope, and a bare log message goes
-    under the key ``message``. ``meta`` may use the columns that ``unpack`` adds. The result has
-    the new ``envelope`` and, as maps, its ``logs`` and ``meta``.
+    Where they are given, also set its ``start_time``, its ``data``, a JSON text or null, and the
+    messages in the map ``logs``. A line that is no JSON object starts from the blank envelope, and a
+    bare log message goes under the key ``message``. ``meta`` may use the columns that ``unpack``
+    adds. The result has the new ``envelope`` and, as maps, its ``logs`` and ``meta``.
     """
     document, nothing = F.col("document"), constant({}, "map<string, string>")
     members = F.coalesce(js.member_texts(F.col("envelope"), document), constant(BLANK, "map<string, string>"))
@@ -103,14 +117,16 @@ def stamp(lines: DataFrame, stage: str, end_time: Column, **meta: Column) -> Dat
         with_value = js.put(F.col("meta"), **{key: js.scalar_text(value)})
         opened = opened.withColumn("meta", F.when(F.isnotnull(value), with_value).otherwise(F.col("meta")))
 
-    stamped = js.put(
-        F.col("_members"),
-        stage=js.scalar_text(F.lit(stage)),
-        end_time=js.scalar_text(end_time),
-        logs=js.object_text(F.col("logs")),
-        meta=js.object_text(F.col("meta")),
-    )
-    changes = {"stage": F.lit(stage), "end_time": end_time, "envelope": js.object_text(stamped)}
+    if logs is not None:
+        messages = F.transform_values(logs, lambda _, message: js.scalar_text(message))
+        opened = opened.withColumn("logs", js.put_all(F.col("logs"), messages))
+
+    changes = {"stage": F.lit(stage), "end_time": end_time} | ({} if start_time is None else {"start_time": start_time})
+    texts = {name: js.scalar_text(value) for name, value in changes.items()}
+    texts |= {name: js.object_text(F.col(name)) for name in ("logs", "meta")}
+    if data is not None:
+        texts["data"] = F.coalesce(js.on_one_line(data), F.lit("null"))
+    changes["envelope"] = js.object_text(js.put(F.col("_members"), **texts))
     return opened.withColumns(changes).drop("_members", "document")
 
 
@@ -134,8 +150,9 @@ def _header() -> dict[str, Column]:
 def _packages() -> Column:
     document = F.col("document")
     # The usual payload, a list of objects, is cut straight out of the line.
-    usual = F.when(js.holds_only_objects(document, "$.data"), F.from_json("envelope", "data array<string>")["data"])
-    any_other = js.record_texts(F.from_json("envelope", "data string")["data"], js.at(document, "$.data"))
+    cuts = F.from_json("envelope", "data array<string>", js.NO_LIMITS)["data"]
+    usual = F.when(js.holds_only_objects(document, "$.data"), cuts)
+    any_other = js.record_texts(F.from_json("envelope", "data string", js.NO_LIMITS)["data"], js.at(document, "$.data"))
     return packages_of(F.coalesce(usual, any_other), F.col("data_package_size"))
 
 

@@ -6,10 +6,12 @@ makes a load safe to repeat and to run in any order: an older record never repla
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.functions.columns import all_of
 from feedmill.mappings import Mapping
 from feedmill.operators.keyed import last_per_key
 from feedmill.operators.records import accepted_rows, arrival
@@ -66,6 +68,27 @@ def upsert(target: DataFrame | None, changes: DataFrame, mappings: Sequence[Mapp
     return joined.selectExpr(*[f"{value} as `{name}`" for name, value in after.items()])
 
 
+def take_back(
+    target: DataFrame, changes: DataFrame, original: DataFrame | None, mappings: Sequence[Mapping]
+) -> DataFrame:
+    """``target`` without what it still holds of ``changes``.
+
+    Those columns get their ``original`` values again, and a row that nothing else has filled goes.
+    """
+    keys, stamps = mappings[0].keys, [arrival_column(mapping) for mapping in mappings]
+    original = target.limit(0) if original is None else original
+    joined = _side_by_side(target, changes.select(*keys, *stamps), keys, "left")
+    joined = joined.join(original.select(*keys, F.struct("*").alias("_original")), keys, "left")
+    after = {name: F.col(name) if name in keys else F.col("_old")[name] for name in target.columns}
+    undone = {stamp: F.coalesce(F.col("_old")[stamp] == F.col("_new")[stamp], F.lit(False)) for stamp in stamps}
+    for mapping, stamp in zip(mappings, stamps):
+        for name in [*mapping.values, stamp]:
+            before = F.col("_original")[name] if name in original.columns else None
+            after[name] = F.when(undone[stamp], before).otherwise(after[name])
+    emptied = F.isnull("_original") & reduce(or_, undone.values()) & all_of(F.isnull(after[stamp]) for stamp in stamps)
+    return joined.where(~emptied).select(*[value.alias(name) for name, value in after.items()])
+
+
 def change_feed(target: DataFrame, changes: DataFrame, mapping: Mapping) -> DataFrame:
     """The rows that ``changes`` would insert or update, with each column's old and new value."""
     joined = _side_by_side(target, changes, mapping.keys, "right")

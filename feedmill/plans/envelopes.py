@@ -7,9 +7,10 @@ from feedmill.functions.times import format_time, parse_time
 from feedmill.operators.envelopes import blocking_reasons, stamp, unpack
 from feedmill.operators.packaging import package_count
 from feedmill.operators.requests import package_size
-from feedmill.plans.jobs import with_job_id
+from feedmill.plans.jobs import known_jobs, with_job_id
 from feedmill.sources.catalog import read_catalog
 from feedmill.sources.folders import materialize
+from feedmill.sources.lines import RESTAMPED_LINES
 from feedmill.sources.tables import Store, read_table
 
 
@@ -27,7 +28,7 @@ def unpack_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     # Payloads are left behind before repeated lines are removed, so the shuffle stays narrow.
     lines = read_table(spark, data_dir, "extract_envelopes", spread=True)
     headers = unpack(lines).drop("envelope", "document").distinct()
-    return with_job_id(headers, read_table(spark, data_dir, "load_jobs")).select(
+    return with_job_id(headers, known_jobs(spark, data_dir)).select(
         "line_id",
         "readable",
         "stage",
@@ -52,7 +53,7 @@ def quarantine_envelopes(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     store = Store(spark, data_dir, out_dir)
     feeds = read_catalog(spark, data_dir)
-    lines = with_job_id(unpack(distinct_lines(spark, data_dir)), store.source("load_jobs"))
+    lines = with_job_id(unpack(distinct_lines(spark, data_dir)), known_jobs(spark, data_dir))
     doubts = F.array(F.when(F.isnull(package_size(feeds)), "unknown_feed"), F.when(F.isnull("job_id"), "unknown_job"))
     warnings = F.when(F.col("readable"), F.array_compact(doubts)).otherwise(F.array())
     judged = lines.select(
@@ -71,7 +72,7 @@ def restamp_envelopes(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Stamp envelopes for another try: stage ``extract``, the time of receipt and the catalog's package size.
 
     All else that they carry stays, so this repairs lines that were quarantined for their size.
-    The stamped lines are written to ``restamped_lines``.
+    The stamped lines are written to ``restamped_lines``, where packaging finds them under their old ids.
     """
     store = Store(spark, data_dir, out_dir)
     size = package_size(read_catalog(spark, data_dir))
@@ -79,6 +80,7 @@ def restamp_envelopes(spark: SparkSession, data_dir: str, out_dir: str | None =
     result = materialize(
         stamped.select(
             "line_id",
+            "received_at",
             "end_time",
             size.alias("data_package_size"),
             F.sort_array(F.map_keys("meta")).alias("meta_keys"),
@@ -86,5 +88,5 @@ def restamp_envelopes(spark: SparkSession, data_dir: str, out_dir: str | None =
             "envelope",
         )
     )
-    store.lines("restamped_lines").replace(result.select(F.col("envelope").alias("value")))
-    return result
+    store.table(RESTAMPED_LINES).replace(result)
+    return result.drop("received_at")

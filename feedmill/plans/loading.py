@@ -3,10 +3,14 @@
 Per feed and key the last good record wins, and overwrites only that feed's columns. Records
 that are no object, lack their key or hold a value of the wrong type go to
 ``quarantined_records``. Each table is written as a new version, so a stop leaves it either
-as before or fully loaded, and loading twice equals loading once.
+as before or fully loaded, and loading twice equals loading once. A load notes which commits or
+files of staging it has taken, and the next one under the same mapping reads only the others.
 """
 
-from collections.abc import Sequence
+import uuid
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial
 
@@ -15,17 +19,22 @@ from pyspark.sql import functions as F
 
 from feedmill import feeds
 from feedmill.functions.times import format_time
-from feedmill.mappings import Mapping, by_table
+from feedmill.functions.transformations import Transformation
+from feedmill.mappings import REQUEST_ID, Mapping, by_table
 from feedmill.operators.keyed import listed, stack, tally
 from feedmill.operators.records import accepted_rows, check_transformations, mapped_records, per_feed, rejected_records
 from feedmill.operators.upsert import CHANGE, latest_changes, upsert, without_bookkeeping
 from feedmill.session import run_together
 from feedmill.sources.catalog import read_mappings
-from feedmill.sources.folders import Scratch
+from feedmill.sources.folders import Scratch, materialize
+from feedmill.sources.progress import Progress
 from feedmill.sources.staging import STAGING
-from feedmill.sources.tables import Store
+from feedmill.sources.tables import Store, parts_of, read_parts
 
 QUARANTINE = "quarantined_records"
+# The jobs that were rolled back. No load takes their packages.
+WITHDRAWN = "withdrawn_jobs"
+PSEUDONYM = "sha2(concat('player:', <value>), 256)"
 
 
 def map_once(scratch: Scratch, packages: DataFrame, mappings: Sequence[Mapping]) -> DataFrame:
@@ -34,6 +43,36 @@ def map_once(scratch: Scratch, packages: DataFrame, mappings: Sequence[Mapping])
     return scratch.keep(mapped_records(packages, mappings), ["table_name"] if len(mappings) > 1 else [])
 
 
+@contextmanager
+def unloaded_records(store: Store, mappings: Sequence[Mapping], folder: str | None = None) -> Iterator[DataFrame]:
+    """The mapped records that no earlier load took from the staging of ``folder``, by default the input's.
+
+    They count as loaded, and their scratch space is given back, when the block ends without an error.
+    """
+    spark, folder = store.spark, folder or store.data_dir
+    check_transformations(spark, mappings)
+    parts, progress = parts_of(spark, folder, STAGING), Progress(spark, store.path("progress/loads"))
+    tasks, feeds_by_paths = [], defaultdict(list)
+    for mapping in mappings:
+        tasks.append(uuid.uuid5(uuid.NAMESPACE_OID, repr(mapping)).hex)
+        # Whether a Python function is the same as last time cannot be told.
+        resumes = store.table(mapping.table).exists() and not any(callable(f.transformation) for f in mapping.fields)
+        paths = progress.pending(tasks[-1], parts) if resumes else frozenset(parts.values())
+        feeds_by_paths[paths].append(mapping.feed)
+    packages = stack(
+        read_parts(spark, folder, STAGING, paths).where(F.col("table_name").isin(names))
+        for paths, names in feeds_by_paths.items()
+    )
+    with Scratch(spark) as scratch:
+        yield map_once(scratch, without_withdrawn(store, packages), mappings)
+    progress.record(tasks, parts)
+
+
+def without_withdrawn(store: Store, packages: DataFrame) -> DataFrame:
+    """The ``packages`` of all jobs but those that were rolled back."""
+    return store.table(WITHDRAWN).unknown(packages, ["job_id"])
+
+
 def quarantine(store: Store, mapped: DataFrame) -> DataFrame:
     """Add the rejected ones among ``mapped`` records to the quarantine, once each, and return all of it."""
     table = store.table(QUARANTINE)
@@ -48,39 +87,61 @@ def load_table(store: Store, mapped: DataFrame, sharing: Sequence[Mapping], labe
     if table.exists():
         table.update(changes.select(*keys), lambda rows: upsert(rows, changes, sharing), label)
     else:
-        table.replace(upsert(store.current(name), changes, sharing), label)
+        table.replace(upsert(store.current(name), changes, sharing).sortWithinPartitions(*keys), label)
 
 
-def load(store: Store, mapped: DataFrame, mappings: Sequence[Mapping]) -> None:
-    """Upsert ``mapped`` records into all their tables side by side, and quarantine the rest."""
-    tables = [partial(load_table, store, mapped, sharing) for sharing in by_table(mappings).values()]
-    run_together(store.spark, [*tables, partial(quarantine, store, mapped)])
+def tables_to_write(store: Store, mapped: DataFrame, mappings: Sequence[Mapping]) -> dict[str, list[Mapping]]:
+    """The mappings by table, less the stored tables for which ``mapped`` has no record."""
+    tables = by_table(mappings)
+    if not (stored := {name for name in tables if store.table(name).exists()}):
+        return tables
+    arrived = {row.table_name for row in mapped.select("table_name").distinct().take(len(mappings))}
+    idle = stored - {mapping.table for mapping in mappings if mapping.feed in arrived}
+    return {name: sharing for name, sharing in tables.items() if name not in idle}
+
+
+def load(store: Store, mapped: DataFrame, mappings: Sequence[Mapping]) -> list[str]:
+    """Upsert ``mapped`` records into their tables side by side and quarantine the rest. Returns the tables written."""
+    tables = tables_to_write(store, mapped, mappings)
+    loads = [partial(load_table, store, mapped, sharing) for sharing in tables.values()]
+    run_together(store.spark, [*loads, partial(quarantine, store, mapped)])
+    return list(tables)
+
+
+def load_staged(store: Store, mappings: Sequence[Mapping]) -> list[str]:
+    """Load what is new in the input's staging. Returns the tables written."""
+    with unloaded_records(store, mappings) as mapped:
+        return load(store, mapped, mappings)
 
 
 def load_feed(spark: SparkSession, data_dir: str, out_dir: str | None, mapping: Mapping) -> DataFrame:
     """Load the staged records of one feed and return its table as stored."""
     store = Store(spark, data_dir, out_dir)
-    with Scratch(spark) as scratch:
-        load(store, map_once(scratch, store.source(STAGING, spread=True), [mapping]), [mapping])
+    load_staged(store, [mapping])
     return without_bookkeeping(store.current(mapping.table))
 
 
+def change_counts(version: DataFrame) -> DataFrame:
+    """For each row of a version or patch that a load wrote, whether it was ``inserted`` or ``updated``, as 1 or 0."""
+    return version.selectExpr(f"int({CHANGE} = 'insert') as inserted", f"int({CHANGE} = 'update') as updated")
+
+
 def load_all_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load every feed of the catalog, which is all that a new feed needs, and report what changed per table."""
+    """Load every feed of the catalog, which is all that a new feed needs, and report what changed per table.
+
+    ``rejected`` counts what the quarantine holds of the table's feeds afterwards.
+    """
     store = Store(spark, data_dir, out_dir)
     mappings = read_mappings(spark, data_dir)
-    mapped = map_once(Scratch(spark), store.source(STAGING, spread=True), mappings)
-    load(store, mapped, mappings)
+    written, tables = load_staged(store, mappings), list(by_table(mappings))
 
-    tables = list(by_table(mappings))
-    latest = stack(store.table(name).read_latest().selectExpr(f"'{name}' as table_name_dwh", CHANGE) for name in tables)
-    changes = latest.selectExpr("*", f"int({CHANGE} = 'insert') as inserted", f"int({CHANGE} = 'update') as updated")
+    changes = [change_counts(store.table(n).read_latest()).withColumn("table_name_dwh", F.lit(n)) for n in written]
     rows = stack(store.current(name).selectExpr(f"'{name}' as table_name_dwh", "1 as rows_after") for name in tables)
-    table_of_feed = per_feed({mapping.feed: mapping.table for mapping in mappings}, "string")
-    rejected = rejected_records(mapped).select(table_of_feed.alias("table_name_dwh"), F.lit(1).alias("rejected"))
+    table_of_feed = per_feed({mapping.feed: mapping.table for mapping in mappings}, "string").alias("table_name_dwh")
+    rejected = store.current(QUARANTINE).select(table_of_feed, F.lit(1).alias("rejected")).dropna()
     every_table = listed(spark, [{"table_name_dwh": name} for name in tables], "table_name_dwh string")
     counts = ["inserted", "updated", "rows_after", "rejected"]
-    report = tally([every_table, changes, rows, rejected], "table_name_dwh", counts)
+    report = tally([every_table, *changes, rows, rejected], "table_name_dwh", counts)
     return report.selectExpr("table_name_dwh", "rows_after - inserted as rows_before", *counts)
 
 
@@ -147,8 +208,6 @@ def load_by_declared_keys(
         key = (keys or {}).get(mapping.feed, mapping.unique_field)
         games_column[replace(mapping.keyed_by(key), table=f"{mapping.table}_by_{key}")] = games
     mappings = list(games_column)
-    mapped = map_once(Scratch(spark), store.source(STAGING, spread=True), mappings)
-    load(store, mapped, mappings)
 
     def with_losses(mapping: Mapping) -> DataFrame:
         [key] = mapping.keys
@@ -157,4 +216,29 @@ def load_by_declared_keys(
         games = F.col(games_column[mapping]).alias("games")
         return store.current(mapping.table).join(lost, key).select(*identity, "hero_id", games, "wins", "overwritten")
 
-    return stack(map(with_losses, mappings))
+    with Scratch(spark) as scratch:
+        mapped = map_once(scratch, without_withdrawn(store, store.source(STAGING, spread=True)), mappings)
+        load(store, mapped, mappings)
+        return materialize(stack(map(with_losses, mappings)))
+
+
+def load_transformed_keys(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, transformation: str = PSEUDONYM
+) -> DataFrame:
+    """Load both player feeds under a transformed account id, by default a pseudonym, and return them joined.
+
+    The id is a key field of one feed and the requested id of the other. Both get the same
+    transformation, so ``players_by_key`` and ``player_heroes_by_key`` still join on ``player_key``.
+    A player without heroes has one row, and heroes of an unknown player have no team.
+    """
+    store = Store(spark, data_dir, out_dir)
+    players = _under_player_key(feeds.PRO_PLAYERS, "players_by_key", "account_id", transformation)
+    heroes = _under_player_key(feeds.PRO_PLAYERS_HEROES, "player_heroes_by_key", REQUEST_ID, transformation)
+    load_staged(store, [players, heroes])
+    joined = store.current(heroes.table).join(store.current(players.table), "player_key", "full")
+    return joined.select("player_key", "hero_id", "games", "wins", "team_id")
+
+
+def _under_player_key(mapping: Mapping, table: str, source: str, transformation: Transformation) -> Mapping:
+    fields = tuple(replace(field, target="player_key") if field.source == source else field for field in mapping.fields)
+    return Mapping(mapping.feed, table, "player_key", fields).with_transformations({source: transformation})

@@ -36,7 +36,7 @@ def resume_extraction(
     """List the requests that a stop left without an answer but with attempts to spare.
 
     Each comes with the number of its next try and the earliest time for it. The list is
-    stored as ``open_requests``, so the next run fetches nothing that is finished.
+    stored as ``open_requests``, from which ``fetch_work_list`` goes on with just those.
     """
     store = Store(spark, data_dir, out_dir)
     feeds = read_catalog(spark, data_dir)

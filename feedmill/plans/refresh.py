@@ -2,32 +2,34 @@
 
 Every stage stores its result in one atomic write and skips what is stored already. After a
 stop anywhere, the same call with the same output folder finishes the work without duplicates.
+A later run parses and loads only what is new, and never stages again what a purge has dropped.
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.functions import json_values as js
-from feedmill.functions.columns import bind
-from feedmill.functions.times import DEFAULT_CLOCK, utc_now
+from feedmill.functions.times import DEFAULT_CLOCK, moment, utc_now
 from feedmill.mappings import Feed
-from feedmill.operators.keyed import among, listed, near, stack, tally
+from feedmill.operators.keyed import among, listed, near, not_among, stack, tally
 from feedmill.operators.packaging import package_count, packages_of
 from feedmill.operators.records import row_key
-from feedmill.operators.requests import REQUEST, feed_requests, was_answered
-from feedmill.plans.extraction import WAVE_SIZE, daily_job_uid, extract, logged_requests
-from feedmill.plans.jobs import logged_loads, register, with_job_id
-from feedmill.plans.loading import load, map_once
+from feedmill.operators.requests import REQUEST, feed_requests, response_records, was_answered
+from feedmill.plans.extraction import RESPONSES, WAVE_SIZE, daily_job_uid, extract, logged_requests
+from feedmill.plans.jobs import logged_loads, register, register_one, with_job_id
+from feedmill.plans.loading import load, map_once, without_withdrawn
 from feedmill.session import run_together
 from feedmill.sources.catalog import read_catalog
 from feedmill.sources.folders import Scratch
 from feedmill.sources.service import LiveService, RecordedService, Service
 from feedmill.sources.staging import RETENTION_DAYS, STAGING
-from feedmill.sources.tables import Store
+from feedmill.sources.tables import Store, read_table
 
+# Per job, feed and key, how many records were loaded: all that a later report needs of them.
+REFRESHED_KEYS = "refreshed_keys"
+STALE_DAYS = 30
 COUNTS = ["requests", "answered", "packages", "records", "rejected", "keys_loaded", "table_rows"]
 
 
@@ -54,9 +56,10 @@ def refresh_warehouse(
             lambda: extract(store, logged_requests(attempts, feeds), RecordedService(attempts, REQUEST)),
         ],
     )
-    counts = _stage_and_load(store, feeds, with_job_id(responses, jobs), now)
-    store.table(STAGING).purge(now, days)
-    return _report(store, feeds, counts)
+    responses = with_job_id(responses, jobs)
+    _stage_and_load(store, feeds, responses, now)
+    store.purge(now, days)
+    return _report(store, feeds, responses)
 
 
 def refresh_from_service(
@@ -67,24 +70,49 @@ def refresh_from_service(
     job_uid: str | None = None,
     now: datetime | None = None,
     days: int = RETENTION_DAYS,
+    stale_days: int = STALE_DAYS,
+    wave_size: int | None = WAVE_SIZE,
 ) -> DataFrame:
     """Load the warehouse from the live service as one job, by default the day's, and report per feed.
 
     Feeds go in the catalog's order, and a templated one waits for the feeds before it that fill
-    its id source, so a match that is new today has its details today. The input folder needs
-    nothing but the catalog.
+    its id source, so a match that is new today has its details today. Fixed URLs are always asked
+    for, and an id only if no other job got a good answer for it in the last ``stale_days``. The input
+    folder needs nothing but the catalog.
     """
     store = Store(spark, data_dir, out_dir)
     feeds = read_catalog(spark, data_dir)
-    job_uid, now = job_uid or daily_job_uid(), now or utc_now()
-    this_load = listed(spark, [{"uid": job_uid, "load_date": now.isoformat()}], "uid string, load_date timestamp_ntz")
-    jobs = register(store, this_load)
-    counts = []
+    now = now or utc_now()
+    job_uid = job_uid or daily_job_uid(now)
+    jobs = register_one(store, job_uid, now)
+    recent = jobs.where((F.col("uid") != job_uid) & (F.col("load_date") > moment(now - timedelta(days=stale_days))))
+    fresh, responses = _answered_ids(store, recent), []
     for step in _steps(feeds):
         requests = feed_requests(spark, step, store.current).withColumn("job_uid", F.lit(job_uid))
-        counts += _stage_and_load(store, step, with_job_id(extract(store, requests, service, WAVE_SIZE), jobs), now)
-    store.table(STAGING).purge(now, days)
-    return _report(store, feeds, counts)
+        due = requests if fresh is None else not_among(requests, fresh, ["url"])
+        responses.append(with_job_id(extract(store, due, service, wave_size), jobs))
+        _stage_and_load(store, feeds, responses[-1], now)
+    store.purge(now, days)
+    return _report(store, feeds, stack(responses))
+
+
+def refresh_from_recording(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = DEFAULT_CLOCK
+) -> DataFrame:
+    """Run ``refresh_from_service`` against the ``service_recording`` of the input folder.
+
+    A URL that was not recorded counts as a request without an answer.
+    """
+    service = RecordedService.of_recording(read_table(spark, data_dir, "service_recording"), now)
+    return refresh_from_service(spark, data_dir, out_dir, service, now=now, wave_size=None)
+
+
+def _answered_ids(store: Store, jobs: DataFrame) -> DataFrame | None:
+    """The good responses to templated URLs that ``jobs`` got; ``None`` if nothing was ever fetched."""
+    if not (saved := store.table(RESPONSES)).exists():
+        return None
+    good = saved.read().where("outcome = 'ok' and request_id is not null")
+    return among(good, jobs.select(F.col("uid").alias("job_uid")), ["job_uid"])
 
 
 def _steps(feeds: Sequence[Feed]) -> list[list[Feed]]:
@@ -97,25 +125,36 @@ def _steps(feeds: Sequence[Feed]) -> list[list[Feed]]:
     return steps
 
 
-def _stage_and_load(store: Store, feeds: Sequence[Feed], responses: DataFrame, now: datetime) -> list[DataFrame]:
-    """Take ``responses`` through staging into the warehouse. Returns frames of things to count per feed."""
-    staging = store.table(STAGING)
-    holds_others = staging.exists()
-    filled = responses.where("n_records > 0").withColumn("origin", F.to_json(F.struct(*REQUEST)))
-    records = bind(js.parse(F.col("body")), lambda payload: js.record_texts(F.col("body"), payload))
-    staging.stage(staging.unstaged(filled), packages_of(records, F.col("data_package_size")), ["sequence"], now)
-    packages = staging.read().where(F.col("table_name").isin([feed.name for feed in feeds]))
-    if holds_others:
+def _stage_and_load(store: Store, feeds: Sequence[Feed], responses: DataFrame, now: datetime) -> None:
+    """Stage the ``responses`` that never were, and load each commit of a refresh that is not loaded yet."""
+    staging, loaded, size = store.table(STAGING), store.table(REFRESHED_KEYS), F.col("data_package_size")
+    staging.stage_new(
+        responses.withColumn("origin", F.to_json(F.struct(*REQUEST))),
+        packages_of(response_records(), size),
+        package_count(F.col("n_records"), size),
+        ["sequence"],
+        now,
+        label=f"refresh{staging.next_number()}",
+    )
+    mappings, done = [feed.mapping for feed in feeds], {commit.label for commit in loaded.commits()}
+    for commit in staging.commits():
+        if (commit.label or "").startswith("refresh") and commit.label not in done:
+            with Scratch(store.spark) as scratch:
+                mapped = map_once(scratch, without_withdrawn(store, staging.read([commit])), mappings)
+                load(store, mapped, mappings)
+                per_key = mapped.groupBy("job_id", "table_name", row_key(mappings).alias("key"))
+                loaded.append(per_key.agg(F.count("*").alias("records")), commit.label)
+
+
+def _report(store: Store, feeds: Sequence[Feed], responses: DataFrame) -> DataFrame:
+    one, loaded = F.lit(1), store.table(REFRESHED_KEYS)
+    keys = loaded.read()
+    if len(loaded.commits()) > 1:
         own_jobs = responses.select("job_id").distinct()
-        packages = among(near(packages, own_jobs, "job_id"), own_jobs, ["job_id"])
-
-    mappings = [feed.mapping for feed in feeds]
-    mapped = map_once(Scratch(store.spark), packages, mappings)
-    load(store, mapped, mappings)
-
-    one = F.lit(1)
-    per_key = mapped.groupBy("table_name", row_key(mappings).alias("key")).agg(F.count("*").alias("records"))
-    return [
+        keys = among(near(keys, own_jobs, "job_id"), own_jobs, ["job_id"])
+    per_key = keys.groupBy("table_name", "key").agg(F.sum("records").alias("records"))
+    counts = [
+        listed(store.spark, [{"table_name": feed.name} for feed in feeds], "table_name string"),
         responses.select(
             "table_name",
             one.alias("requests"),
@@ -129,9 +168,5 @@ def _stage_and_load(store: Store, feeds: Sequence[Feed], responses: DataFrame, n
             F.when(F.isnotnull("key"), one).alias("keys_loaded"),
         ),
     ]
-
-
-def _report(store: Store, feeds: Sequence[Feed], counts: list[DataFrame]) -> DataFrame:
-    every_feed = listed(store.spark, [{"table_name": feed.name} for feed in feeds], "table_name string")
     table_rows = stack(store.current(f.mapping.table).select(F.lit(f.name).alias("table_name")) for f in feeds)
-    return tally([every_feed, *counts, table_rows.withColumn("table_rows", F.lit(1))], "table_name", COUNTS)
+    return tally([*counts, table_rows.withColumn("table_rows", one)], "table_name", COUNTS)

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.columns import fingerprint
 from feedmill.functions.times import DEFAULT_CLOCK
-from feedmill.operators.keyed import join_on, not_among
+from feedmill.operators.keyed import among, join_on, near, not_among
 from feedmill.operators.packaging import RESPONSE, package_length
 from feedmill.schemas import TABLES
 from feedmill.sources.folders import materialize
 from feedmill.sources.staging import RETENTION_DAYS, STAGING, is_expired
-from feedmill.sources.tables import Store
+from feedmill.sources.tables import Store, open_stored
 
 ARCHIVE_FOLDERS = ["load_day", "feed_folder"]
 
@@ -26,10 +26,12 @@ def purge_staging(
 ) -> DataFrame:
     """Delete from the stored staging table what was loaded before the midnight ``days`` before ``now``.
 
-    Undated packages stay. Returns the table as it is stored afterwards.
+    Undated packages stay. Day folders of earlier runs are not the library's to delete; they leave the
+    table, and are listed in ``folders_to_remove``. Returns the table as it is stored afterwards.
     """
-    staging = Store(spark, data_dir, out_dir).adopt(STAGING)
-    staging.purge(now, days)
+    store = Store(spark, data_dir, out_dir)
+    staging = store.adopt(STAGING)
+    store.purge(now, days)
     return staging.read()
 
 
@@ -50,9 +52,13 @@ def archive_expired_packages(
     archive = store.table("package_archive", schema=schema, partition_by=ARCHIVE_FOLDERS)
     # A folder name cannot hold every text, so the exact feed name stays inside the files.
     feed_folder = F.when(F.col("table_name").rlike(r"\A\w{1,100}\z"), F.col("table_name")).otherwise("other")
-    expired = store.source(STAGING).where(is_expired(now, days))
+    staging = open_stored(spark, data_dir, STAGING)
+    packages = staging.read_expiring(now, days) if staging.exists() else store.source(STAGING)
+    expired = packages.where(is_expired(now, days))
     filed = expired.withColumns({"load_day": F.to_date("load_date"), "feed_folder": feed_folder})
-    archive.append(archive.unknown(filed, ["uid"]).hint("rebalance", *ARCHIVE_FOLDERS))
+    if archive.exists():
+        filed = not_among(filed, near(archive.read(), filed, "load_day"), ["uid"])
+    archive.append(filed.hint("rebalance", *ARCHIVE_FOLDERS))
 
     per_job = (
         archive.read()
@@ -85,6 +91,7 @@ def delete_repeated_packages(spark: SparkSession, data_dir: str, out_dir: str |
     rows = packages.where(F.isnotnull("job_id")).withColumn("text", fingerprint("package")).select("id", *same)
     sets = rows.groupBy(*same).agg(F.max("id").alias("kept_id"), F.count("*").alias("copies")).where("copies > 1")
     deleted = materialize(join_on(rows, sets, same).where("id != kept_id").select("id", "kept_id"))
+    store.table(STAGING).retire(among(packages, deleted, ["id"]))
     store.table(STAGING).replace(not_among(packages, deleted, ["id"]))
     return packages.join(deleted, "id", "left").select(
         "id", "table_name", F.isnotnull("kept_id").alias("deleted"), F.coalesce("kept_id", "id").alias("kept_id")

@@ -13,6 +13,7 @@ LOAD_TABLES = {
         "attempt_id bigint, job_uid string, table_name string, request_id bigint, url string, "
         "requested_at timestamp_ntz, elapsed_ms bigint, status_code int, body string"
     ),
+    "service_recording": "call_id bigint, url string, elapsed_ms bigint, status_code int, body string",
     "extract_envelopes": "line_id bigint, received_at timestamp_ntz, envelope string",
     "staged_packages": (
         "id bigint, uid string, package string, job_id bigint, load_date timestamp_ntz, "

@@ -1,5 +1,6 @@
 """The staging table: packages of records waiting to be loaded, stored by day."""
 
+import posixpath
 import re
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
@@ -7,16 +8,20 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill.functions.columns import bind
 from feedmill.functions.times import moment, retention_start
-from feedmill.operators.keyed import not_among
+from feedmill.operators.keyed import not_among, stack
 from feedmill.operators.ordered import in_order, rising_id
-from feedmill.operators.packaging import package_uid
+from feedmill.operators.packaging import RESPONSE, package_uid
 from feedmill.schemas import TABLES
 from feedmill.sources import folders
-from feedmill.sources.stored import StoredTable
+from feedmill.sources.stored import Commit, StoredTable
 
 STAGING = "staged_packages"
 RETENTION_DAYS = 60
+# The table beside staging that remembers, by these columns, each package that has left it.
+RETIRED = "retired_packages"
+IDENTITY = ["uid", *RESPONSE, "package_number", "packages_total"]
 
 _KEPT_FROM = "_kept_from_"
 # With each feed in one stretch of a file, a job on one feed skips the pages of the others.
@@ -29,7 +34,7 @@ def is_expired(as_of: date, days: int = RETENTION_DAYS) -> Column:
 
 
 class Staging(StoredTable):
-    """Packages in one folder per load day, so that a purge reads and rewrites nothing.
+    """Packages in one folder per load day, so that a purge rewrites nothing and reads no payload.
 
     ``extra`` names further columns to keep, with their types.
     """
@@ -38,23 +43,64 @@ class Staging(StoredTable):
         columns = TABLES[STAGING].split(", ") + [f"{name} {kind}" for name, kind in (extra or {}).items()]
         super().__init__(spark, path, ", ".join([*columns, "load_day date"]), partition_by=["load_day"])
         self._columns = [column.split()[0] for column in columns]
+        self.retired = StoredTable(spark, f"{posixpath.dirname(path)}/{RETIRED}")
 
-    def read(self) -> DataFrame:
-        packages = super().read()
-        if kept_from := self._kept_from():
-            packages = packages.where(F.isnull("load_day") | (F.col("load_day") >= F.lit(kept_from).cast("date")))
-        return packages.select(*self._columns)
+    def read(self, live: Sequence[Commit] | None = None) -> DataFrame:
+        return super().read(live).where(self.is_kept(F.col("load_day"))).select(*self._columns)
+
+    def read_expiring(self, as_of: date, days: int = RETENTION_DAYS) -> DataFrame:
+        """The packages that a purge would drop, read from the folders of their days alone."""
+        day = F.col("load_day")
+        return super().read().where(self.is_kept(day) & (day < retention_start(as_of, days))).select(*self._columns)
+
+    def is_kept(self, day: Column) -> Column:
+        """Whether packages of that load day have outlived every purge."""
+        kept_from = self._kept_from()
+        return F.isnull(day) | (day >= F.lit(kept_from).cast("date")) if kept_from else F.lit(True)
+
+    def ever_staged(self) -> DataFrame:
+        """The ``IDENTITY`` of every package that is or was in the table. A stopped purge may list one twice."""
+        return stack([self.read().select(*IDENTITY), *([self.retired.read()] if self.retired.exists() else [])])
+
+    def retire(self, packages: DataFrame) -> None:
+        """Remember ``packages`` before they are removed, so that they are never staged again."""
+        self.retired.append(packages.select(*IDENTITY))
+
+    def unknown(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return not_among(rows, self.ever_staged(), keys) if self.exists() else rows
+
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
+        super().append(self._by_day(rows).sortWithinPartitions(*_FILE_ORDER), label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         # Rebalancing gathers a small day in one file and splits a large one over many tasks.
         super().replace(self._by_day(rows).hint("rebalance", "load_day").sortWithinPartitions(*_FILE_ORDER), label)
 
-    def unstaged(self, responses: DataFrame) -> DataFrame:
-        """The ``responses`` that were not staged before. Each is staged at once, so its first package tells."""
-        if not self.exists():
-            return responses
-        firsts = self.read().where("package_number = 0")
-        return not_among(responses.withColumn("uid", package_uid(F.lit(0))), firsts, ["uid"]).drop("uid")
+    def stage_new(
+        self,
+        responses: DataFrame,
+        packages: Column,
+        total: Column,
+        order: Sequence[str],
+        now: datetime,
+        label: str | None = None,
+    ) -> None:
+        """As ``stage``, but only those of each response's ``total`` packages whose uid was never staged.
+
+        A response that was staged when it was cut to another number of packages counts as done.
+        """
+        responses = responses.where(total > 0)
+        if self.exists():
+            numbers = F.explode(F.sequence(F.lit(0), total.cast("int") - 1)).alias("number")
+            wanted = responses.select("origin", total.alias("total"), numbers).withColumn("uid", package_uid("number"))
+            per_response = wanted.join(self.ever_staged(), "uid", "left").groupBy("origin").agg(
+                F.expr("sort_array(collect_list(number) filter (where packages_total is null)) as missing"),
+                F.expr("count_if(packages_total != total) as recut"),
+            )
+            unfinished = per_response.where("size(missing) > 0 and recut = 0").select("origin", "missing")
+            responses = responses.join(unfinished, "origin")
+            packages = bind(packages, lambda all_of_them: F.transform("missing", lambda number: all_of_them[number]))
+        self.stage(responses, packages, order, now, label)
 
     def stage(
         self, responses: DataFrame, packages: Column, order: Sequence[str], now: datetime, label: str | None = None
@@ -70,7 +116,7 @@ class Staging(StoredTable):
             raise ValueError(f"packages loaded at {now} would be lost: staging is purged up to {self._kept_from()}")
         rows = in_order(responses, order).select("*", F.inline(packages))
         stamps = {"id": rising_id(self._highest_id()), "uid": package_uid("package_number"), "load_date": moment(now)}
-        self.append(self._by_day(rows.withColumns(stamps)).sortWithinPartitions(*_FILE_ORDER), label)
+        self.append(rows.withColumns(stamps), label)
 
     def purge(self, as_of: date, days: int = RETENTION_DAYS) -> list[str]:
         """Drop the packages loaded more than ``days`` days before ``as_of``.
@@ -79,16 +125,21 @@ class Staging(StoredTable):
         this run wrote are deleted. Those of earlier runs are not the library's to delete and
         are returned, for the storage's own clean-up.
         """
-        folders.touch(self.spark, f"{self.path}/{_KEPT_FROM}{retention_start(as_of, days)}")
-        return [f"{path}/{day}" for path, day in self._expired_days() if not folders.discard(self.spark, path, day)]
+        before = self._kept_from()
+        after = max(before, retention_start(as_of, days).isoformat())
+        expired = self._days_before(after)
+        if any(day >= f"load_day={before}" for _, day in expired):
+            self.retire(self.read_expiring(as_of, days))
+        folders.touch(self.spark, f"{self.path}/{_KEPT_FROM}{after}")
+        return [f"{path}/{day}" for path, day in expired if not folders.discard(self.spark, path, day)]
 
     def unused_folders(self) -> list[str]:
-        superseded = super().unused_folders()
-        return superseded + [f"{path}/{day}" for path, day in self._expired_days() if path not in superseded]
+        superseded, purged = super().unused_folders(), self._days_before(self._kept_from())
+        return superseded + [f"{path}/{day}" for path, day in purged if path not in superseded]
 
-    def _expired_days(self) -> list[tuple[str, str]]:
-        """The commit and name of each folder of a purged day. That of the undated packages is none."""
-        first_kept = f"load_day={self._kept_from()}"
+    def _days_before(self, day: str) -> list[tuple[str, str]]:
+        """The commit and name of each folder of an earlier day. That of the undated packages is none."""
+        first_kept = f"load_day={day}"
         entries = [(c.path, name) for c in self.commits() for name in folders.children(self.spark, c.path)]
         return [(path, name) for path, name in entries if re.match(r"load_day=\d", name) and name < first_kept]
 

@@ -4,16 +4,26 @@ A table is either ``NAME.parquet``, a file or a folder of files, or ``NAME/``, a
 that an earlier job wrote. One job's output folder can therefore be the next one's input.
 """
 
+import logging
+import uuid
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedmill.operators.keyed import listed
+from feedmill.operators.keyed import listed, not_among, stack
 from feedmill.operators.upsert import without_bookkeeping
 from feedmill.schemas import TABLES, WAREHOUSE_TABLES
 from feedmill.session import configure
 from feedmill.sources import folders
-from feedmill.sources.staging import STAGING, Staging
+from feedmill.sources.lines import ENVELOPES, EXTRACT_LINES, RESTAMPED_LINES, EnvelopeLines
+from feedmill.sources.staging import RETIRED, STAGING, Staging
 from feedmill.sources.stored import StoredTable
 
+# The one warehouse table that exists only once its feed has been loaded.
+OPTIONAL_TABLE = "heroes_matchups_dim"
+LEFT_BY_PURGE = "folders_to_remove"
 # The usual size of a Parquet row group, the least that one task reads.
 ROW_GROUP_BYTES = 128 << 20
 
@@ -21,6 +31,8 @@ ROW_GROUP_BYTES = 128 << 20
 def open_stored(spark: SparkSession, folder: str, name: str, **layout) -> StoredTable:
     """The stored table ``name`` in ``folder``, which need not exist yet."""
     path = f"{folder}/{name}"
+    if name in (EXTRACT_LINES, RESTAMPED_LINES):
+        return EnvelopeLines(spark, path)
     return Staging(spark, path) if name == STAGING else StoredTable(spark, path, **layout)
 
 
@@ -31,23 +43,58 @@ def has_table(spark: SparkSession, folder: str, name: str) -> bool:
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """Read a stored table, or plain files under their declared schema if they have one.
 
+    The envelopes of a folder include the lines that extraction and restamping wrote there; a
+    restamped line takes the place of the one with its id.
+
     Ask for ``spread`` before costly work per row. A small table in too few files to occupy every
     core is then dealt out among them; a larger table is never shuffled for this.
     """
     configure(spark)
+    rows = None
+    for source in sources_of(spark, folder, name):
+        more = _read_one(spark, folder, source, spread)
+        if rows is not None and source == RESTAMPED_LINES:
+            rows = not_among(rows, more, ["line_id"])
+        rows = more if rows is None else stack([rows, more])
+    return rows
+
+
+def sources_of(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """The tables of ``folder`` that are read as ``name``."""
+    candidates = [ENVELOPES, EXTRACT_LINES, RESTAMPED_LINES] if name == ENVELOPES else []
+    return [source for source in candidates if has_table(spark, folder, source)] or [name]
+
+
+def parts_of(spark: SparkSession, folder: str, name: str) -> dict[str, str]:
+    """The paths of a table's live commits or plain files, each by a stamp that no other content has."""
+    if not (live := open_stored(spark, folder, name).live_commits()):
+        return folders.file_stamps(spark, f"{folder}/{name}.parquet")
+    return {stamp: c.path for c in live for stamp in folders.file_stamps(spark, f"{c.path}/_SUCCESS")}
+
+
+def read_parts(spark: SparkSession, folder: str, name: str, paths: Collection[str]) -> DataFrame:
+    """The rows in some of the ``parts_of`` a table that is only ever appended to or replaced."""
+    if not paths:
+        return read_table(spark, folder, name).limit(0)
     if (stored := open_stored(spark, folder, name)).exists():
-        return without_bookkeeping(stored.read())
+        return stored.read([commit for commit in stored.commits() if commit.path in paths])
     path = f"{folder}/{name}.parquet"
-    rows = spark.read.load(path, format="parquet", schema=TABLES.get(name))
-    return rows.hint("rebalance") if spread and _leaves_cores_idle(spark, path) else rows
+    reader = spark.read if folders.is_file(spark, path) else spark.read.option("basePath", path)
+    return _spread(reader.load(sorted(paths), format="parquet", schema=TABLES[name]), path)
+
+
+def version_of(spark: SparkSession, folder: str, name: str) -> str:
+    """A label that changes whenever what ``read_table`` reads does."""
+    stamps = sorted(stamp for source in sources_of(spark, folder, name) for stamp in parts_of(spark, folder, source))
+    return f"input{uuid.uuid5(uuid.NAMESPACE_OID, ' '.join(stamps)).hex}"
 
 
 def read_warehouse(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The warehouse tables that ``folder`` holds, by name."""
-    tables = {name: read_table(spark, folder, name) for name in WAREHOUSE_TABLES if has_table(spark, folder, name)}
-    if not tables:
-        raise FileNotFoundError(f"{folder} holds no warehouse table")
-    return tables
+    """The warehouse tables by name. It is an error if ``folder`` lacks one that is not optional."""
+    missing = [name for name in WAREHOUSE_TABLES if not has_table(spark, folder, name)]
+    if needed := [name for name in missing if name != OPTIONAL_TABLE]:
+        raise FileNotFoundError(f"{folder} lacks the warehouse tables {needed}")
+    return {name: read_table(spark, folder, name) for name in WAREHOUSE_TABLES if name not in missing}
 
 
 class Store:
@@ -88,14 +135,59 @@ class Store:
             return self.source(name)
         return listed(self.spark, [], TABLES[name]) if name in TABLES else None
 
+    def original(self, name: str) -> DataFrame | None:
+        """The table that the output's first version was made from; ``None`` if it began empty."""
+        if self.data_dir != self.out_dir and (earlier := open_stored(self.spark, self.data_dir, name)).exists():
+            return earlier.read()
+        path = f"{self.data_dir}/{name}.parquet"
+        return _read_files(self.spark, path, name) if folders.exists(self.spark, path) else None
+
     def adopt(self, name: str) -> StoredTable:
-        """The output's own copy of an input table, made the first time that it is asked for."""
+        """The output's own copy of an input table with an ``id`` and a ``uid``, made when it is first asked for.
+
+        Rows that the input has gained since are taken in. They are refused if the copy has meanwhile
+        given out ids as high as theirs, since ids must be unique and rise.
+        """
         table = self.table(name)
+        if table.exists() and (self.data_dir == self.out_dir or not has_table(self.spark, self.data_dir, name)):
+            return table
+        if table.has(version := version_of(self.spark, self.data_dir, name)):
+            return table
+        if name == STAGING and has_table(self.spark, self.data_dir, RETIRED):
+            table.retired.append_new(self.source(RETIRED), ["uid"])
         if not table.exists():
-            table.replace(self.current(name))
+            table.replace(self.current(name), version)
+            return table
+        gained = table.unknown(self.source(name), ["uid"])
+        lowest, highest = gained.agg(F.min("id")).first()[0], table.read().agg(F.max("id")).first()[0]
+        if lowest is not None and highest is not None and lowest <= highest:
+            raise ValueError(f"{name} has new rows from id {lowest}, but its copy in {self.out_dir} is at {highest}")
+        table.append(gained, version)
         return table
 
+    def purge(self, as_of: date, days: int) -> None:
+        """Purge the output's staging. Folders that are not this run's to delete are listed in ``LEFT_BY_PURGE``."""
+        left, listing = self.table(STAGING).purge(as_of, days), self.table(LEFT_BY_PURGE)
+        if left or listing.exists():
+            listing.replace(listed(self.spark, [{"path": path} for path in left], "path string"))
+        if left:
+            logging.getLogger(__name__).warning("%d purged folders are still stored; see %s", len(left), listing.path)
+
+
+def _read_one(spark: SparkSession, folder: str, name: str, spread: bool) -> DataFrame:
+    if (stored := open_stored(spark, folder, name)).exists():
+        return without_bookkeeping(stored.read())
+    path = f"{folder}/{name}.parquet"
+    rows = _read_files(spark, path, name)
+    return _spread(rows, path) if spread else rows
+
+
+def _read_files(spark: SparkSession, path: str, name: str) -> DataFrame:
+    return spark.read.load(path, format="parquet", schema=TABLES.get(name))
+
 
-def _leaves_cores_idle(spark: SparkSession, path: str) -> bool:
+def _spread(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    return folders.count_files(spark, path) < cores and folders.size_in_bytes(spark, path) < cores * ROW_GROUP_BYTES
+    idle = folders.count_files(spark, path) < cores and folders.size_in_bytes(spark, path) < cores * ROW_GROUP_BYTES
+    return rows.hint("rebalance") if idle else rows

@@ -75,6 +75,13 @@ def read_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(Path(folder, f"{name}.parquet")).to_pylist()
 
 
+def read_envelopes(folder: str, name: str) -> list[dict]:
+    """The parsed lines of a table of envelopes, each of which must have its own id, less that id and its time."""
+    lines = read_lines(folder, name)
+    assert len({line.pop("line_id") for line in lines}) == len([line.pop("received_at") for line in lines])
+    return lines
+
+
 def read_lines(folder: str, name: str) -> list:
     """The parsed JSON lines of a stored text table."""
     commits = StoredTable(SparkSession.active(), f"{folder}/{name}").live_commits()

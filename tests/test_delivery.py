@@ -28,7 +28,13 @@ def test_the_write_mode_is_a_choice_and_the_count_is_checked(spark, monkeypatch)
         database.publish("numbers", rows, "merge")
     monkeypatch.setattr(Database, "count", lambda self, table: 3)
     with pytest.raises(RuntimeError, match="should have 2"):
-        database.publish("numbers", rows)
+        database.publish("numbers", rows.selectExpr("-id as id"))
+    assert tuples_of(database.read("numbers", rows, "id")) == [(1,), (2,)]
+
+
+def test_a_missing_table_stops_the_publishing(spark, tables, awkward):
+    with pytest.raises(FileNotFoundError, match="teams_dict"):
+        publish_warehouse(spark, tables(matches_dim=awkward["matches_dim"]))
 
 
 def test_rebuilding_a_month_leaves_the_others(spark, tables, out_dir):

@@ -13,7 +13,17 @@ from feedmill.plans.envelopes import quarantine_envelopes, restamp_envelopes
 from feedmill.plans.packaging import export_package_envelopes, package_envelopes, resume_packaging
 from feedmill.sources.tables import read_table
 from tests import by_hand
-from tests.helpers import assert_same_rows, frame, package, read_lines, read_rows, rows_of, stopping_at, tuples_of
+from tests.helpers import (
+    assert_same_rows,
+    frame,
+    package,
+    read_envelopes,
+    read_lines,
+    read_rows,
+    rows_of,
+    stopping_at,
+    tuples_of,
+)
 
 
 @settings(max_examples=3, deadline=None, derandomize=True, database=None)
@@ -129,7 +139,7 @@ def test_restamping_keeps_all_else_and_can_be_repeated(spark, awkward_dir, awkwa
 
     stamped = rows_of(restamp_envelopes(spark, awkward_dir, out_dir))
     assert_same_rows(stamped, expected, ("envelope",))
-    assert_same_rows(read_lines(out_dir, "restamped_lines"), [json.loads(row["envelope"]) for row in expected])
+    assert_same_rows(read_envelopes(out_dir, "restamped_lines"), [json.loads(row["envelope"]) for row in expected])
 
     texts = {row["line_id"]: row["envelope"] for row in stamped}
     resubmitted = [line | {"envelope": texts[line["line_id"]]} for line in lines]

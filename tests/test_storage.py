@@ -70,17 +70,32 @@ def test_a_write_that_is_interrupted_after_its_marker_counts(spark, out_dir, mon
     assert tuples_of(table.read()) == [(2, "b")]
 
 
-def test_a_large_table_is_patched_and_now_and_then_rewritten(spark, out_dir):
+def test_a_large_table_is_patched_and_its_patches_are_now_and_then_merged(spark, out_dir):
     table = StoredTable(spark, out_dir)
     table.rewrite_below_bytes, table.max_patches, table.max_patched_share = 0, 2, 100
-    expected, kinds = {}, []
+    expected = {}
     for step, key in enumerate([1, None, 1, 2, None, 2, 3]):
         table.put(pairs(spark, (key, str(step))), ["key"])
         expected[key] = str(step)
-        kinds.append(table.commits()[-1].kind)
         assert sorted(tuples_of(StoredTable(spark, out_dir).read()), key=str) == sorted(expected.items(), key=str)
-    assert kinds == ["full", "patch", "patch", "full", "patch", "patch", "full"]
-    assert [commit.number for commit in table.commits()] == [4, 5, 6, 7]
+    assert [commit[:2] for commit in table.live_commits()] == [(1, "full"), (10, "merged"), (11, "patch")]
+
+
+def test_forty_small_batches_do_not_rewrite_a_large_base(spark, out_dir):
+    table = StoredTable(spark, out_dir)
+    table.rewrite_below_bytes = 1 << 20
+    table.replace(spark.range(50_000).selectExpr("id as key", "sha2(string(id), 256) as value"))
+    for step in range(40):
+        table.put(spark.range(1, numPartitions=1).selectExpr(f"{1000 * step}L as key", "'new' as value"), ["key"])
+    assert table.live_commits()[0].number == 1 and len(table.live_commits()) <= 1 + table.max_patches
+    assert tuples_of(table.read().selectExpr("count(*)", "count_if(value = 'new')")) == [(50_000, 40)]
+
+
+def test_a_small_table_keeps_only_its_last_two_versions(spark, out_dir):
+    table = StoredTable(spark, out_dir)
+    for key in range(4):
+        table.put(pairs(spark, (key, "a")), ["key"])
+    assert [commit[:2] for commit in table.commits()] == [(3, "full"), (4, "full")]
 
 
 def test_patches_that_outgrow_their_table_are_folded_in(spark, out_dir):
@@ -143,6 +158,31 @@ def test_a_purge_drops_the_days_of_earlier_runs_and_names_their_folders(spark, t
     assert tuples_of(read_table(spark, inherited, "staged_packages").select("id")) == [(3,), (4,)]
 
 
+def test_a_purge_job_reports_the_folders_that_it_had_to_leave(spark, tables, tmp_path, caplog):
+    purge_staging(spark, tables(staged_packages=AROUND_THE_CUTOFF), f"{tmp_path}/first", days=1000)
+    inherited = str(copytree(tmp_path / "first", tmp_path / "inherited"))
+    purge_staging(spark, inherited, inherited)
+    left = tuples_of(read_table(spark, inherited, "folders_to_remove"))
+    assert [Path(path).name for (path,) in left] == ["load_day=2023-12-01", "load_day=2024-01-14"]
+    assert "2 purged folders are still stored" in caplog.text
+
+
+def test_a_copy_takes_in_what_its_input_gains_or_refuses_it(spark, tables, out_dir):
+    purge_staging(spark, tables(staged_packages=AROUND_THE_CUTOFF), out_dir)
+    grown = tables(staged_packages=[*AROUND_THE_CUTOFF, package(5, "teams", [1])])
+    assert tuples_of(purge_staging(spark, grown, out_dir).select("id")) == [(3,), (4,), (5,)]
+    with pytest.raises(ValueError, match="new rows from id 5"):
+        purge_staging(spark, tables(staged_packages=[package(5, "teams", [2], uid="other")]), out_dir)
+
+
+def test_expiring_packages_are_read_from_their_day_folders_alone(spark, tables, out_dir):
+    purge_staging(spark, tables(staged_packages=AROUND_THE_CUTOFF), out_dir, days=1000)
+    # The files of a kept day are spoiled on purpose, so that reading them would fail.
+    for file in Path(out_dir).glob("staged_packages/*/load_day=2024-01-15/part-*"):
+        file.write_text("not to be read")
+    assert archive_expired_packages(spark, out_dir).count() == 2
+
+
 def test_nothing_is_staged_into_days_that_are_purged(spark, tables, out_dir):
     data_dir = tables(staged_packages=AROUND_THE_CUTOFF, extract_envelopes=[], load_jobs=[])
     purge_staging(spark, data_dir, out_dir)
