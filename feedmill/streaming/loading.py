@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 from feedmill.feeds import PRO_PLAYERS
 from feedmill.functions.columns import fingerprint
 from feedmill.functions.times import utc_now
-from feedmill.mappings import by_table
 from feedmill.operators.envelopes import unpack, unusable_lines, with_packages
 from feedmill.operators.packaging import RESPONSE
 from feedmill.operators.records import rejected_records
 from feedmill.operators.upsert import without_bookkeeping
-from feedmill.plans.jobs import with_job_id
-from feedmill.plans.loading import QUARANTINE, load_table, map_once
+from feedmill.plans.jobs import known_jobs, with_job_id
+from feedmill.plans.loading import QUARANTINE, load_table, map_once, tables_to_write, without_withdrawn
 from feedmill.session import run_together
 from feedmill.sources.catalog import read_mappings
 from feedmill.sources.folders import Scratch
+from feedmill.sources.lines import ENVELOPES
 from feedmill.sources.staging import STAGING, Staging
 from feedmill.sources.tables import Store
-from feedmill.streaming.runner import Intake, first_arrivals, read_stream, run_stream
+from feedmill.streaming.runner import first_arrivals, run_stream
+from feedmill.streaming.source import Intake, StreamSource
 
 
 def stream_load_warehouse(
@@ -40,16 +41,12 @@ def stream_load_warehouse(
 
     def apply(packages: DataFrame, label: str) -> None:
         with Scratch(spark) as scratch:
-            mapped = map_once(scratch, packages, mappings)
-            arrived = {row.table_name for row in mapped.select("table_name").distinct().take(len(mappings))}
-            loads = [
-                partial(load_table, store, mapped, sharing, label)
-                for name, sharing in by_table(mappings).items()
-                if any(mapping.feed in arrived for mapping in sharing) or not store.table(name).exists()
-            ]
+            mapped = map_once(scratch, without_withdrawn(store, packages), mappings)
+            tables = tables_to_write(store, mapped, mappings)
+            loads = [partial(load_table, store, mapped, sharing, label) for sharing in tables.values()]
             run_together(spark, [*loads, lambda: store.table(QUARANTINE).append(rejected_records(mapped), label)])
 
-    run_stream(read_stream(store, STAGING, intake), store, "load", apply, intake)
+    run_stream(StreamSource(store, "load", STAGING, intake), apply)
     return without_bookkeeping(store.current(show))
 
 
@@ -67,7 +64,7 @@ def stream_package_envelopes(
     def apply(new_lines: DataFrame, label: str) -> None:
         with Scratch(spark) as scratch:
             lines = scratch.keep(with_packages(unpack(new_lines))).withColumn("origin", F.hex("digest"))
-            usable = with_job_id(lines.where(F.isnotnull("packages")), store.source("load_jobs"))
+            usable = with_job_id(lines.where(F.isnotnull("packages")), known_jobs(spark, data_dir))
             run_together(
                 spark,
                 [
@@ -76,6 +73,8 @@ def stream_package_envelopes(
                 ],
             )
 
-    arriving = read_stream(store, "extract_envelopes", intake).withColumn("digest", fingerprint("envelope"))
-    run_stream(first_arrivals(arriving, "digest"), store, "package", apply, intake)
+    def new_texts(lines: DataFrame) -> DataFrame:
+        return first_arrivals(lines.withColumn("digest", fingerprint("envelope")), "digest")
+
+    run_stream(StreamSource(store, "package", ENVELOPES, intake), apply, new_texts)
     return staging.read().select(*RESPONSE, "start_time", "package_number", "packages_total", "n_records", "package")

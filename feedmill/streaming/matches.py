@@ -13,7 +13,8 @@ from feedmill.operators.upsert import latest_changes, upsert
 from feedmill.sources.folders import Scratch
 from feedmill.sources.staging import STAGING
 from feedmill.sources.tables import Store
-from feedmill.streaming.runner import Intake, keep_current, read_stream, run_stream
+from feedmill.streaming.runner import keep_current, run_stream
+from feedmill.streaming.source import Intake, StreamSource
 
 PAIRS = "match_id bigint, summary_package_id bigint, detail_package_id bigint, lag_seconds bigint"
 MICROS_PER_HOUR = 3600 * 1_000_000
@@ -37,23 +38,8 @@ def stream_match_freshness(
 
     Pulls overlap, so a match is seen many times. The earliest sighting counts, even if it is stored last.
     """
-    store = Store(spark, data_dir, out_dir)
-    packages = read_stream(store, STAGING, intake).where(F.isnotnull("load_date"))
-    seen = staged_fields(packages, [PRO_MATCHES.feed], [MATCH_ID, Field("start_time", "started", "epoch")])
-    sightings = seen.select("match_id", arrival().withField("started", F.col("started")).alias("sighting"))
-    matches = (
-        sightings.where(F.isnotnull("match_id"))
-        .groupBy("match_id")
-        .agg(F.count("*").alias("sightings"), F.min("sighting").alias("first"))
-    )
-    freshness = matches.select(
-        "match_id",
-        "sightings",
-        F.col("first.load_date").alias("first_seen"),
-        F.col("first.package_id").alias("first_package_id"),
-        (epoch_seconds("first.load_date") - F.col("first.started")).alias("delay_seconds"),
-    )
-    return keep_current(freshness, store, "match_freshness", ["match_id"], intake)
+    source = StreamSource(Store(spark, data_dir, out_dir), "match_freshness", STAGING, intake)
+    return keep_current(source, _freshness, ["match_id"])
 
 
 def stream_match_detail_join(
@@ -77,15 +63,7 @@ def stream_match_detail_join(
             partners.append(near(sightings.read_commits(earlier), new, "micros", reach))
         pairs.append(_pair_up(new, stack(partners), reach), label)
 
-    packages = read_stream(store, STAGING, intake).where(F.isnotnull("load_date"))
-    seen = staged_fields(packages, [PRO_MATCHES.feed, MATCHES.feed], [MATCH_ID]).select(
-        "match_id",
-        (F.col("table_name") == MATCHES.feed).alias("is_detail"),
-        "package_id",
-        epoch_micros("load_date").alias("micros"),
-        epoch_seconds("load_date").alias("seconds"),
-    )
-    run_stream(seen.where(F.isnotnull("match_id")), store, "pairs", apply, intake)
+    run_stream(StreamSource(store, "pairs", STAGING, intake), apply, _sightings)
     return pairs.read()
 
 
@@ -100,7 +78,7 @@ def stream_league_totals(
     store = Store(spark, data_dir, out_dir)
     matches, totals = store.table("totalled_matches"), store.table("league_totals")
     if not matches.exists():
-        matches.replace(store.source(PRO_MATCHES.table).select(*TOTALLED.columns))
+        matches.replace(store.source(PRO_MATCHES.table).select(*TOTALLED.columns).sortWithinPartitions("match_id"))
     if not totals.exists():
         totals.replace(_sum_up(_contributions(matches.read(), 1)))
 
@@ -115,10 +93,40 @@ def stream_league_totals(
             totals.update(moved.select("league_id"), lambda rows: _sum_up(rows, moved), label)
             matches.update(changes.select(*TOTALLED.keys), lambda rows: upsert(rows, changes, [TOTALLED]), label)
 
-    run_stream(read_stream(store, STAGING, intake), store, "totals", apply, intake)
+    run_stream(StreamSource(store, "totals", STAGING, intake), apply)
     return totals.read().where("matches > 0")
 
 
+def _freshness(packages: DataFrame) -> DataFrame:
+    dated = packages.where(F.isnotnull("load_date"))
+    seen = staged_fields(dated, [PRO_MATCHES.feed], [MATCH_ID, Field("start_time", "started", "epoch")])
+    sightings = seen.select("match_id", arrival().withField("started", F.col("started")).alias("sighting"))
+    matches = (
+        sightings.where(F.isnotnull("match_id"))
+        .groupBy("match_id")
+        .agg(F.count("*").alias("sightings"), F.min("sighting").alias("first"))
+    )
+    return matches.select(
+        "match_id",
+        "sightings",
+        F.col("first.load_date").alias("first_seen"),
+        F.col("first.package_id").alias("first_package_id"),
+        (epoch_seconds("first.load_date") - F.col("first.started")).alias("delay_seconds"),
+    )
+
+
+def _sightings(packages: DataFrame) -> DataFrame:
+    dated = packages.where(F.isnotnull("load_date"))
+    seen = staged_fields(dated, [PRO_MATCHES.feed, MATCHES.feed], [MATCH_ID]).select(
+        "match_id",
+        (F.col("table_name") == MATCHES.feed).alias("is_detail"),
+        "package_id",
+        epoch_micros("load_date").alias("micros"),
+        epoch_seconds("load_date").alias("seconds"),
+    )
+    return seen.where(F.isnotnull("match_id"))
+
+
 def _pair_up(new: DataFrame, partners: DataFrame, reach: int) -> DataFrame:
     """Join on the match and on a span of time, so that sightings far apart are never compared."""
     span = quotient(F.col("micros"), max(reach, 1))

@@ -1,22 +1,24 @@
-"""Reading a table as a stream, and feeding its batches to a job exactly once.
+"""Feeding the batches of a stream to a job exactly once.
 
 The jobs must count a row however late it comes, so they set no watermark. What they remember
 lies on disk, in RocksDB state or in stored tables, and a batch touches only its own keys.
 """
 
-import math
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedmill.schemas import TABLES
 from feedmill.session import is_local
 from feedmill.sources import folders
-from feedmill.sources.tables import Store, open_stored
+from feedmill.streaming.source import StreamSource
+
+# Turns the stream of a table into the rows that a job wants in its batches.
+Preparation = Callable[[DataFrame], DataFrame]
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -26,61 +28,36 @@ STATE_SETTINGS = {
 }
 
 
-@dataclass(frozen=True)
-class Intake:
-    """How a streaming job takes in its table.
-
-    A backlog is read in ``batches`` batches or more, of at most one file per core, unless
-    ``files_per_batch`` is given. The job ends when it has caught up; with ``every``, such as
-    ``"1 minute"``, it keeps looking for new files.
-    """
-
-    batches: int = 3
-    files_per_batch: int | None = None
-    every: str | None = None
-
-
-def read_stream(store: Store, name: str, intake: Intake) -> DataFrame:
-    """An input table as a stream under its declared schema.
-
-    A folder is watched where it lies, and every file that appears in it is read once, so a
-    stored table that is rewritten delivers its rows again. A single file can neither grow nor be
-    read in parts; its rows are first laid out as several files, unchanged and in their order.
-    """
-    spark = store.spark
-    cores = spark.sparkContext.defaultParallelism
-    stored = open_stored(spark, store.data_dir, name)
-    path = stored.path if stored.exists() else f"{stored.path}.parquet"
-    if folders.is_file(spark, path):
-        per_batch = intake.files_per_batch or min(cores, math.ceil(folders.size_in_bytes(spark, path) / (1 << 20)))
-        incoming, rows = store.table(f"incoming_{name}"), store.source(name)
-        if not incoming.exists():
-            numbered = rows.select("*", "_metadata.row_index")
-            incoming.replace(numbered.repartitionByRange(intake.batches * per_batch, "row_index").drop("row_index"))
-        path = incoming.live_commits()[0].path
-    else:
-        backlog = folders.count_files(spark, path)
-        per_batch = intake.files_per_batch or (cores if intake.every else min(cores, backlog // intake.batches or 1))
-    reader = spark.readStream.schema(TABLES[name]).options(maxFilesPerTrigger=per_batch, recursiveFileLookup=True)
-    return reader.parquet(path)
-
-
 def run_stream(
-    stream: DataFrame, store: Store, job: str, apply: Callable[[DataFrame, str], None], intake: Intake
+    source: StreamSource, apply: Callable[[DataFrame, str], None], prepare: Preparation = lambda rows: rows
 ) -> None:
     """Call ``apply`` with the new or updated rows of each batch and a label for its writes.
 
     Progress is kept in the output folder. After a stop the last batch may come again, with
     the same rows and label, so a write under that label happens once.
     """
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", store.path(f"progress/{job}"))
-    writer = writer.trigger(processingTime=intake.every) if intake.every else writer.trigger(availableNow=True)
-    with _stream_defaults(store.spark):
-        query = writer.foreachBatch(lambda batch, number: apply(batch, f"{job}-{number}")).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    spark, job, every = source.store.spark, source.job, source.intake.every
+
+    def run(**trigger: object) -> None:
+        writer = prepare(source.read()).writeStream.outputMode("update").trigger(**trigger)
+        writer = writer.option("checkpointLocation", source.store.path(f"progress/{job}"))
+        with _stream_defaults(spark):
+            query = writer.foreachBatch(lambda batch, number: apply(batch, f"{job}-{number}")).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    if source.is_watched:
+        run(**{"processingTime": every} if every else {"availableNow": True})
+        return
+    source.admit()
+    run(availableNow=True)
+    pause = every and spark.range(1).select(F.expr(f"interval '{every}'")).first()[0].total_seconds()
+    while every:
+        time.sleep(pause)
+        if source.admit():
+            run(availableNow=True)
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
@@ -97,17 +74,17 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     return stream.mapInArrow(drop_copies, stream.schema).dropDuplicates([key])
 
 
-def keep_current(updates: DataFrame, store: Store, name: str, keys: list[str], intake: Intake) -> DataFrame:
-    """Run a streaming aggregation into the stored table ``name``, one row per key, and return that table."""
-    table = store.table(name)
+def keep_current(source: StreamSource, aggregate: Preparation, keys: list[str]) -> DataFrame:
+    """Run a streaming aggregation into the stored table named after the job, one row per key, and return it."""
+    store, table = source.store, source.store.table(source.job)
 
     def apply(batch: DataFrame, label: str) -> None:
         # Written first, since the aggregation must run once, and even if its rows are stored already.
         with folders.Scratch(store.spark) as scratch:
             table.put(scratch.keep(batch), keys, label)
 
-    run_stream(updates, store, name, apply, intake)
-    return table.read() if table.exists() else store.spark.createDataFrame([], updates.schema)
+    run_stream(source, apply, aggregate)
+    return table.read() if table.exists() else store.spark.createDataFrame([], aggregate(source.read()).schema)
 
 
 @contextmanager

@@ -8,8 +8,10 @@ from feedmill.operators.keyed import among, near
 from feedmill.operators.packaging import RESPONSE
 from feedmill.sources.staging import STAGING
 from feedmill.sources.tables import Store
-from feedmill.streaming.runner import Intake, first_arrivals, keep_current, read_stream, run_stream
+from feedmill.streaming.runner import first_arrivals, keep_current, run_stream
+from feedmill.streaming.source import Intake, StreamSource
 
+FEED_HOUR = ["table_name", "hour_start"]
 SIZED_RESPONSE = [*RESPONSE, "packages_total"]
 
 COMPLETION = (
@@ -25,24 +27,8 @@ def stream_request_health(
 
     A call that is logged twice counts once, and one that is logged late counts in its own hour.
     """
-    store = Store(spark, data_dir, out_dir)
-    calls = read_stream(store, "http_attempts", intake).select(
-        "attempt_id", "table_name", truncate("requested_at", "hour").alias("hour_start"), "status_code", "elapsed_ms"
-    )
-    status, keys = F.col("status_code"), ["table_name", "hour_start"]
-    hourly = (
-        first_arrivals(calls, "attempt_id")
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("attempts"),
-            F.count_if(status == 200).alias("succeeded"),
-            F.count_if(status == 429).alias("throttled"),
-            F.count_if(status.isNull()).alias("unanswered"),
-            F.count_if(~status.isin(200, 429)).alias("other_failures"),
-            F.max("elapsed_ms").alias("max_elapsed_ms"),
-        )
-    )
-    return keep_current(hourly, store, "request_health", keys, intake)
+    source = StreamSource(Store(spark, data_dir, out_dir), "request_health", "http_attempts", intake)
+    return keep_current(source, _hourly_health, FEED_HOUR)
 
 
 def stream_response_completion(
@@ -63,12 +49,33 @@ def stream_response_completion(
         numbers = among(near(seen.read(), new, "job_id"), touched, SIZED_RESPONSE)
         completion.put(_completion(numbers), SIZED_RESPONSE, label, touched)
 
-    packages = read_stream(store, STAGING, intake).select(*SIZED_RESPONSE, "package_number", "load_date")
-    valid = packages.where("job_id is not null and package_number >= 0 and package_number < packages_total")
-    run_stream(valid, store, "completion", apply, intake)
+    def valid(packages: DataFrame) -> DataFrame:
+        numbered = packages.where("job_id is not null and package_number >= 0 and package_number < packages_total")
+        return numbered.select(*SIZED_RESPONSE, "package_number", "load_date")
+
+    run_stream(StreamSource(store, "completion", STAGING, intake), apply, valid)
     return completion.read()
 
 
+def _hourly_health(attempts: DataFrame) -> DataFrame:
+    calls = attempts.select(
+        "attempt_id", "table_name", truncate("requested_at", "hour").alias("hour_start"), "status_code", "elapsed_ms"
+    )
+    status = F.col("status_code")
+    return (
+        first_arrivals(calls, "attempt_id")
+        .groupBy(*FEED_HOUR)
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if(status == 200).alias("succeeded"),
+            F.count_if(status == 429).alias("throttled"),
+            F.count_if(status.isNull()).alias("unanswered"),
+            F.count_if(~status.isin(200, 429)).alias("other_failures"),
+            F.max("elapsed_ms").alias("max_elapsed_ms"),
+        )
+    )
+
+
 def _completion(packages: DataFrame) -> DataFrame:
     # Each package also names the number after it. The least number that is named and not seen is the first gap.
     mentions = packages.selectExpr(

@@ -4,18 +4,33 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from shutil import copy
+from types import SimpleNamespace
 
 import pytest
 
 from feedmill.plans.loading import QUARANTINE, load_all_feeds
 from feedmill.registry import JOBS
+from feedmill.sources.staging import Staging
 from feedmill.sources.stored import StoredTable
 from feedmill.sources.tables import read_table
+from feedmill.streaming import runner
 from feedmill.streaming.loading import stream_load_warehouse, stream_package_envelopes
-from feedmill.streaming.runner import Intake
+from feedmill.streaming.matches import stream_match_freshness
+from feedmill.streaming.source import Intake
 from feedmill.streaming.tracking import stream_request_health
 from tests import by_hand
-from tests.helpers import assert_same_rows, assert_same_warehouse, read_rows, rows_of, run_sql, stopping_at, write_file
+from tests.helpers import (
+    Stopped,
+    assert_same_rows,
+    assert_same_warehouse,
+    package,
+    read_rows,
+    rows_of,
+    run_sql,
+    stopping_at,
+    tuples_of,
+    write_file,
+)
 
 
 @pytest.fixture
@@ -83,6 +98,68 @@ def test_a_standing_stream_takes_in_files_as_they_appear(spark, awkward_dir, awk
     assert_same_rows(rows_of(job.result()), run_sql("stream_request_health", awkward_dir).to_pylist())
 
 
+@pytest.fixture(scope="module")
+def worn_staging(spark, awkward, awkward_dir, tmp_path_factory):
+    """A folder whose staging has a replaced version, an append, an unfinished commit and a purged day."""
+    folder = tmp_path_factory.mktemp("worn")
+    for name in awkward.keys() - {"staged_packages"}:
+        copy(f"{awkward_dir}/{name}.parquet", folder)
+    rows, staging = read_table(spark, awkward_dir, "staged_packages"), Staging(spark, f"{folder}/staged_packages")
+    staging.replace(rows.where("id < 500"))
+    staging.replace(rows.where("id between 200 and 999"))
+    staging.append(rows.where("id between 1000 and 1999").coalesce(1))
+    with stopping_at("staged_packages"):
+        staging.append(rows.where("id >= 2000").coalesce(1))
+    second_day = sorted({row["load_date"].date() for row in awkward["staged_packages"] if row["load_date"]})[1]
+    Path(staging.path, f"_kept_from_{second_day}").touch()
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", ["stream_match_freshness", "stream_response_completion", "stream_load_warehouse"])
+def test_a_stream_over_a_stored_table_sees_what_a_batch_sees(spark, worn_staging, awkward, tables, name):
+    as_read = tables(**awkward | {"staged_packages": rows_of(read_table(spark, worn_staging, "staged_packages"))})
+    streamed = JOBS[name](spark, worn_staging, intake=Intake(batches=1))
+    assert_same_rows(rows_of(streamed), run_sql(name, as_read).to_pylist())
+
+
+def sighted(*ids):
+    return [package(number, "pro_matches", [{"match_id": number}]) for number in ids]
+
+
+def test_rows_of_a_replaced_file_or_a_rewritten_table_come_once(spark, tables, out_dir):
+    def sightings():
+        seen = stream_match_freshness(spark, data_dir, out_dir, Intake(batches=1))
+        return dict(tuples_of(seen.select("match_id", "sightings")))
+
+    data_dir = tables(staged_packages=sighted(1))
+    assert sightings() == {1: 1}
+    write_file(Path(data_dir, "staged_packages.parquet"), "staged_packages", sighted(1, 2))
+    assert sightings() == {1: 1, 2: 1}
+    staging = Staging(spark, f"{data_dir}/staged_packages")
+    for write, ids in [(staging.replace, (1, 2, 3)), (staging.append, (4,)), (staging.replace, (2, 3, 4, 5))]:
+        write(read_table(spark, tables(staged_packages=sighted(*ids)), "staged_packages"))
+        assert sightings() == dict.fromkeys(range(1, ids[-1] + 1), 1)
+
+
+def test_a_standing_stream_takes_a_commit_once_it_is_finished(spark, tables, tmp_path, out_dir, monkeypatch):
+    staging = Staging(spark, f"{tmp_path}/staged_packages")
+    for number in (1, 2):
+        staging.append(read_table(spark, tables(staged_packages=sighted(number)), "staged_packages"))
+    marker, seen = Path(staging.commits()[-1].path, "_SUCCESS"), []
+    marker.unlink()
+
+    def pause(seconds):
+        seen.append((seconds, read_table(spark, out_dir, "match_freshness").count()))
+        if marker.exists():
+            raise Stopped
+        marker.touch()
+
+    monkeypatch.setattr(runner, "time", SimpleNamespace(sleep=pause))
+    with pytest.raises(Stopped):
+        stream_match_freshness(spark, str(tmp_path), out_dir, Intake(every="1 minute"))
+    assert seen == [(60, 1), (60, 2)]
+
+
 def staged_once(data_dir, columns):
     jobs, lines = read_rows(data_dir, "load_jobs"), read_rows(data_dir, "extract_envelopes")
     rows = [row for line in by_hand.distinct(lines, "envelope") for row in by_hand.line_packages(line, jobs) or []]
