@@ -2,6 +2,8 @@
 
 import json
 import re
+from datetime import UTC, datetime
+from typing import NamedTuple
 
 from feedmill.mappings import REQUEST_ID, Mapping
 
@@ -106,3 +108,68 @@ def line_packages(line: dict, jobs: list[dict]) -> list[dict] | None:
 
 def only(rows: list[dict], columns: list[str]) -> list[dict]:
     return [{name: row[name] for name in columns} for row in rows]
+
+
+class Arrival(NamedTuple):
+    """A staged record. A rejected one has no ``key`` and no ``row``."""
+
+    package_id: int
+    pos: int
+    job_id: int | None
+    key: str | None
+    row: dict | None
+
+
+def arrivals(staged: list[dict], mapping: Mapping, correct=lambda record, mapping: record) -> list[Arrival]:
+    """The records of one feed in their order of arrival."""
+    found = []
+    for package in sorted(staged, key=lambda row: (row["load_date"] or datetime.min, row["id"])):
+        listed = parse(package["package"]) if package["table_name"] == mapping.feed else None
+        for pos, record in enumerate(correct(one, mapping) for one in (listed if type(listed) is list else [])):
+            row = None
+            if not verdict(record, mapping, package["request_id"]):
+                values = record | {REQUEST_ID: package["request_id"]}
+                row = {field.target: typed(values.get(field.source), field.value_type) for field in mapping.fields}
+            found.append(Arrival(package["id"], pos, package["job_id"], row and key_of(row, mapping), row))
+    return found
+
+
+def typed(value, value_type: str):
+    if value is None or value_type in ("string", "boolean"):
+        return value
+    if value_type in ("bigints", "draft"):
+        return [typed(element, "bigint" if value_type == "bigints" else "entry") for element in value]
+    if value_type == "entry":
+        return {name: integer(value.get(name)) for name in ("hero_id", "team")} | {"is_pick": value.get("is_pick")}
+    return float(value) if value_type == "double" else integer(value)
+
+
+def key_of(row: dict, mapping: Mapping) -> str:
+    return "/".join(str(row[key]) for key in mapping.keys)
+
+
+def as_sent(row: dict, mapping: Mapping) -> dict:
+    """A feed's columns of a warehouse row, with times in epoch seconds."""
+    values = {name: row.get(name) for name in mapping.columns}
+    times = {name: value.replace(tzinfo=UTC) for name, value in values.items() if type(value) is datetime}
+    return values | {name: int(time.timestamp() // 1) for name, time in times.items()}
+
+
+class Answer(NamedTuple):
+    taken: list[dict]
+    last: dict | None
+    payload: object
+    records: list | None
+    # The attempts made, the outcome and the number of records.
+    report: tuple[int, str, int | None]
+
+
+def answer(calls: list[dict], attempts: int = 3) -> Answer:
+    """What becomes of a request that ``calls`` answer in turn."""
+    statuses = [call["status_code"] for call in calls[:attempts]]
+    taken = calls[: statuses.index(200) + 1 if 200 in statuses else attempts]
+    payload = parse(taken[-1]["body"]) if 200 in statuses else NOT_JSON
+    found = records(payload)
+    outcome = "unanswered" if not taken else "failed" if 200 not in statuses else "bad_body" if found is None else "ok"
+    report = len(taken), outcome, None if found is None else len(found)
+    return Answer(taken, taken[-1] if taken else None, payload, found, report)
