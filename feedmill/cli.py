@@ -9,7 +9,7 @@ from datetime import date, datetime
 from typing import get_args
 
 from feedmill.functions.times import utc_now
-from feedmill.registry import JOBS
+from feedmill.registry import JOBS, STEPS
 from feedmill.session import build_session
 from feedmill.sources import folders
 from feedmill.sources.catalog import catalog_table, read_catalog_files
@@ -22,7 +22,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
     run = commands.add_parser("run", help="run a job")
-    run.add_argument("job", choices=JOBS, metavar="JOB")
+    run.add_argument("job", choices=JOBS | STEPS, metavar="JOB")
     run.add_argument("--data", required=True, help="the folder with the input tables")
     run.add_argument("--out", help="the folder for the tables that the job keeps")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="another parameter of the job")
@@ -64,6 +64,8 @@ def job_arguments(job: Callable, out_dir: str | None, settings: Sequence[str]) -
             arguments[name] = _updated(arguments.get(name, parameter.default), parameter.annotation, inner, text)
         except ValueError as error:
             raise SystemExit(f"cannot set {path} to {text!r}: {error}") from None
+    if missing := [name for name, p in parameters.items() if p.default is p.empty and name not in arguments]:
+        raise SystemExit(f"{job.__name__} needs {missing}; give out_dir with --out and the others with --set")
     return arguments
 
 
@@ -82,12 +84,12 @@ def _updated(current: object, annotation: object, path: list[str], text: str) ->
 
 
 def _list(options: argparse.Namespace) -> None:
-    for name, job in JOBS.items():
+    for name, job in (JOBS | STEPS).items():
         print(f"{name:28}{job.__doc__.splitlines()[0]}")
 
 
 def _run(options: argparse.Namespace) -> None:
-    job = JOBS[options.job]
+    job = (JOBS | STEPS)[options.job]
     arguments = job_arguments(job, options.out, options.set)
     result = job(build_session(), options.data, **arguments)
     if options.save:

@@ -20,7 +20,10 @@ from feedmill.plans import (
     publishing,
     records,
     refresh,
+    repairs,
     retention,
+    schedule,
+    work_lists,
 )
 from feedmill.streaming import loading as streamed_loading
 from feedmill.streaming import matches as streamed_matches
@@ -31,6 +34,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for job in (
         refresh.refresh_warehouse,
         refresh.refresh_from_service,
+        refresh.refresh_from_recording,
+        schedule.run_scheduled_loads,
         jobs.register_jobs,
         planning.plan_requests,
         planning.resume_extraction,
@@ -39,6 +44,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         extraction.extract_fixed_feeds,
         extraction.extract_id_feeds,
         extraction.extract_live_service,
+        extraction.rehearse_live_extraction,
+        extraction.extract_from_envelopes,
+        work_lists.extract_work_list,
         extraction.decode_payloads,
         envelopes.unpack_envelopes,
         envelopes.quarantine_envelopes,
@@ -62,6 +70,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         loading.load_pro_players_heroes,
         loading.load_heroes_matchups,
         loading.load_by_declared_keys,
+        loading.load_transformed_keys,
+        repairs.reload_quarantined_records,
+        repairs.rollback_load_job,
+        repairs.backfill_added_fields,
         records.transform_fields,
         records.quarantine_records,
         records.record_lineage,
@@ -119,3 +131,16 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         ratings.team_circuits,
     )
 }
+
+# Parts of those jobs that can be started alone, on the output folder that an earlier part has written to.
+STEPS: dict[str, Callable[..., DataFrame]] = {
+    step.__name__: step
+    for step in (
+        schedule.extract_new_requests,
+        schedule.package_new_lines,
+        schedule.load_new_packages,
+        work_lists.fetch_work_list,
+        repairs.reload_quarantine,
+        repairs.undo_job,
+    )
+}

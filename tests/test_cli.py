@@ -6,14 +6,14 @@ from pathlib import Path
 import pytest
 
 from feedmill.cli import job_arguments, main
-from feedmill.registry import JOBS
+from feedmill.registry import JOBS, STEPS
 from feedmill.sources.catalog import read_catalog
 
 
 def test_every_job_is_listed_with_what_it_does(capsys):
     main(["list"])
     lines = capsys.readouterr().out.splitlines()
-    assert [line.split()[0] for line in lines] == list(JOBS) and all(line.endswith(".") for line in lines)
+    assert [line.split()[0] for line in lines] == list(JOBS | STEPS) and all(line.endswith(".") for line in lines)
 
 
 def test_settings_become_typed_arguments():
