@@ -39,18 +39,21 @@ def characters_of(text: Column) -> Column:
     return F.when(text == "", F.array()).otherwise(F.split(text, ""))
 
 
-def _cut_and_reverse(pair: Column) -> Column:
-    """Both texts, backwards, without the beginning that they share. Its length is found bit by bit."""
+def shared_beginning(one: Column, other: Column) -> Column:
+    """How many code points two texts begin with alike, found bit by bit."""
 
     def extend(shared: Column, bit: Column) -> Column:
         longer = shared + F.call_function("shiftleft", F.lit(1), bit)
-        return F.when(F.substring(pair[0], 1, longer) == F.substring(pair[1], 1, longer), longer).otherwise(shared)
+        return F.when(F.substring(one, 1, longer) == F.substring(other, 1, longer), longer).otherwise(shared)
 
-    bits = F.sequence(F.log2(F.octet_length(pair[0]) + 1).cast("int"), F.lit(0))
-    return bind(
-        F.aggregate(bits, F.lit(0), extend),
-        lambda shared: F.transform(pair, lambda text: F.reverse(F.substr(text, shared + 1))),
-    )
+    bits = F.sequence(F.log2(F.octet_length(one) + 1).cast("int"), F.lit(0))
+    return F.least(F.aggregate(bits, F.lit(0), extend), F.length(one))
+
+
+def _cut_and_reverse(pair: Column) -> Column:
+    """Both texts, backwards, without the beginning that they share."""
+    shared = shared_beginning(pair[0], pair[1])
+    return bind(shared, lambda length: F.transform(pair, lambda text: F.reverse(F.substr(text, length + 1))))
 
 
 def _banded_distance(rows: Column, columns: Column, band: int) -> Column:

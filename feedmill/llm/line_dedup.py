@@ -7,21 +7,22 @@ the few substrings that could be such a segment (Li, Deng, Wang and Feng, "Pass-
 
 Everything is a built-in function. Copies of a line collapse before any key is shuffled, keys
 travel without text, and only lines that meet another are fetched for comparison. That is a semi
-join, which emits no pairs and stops at a line's first match.
+join, which emits no pairs and stops at a line's first match. The lines of a very frequent key,
+such as those of one template, are partitioned again by the part in which they differ.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.columns import bind, quotient
-from feedmill.llm.edit_distance import bigram_parities, within_edits
+from feedmill.llm.edit_distance import bigram_parities, shared_beginning, within_edits
 from feedmill.llm.frames import id_order, join_by, lookup_table, spare_name
 from feedmill.operators.keyed import join_on
 from feedmill.session import configure
 from feedmill.sources.folders import Scratch
 
 HAS_WORD = r"[^\x20\x09-\x0D]"
-# The lines of one key are dealt out among tasks, about so many indexed ones to each.
+# A key with more indexed lines than this is split, and what is then still larger is dealt out among tasks.
 LINES_PER_TASK = 2048
 MAX_TASKS_PER_KEY = 1024
 # From so many indexed lines under one key, a cheap filter before the edit distance pays for itself.
@@ -78,7 +79,7 @@ def _mark(documents: DataFrame, max_edits: int, min_length: int, key: str, text:
         # Another text under the same key lends its line of the same number too, which may be of any kind.
         eligible = (F.length("line") >= min_length) & F.col("line").rlike(HAS_WORD)
         candidates = scratch.keep(_candidates(different, named, max_edits, scratch)).where(eligible)
-        near = _near_an_earlier_line(candidates, max_edits)
+        near = _near_an_earlier_line(candidates, max_edits, scratch)
         places = copies.union(near).select("place.*")
         removed = spare_name()
         by_document = places.groupBy(*identity).agg(F.sort_array(F.collect_set("number")).alias(removed))
@@ -136,8 +137,23 @@ def _candidates(different: DataFrame, named: DataFrame, max_edits: int, scratch:
     return fetched.withColumn("parities", F.when(crowded, bigram_parities(F.col("line"))))
 
 
-def _near_an_earlier_line(candidates: DataFrame, max_edits: int) -> DataFrame:
+def _split_keys(entries: DataFrame, max_edits: int) -> DataFrame:
+    """Index and probe again, within each key, what is left of its lines without the ends that all of them share."""
+    line, backwards, shortest = F.col("line"), F.reverse("line"), F.min(F.length("line"))
+    head, tail = (shared_beginning(F.min(text), F.max(text)) for text in (line, backwards))
+    ends = entries.groupBy("key").agg(head.alias("head"), F.least(tail, shortest - head).alias("tail"))
+    middle = F.expr("substring(line, head + 1, length(line) - head - tail)")
+    keys = F.posexplode(bind(middle, lambda text: _keys(text, max_edits, 0))).alias("slot", "inner")
+    inner = join_on(entries, ends, ["key"]).select("place", "line", "parities", "key", keys)
+    inner = inner.withColumns({"key": F.xxhash64("key", "inner"), "indexed": F.col("slot") <= max_edits})
+    sizes = inner.groupBy("key").agg(F.count_if("indexed").alias("size"), F.count("*").alias("n_entries"))
+    return join_on(inner, sizes.where("size > 0 and n_entries > 1"), ["key"]).select(*entries.columns)
+
+
+def _near_an_earlier_line(candidates: DataFrame, max_edits: int, scratch: Scratch) -> DataFrame:
     entries = candidates.select("place", "line", "parities", F.inline("entries"))
+    if not entries.where(too_large := F.col("size") > LINES_PER_TASK).isEmpty():
+        entries = entries.where(~too_large).union(scratch.keep(_split_keys(entries.where(too_large), max_edits)))
     n_tasks = F.least(F.ceil(F.col("size") / LINES_PER_TASK), F.lit(MAX_TASKS_PER_KEY))
     later = entries.withColumn("task", F.pmod(F.xxhash64("place"), n_tasks)).alias("later")
     earlier = entries.withColumn("task", F.explode(F.sequence(F.lit(0), n_tasks - 1))).alias("earlier")

@@ -51,6 +51,13 @@ def test_removed_lines_equal_those_of_all_pairs(spark, monkeypatch, settings, ma
         assert (row["text"], row["line"]) == (given and "\n".join(rest), "mine")
 
 
+def test_the_lines_of_one_template_are_split_by_the_field_that_differs(spark):
+    line = "concat('Your order with the number ', md5(string(id div 2)), id % 2, ' has been sent to your address.')"
+    columns = ["id as place", f"{line} as line", "0L as parities", "0L as key", "true as indexed", "4000L as size"]
+    split = line_dedup._split_keys(spark.range(4000).selectExpr(*columns), max_edits=2)
+    assert tuples_of(split.agg(F.max("size"), F.count_distinct("place"))) == [(2, 4000)]
+
+
 def test_long_lines_ties_and_emptied_documents(spark):
     long = prose(random.Random(5), 20_000)
     rows = [(1, long), (2, f"x{long[:-1]}\nown"), (3, "own\n \nown"), (4, "twice"), (4, "twice"), (5, None), (6, "")]
