@@ -48,6 +48,10 @@ class MinHash:
         new = arrays.run_starts(shingles, arrays.owners_of(counts))
         return shingles[new], arrays.bounds_of(new)[bounds]
 
+    def shingle_lists(self, texts: pa.Array) -> pa.Array:
+        shingles, bounds = self.shingle_sets(texts)
+        return arrays.lists(shingles.view(np.int64), bounds)
+
     def sketch(self, texts: pa.Array) -> pa.Array:
         """For each text, the fields of ``SKETCH``. ``high`` and ``low`` are a 128-bit digest of its set."""
         shingles, bounds = self.shingle_sets(texts)

@@ -7,7 +7,9 @@
    asks for the texts of those members whose estimated similarity to another is high enough.
    It returns a spanning forest of the confirmed links, never all pairs.
 4. In a group of several tiles, whoever is then outside its largest component is compared with
-   all the rest, so cutting loses no link. That work is their number times the group's size.
+   all the rest, so cutting loses no link. That work is their number times the group's size, so
+   members with too many shingles of their own to have any link are set aside first. A group that
+   only shares a passage ends there.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.llm import arrays
-from feedmill.llm.frames import id_order, join_by, lookup_table
+from feedmill.llm.frames import id_order, join_by, lookup_table, with_result
 from feedmill.llm.minhash import SKETCH, MinHash
 from feedmill.operators.graph import connected_components
 from feedmill.operators.keyed import join_on
@@ -30,6 +32,8 @@ from feedmill.sources.folders import Scratch, materialize
 SLICE_NODES = 768
 SLICE_SHINGLES = 500_000
 DIGEST = ["high", "low"]
+# What tells a row: its key as a sort key, and the hash of its text.
+ROW = ["document", "variant"]
 
 
 def find_near_duplicates(
@@ -88,7 +92,7 @@ def _classify(documents: DataFrame, minhash: MinHash, key: str, text: str, scrat
     sets = rows.where("n_shingles > 0").groupBy(*DIGEST).agg(F.min(row).alias("first"), *alike)
     nodes = scratch.keep(sets.withColumn("node", F.monotonically_increasing_id()))
 
-    labels = _components(nodes, partial(_confirmed_links, minhash, nodes, texts.drop("id"), scratch), scratch)
+    labels = _components(minhash, nodes, texts.drop("id"), scratch)
     linked = nodes.join(labels, "node").select(*DIGEST, "first", "component")
     firsts = linked.groupBy("component").agg(F.min("first").alias("first"))
     merged = join_on(linked.drop("first"), firsts, ["component"]).select(*DIGEST, "first")
@@ -98,8 +102,9 @@ def _classify(documents: DataFrame, minhash: MinHash, key: str, text: str, scrat
     )
 
 
-def _components(nodes: DataFrame, confirm: Callable[[DataFrame], DataFrame], scratch: Scratch) -> DataFrame:
+def _components(minhash: MinHash, nodes: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
     """The ``component`` of each ``node`` that has a link."""
+    confirm = partial(_confirmed_links, minhash, nodes, texts, scratch)
     weight = F.greatest(F.col("n_shingles"), F.lit(SLICE_SHINGLES // SLICE_NODES))
     banded = nodes.select("node", weight.alias("weight"), F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.min("node").alias("group"), F.count("*").alias("size")).where("size > 1")
@@ -112,9 +117,10 @@ def _components(nodes: DataFrame, confirm: Callable[[DataFrame], DataFrame], scr
     labels = connected_components(confirm(tiles.withColumn("component", F.col("node"))))
     if large.isEmpty():
         return labels
-    labelled = members.join(large, "group", "left_semi").join(labels, "node", "left")
-    labelled = scratch.keep(labelled.withColumn("component", F.coalesce("component", "node")))
-    if (bridges := confirm(_tiles_across_slices(labelled))).isEmpty():
+    hopeful = _able_to_link(minhash, nodes, texts, scratch, members.join(large, "group", "left_semi"))
+    labelled = hopeful.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    tiles = scratch.keep(_tiles_across_slices(scratch.keep(labelled)))
+    if tiles.isEmpty() or (bridges := confirm(tiles)).isEmpty():
         return labels
     bridged = connected_components(bridges)
     moved = labels.join(bridged.toDF("component", "merged"), "component", "left")
@@ -122,6 +128,27 @@ def _components(nodes: DataFrame, confirm: Callable[[DataFrame], DataFrame], scr
     return moved.union(bridged).distinct()
 
 
+def _able_to_link(
+    minhash: MinHash, nodes: DataFrame, texts: DataFrame, scratch: Scratch, members: DataFrame
+) -> DataFrame:
+    """The ``members`` that could reach the threshold with the smallest set of their group.
+
+    A shingle that no other member has lies in no intersection, which bounds a member's every similarity.
+    """
+    described = members.join(nodes.select("node", "first.document", "first.variant", "n_shingles"), "node")
+    described = lookup_table(described, 64, scratch)
+    fetched = _fetch(texts, described).join(described.select(*ROW, "node").distinct(), ROW)
+    sets = with_result(fetched, "shingles", arrays.text_function(minhash.shingle_lists, "array<long>")("text"))
+    shingles = sets.select("node", F.explode("shingles").alias("shingle"))
+    holders = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+    own = holders.where("holders = 1").groupBy("node").agg(F.count("*").alias("n_own"))
+    smallest = described.groupBy("group").agg(F.min("n_shingles").alias("smallest"))
+    rated = join_on(described, smallest, ["group"]).join(own, "node", "left")
+    shared = F.col("n_shingles") - F.zeroifnull("n_own")
+    least_union = F.zeroifnull("n_own") + F.greatest(shared, "smallest")
+    return rated.where(100 * shared >= minhash.min_percent * least_union).select(*members.columns)
+
+
 def _tiles_across_slices(members: DataFrame) -> DataFrame:
     """Tiles in which each slice of a group's outsiders meets every other slice, of outsiders or of its core."""
     components = members.groupBy("group", "component").agg(F.sum("weight").alias("weight"))
@@ -172,11 +199,14 @@ def _confirmed_links(
     signed = tiles.join(nodes.select("node", "first.document", "first.variant", "n_shingles", "signature"), "node")
     wanted = per_tile(signed, has_partner).where("answer").drop("answer")
     wanted = lookup_table(wanted, 64 + F.octet_length("signature"), scratch)
-    fetched = texts.join(wanted, ["document", "variant"], "left_semi").distinct()
-    merged = per_tile(join_on(fetched, wanted, ["document", "variant"]), connected)
+    merged = per_tile(join_on(_fetch(texts, wanted), wanted, ROW), connected)
     return scratch.keep(merged.selectExpr("component as a", "answer as b").where("a != b"))
 
 
+def _fetch(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    return texts.join(wanted, ROW, "left_semi").distinct()
+
+
 def _each_tile(minhash: MinHash, tiles: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
     """Where each tile lies among the members of all ``tiles``, and its promising pairs."""
     members = tiles.flatten()

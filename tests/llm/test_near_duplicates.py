@@ -52,6 +52,20 @@ def test_cutting_a_large_group_into_tiles_loses_no_link(spark, monkeypatch):
     assert_same_rows(rows_of(find_near_duplicates(documents(spark, rows))), by_hand.components(rows))
 
 
+def test_documents_that_only_share_a_passage_are_not_compared_across_tiles(spark, monkeypatch):
+    compared, across = [], near_duplicates._tiles_across_slices
+
+    def counting(members):
+        compared.append(members.select("node").distinct().count())
+        return across(members)
+
+    monkeypatch.setattr(near_duplicates, "SLICE_NODES", 8)
+    monkeypatch.setattr(near_duplicates, "_tiles_across_slices", counting)
+    rows = [(number, f"{numbered(0, 100)} {numbered(0, 30, f'{number}-')}") for number in range(200)]
+    assert find_near_duplicates(documents(spark, rows)).where("kept").count() == len(rows)
+    assert compared == [0]
+
+
 def test_every_outsider_shares_a_tile_with_every_other_member(spark):
     weight = f"{near_duplicates.SLICE_SHINGLES // 5} as weight"
     members = spark.range(60).selectExpr("0 as group", "id as node", "least(id, 20) as component", weight)
