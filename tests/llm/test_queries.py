@@ -10,6 +10,7 @@ import pytest
 
 import corpus_pipeline
 from feedmill.llm import queries
+from feedmill.llm.__main__ import main
 from feedmill.llm.encoding import decode_pieces
 from feedmill.sources.folders import materialize
 from feedmill.sources.tables import read_table
@@ -118,8 +119,9 @@ def test_deduplicated_lines_are_all_different(spark, sample_dir, texts):
     assert 0.99 * len(given) < len(lines) == len(set(lines) & given)
 
 
-def test_balanced_shards(spark, sample_dir, texts):
-    found = rows_of(queries.balanced_shards(spark, sample_dir))
+def test_balanced_shards_from_the_command_line(spark, sample_dir, texts, out_dir):
+    main(["balanced_shards", "--data", sample_dir, "--save", out_dir])
+    found = rows_of(spark.read.parquet(out_dir))
     assert {row["doc_id"]: row["size"] for row in found} == {key: len(text.encode()) + 1 for key, text in texts.items()}
     loads = [sum(row["size"] for row in found if row["shard"] == shard) for shard in range(16)]
     assert max(loads) < 1.005 * min(loads)
