@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedmill.operators.packaging import packages_of, with_package_numbers
 from feedmill.plans.envelopes import quarantine_envelopes, restamp_envelopes
-from feedmill.plans.packaging import export_package_envelopes, package_envelopes, resume_packaging
+from feedmill.plans.packaging import collect_packages, export_package_envelopes, package_envelopes, resume_packaging
 from feedmill.sources.tables import read_table
 from tests import by_hand
 from tests.helpers import (
@@ -54,6 +54,13 @@ def test_a_response_of_megabytes_is_cut_whole(spark, tables):
     assert tuples_of(packages.agg(F.count("*"), F.sum("n_records"))) == [(50_001, 100_001)]
 
 
+def test_a_response_that_cannot_fit_one_row_is_named(spark, tables, monkeypatch):
+    monkeypatch.setattr("feedmill.operators.packaging.MAX_RESPONSE_BYTES", 5)
+    staged = [package(number, "teams", [1], package_number=number) for number in range(2)]
+    with pytest.raises(Exception, match="the response 1 teams"):
+        rows_of(collect_packages(spark, tables(staged_packages=staged)))
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_envelopes_are_packaged_staged_and_handed_on_once(spark, request, folder, out_dir):
     data_dir = request.getfixturevalue(folder)
