@@ -93,10 +93,10 @@ def rollback_load_job(
 ) -> DataFrame:
     """Load whatever is new in staging, then take one job out again with ``undo_job``.
 
-    Without ``out_dir`` and ``job_id`` this rehearses the worst case, the job that staged most.
+    Without ``job_id`` this rehearses the worst case, the job that staged most, on a copy of the warehouse.
     """
-    if out_dir and job_id is None:
-        raise ValueError("name the job to take out of the warehouse in out_dir")
+    if out_dir == data_dir and job_id is None:
+        raise ValueError("name the job to take out of this warehouse, or rehearse in another output folder")
     store = Store(spark, data_dir, out_dir)
     load_staged(store, read_mappings(spark, data_dir))
     if job_id is None:
