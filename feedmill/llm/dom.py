@@ -17,6 +17,8 @@ MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S++)))?""")
+# Python refuses to read a number of thousands of digits, and no character has one.
+ENDLESS_REFERENCE = re.compile("&#[0-9]{1000,};?")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Class names such as "has-sidebar" or "tag-social" describe an element without saying what it is.
 MODIFIER = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
@@ -115,7 +117,7 @@ class _Reader:
     def text(self, raw: str) -> None:
         element = self.stack[-1]
         if not element.hidden:
-            self.pieces.append(unescape(raw))
+            self.pieces.append(unescape(ENDLESS_REFERENCE.sub("�", raw) if "&#" in raw else raw))
             if self.depths["a"] and element.block != "h1":
                 element.region.n_link_chars += len(" ".join(self.pieces[-1].split()))
 

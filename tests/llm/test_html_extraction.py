@@ -24,6 +24,7 @@ READINGS = {
     "<div class=q>offer</div><article><header><h1>t</h1></header><p>a</p><footer>tags</footer></article>": ["t", "a"],
     "<form><div class=sidebar-layout><div class=sidebar>s</div><div><h1>title</h1>text</div></div>": ["title", "text"],
     "<div><a href=/>Home</a> | <a href=/b>News</a></div><div>See <a href=/c>this</a> page</div>": ["See this page"],
+    f"a&#{'9' * 5000};&#xD800;b": ["a��b"],
     "<nav>only</nav><footer>furniture</footer>": [],
     "<div>" * 20_000 + "deep" + "<a " * 20_000: ["deep"],
 }
