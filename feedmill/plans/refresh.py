@@ -7,6 +7,7 @@ A later run parses and loads only what is new, and never stages again what a pur
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from feedmill.operators.keyed import among, listed, near, not_among, stack, tall
 from feedmill.operators.packaging import package_count, packages_of
 from feedmill.operators.records import row_key
 from feedmill.operators.requests import REQUEST, feed_requests, response_records, was_answered
-from feedmill.plans.extraction import RESPONSES, WAVE_SIZE, daily_job_uid, extract, logged_requests
+from feedmill.plans.extraction import RESPONSES, WAVE_SIZE, daily_job_uid, fetch, hand_on, logged_requests
 from feedmill.plans.jobs import logged_loads, register, register_one, with_job_id
 from feedmill.plans.loading import load, map_once, without_withdrawn
 from feedmill.session import run_together
@@ -53,7 +54,7 @@ def refresh_warehouse(
         spark,
         [
             lambda: register(store, logged_loads(attempts)),
-            lambda: extract(store, logged_requests(attempts, feeds), RecordedService(attempts, REQUEST)),
+            lambda: fetch(store, logged_requests(attempts, feeds), RecordedService(attempts, REQUEST)),
         ],
     )
     responses = with_job_id(responses, jobs)
@@ -90,7 +91,7 @@ def refresh_from_service(
     for step in _steps(feeds):
         requests = feed_requests(spark, step, store.current).withColumn("job_uid", F.lit(job_uid))
         due = requests if fresh is None else not_among(requests, fresh, ["url"])
-        responses.append(with_job_id(extract(store, due, service, wave_size), jobs))
+        responses.append(with_job_id(fetch(store, due, service, wave_size), jobs))
         _stage_and_load(store, feeds, responses[-1], now)
     store.purge(now, days)
     return _report(store, feeds, stack(responses))
@@ -126,16 +127,13 @@ def _steps(feeds: Sequence[Feed]) -> list[list[Feed]]:
 
 
 def _stage_and_load(store: Store, feeds: Sequence[Feed], responses: DataFrame, now: datetime) -> None:
-    """Stage the ``responses`` that never were, and load each commit of a refresh that is not loaded yet."""
+    """Hand on and stage the ``responses`` that are new, and load each commit of a refresh that is not loaded yet."""
     staging, loaded, size = store.table(STAGING), store.table(REFRESHED_KEYS), F.col("data_package_size")
-    staging.stage_new(
-        responses.withColumn("origin", F.to_json(F.struct(*REQUEST))),
-        packages_of(response_records(), size),
-        package_count(F.col("n_records"), size),
-        ["sequence"],
-        now,
-        label=f"refresh{staging.next_number()}",
-    )
+    named = responses.withColumn("origin", F.to_json(F.struct(*REQUEST)))
+    packages, total = packages_of(response_records(), size), package_count(F.col("n_records"), size)
+    stage = partial(staging.stage_new, named, packages, total, ["sequence"], now, f"refresh{staging.next_number()}")
+    run_together(store.spark, [stage, partial(hand_on, store)])
+
     mappings, done = [feed.mapping for feed in feeds], {commit.label for commit in loaded.commits()}
     for commit in staging.commits():
         if (commit.label or "").startswith("refresh") and commit.label not in done:

@@ -161,7 +161,10 @@ class Store:
         gained = table.unknown(self.source(name), ["uid"])
         lowest, highest = gained.agg(F.min("id")).first()[0], table.read().agg(F.max("id")).first()[0]
         if lowest is not None and highest is not None and lowest <= highest:
-            raise ValueError(f"{name} has new rows from id {lowest}, but its copy in {self.out_dir} is at {highest}")
+            raise ValueError(
+                f"{name} has new rows from id {lowest}, but the table in {self.out_dir} is at {highest} already; "
+                "write to another folder, or make that one the input"
+            )
         table.append(gained, version)
         return table
 
