@@ -9,6 +9,7 @@ shards, each shard trains a numpy classifier against the confirmed examples, and
 """
 
 import math
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -28,6 +29,9 @@ from feedmill.sources.folders import Scratch
 # Features are hashed to so many bits, which bounds every count and model that leaves the executors.
 FEATURE_BITS = 22
 PREFIX_BYTES = (4, 5, 6, 7, 8)
+COUNT_SLICES = 32
+# A telling feature is at least so many times as frequent in toxic documents as in the others.
+MIN_LIFT = 2
 DOCUMENTS_PER_SHARD = 200_000
 
 
@@ -69,7 +73,7 @@ def train_toxicity(
         if not (n_toxic and n_unlabelled and 0 < prior < 1):
             return flat
         in_toxic = _document_counts(toxic, np.ones(1 << FEATURE_BITS, bool))
-        evidence = _evidence(in_toxic, n_toxic, _document_counts(unlabelled, in_toxic > 1), n_unlabelled)
+        evidence = _evidence(in_toxic, n_toxic, _document_counts(unlabelled, in_toxic > 1), n_unlabelled, prior)
         telling = np.flatnonzero(evidence >= min_evidence)
         features = np.sort(telling[np.argsort(-evidence[telling], kind="stable")[:max_features]])
         if not len(features):
@@ -123,25 +127,41 @@ def _features(texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _document_counts(texts: DataFrame, wanted: np.ndarray) -> np.ndarray:
-    """In how many of the ``texts`` each wanted feature occurs. Each task sends one count per feature."""
+    """In how many of the ``texts`` each wanted feature occurs. Each task sends its counts once, in packed slices."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(wanted), np.int64)
+        counts = np.zeros(len(wanted), np.uint32)
         for batch in batches:
             for part in arrays.chunks(batch["text"]):
-                np.add.at(counts, _features(batch["text"][part], wanted)[1], 1)
-        yield pa.record_batch({"feature": np.flatnonzero(counts), "n": counts[counts > 0]})
+                np.add.at(counts, _features(batch["text"][part], wanted)[1], np.uint32(1))
+        if counts.any():
+            packed = [zlib.compress(part, 1) for part in np.array_split(counts[wanted], COUNT_SLICES)]
+            yield pa.record_batch({"slice": range(COUNT_SLICES), "counts": packed})
 
-    summed = texts.mapInArrow(count, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
-    return np.bincount(summed["feature"].to_numpy(), summed["n"].to_numpy(), len(wanted))
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            for packed in batch["counts"]:
+                total += np.frombuffer(zlib.decompress(packed.as_py()), np.uint32).astype(np.int64)
+        yield pa.record_batch({"slice": batch["slice"][:1], "counts": [total]})
+
+    slices = texts.mapInArrow(count, "slice long, counts binary").groupBy("slice")
+    summed = slices.applyInArrow(add_up, "slice long, counts array<long>").toArrow().sort_by("slice")
+    counts = np.zeros(len(wanted))
+    counts[wanted] = pc.list_flatten(summed["counts"]).to_numpy() if len(summed) else 0
+    return counts
 
 
-def _evidence(in_toxic: np.ndarray, n_toxic: int, in_all: np.ndarray, n_all: int) -> np.ndarray:
-    """The log-likelihood ratio that a feature is more frequent in toxic texts than in all; 0 if it is not."""
+def _evidence(in_toxic: np.ndarray, n_toxic: int, in_all: np.ndarray, n_all: int, prior: float) -> np.ndarray:
+    """The log-likelihood ratio that a feature is more frequent in toxic texts than in all.
+
+    It is 0 below ``MIN_LIFT``. With many examples even the slightest excess of a common word is certain.
+    """
     evidence, seen = np.zeros(len(in_toxic), np.float32), np.flatnonzero(in_toxic > 1)
     share, usual = in_toxic[seen] / (n_toxic + 1), np.maximum(in_all[seen], 1) / (n_all + 1)
     ratio = n_toxic * (share * np.log(share / usual) + (1 - share) * np.log((1 - share) / (1 - usual)))
-    evidence[seen] = np.where(share > usual, ratio, 0)
+    in_clean = (usual - prior * share) / (1 - prior)
+    evidence[seen] = np.where(share >= MIN_LIFT * in_clean, ratio, 0)
     return evidence
 
 
