@@ -24,6 +24,7 @@ from feedmill.plans.loading import load, map_once, without_withdrawn
 from feedmill.session import run_together
 from feedmill.sources.catalog import read_catalog
 from feedmill.sources.folders import Scratch
+from feedmill.sources.progress import Progress
 from feedmill.sources.service import LiveService, RecordedService, Service
 from feedmill.sources.staging import RETENTION_DAYS, STAGING
 from feedmill.sources.tables import Store, read_table
@@ -134,14 +135,17 @@ def _stage_and_load(store: Store, feeds: Sequence[Feed], responses: DataFrame, n
     stage = partial(staging.stage_new, named, packages, total, ["sequence"], now, f"refresh{staging.next_number()}")
     run_together(store.spark, [stage, partial(hand_on, store)])
 
-    mappings, done = [feed.mapping for feed in feeds], {commit.label for commit in loaded.commits()}
-    for commit in staging.commits():
-        if (commit.label or "").startswith("refresh") and commit.label not in done:
-            with Scratch(store.spark) as scratch:
-                mapped = map_once(scratch, without_withdrawn(store, staging.read([commit])), mappings)
-                load(store, mapped, mappings)
-                per_key = mapped.groupBy("job_id", "table_name", row_key(mappings).alias("key"))
-                loaded.append(per_key.agg(F.count("*").alias("records")), commit.label)
+    mappings, progress = [feed.mapping for feed in feeds], Progress(store.spark, store.path("progress/refresh"))
+    commits = [commit for commit in staging.commits() if (commit.label or "").startswith("refresh")]
+    parts = {commit.label: commit.path for commit in commits}
+    pending = progress.pending(STAGING, parts)
+    for commit in [commit for commit in commits if commit.path in pending]:
+        with Scratch(store.spark) as scratch:
+            mapped = map_once(scratch, without_withdrawn(store, staging.read([commit])), mappings)
+            per_key = mapped.groupBy("job_id", "table_name", row_key(mappings).alias("key"))
+            count_keys = partial(loaded.append, per_key.agg(F.count("*").alias("records")), commit.label)
+            run_together(store.spark, [partial(load, store, mapped, mappings), count_keys])
+    progress.record([STAGING], parts)
 
 
 def _report(store: Store, feeds: Sequence[Feed], responses: DataFrame) -> DataFrame:

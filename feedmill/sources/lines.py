@@ -10,18 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions import json_values as js
-from feedmill.operators.iteration import MAX_BROADCAST_ROWS
-from feedmill.operators.keyed import join_on
-from feedmill.operators.ordered import with_positions
-from feedmill.sources.folders import Scratch
+from feedmill.operators.ordered import in_order, rising_id
+from feedmill.schemas import TABLES
 from feedmill.sources.stored import Commit, StoredTable
 
 ENVELOPES = "extract_envelopes"
 EXTRACT_LINES = "extract_lines"
 RESTAMPED_LINES = "restamped_lines"
 
-# Each commit gives out line ids from a block of this size.
-IDS_PER_COMMIT = 1 << 40
+# Lines are numbered from here on, clear of the ids of a table of envelopes in the same folder.
+FIRST_LINE_ID = 1 << 48
 
 
 class EnvelopeLines(StoredTable):
@@ -31,12 +29,13 @@ class EnvelopeLines(StoredTable):
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, "value string", file_format="text")
+        super().__init__(spark, path, TABLES[ENVELOPES], file_format="text")
 
-    def read(self, live: Sequence[Commit] | None = None) -> DataFrame:
+    def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
         own = F.regexp_extract("value", r'\A\{"line_id":-?\d+,"received_at":[^,]*', 0)
         header = F.from_json(F.concat(own, F.lit("}")), "line_id bigint, received_at string")
-        split = super().read(live).select(header.alias("header"), F.substr("value", F.length(own) + 2).alias("rest"))
+        lines = self.spark.read.text([commit.path for commit in commits])
+        split = lines.select(header.alias("header"), F.substr("value", F.length(own) + 2).alias("rest"))
         received_at = "cast(header.received_at as timestamp_ntz) as received_at"
         return split.selectExpr("header.line_id", received_at, "'{' || rest as envelope")
 
@@ -47,13 +46,10 @@ class EnvelopeLines(StoredTable):
         super().append(_as_text(rows), label)
 
     def append_in_order(self, rows: DataFrame, order: Sequence[str], label: str | None = None) -> None:
-        """Append envelopes under new line ids that rise with the unique ``order``. Only those columns are sorted."""
-        if self.has(label):
-            return
-        with Scratch(self.spark) as scratch:
-            places, count = with_positions(rows.select(*order), order, "_place", scratch)
-            placed = join_on(rows, F.broadcast(places) if count <= MAX_BROADCAST_ROWS // 10 else places, order)
-            self.append(placed.withColumn("line_id", F.col("_place") + self.next_number() * IDS_PER_COMMIT), label)
+        """Append envelopes under line ids that rise with ``order``, above all earlier ones."""
+        if not self.has(label):
+            line_id = rising_id(after=self.highest("line_id") or FIRST_LINE_ID)
+            self.append(in_order(rows, order).withColumn("line_id", line_id), label)
 
 
 def _as_text(rows: DataFrame) -> DataFrame:

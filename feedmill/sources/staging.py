@@ -115,7 +115,7 @@ class Staging(StoredTable):
         if now.date().isoformat() < self._kept_from():
             raise ValueError(f"packages loaded at {now} would be lost: staging is purged up to {self._kept_from()}")
         rows = in_order(responses, order).select("*", F.inline(packages))
-        stamps = {"id": rising_id(self._highest_id()), "uid": package_uid("package_number"), "load_date": moment(now)}
+        stamps = {"id": rising_id(self.highest("id")), "uid": package_uid("package_number"), "load_date": moment(now)}
         self.append(rows.withColumns(stamps), label)
 
     def purge(self, as_of: date, days: int = RETENTION_DAYS) -> list[str]:
@@ -147,13 +147,5 @@ class Staging(StoredTable):
         markers = [name for name in folders.children(self.spark, self.path) if name.startswith(_KEPT_FROM)]
         return max(markers, default="").removeprefix(_KEPT_FROM)
 
-    def _highest_id(self) -> int:
-        # Ids rise from commit to commit, so only the newest one with rows has to be read.
-        for commit in reversed(self.live_commits()):
-            highest = self.read_commits([commit]).agg(F.max("id")).first()[0]
-            if highest is not None:
-                return highest
-        return 0
-
     def _by_day(self, packages: DataFrame) -> DataFrame:
         return packages.select(*self._columns, F.to_date("load_date").alias("load_day"))

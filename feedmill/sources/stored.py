@@ -10,6 +10,7 @@ from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedmill.operators.keyed import among, last_per_key, listed, near, not_among, stack
@@ -106,6 +107,13 @@ class StoredTable:
         """The rows of the last commit alone."""
         return self.read_commits(self.commits()[-1:])
 
+    def highest(self, column: str) -> int:
+        """The greatest value of a ``column`` that rises from commit to commit, or 0. Only the newest rows are read."""
+        for commit in reversed(self.live_commits()):
+            if (found := self.read_commits([commit]).agg(F.max(column)).first()[0]) is not None:
+                return found
+        return 0
+
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the new version of the table."""
         self._commit(rows, FULL, label)
