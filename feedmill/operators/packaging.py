@@ -5,7 +5,7 @@ Package ``k`` holds the records from position ``k * size`` on; only the last may
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions import json_values as js
@@ -75,9 +75,9 @@ def reassemble(packages: DataFrame) -> DataFrame:
     """One row per response, with its records back in one array and its gaps and repeats counted.
 
     Repeats of a package are reduced to the newest first, so a group is never more than what
-    the service once sent in a single body. One that is larger all the same stops the job before it
-    is gathered, since its size is summed in a window, which can spill.
+    the service once sent in a single body. One that is larger all the same is refused before it is gathered.
     """
+    _check_sizes(packages)
     kept = last_per_key(
         packages.select(*RESPONSE, "package_number", "packages_total", "id", "package"),
         [*RESPONSE, "package_number"],
@@ -86,11 +86,8 @@ def reassemble(packages: DataFrame) -> DataFrame:
     ).withColumn("n_records", package_length(F.col("package")))
     bracketed = F.btrim("package", F.lit(" \t\r\n"))
     inside = F.when(F.col("n_records") > 0, F.substring(bracketed, 2, F.length(bracketed) - 2))
-    too_large = F.sum(F.octet_length("package")).over(Window.partitionBy(*RESPONSE)) > MAX_RESPONSE_BYTES
-    complaint = F.raise_error(F.concat_ws(" ", F.lit("too large for one row: the response"), *RESPONSE))
-    checked = kept.withColumn("inside", F.when(too_large, complaint).otherwise(inside))
-    responses = checked.groupBy(*RESPONSE).agg(
-        list_in_order(F.struct("package_number", "id", "inside"), "package_number").alias("parts"),
+    responses = kept.groupBy(*RESPONSE).agg(
+        list_in_order(F.struct("package_number", "id", inside.alias("inside")), "package_number").alias("parts"),
         F.sum(F.col("copies") - 1).alias("n_repeats"),
         F.max("packages_total").alias("packages_total"),
         F.zeroifnull(F.sum("n_records")).alias("n_records"),
@@ -105,3 +102,10 @@ def reassemble(packages: DataFrame) -> DataFrame:
         "n_records",
         js.array_text(F.col("parts.inside")).alias("data"),
     )
+
+
+def _check_sizes(packages: DataFrame) -> None:
+    sizes = packages.groupBy(*RESPONSE, "package_number").agg(F.max(F.octet_length("package")).alias("bytes"))
+    totals = sizes.groupBy(*RESPONSE).agg(F.sum("bytes").alias("bytes"))
+    if too_large := totals.where(F.col("bytes") > MAX_RESPONSE_BYTES).first():
+        raise ValueError(f"a response is too large for one row: {too_large.asDict()}")

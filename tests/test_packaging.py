@@ -57,7 +57,7 @@ def test_a_response_of_megabytes_is_cut_whole(spark, tables):
 def test_a_response_that_cannot_fit_one_row_is_named(spark, tables, monkeypatch):
     monkeypatch.setattr("feedmill.operators.packaging.MAX_RESPONSE_BYTES", 5)
     staged = [package(number, "teams", [1], package_number=number) for number in range(2)]
-    with pytest.raises(Exception, match="the response 1 teams"):
+    with pytest.raises(ValueError, match="'job_id': 1, 'table_name': 'teams'"):
         rows_of(collect_packages(spark, tables(staged_packages=staged)))
 
 
