@@ -148,14 +148,14 @@ class StoredTable:
         """Apply ``change``, which alters or adds only rows with the keys listed in ``touched``.
 
         Of a large table only the ranges around those keys are read, and only their rows are written,
-        as a patch. It is kept sorted by key for that.
+        as a patch. It is sorted by key whenever it is rewritten.
         """
         if self.has(label):
             return
         keys, live = touched.columns, self.live_commits()
         base, *patches = (folders.size_in_bytes(self.spark, commit.path) for commit in live)
         if base < self.rewrite_below_bytes:
-            self._rewrite(change(self.read()).sortWithinPartitions(*keys), label)
+            self._rewrite(change(self.read()), label)
         elif sum(patches) >= self.max_patched_share * base:
             self._rewrite(in_order(change(self.read()), keys), label)
         else:
