@@ -21,10 +21,11 @@ from feedmill.sources.folders import Scratch
 
 SYMBOLS = "[#*$%&|<>]"
 # Letters that are not capitals, which is most of any prose, and then the rarer classes of characters.
-PLAIN_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
+PLAIN_LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
 RARER_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", ".,;:'\"()’“”«»、。，\\-", "!?¡¿！？")
 # The references travel with every task, so a column with more values than this is refused as a language.
 MAX_LANGUAGES = 10_000
+FEW_REPEATS = 32
 
 
 @dataclass(frozen=True)
@@ -55,7 +56,10 @@ def language_references(
     words = documents.select(F.col(language).cast("string").alias("language"), F.explode(words_of(text)).alias("word"))
     with Scratch(configure(documents.sparkSession)) as scratch:
         vocabulary = scratch.keep(words.groupBy("language", "word").count())
-        classed = vocabulary.withColumn("classes", _class_counts(F.col("word"), F.lit(1)))
+        # Words that differ only in their plain letters have the same classes, which are then counted once.
+        shape = F.regexp_replace("word", f"[{PLAIN_LETTERS}]", "a").alias("shape")
+        shapes = vocabulary.groupBy("language", shape).agg(F.sum("count").alias("count"))
+        classed = shapes.withColumn("classes", _class_counts(F.col("shape"), F.lit(1)))
         sums = [F.sum(F.col("classes")[index] * F.col("count")) for index in range(len(RARER_CLASSES) + 3)]
         totals = classed.groupBy("language").agg(F.array(*sums).alias("classes"), F.sum("count").alias("n_words"))
         top = top_per_key(vocabulary, ["language"], [F.desc("count"), "word"], n_common_words, "rank")
@@ -224,20 +228,29 @@ def _repeated_lines(text: Column) -> Column:
 
 def _repeated_words(words: Column, width: int) -> Column:
     """How many words lie in a window that occurs twice. Sorting keeps the work near linear in a text's length."""
+    starts = F.sequence(F.lit(0), F.size(words) - width)
 
-    def covered(windows: Column) -> Column:
-        ordered = F.sort_array(F.arrays_zip(windows.alias("hash"), F.sequence(F.lit(1), F.size(windows)).alias("at")))
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), bind(ordered, cover))
+    def repeated_starts(windows: Column) -> Column:
+        def among(repeats: Column) -> Column:
+            # Most texts repeat only a few windows, and looking through those beats sorting all with their starts.
+            placed = F.sort_array(F.arrays_zip(windows.alias("hash"), starts.alias("start")))
+            looked_up = F.filter(starts, lambda start: F.array_contains(repeats, windows[start]))
+            return F.when(F.size(repeats) <= FEW_REPEATS, looked_up).otherwise(bind(placed, with_twins))
 
-    def cover(ordered: Column) -> Column:
+        def seconds(ordered: Column) -> Column:
+            return F.array_distinct(F.filter(ordered, lambda window, index: window == F.get(ordered, index - 1)))
+
+        repeats = bind(F.sort_array(windows), seconds)
+        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), bind(repeats, among))
+
+    def with_twins(ordered: Column) -> Column:
         def has_twin(window: Column, index: Column) -> Column:
             return window["hash"].isin(F.get(ordered, index - 1)["hash"], F.get(ordered, index + 1)["hash"])
 
-        def gains(starts: Column) -> Column:
-            return F.transform(starts, lambda start, index: F.least(start - F.get(starts, index - 1), F.lit(width)))
+        return F.sort_array(F.filter(ordered, has_twin)["start"])
 
-        return _total(bind(F.sort_array(F.filter(ordered, has_twin)["at"]), gains))
+    def gains(found: Column) -> Column:
+        return F.transform(found, lambda start, index: F.least(start - F.get(found, index - 1), F.lit(width)))
 
-    starts = F.sequence(F.lit(1), F.size(words) - width + 1)
-    windows = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, width)))
-    return F.coalesce(F.when(F.size(words) > width, bind(windows, covered)), F.lit(0).cast("long"))
+    windows = F.transform(starts, lambda start: F.xxhash64(*[words[start + offset] for offset in range(width)]))
+    return F.zeroifnull(F.when(F.size(words) > width, _total(bind(bind(windows, repeated_starts), gains))))

@@ -27,7 +27,7 @@ def references(spark, clean):
 def test_measures_equal_their_definitions(spark):
     rng = random.Random(2)
     texts = ["".join(rng.choices(["a ", "b ", "#é ", "\n", " \t", "a b\n"], k=size)) for size in range(0, 120, 3)]
-    texts += [*ODD_TEXTS, "a " * 5, "a " * 6, prose(rng, 50_000) + " la" * 30_000]
+    texts += [*ODD_TEXTS, "a " * 5, "a " * 6, prose(rng, 50_000) + " la" * 30_000, f"{prose(rng, 99)} " * 3]
     found = rows_of(assess_quality(frame(spark, SCHEMA, [(None, text, None) for text in texts * 2])))
     assert len(found) == 2 * len(texts)
     for row in found:
