@@ -154,7 +154,7 @@ def _search_shard(items: _Items, window: int, texts: pa.Array) -> pa.Array:
     index = SuffixArray(shard.words)
     longest = np.zeros(len(shard.words), np.int64)
     pairs = [np.zeros(0, np.int64)]
-    for length, phrases, low, high in index.search(items.words):
+    for length, phrases, low, high in index.search(items.words, all_up_to=window):
         item, _ = items.locate(phrases)
         needed = np.minimum(items.counts[item], window)
         if not (long_enough := length >= needed).any():
@@ -192,7 +192,7 @@ def _longest_per_shard(items: _Items, batches: Iterator[pa.RecordBatch]) -> Iter
         shard = _Numbered(rows["text"], items.vocabulary)
         index = SuffixArray(shard.words)
         lengths, item_starts, places = np.zeros((3, len(items.ids)), np.int64)
-        for length, phrases, low, _ in index.search(items.words):
+        for length, phrases, low, _ in index.search(items.words, all_up_to=1):
             item, item_start = items.locate(phrases)
             first = arrays.run_starts(item)
             lengths[item[first]] = length

@@ -27,10 +27,12 @@ class SuffixArray:
         self.words = words
         self.order = _sort_suffixes(words)
 
-    def search(self, queries: np.ndarray) -> Iterator[Found]:
+    def search(self, queries: np.ndarray, all_up_to: int) -> Iterator[Found]:
         """Look for every suffix of ``queries``, one more word at a time, for as long as any still occurs.
 
         A phrase is named by its start in ``queries``. Each word narrows its range by binary search.
+        Every match of ``all_up_to`` words or fewer is found, and every longer one that lies in no other.
+        Most of the rest are skipped, so a copied text costs its length and not the square of it.
         """
         phrases = np.flatnonzero(queries != STOP)
         first_words = self.words[self.order]
@@ -40,9 +42,13 @@ class SuffixArray:
             yield Found(length, phrases[occurs], low[occurs], high[occurs])
             goes_on = occurs & (queries[phrases + length] != STOP)
             phrases, low, high = phrases[goes_on], low[goes_on], high[goes_on]
-            wanted = queries[phrases + length]
+            wanted, n_places = queries[phrases + length], high - low
             low = self._first_at_least(low, high, length, wanted)
             high = self._first_at_least(low, high, length, wanted + 1)
+            if length >= all_up_to:
+                # A phrase that is as frequent with the word before it occurs only inside that longer phrase.
+                inner = np.flatnonzero((np.diff(phrases) == 1) & (n_places[1:] == (high - low)[:-1])) + 1
+                high[inner] = low[inner]
             length += 1
 
     def _first_at_least(self, low: np.ndarray, high: np.ndarray, offset: int, wanted: np.ndarray) -> np.ndarray:

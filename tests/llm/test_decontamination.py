@@ -21,22 +21,31 @@ def benchmark(spark, rows):
     return frame(spark, "item_id long, text string", rows)
 
 
-@given(WORDS, WORDS)
-def test_a_search_finds_every_place_of_every_phrase(words, queries):
+@given(WORDS, WORDS, st.sampled_from([1, 2, 3, 40]))
+def test_a_search_finds_every_match_but_long_ones_inside_others(words, queries, all_up_to):
     index = SuffixArray(np.array(words))
     found = {
         (phrase, length, place)
-        for length, *columns in index.search(np.array(queries))
+        for length, *columns in index.search(np.array(queries), all_up_to)
         for phrase, low, high in zip(*columns)
         for place in index.order[low:high]
     }
-    assert found == {
+    matches = {
         (phrase, length, place)
         for phrase in range(len(queries))
         for length in range(1, queries.index(STOP, phrase) - phrase + 1)
         for place in range(len(words))
         if words[place : place + length] == queries[phrase : phrase + length]
     }
+    inner = {(phrase + 1, length - 1, place + 1) for phrase, length, place in matches if length - 1 > all_up_to}
+    assert matches - inner <= found <= matches
+
+
+def test_the_work_on_a_copied_text_grows_with_its_length_alone():
+    words = np.append(np.random.default_rng(1).integers(1, 50, 3000), STOP)
+    steps = list(SuffixArray(words).search(words, all_up_to=13))
+    assert steps[-1].length == 3000
+    assert sum(len(step.phrases) for step in steps) <= 14 * 3000
 
 
 @pytest.mark.parametrize("block_bytes", [1 << 20, 500])
