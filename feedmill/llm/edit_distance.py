@@ -40,14 +40,19 @@ def characters_of(text: Column) -> Column:
 
 
 def shared_beginning(one: Column, other: Column) -> Column:
-    """How many code points two texts begin with alike, found bit by bit."""
+    """How many code points two texts begin with alike. Bytes are cheaper to cut, so their number is found first."""
+    first, second = one.cast("binary"), other.cast("binary")
 
     def extend(shared: Column, bit: Column) -> Column:
         longer = shared + F.call_function("shiftleft", F.lit(1), bit)
-        return F.when(F.substring(one, 1, longer) == F.substring(other, 1, longer), longer).otherwise(shared)
+        return F.when(F.substring(first, 1, longer) == F.substring(second, 1, longer), longer).otherwise(shared)
 
-    bits = F.sequence(F.log2(F.octet_length(one) + 1).cast("int"), F.lit(0))
-    return F.least(F.aggregate(bits, F.lit(0), extend), F.length(one))
+    def whole_characters(begun: Column) -> Column:
+        # The shared bytes can end inside two characters that differ.
+        return F.when(F.substring(one, 1, begun) == F.substring(other, 1, begun), begun).otherwise(begun - 1)
+
+    n_bytes = F.aggregate(F.sequence(F.log2(F.octet_length(one) + 1).cast("int"), F.lit(0)), F.lit(0), extend)
+    return bind(F.length(F.substring(first, 1, n_bytes).cast("string")), whole_characters)
 
 
 def _cut_and_reverse(pair: Column) -> Column:

@@ -27,6 +27,8 @@ LINES_PER_TASK = 2048
 MAX_TASKS_PER_KEY = 1024
 # From so many indexed lines under one key, a cheap filter before the edit distance pays for itself.
 CROWDED = 4
+# In this encoding a segment is cut by its offset, without a walk over the characters before it.
+FIXED_WIDTH, CHARACTER_BYTES = "UTF-32", 4
 
 
 def deduplicate_lines(
@@ -100,13 +102,17 @@ def _keys(line: Column, max_edits: int, min_length: int) -> Column:
         if abs(shorter_by - shift) <= max_edits - part
     ]
 
-    def key(length: Column, shorter_by: int, shift: int, part: int) -> Column:
-        indexed = length - shorter_by
-        start, end = (quotient(indexed.cast("long") * edge, parts).cast("int") for edge in (part, part + 1))
-        return F.xxhash64(indexed, F.lit(part), F.substring(line, start + (shift + 1), end - start))
+    def key(wide: Column, shorter_by: int, shift: int, part: int) -> Column:
+        indexed = quotient(F.length(wide).cast("long"), CHARACTER_BYTES) - shorter_by
+        start, end = (quotient(indexed * edge, parts).cast("int") for edge in (part, part + 1))
+        segment = F.substring(wide, CHARACTER_BYTES * (start + shift) + 1, CHARACTER_BYTES * (end - start))
+        return F.xxhash64(indexed, F.lit(part), segment)
+
+    def keys(wide: Column) -> Column:
+        return F.when(F.length(wide) >= CHARACTER_BYTES * min_length, F.array(*[key(wide, *probe) for probe in probes]))
 
     probes.sort(key=lambda probe: probe[:2] != (0, 0))
-    return bind(F.length(line), lambda n: F.when(n >= min_length, F.array(*[key(n, *probe) for probe in probes])))
+    return bind(F.encode(line, FIXED_WIDTH), keys)
 
 
 def _candidates(different: DataFrame, named: DataFrame, max_edits: int, scratch: Scratch) -> DataFrame:

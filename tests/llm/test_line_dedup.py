@@ -1,12 +1,14 @@
 """The segment join removes exactly the lines that comparing all pairs would."""
 
 import random
+from itertools import product
+from os.path import commonprefix
 
 import pytest
 from pyspark.sql import functions as F
 
 from feedmill.llm import frames, line_dedup
-from feedmill.llm.edit_distance import bigram_parities, within_edits
+from feedmill.llm.edit_distance import bigram_parities, shared_beginning, within_edits
 from feedmill.llm.line_dedup import deduplicate_lines, drop_repeated_lines
 from tests.helpers import frame, rows_of, tuples_of
 from tests.llm import by_hand
@@ -33,6 +35,13 @@ def test_the_banded_distance_agrees_with_the_full_table(spark):
         assert row["flipped"] <= 4 * distance
 
 
+def test_a_shared_beginning_ends_before_characters_that_share_only_some_bytes(spark):
+    texts = ["".join(letters) for size in range(3) for letters in product("aéè語話😀😁", repeat=size)]
+    pairs = frame(spark, "one string, other string", list(product(texts, texts)))
+    found = tuples_of(pairs.withColumn("shared", shared_beginning(F.col("one"), F.col("other"))))
+    assert all(shared == len(commonprefix([one, other])) for one, other, shared in found)
+
+
 @pytest.mark.parametrize(("max_edits", "at_scale"), [(0, False), (2, False), (3, True)])
 def test_removed_lines_equal_those_of_all_pairs(spark, monkeypatch, settings, max_edits, at_scale):
     if at_scale:
