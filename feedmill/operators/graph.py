@@ -51,9 +51,10 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of undirected edges (``a``, ``b``) with some node of its ``component``.
 
-    In each pass every node joins the one of its neighbourhood with the lowest hash, and the
-    graph is contracted. That removes a steady share of the nodes whatever their ids, so even a
-    long chain takes a logarithmic number of passes. Nodes linked only to themselves are left out.
+    In each pass every node joins the lowest of its neighbourhood, and the graph is contracted.
+    The first pass goes by id, which finishes every component whose members are all linked to the
+    lowest. Later ones go by hash. That removes a steady share of the nodes whatever their ids, so
+    even a long chain takes a logarithmic number of passes. Nodes linked only to themselves are left out.
     """
     levels = []
     with Scratch(edges.sparkSession) as scratch:
@@ -63,8 +64,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             if levels and edges.isEmpty():
                 break
             lower = F.expr(f"least(struct(xxhash64(a, {seed}), a as id), struct(xxhash64(b, {seed}), b as id))")
-            choices = edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("choice"))
-            leaders = scratch.keep(choices.groupBy("node").agg(F.min("choice")["id"].alias("component")))
+            leader = F.min(lower)["id"] if levels else F.min("a")
+            ends = edges.withColumn("node", F.explode(F.array("a", "b")))
+            leaders = scratch.keep(ends.groupBy("node").agg(leader.alias("component")))
             levels.append(leaders)
             for end in ("a", "b"):
                 edges = edges.join(leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
