@@ -72,12 +72,16 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity. The labels of a fifth of the ids are held out, so that it can be judged.
 
-    Of the other labels, the toxic ones name the confirmed examples and their share is the prior.
+    Of the other labels, the toxic ones name the confirmed examples. The prior is their share of the
+    different labelled texts.
     """
     documents = _documents(spark, data_dir)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = read_table(spark, data_dir, "labels").where(~held_out & F.col("toxic").isin(0, 1))
-    prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
+    verdict = F.max("toxic").alias("toxic")
+    hashes = documents.select("doc_id", F.xxhash64(F.make_valid_utf8("text")).alias("hash"))
+    by_text = hashes.join(labels.groupBy("doc_id").agg(verdict).hint("merge"), "doc_id").groupBy("hash").agg(verdict)
+    prior = by_text.agg(F.avg("toxic")).first()[0] or 0.0
     with Scratch(spark) as scratch:
         confirmed = lookup_table(labels.where("toxic = 1").select("doc_id"), 16, scratch)
         model = train_toxicity(documents.join(confirmed, "doc_id", "left_semi"), documents, prior)

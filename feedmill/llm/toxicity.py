@@ -6,6 +6,7 @@ sets the confirmed ones against all documents, corrected for the share of toxic
 Features are hashed words and word beginnings, which cover inflections. Those that are markedly
 more frequent in the confirmed examples than in the corpus are kept. The corpus is then dealt into
 shards, each shard trains a numpy classifier against the confirmed examples, and these are averaged.
+A text counts once throughout, so copying it changes nothing that is learned.
 """
 
 import math
@@ -33,6 +34,8 @@ COUNT_SLICES = 32
 # A telling feature is at least so many times as frequent in toxic documents as in the others.
 MIN_LIFT = 2
 DOCUMENTS_PER_SHARD = 200_000
+# Repeated texts are marked in so many slots, which bounds the table that every executor gets.
+COPY_SLOTS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -53,7 +56,9 @@ def train_toxicity(
     penalty: float = 0.1,
     text: str = "text",
 ) -> ToxicityModel:
-    """Learn from the texts of confirmed ``toxic`` rows and of all ``unlabelled`` rows, of which ``prior`` are toxic.
+    """Learn from the texts of confirmed ``toxic`` rows and of all ``unlabelled`` rows.
+
+    Copies of a text count once on both sides, and ``prior`` is the toxic share of the different texts.
 
     Of the toxic texts, the ``max_toxic`` different ones with the lowest hashes are used. A feature is kept
     if its log-likelihood ratio reaches ``min_evidence`` and is among the ``max_features`` best. A unit
@@ -63,17 +68,20 @@ def train_toxicity(
     prior of 0 or 1, the model gives every text the prior as its score.
     """
     if not 0 <= prior <= 1:
-        raise ValueError("the prior is the share of toxic documents")
+        raise ValueError("the prior is the share of toxic texts")
     toxic, unlabelled = (rows.select(F.make_valid_utf8(text).alias("text")) for rows in (toxic, unlabelled))
     odds = np.clip(prior, 1e-12, 1 - 1e-12)
     flat = ToxicityModel(np.zeros(0, np.int64), np.log([odds / (1 - odds)]))
+    digest = F.xxhash64("text").alias("hash")
     with Scratch(configure(toxic.sparkSession)) as scratch:
         toxic = scratch.keep(_sample(scratch.keep(toxic.distinct()), max_toxic))
-        n_toxic, n_unlabelled = toxic.count(), unlabelled.count()
+        copies = scratch.keep(unlabelled.groupBy(digest).count())
+        n_toxic, n_unlabelled = toxic.count(), copies.count()
         if not (n_toxic and n_unlabelled and 0 < prior < 1):
             return flat
         in_toxic = _document_counts(toxic, np.ones(1 << FEATURE_BITS, bool))
-        evidence = _evidence(in_toxic, n_toxic, _document_counts(unlabelled, in_toxic > 1), n_unlabelled, prior)
+        in_all = _document_counts(_different(unlabelled, copies), in_toxic > 1)
+        evidence = _evidence(in_toxic, n_toxic, in_all, n_unlabelled, prior)
         telling = np.flatnonzero(evidence >= min_evidence)
         features = np.sort(telling[np.argsort(-evidence[telling], kind="stable")[:max_features]])
         if not len(features):
@@ -87,7 +95,7 @@ def train_toxicity(
         return pa.table({"n": np.arange(len(weights), dtype=np.int32), "weight": weights})
 
     n_shards = math.ceil(n_unlabelled / DOCUMENTS_PER_SHARD)
-    shards = unlabelled.select(F.pmod(F.xxhash64("text"), n_shards).alias("shard"), columns)
+    shards = unlabelled.select(digest, columns).distinct().withColumn("shard", F.pmod("hash", n_shards))
     trained = shards.groupBy("shard", "columns").count().groupBy("shard").applyInArrow(train, "n int, weight double")
     mean = trained.groupBy("n").agg(F.avg("weight").alias("weight")).toArrow().sort_by("n")
     return ToxicityModel(features, mean["weight"].to_numpy())
@@ -113,6 +121,13 @@ def _sample(texts: DataFrame, size: int) -> DataFrame:
     return texts.where(F.xxhash64("text") <= F.lit(lowest.agg(F.max("hash")).first()[0]))
 
 
+def _different(texts: DataFrame, copies: DataFrame) -> DataFrame:
+    """Each text once, given the ``count`` of each ``hash``. Only texts in the slot of a repeated one are shuffled."""
+    slots = F.broadcast(copies.where("count > 1").select(F.pmod("hash", COPY_SLOTS).alias("slot")).distinct())
+    in_slot = F.pmod(F.xxhash64("text"), COPY_SLOTS) == F.col("slot")
+    return texts.join(slots, in_slot, "left_anti").union(texts.join(slots, in_slot, "left_semi").distinct())
+
+
 def _features(texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different (text, feature) pairs, in order, among the features that are ``wanted``."""
     words = arrays.split_words(pc.utf8_lower(texts), arrays.LETTERS_AND_DIGITS)

@@ -100,6 +100,25 @@ def test_held_out_labels_teach_nothing(spark, tmp_path):
     assert first == scores("flipped", [(n, 1, int((n % 4 == 0) != held_out)) for n, held_out, *_ in first])
 
 
+def test_labelled_copies_of_a_toxic_text_change_no_score(spark, tmp_path):
+    rng = random.Random(1)
+    # The insults are made up for the test.
+    insults = {0: " grulk", 4: " vixnup"}
+    rows = [(n, prose(rng, 20) + insults.get(n % 8, ""), int(n % 4 == 0)) for n in range(600)]
+
+    def scores(name, rows):
+        (tmp_path / name).mkdir()
+        labels = [(n, 1, toxic) for n, _, toxic in rows]
+        folder = write_corpus(tmp_path / name, documents=[row[:2] for row in rows], labels=labels)
+        return tuples_of(queries.toxicity_scores(spark, folder))
+
+    plain = scores("plain", rows)
+    confirmed = next(rows[n][1] for n, held_out, *_ in plain if rows[n][2] and not held_out)
+    flooded = scores("flooded", rows + [(n, confirmed, 1) for n in range(600, 900)])
+    assert [predicted for *_, predicted in flooded[600:]] == [1] * 300
+    assert flooded[:600] == plain
+
+
 def test_repeated_passages(spark, sample_dir, texts):
     kept = by_hand.without_repeats(list(texts.items()))
     expected = [(doc_id, n, n - len(words), by_hand.digest(" ".join(words))) for doc_id, n, words in kept]

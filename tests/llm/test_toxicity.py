@@ -55,6 +55,18 @@ def test_the_model_does_not_depend_on_partitions(training, model):
     assert np.array_equal(again.weights, model.weights)
 
 
+@pytest.mark.parametrize(("n_confirmed", "slots"), [(0, 1 << 20), (750, 2)])
+def test_a_toxic_text_that_holds_a_third_of_the_rows_counts_once(
+    spark, training, model, monkeypatch, n_confirmed, slots
+):
+    monkeypatch.setattr(toxicity, "COPY_SLOTS", slots)
+    toxic, unlabelled = training
+    copies = documents(spark, corpus(random.Random(1), 1) * 750)
+    flooded = train_toxicity(toxic.union(copies.limit(n_confirmed)), unlabelled.union(copies), prior=0.2)
+    assert score_toxicity(copies, flooded).first().score > 0.5
+    assert np.array_equal(flooded.features, model.features) and np.array_equal(flooded.weights, model.weights)
+
+
 def test_the_risk_on_negatives_is_not_driven_below_zero():
     # Each positive has a feature of its own, so the uncorrected estimate would fall to minus the prior.
     positives = Examples.of(pa.array([[n] for n in range(20)]), np.ones(20))
