@@ -3,6 +3,7 @@
 Prose in one language has much the same mix of character classes, and uses its commonest words
 about equally often, whatever it is about. Markup, shouting, keyword lists and tables do not.
 Both histograms are compared with the language's by their Jensen-Shannon distance, from 0 to 1.
+So is the share of all common words together, which needs far fewer words to be told from chance.
 
 Everything is a built-in function. Only word counts are shuffled, after each task has summed its own.
 """
@@ -140,6 +141,7 @@ def _assessment(
         failed = (n_words < rules.min_words) | (100 * measures["n_repeat_words"] > rules.max_repeat_percent * n_words)
         odd_classes = nearest["classes"] > _limit(rules, rules.max_class_distance, len(RARER_CLASSES) + 2, n_words)
         odd_words = nearest["words"] > _limit(rules, rules.max_word_distance, rules.n_common_words, n_words)
+        odd_words |= nearest["share"] > _limit(rules, rules.max_word_distance, 1, n_words)
         odd_classes &= word_chars >= rules.min_chars_for_classes
         odd_words &= n_words >= rules.min_words_for_common
         return F.struct(
@@ -159,7 +161,10 @@ def _assessment(
 
 
 def _nearest(references: Column, words: Column, classes: Column) -> Column:
-    """The divergences of a document from the one of ``references`` where their sum is least."""
+    """The divergences of a document from the one of ``references`` where ``classes`` plus ``words`` is least.
+
+    ``share`` is the divergence over only two bins: common words and others.
+    """
 
     def compare(reference: Column) -> Column:
         common_words = reference["common_words"]
@@ -171,14 +176,20 @@ def _nearest(references: Column, words: Column, classes: Column) -> Column:
             ),
         )
         of_classes = _divergence(classes, reference["class_shares"])
-        of_words = _divergence(histogram, reference["word_shares"])
+
+        def divergences(counts: Column) -> Column:
+            others, usual = F.element_at(counts, -1), F.element_at(reference["word_shares"], -1)
+            of_share = _divergence(F.array(F.size(words) - others, others), F.array(1 - usual, usual))
+            return F.array(of_classes, _divergence(counts, reference["word_shares"]), of_share)
+
         return bind(
-            F.array(of_classes, of_words),
+            bind(histogram, divergences),
             lambda found: F.struct(
                 (found[0] + found[1]).alias("sum"),
                 reference["language"].alias("language"),
                 found[0].alias("classes"),
                 found[1].alias("words"),
+                found[2].alias("share"),
             ),
         )
 

@@ -68,6 +68,19 @@ def test_short_texts_are_not_judged_by_their_histograms(spark, references):
     assert tuples_of(assess_quality(rows, references=references).select("doc_id", "kept")) == [(1, True), (2, False)]
 
 
+def test_a_text_without_common_words_goes_from_25_words_on(spark, references):
+    common = [*COMMON["en"], "for", "with"]
+    english = next(one for one in references if one["language"] == "en")
+    reference = english | {"common_words": common, "word_shares": [0.015] * 12 + [0.82]}
+    # Keyword lists made up for the test, and the same lists with a common word in every sixth place.
+    keywords = [word for word in prose(random.Random(5), 300).split() if word not in common]
+    mixed = [word if place % 6 else common[place // 6 % 12] for place, word in enumerate(keywords)]
+    sizes = [24, 25, 50, 120]
+    rows = [(kind, " ".join(words[:size]), "en") for kind, words in enumerate([keywords, mixed]) for size in sizes]
+    found = assess_quality(frame(spark, SCHEMA, rows), references=[reference])
+    assert tuples_of(found.where("not kept").select("doc_id", "n_words")) == [(0, 25), (0, 50), (0, 120)]
+
+
 def test_an_unknown_language_is_judged_as_the_nearest(spark, references):
     text = prose(random.Random(4), 200, "de")
     rows = with_clashing_columns(frame(spark, SCHEMA, [(1, text, None), (2, text, "xx")]))
