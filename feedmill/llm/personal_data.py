@@ -63,13 +63,15 @@ IDENTIFIER = (
 )
 # A text without any of these characters holds no match of a rule and no identifier.
 TELLTALE = "[0-9@]"
+# Confidences that still change after so many passes over the graph are taken never to settle.
+MAX_PASSES = 1000
 
 
 def find_personal_data(
     documents: DataFrame,
     seeds: DataFrame | None = None,
     min_confidence: float = 0.7,
-    rounds: int = 3,
+    rounds: int | None = None,
     text: str = "text",
 ) -> DataFrame:
     """Add to each document its ``spans`` of personal data, ordered by kind, as in ``RULES``, and start.
@@ -102,7 +104,7 @@ def discover_identifiers(
     documents: DataFrame,
     seeds: DataFrame | None = None,
     min_confidence: float = 0.7,
-    rounds: int = 3,
+    rounds: int | None = None,
     text: str = "text",
 ) -> DataFrame:
     """Each ``value`` in the documents that is taken for personal data: its ``kind``, ``confidence`` and ``by_rule``.
@@ -110,8 +112,11 @@ def discover_identifiers(
     ``seeds`` (``kind``, ``value``) add known values, also of new kinds; rows with a null are ignored.
     A pattern's confidence in a kind is the share of its occurrences in the corpus that surround an
     identifier, times ``s / (t + 1)``, where ``s`` sums the confidence of its different identifiers of
-    that kind and ``t`` of any kind. At the default ``min_confidence`` that takes three of them. Each of
-    the ``rounds`` reaches one pattern further from the seeds. Of equally likely kinds the last by name wins.
+    that kind and ``t`` of any kind. At the default ``min_confidence`` that takes three of them. Of equally
+    likely kinds the last by name wins.
+
+    Each pass reaches one pattern further from the seeds. Passes go on until nothing changes, unless
+    ``rounds`` asks for fewer. Without it, a ``RuntimeError`` is raised if ``MAX_PASSES`` are not enough.
     """
     with Scratch(configure(documents.sparkSession)) as scratch:
         mentions = scratch.keep(_mentions(documents, text))
@@ -137,13 +142,17 @@ def _bootstrap(
     mentions: DataFrame,
     seeds: DataFrame | None,
     min_confidence: float,
-    rounds: int,
+    rounds: int | None,
     scratch: Scratch,
 ) -> DataFrame:
     edges = scratch.keep(_graph(documents, text, mentions, min_confidence, scratch))
     known = trusted = scratch.keep(_seeds(mentions, seeds))
+    if edges.isEmpty():
+        return known
     iteration, before = Iteration(documents.sparkSession), None
-    for _ in range(0 if edges.isEmpty() else rounds):
+    # Decimals add up alike in any order, so equal states always measure the same.
+    total = F.round(F.sum(F.col("confidence").cast("decimal(18, 9)")), 6)
+    for _ in range(MAX_PASSES if rounds is None else rounds):
         linked = join_on(edges, known, ["value"])
         votes = linked.groupBy("pattern", "purity", "kind").agg(F.sum("confidence").alias("s"))
         patterns = votes.groupBy("pattern").agg(
@@ -152,10 +161,12 @@ def _bootstrap(
         )
         reached = join_on(edges, patterns.where(F.col("confidence") >= min_confidence), ["pattern"])
         reached = reached.select("value", "kind", F.round("confidence", 9).alias("confidence"))
-        known, measured = iteration.step(_likeliest(stack([trusted, reached])), total=F.round(F.sum("confidence"), 6))
+        known, measured = iteration.step(_likeliest(stack([trusted, reached])), total=total)
         if measured == before:
-            break
+            return known
         before = measured
+    if rounds is None:
+        raise RuntimeError(f"the identifiers and their confidences have not settled after {MAX_PASSES} passes")
     return known
 
 

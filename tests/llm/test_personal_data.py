@@ -5,6 +5,9 @@ Every address and number here is made up.
 
 import random
 
+import pytest
+
+from feedmill.llm import personal_data
 from feedmill.llm.personal_data import discover_identifiers, find_personal_data
 from tests.helpers import frame, rows_of
 from tests.llm import by_hand
@@ -53,6 +56,19 @@ def test_each_round_reaches_one_pattern_further(spark):
     assert discovered(spark, texts, rounds=2) == dict.fromkeys([*local, "555-0999"], "phone")
 
 
+def test_discovery_goes_on_until_nothing_changes(spark):
+    groups = [PHONES, *[[f"555-0{step}{number:02d}" for number in range(6)] for step in range(5)]]
+    words = ["call", "ring", "dial", "fax", "page"]
+    texts = [f"{word} {number}" for word, old, new in zip(words, groups, groups[1:]) for number in old + new]
+    assert discovered(spark, texts) == {number: "phone" for group in groups[1:] for number in group}
+
+
+def test_discovery_that_does_not_settle_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(personal_data, "MAX_PASSES", 2)
+    with pytest.raises(RuntimeError, match="not settled"):
+        discovered(spark, [*CALLS, "call me on 555-0199"])
+
+
 def test_common_wording_and_copies_of_one_seed_prove_nothing(spark):
     common = [f"the {phone}" for phone in PHONES] + ["the cat and the dog"] * 5 + ["the 2024-01-01"]
     copies = [f"ring {PHONES[0]}"] * 50 + ["ring 1234567"]
