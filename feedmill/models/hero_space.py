@@ -1,15 +1,21 @@
 """Heroes as dimensions, for the models that learn from which heroes go together. Every hero takes part."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from feedmill.operators.ordered import with_positions
 from feedmill.sources.folders import Scratch
 
+# Following more axes than are wanted makes those settle in fewer passes.
+SPARE_AXES = 80
+TOLERANCE = 1e-8
+MAX_PASSES = 1000
+
 
 def hero_slots(mentions: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
     """Each ``hero_id`` in ``mentions`` with its ``slot``, from 0 for the most common, and the number of heroes."""
@@ -28,29 +34,53 @@ def co_occurrence(groups: DataFrame) -> DataFrame:
 
 
 def along_main_axes(profiles: DataFrame, width: int, dimensions: int) -> DataFrame:
-    """Replace each ``profile`` of ``width`` numbers by its ``embedding``: a unit vector along their main axes.
+    """Replace each ``profile`` by its ``embedding``: a unit vector along the main axes of all profiles.
 
-    The axes come from a ``width`` by ``width`` matrix of sums, however many profiles there are.
-    A profile that equals the mean of all gets zeros.
+    A profile lists a ``value`` for some of the ``width`` places, each ``place`` once. One that equals
+    the mean of all gets zeros. One that is at right angles to all main axes is placed along fixed random
+    ones, where similar profiles still lie close. ``profiles`` is read several times and should be stored.
     """
-
-    def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = np.pad(batch["profile"].flatten().to_numpy().reshape(-1, width), [(0, 0), (0, 1)], constant_values=1)
-            yield pa.record_batch({"cell": np.arange((width + 1) ** 2), "product": (rows.T @ rows).ravel()})
-
-    products = profiles.select("profile").mapInArrow(sum_products, "cell bigint, product double")
-    summed = products.groupBy("cell").agg(F.sum("product").alias("sum")).toArrow()
-    sums = np.bincount(summed["cell"].to_numpy(), summed["sum"].to_numpy(), (width + 1) ** 2).reshape(width + 1, -1)
-    mean = sums[-1, :-1] / max(sums[-1, -1], 1)
-    _, axes = np.linalg.eigh(sums[:-1, :-1] - np.outer(mean, sums[-1, :-1]))
-    axes = np.pad(axes[:, ::-1], [(0, 0), (0, dimensions)])[:, :dimensions]
+    width, n_profiles = max(width, dimensions), profiles.count()
+    sums = profiles.select(F.inline("profile")).groupBy("place").agg(F.sum("value").alias("sum")).toArrow()
+    mean = np.bincount(sums["place"].to_numpy(), sums["sum"].to_numpy(), width) / max(n_profiles, 1)
+    axes = _main_axes(profiles, mean, dimensions) if n_profiles else np.zeros((width, dimensions))
+    axes = np.hstack([axes, np.random.default_rng(1).standard_normal(axes.shape) / np.sqrt(dimensions)])
+    centre = mean @ axes
 
     @F.arrow_udf("array<double>")
-    def project(rows: pa.Array) -> pa.Array:
-        vectors = (rows.flatten().to_numpy().reshape(-1, width) - mean) @ axes
+    def project(places: pa.Array, values: pa.Array) -> pa.Array:
+        vectors = [np.dot(value, axes[place]) - centre for place, value in zip(places.to_pylist(), values.to_pylist())]
+        main, spare = np.hsplit(np.reshape(vectors, (-1, 2 * dimensions)), 2)
+        on_main = np.linalg.norm(main, axis=1) > 1e-6 * np.linalg.norm(spare, axis=1)
+        vectors = np.where(on_main[:, None], main, spare)
         lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
         units = np.divide(vectors, lengths, out=np.zeros_like(vectors), where=lengths > 1e-9)
         return pa.array(list(units), pa.list_(pa.float64()))
 
-    return profiles.withColumn("embedding", project("profile")).drop("profile")
+    return profiles.withColumn("embedding", project("profile.place", "profile.value")).drop("profile")
+
+
+def _main_axes(profiles: DataFrame, mean: np.ndarray, dimensions: int) -> np.ndarray:
+    """The leading eigenvectors of the profiles' scatter matrix, which is never formed (LOBPCG; Knyazev, 2001).
+
+    Each pass multiplies it by a narrow basis. The next basis spans the best axes, their errors and the axes before.
+    """
+    rows, block = profiles.select("profile.place", "profile.value").rdd, dimensions + SPARE_AXES
+
+    def multiply(basis: np.ndarray, part: Iterator[Row]) -> Iterator[np.ndarray]:
+        product, centre = np.zeros(basis.shape), mean @ basis
+        for places, values in part:
+            product[places] += np.outer(values, np.dot(values, basis[places]) - centre)
+        yield product
+
+    span = np.random.default_rng(0).standard_normal((len(mean), 3 * block))
+    for _ in range(MAX_PASSES):
+        basis = np.linalg.svd(span, full_matrices=False)[0]
+        product = rows.mapPartitions(partial(multiply, basis)).treeReduce(np.add)
+        spreads, turns = (found[..., ::-1][..., :block] for found in np.linalg.eigh(basis.T @ product))
+        axes = basis @ turns
+        errors = (product @ turns - axes * spreads) / max(spreads[0], 1)
+        if np.linalg.norm(errors[:, :dimensions]) <= TOLERANCE:
+            return axes[:, :dimensions]
+        span = np.hstack([axes, errors, span[:, :block]])
+    raise RuntimeError(f"the main axes have not settled after {MAX_PASSES} passes")

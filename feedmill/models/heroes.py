@@ -1,10 +1,9 @@
 """What hero pools and drafts say about heroes: which suit a player, and which can stand in for each other."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.analytics.games import read_hero_pools, read_lineups
-from feedmill.functions.columns import bind
 from feedmill.models.hero_space import along_main_axes, co_occurrence, hero_slots
 from feedmill.operators.keyed import join_on, list_in_order, stack, tally, top_per_key
 from feedmill.operators.neighbors import nearest_neighbors
@@ -14,8 +13,6 @@ from feedmill.sources.tables import Store
 HELD_OUT_ONE_IN = 5
 # Added to an expected count, so that a few chance meetings show little affinity.
 SMOOTHING = 2.0
-# A hero's affinities are folded into this many numbers. With up to half as many heroes none share one.
-PROFILE_WIDTH = 256
 
 
 def recommend_heroes(spark: SparkSession, data_dir: str, out_dir: str | None = None, top: int = 5) -> DataFrame:
@@ -59,14 +56,13 @@ def hero_embeddings(
     picks = lineups.select(F.explode("heroes").alias("hero_id"), F.lit(1).alias("lineups"))
     table = store.table("hero_embeddings")
     with Scratch(spark) as scratch:
-        slots, _ = hero_slots(stack([pools, picks]), scratch)
+        slots, n_heroes = hero_slots(stack([pools, picks]), scratch)
         sources = enumerate([_pools_as_lists(pools), lineups])
         counts = [co_occurrence(groups).withColumn("source", F.lit(source)) for source, groups in sources]
         profiles = _profiles(_log_lifts(scratch.keep(stack(counts))), slots)
         heroes = tally([picks, pools], "hero_id", ["lineups", "players"]).join(profiles, "hero_id", "left")
-        zeros = F.array_repeat(F.lit(0.0), PROFILE_WIDTH)
-        heroes = scratch.keep(heroes.withColumn("profile", F.coalesce("profile", zeros)))
-        embedded = scratch.keep(along_main_axes(heroes, PROFILE_WIDTH, dimensions))
+        heroes = scratch.keep(heroes.withColumn("profile", F.coalesce("profile", F.array())))
+        embedded = scratch.keep(along_main_axes(heroes, 2 * n_heroes, dimensions))
         table.replace(_with_nearest(embedded, dimensions, top))
     return table.read()
 
@@ -99,18 +95,10 @@ def _log_lifts(pairs: DataFrame) -> DataFrame:
 
 
 def _profiles(lifts: DataFrame, slots: DataFrame) -> DataFrame:
-    """Each hero's lifts as a ``profile``. Those that share a place get random signs, and so cancel on average."""
+    """Each hero's lifts as a sparse ``profile``, with a place of its own for every other hero and source."""
     placed = lifts.join(slots.withColumnRenamed("hero_id", "other_id"), "other_id")
-    place = F.pmod(2 * F.col("slot") + F.col("source"), PROFILE_WIDTH).cast("int").alias("place")
-    sign = 1 - 2 * F.pmod(F.xxhash64("other_id", "source"), 2)
-    sums = placed.groupBy("hero_id", place).agg(F.sum(sign * F.col("lift")).alias("sum"))
-
-    def dense(entries: Column) -> Column:
-        places = F.sequence(F.lit(0), F.lit(PROFILE_WIDTH - 1))
-        return F.transform(places, lambda at: F.coalesce(entries[at], F.lit(0.0)))
-
-    sparse = sums.groupBy("hero_id").agg(F.collect_list(F.struct("place", "sum")).alias("entries"))
-    return sparse.select("hero_id", bind(F.map_from_entries("entries"), dense).alias("profile"))
+    entry = F.struct((2 * F.col("slot") + F.col("source")).alias("place"), F.col("lift").alias("value"))
+    return placed.groupBy("hero_id").agg(F.sort_array(F.collect_list(entry)).alias("profile"))
 
 
 def _with_nearest(heroes: DataFrame, dimensions: int, top: int) -> DataFrame:

@@ -35,12 +35,16 @@ def nearest_neighbors(vectors: DataFrame, k: int, recall: float = 0.95, block_ro
     ``vectors`` has a unique ``id``, ``indices``, ``values`` and ``query``, a binary label that is null
     for a vector that is not asked about. It is read several times and should be stored. The result
     has ``query``, ``rank`` from 1, ``id`` and the exact ``similarity``, which is above 0.
+
+    No trial can promise a ``recall`` of 1, so for that all vectors share one cell and all pairs are compared.
     """
     n_queries = vectors.where(F.isnotnull("query")).count()
-    n_pivots = min(MAX_PIVOTS, math.ceil(2 * math.sqrt(n_queries)))
+    n_pivots = 1 if recall == 1 else min(MAX_PIVOTS, math.ceil(2 * math.sqrt(n_queries)))
     pivots = vectors.sparkSession.sparkContext.broadcast(_folded(_draw(vectors, n_pivots, n_queries, seed=1)))
-    trials = _draw(vectors, TRIAL_QUERIES, n_queries, seed=2)
-    probes = _probes_needed(vectors, pivots.value, trials, k, recall)
+    probes = 1
+    if n_pivots > 1:
+        trials = _draw(vectors, TRIAL_QUERIES, n_queries, seed=2)
+        probes = _probes_needed(vectors, pivots.value, trials, k, recall)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in (tile for batch in batches for tile in _tiles(batch)):

@@ -194,6 +194,27 @@ def test_heroes_that_fill_the_same_role_lie_closest(spark, tables):
         assert {hero["hero_id"], *hero["nearest_heroes"]} == set(roles[hero["hero_id"] // 10])
 
 
+def test_embeddings_and_neighbors_of_many_heroes_equal_brute_force(spark, tables):
+    chance, n_heroes = Random(6), 1100
+    lists = [chance.sample(range(player % 20, n_heroes, 20), 8) for player in range(3000)]
+    together = np.zeros((n_heroes, n_heroes))
+    for heroes in lists:
+        together[np.ix_(heroes, heroes)] += 1 - np.eye(len(heroes))
+    lifts = np.log1p(together / (np.outer(together.sum(1), together.sum(0)) / together.sum() + 2))
+    left, spreads, _ = np.linalg.svd(lifts - lifts.mean(0))
+    vectors = left[:, :16] * spreads[:16]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = vectors @ vectors.T
+
+    pools = [{"account_id": player, "hero_id": hero, "games": 1} for player, own in enumerate(lists) for hero in own]
+    found = rows_of(hero_embeddings(spark, tables(pro_players_heroes_dim=pools, matches_dim=[])).orderBy("hero_id"))
+    embeddings, nearest = (np.array([row[name] for row in found]) for name in ("embedding", "nearest_heroes"))
+    error = np.abs(embeddings @ embeddings.T - cosines).max()
+    np.fill_diagonal(cosines, -1)
+    recall = np.mean(np.take_along_axis(cosines, nearest, 1) >= np.sort(cosines)[:, [-5]] - 1e-10)
+    assert (recall, error) == (1, pytest.approx(0, abs=1e-5))
+
+
 def test_no_hero_and_no_token_is_too_rare_for_a_model(spark, tables, out_dir):
     pools = [{"account_id": 5 * (hero // 10), "hero_id": 5 * hero + 1, "games": 1} for hero in range(1100)]
     picks = [{"hero_id": hero, "is_pick": True, "team": hero % 2} for hero in range(2100)]
