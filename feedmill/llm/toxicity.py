@@ -51,7 +51,6 @@ def train_toxicity(
     unlabelled: DataFrame,
     prior: float,
     max_toxic: int = 50_000,
-    max_features: int = 20_000,
     min_evidence: float = 8.0,
     penalty: float = 0.1,
     text: str = "text",
@@ -60,9 +59,9 @@ def train_toxicity(
 
     Copies of a text count once on both sides, and ``prior`` is the toxic share of the different texts.
 
-    Of the toxic texts, the ``max_toxic`` different ones with the lowest hashes are used. A feature is kept
-    if its log-likelihood ratio reaches ``min_evidence`` and is among the ``max_features`` best. A unit
-    of weight costs as much as ``penalty`` missed examples. Nothing but the text is looked at.
+    Of the toxic texts, the ``max_toxic`` different ones with the lowest hashes are used. Every feature
+    whose log-likelihood ratio reaches ``min_evidence`` is kept. A unit of weight costs as much as
+    ``penalty`` missed examples. Nothing but the text is looked at.
 
     Null texts count as empty. Without toxic rows, unlabelled rows or any telling feature, or with a
     prior of 0 or 1, the model gives every text the prior as its score.
@@ -82,8 +81,7 @@ def train_toxicity(
         in_toxic = _document_counts(toxic, np.ones(1 << FEATURE_BITS, bool))
         in_all = _document_counts(_different(unlabelled, copies), in_toxic > 1)
         evidence = _evidence(in_toxic, n_toxic, in_all, n_unlabelled, prior)
-        telling = np.flatnonzero(evidence >= min_evidence)
-        features = np.sort(telling[np.argsort(-evidence[telling], kind="stable")[:max_features]])
+        features = np.flatnonzero(evidence >= min_evidence)
         if not len(features):
             return flat
         columns_of = arrays.text_function(partial(_columns, features, _marked(features)), "array<int>")

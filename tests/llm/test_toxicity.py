@@ -4,6 +4,7 @@ The insults are made up.
 """
 
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +76,18 @@ def test_the_risk_on_negatives_is_not_driven_below_zero():
     assert unlabelled.mean_score(weights)[0] - 0.3 * positives.mean_score(weights)[0] > -0.05
 
 
+def test_the_rarest_of_thousands_of_insults_are_learned_too(spark):
+    rng = random.Random(3)
+    insults = ["".join(rng.choices(string.ascii_lowercase, k=9)) for _ in range(4000)]
+    rare, frequent = insults[:100], [" ".join(insults[first : first + 4]) for first in range(100, 4000, 4)]
+    toxic = [(1, f"{text} {n}") for n, text in enumerate(frequent * 8 + rare * 7)]
+    clean = spark.range(9 * len(toxic)).selectExpr("0L as doc_id", "concat('plain ', id) as text")
+    learned = train_toxicity(documents(spark, toxic), documents(spark, toxic).union(clean), prior=0.1)
+    scored = rows_of(score_toxicity(documents(spark, [(0, "plain"), *[(1, text) for text in rare + frequent]]), learned))
+    assert all((row["score"] >= 0.5) == row["doc_id"] for row in scored)
+    assert len(learned.features) > 20_000
+
+
 def test_odd_rows_are_scored_by_their_whole_text_alone(spark, model):
     texts = [*ODD_TEXTS, "filler " * 200_000 + "grulkest", "grulkest"]
     rows = with_clashing_columns(documents(spark, [(None, text) for text in texts * 2]))
