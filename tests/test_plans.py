@@ -8,6 +8,7 @@ from feedmill.monitoring.service import approx_latency_quantiles
 from feedmill.operators.envelopes import unpack
 from feedmill.operators.keyed import join_on, last_per_key, near, top_per_key
 from feedmill.operators.records import mapped_records, rejected_records
+from feedmill.plans.jobs import with_job_id
 from feedmill.sources.tables import read_table
 
 
@@ -67,6 +68,20 @@ def test_a_hot_key_is_split_when_rows_join_their_own_aggregate(lopsided, plan_of
     assert "skew=true" in plan_of(joined)
 
 
+def test_payloads_are_not_broadcast_to_a_long_job_table(spark, plan_of, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    lines = spark.range(-2, 3).selectExpr("string(id) as job_uid", "repeat(string(id), 1000) as payload")
+
+    def of_known_jobs(n_jobs):
+        jobs = spark.range(n_jobs).selectExpr("id", "string(id) as uid")
+        known = with_job_id(lines, jobs).where(F.isnotnull("job_id"))
+        assert sorted(map(tuple, known.collect())) == [(str(n), 1000 * str(n), n) for n in range(3)]
+        return known
+
+    assert "Broadcast" not in plan_of(of_known_jobs(50_000))
+    assert "BuildRight" in plan_of(of_known_jobs(100))
+
+
 def test_one_old_value_opens_only_its_own_stretch_of_a_history(spark):
     new = spark.range(90_000, 90_100).union(spark.range(5, 6))
     assert near(spark.range(100_000), new, "id", margin=2).count() == 104 + 5
