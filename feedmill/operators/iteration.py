@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from feedmill.operators.keyed import join_on
 from feedmill.sources.folders import Scratch
 
-# A frame of a few numbers per row is broadcast up to this many rows, some tens of megabytes.
-MAX_BROADCAST_ROWS = 1_000_000
+# A broadcast state passes through the driver anew in every step, so it must stay under about a megabyte.
+MAX_BROADCAST_ROWS = 10_000
 
 
 class Iteration:
@@ -40,4 +40,7 @@ class Iteration:
 
 def join_state(rows: DataFrame, state: DataFrame, key: str, counted: int) -> DataFrame:
     """Join a narrow ``state`` of ``counted`` rows: broadcast if it is small, else shuffled with hot keys split."""
-    return rows.join(F.broadcast(state), key) if counted <= MAX_BROADCAST_ROWS else join_on(rows, state, [key])
+    if counted <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(state), key)
+    # Left to itself, Spark would still broadcast either side up to its own threshold, step after step.
+    return join_on(rows, state.hint("shuffle_hash"), [key])

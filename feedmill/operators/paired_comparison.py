@@ -65,7 +65,7 @@ def _move(results: DataFrame, state: DataFrame, step: Column, depth: int, player
         F.expr("sum(games * upset * (1 - upset)) as bend"),
         F.expr("sum(games * loss) as misfit"),
     )
-    return sums.join(moved, "player").selectExpr(
+    return join_state(sums, moved, "player", players).selectExpr(
         "player",
         "games",
         "wins",

@@ -93,6 +93,24 @@ def test_lopsided_results_converge_without_broadcasts(spark, monkeypatch, settin
     assert [rank for _, rank in ranks] == pytest.approx(list(exact_prestige(wins)), rel=0.001)
 
 
+def test_the_steps_for_many_teams_send_no_state_through_the_driver(spark, monkeypatch, capsys):
+    step = iteration.Iteration.step
+
+    def explaining(self, state, **measures):
+        state.explain()
+        return step(self, state, **measures)
+
+    monkeypatch.setattr(iteration.Iteration, "step", explaining)
+    n_pairs, wins = 10_000, np.array([[0.0, 1.0], [0.0, 0.0]])
+    results = spark.range(n_pairs).selectExpr("2 * id as winner", "2 * id + 1 as loser", "1L as games")
+    ranks = [rank for _, rank in tuples_of(page_rank(results.toDF("target", "source", "weight")))]
+    assert ranks == pytest.approx(n_pairs * list(exact_prestige(wins) / n_pairs), rel=0.001)
+    skills = [row[-1] for row in tuples_of(fit_skills(results))]
+    assert skills == pytest.approx(n_pairs * list(exact_skills(wins)), abs=0.008)
+    plans = capsys.readouterr().out
+    assert plans.count("Join") > 0 and plans.count("Broadcast") == 0
+
+
 @on_all_tables
 def test_circuits(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
