Quality rules (op5): find the commonest words without shuffling the vocabulary

Symptom: To learn twelve common words and one character histogram per language, every task shuffled its whole vocabulary, which is mostly long, rare words.
Evidence: On the 0.51 GB input that one exchange carried 17,352,627 rows and 329 of the 333 MB shuffled, and the stored vocabulary of 4,470,188 rows was then read twice.
Fix: Count short words one by one and long words in 1,024 hash buckets per language, and recount a bucket by word only if it could hold one of the commonest, so the lists stay exact. Character classes are summed per text in the same scan, each cut out in turn to keep that cheap.
Effect: at 0.6 GB of input CPU 636 -> 612 s, shuffle 1.63 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.21 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 134 -> 67 MB; at 6 GB of input CPU 3918 -> 3906 s, shuffle 1.85 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 12.51 -> 12.07 GB, longest task 62 -> 71 s, peak JVM execution memory of a task 235 -> 67 MB; with hot keys, at 0.6 GB of input CPU 371 -> 341 s, shuffle 0.51 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.36 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -5,7 +5,9 @@ about equally often, whatever it is about. Markup, shouting, keyword lists and t
 Both histograms are compared with the language's by their Jensen-Shannon distance, from 0 to 1.
 So is the share of all common words together, which needs far fewer words to be told from chance.
 
-Everything is a built-in function. Only word counts are shuffled, after each task has summed its own.
+Everything is a built-in function. Only counts are shuffled, after each task has summed its own. Most
+of a vocabulary is long, rare words, so those are counted in hash buckets. No word is commoner than
+its bucket, and only a bucket that could hold one of the commonest is counted again, word by word.
 """
 
 import math
@@ -15,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.columns import bind, constant
-from feedmill.llm.frames import or_empty, with_fields, words_of
+from feedmill.llm.frames import lookup_table, or_empty, with_fields, words_of
 from feedmill.operators.keyed import join_on, list_in_order, top_per_key
 from feedmill.session import configure
 from feedmill.sources.folders import Scratch
@@ -24,9 +26,14 @@ SYMBOLS = "[#*$%&|<>]"
 # Letters that are not capitals, which is most of any prose, and then the rarer classes of characters.
 PLAIN_LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
 RARER_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", ".,;:'\"()’“”«»、。，\\-", "!?¡¿！？")
+N_CLASSES = len(RARER_CLASSES) + 3
 # The references travel with every task, so a column with more values than this is refused as a language.
 MAX_LANGUAGES = 10_000
 FEW_REPEATS = 32
+# These two affect only the cost. In most languages the commonest words are this short, and each is
+# several times as frequent as an average bucket of the longer ones.
+SHORT_WORD_CHARS = 5
+WORD_BUCKETS = 1024
 
 
 @dataclass(frozen=True)
@@ -54,20 +61,22 @@ def language_references(
     Rows without a language count only if no row has one. The result is plain data, so references
     from trusted text can be saved as JSON and used on other corpora.
     """
-    words = documents.select(F.col(language).cast("string").alias("language"), F.explode(words_of(text)).alias("word"))
+    texts = documents.select(F.col(language).cast("string").alias("language"), words_of(text).alias("words"))
     with Scratch(configure(documents.sparkSession)) as scratch:
-        vocabulary = scratch.keep(words.groupBy("language", "word").count())
-        # Words that differ only in their plain letters have the same classes, which are then counted once.
-        shape = F.regexp_replace("word", f"[{PLAIN_LETTERS}]", "a").alias("shape")
-        shapes = vocabulary.groupBy("language", shape).agg(F.sum("count").alias("count"))
-        classed = shapes.withColumn("classes", _class_counts(F.col("shape"), F.lit(1)))
-        sums = [F.sum(F.col("classes")[index] * F.col("count")) for index in range(len(RARER_CLASSES) + 3)]
-        totals = classed.groupBy("language").agg(F.array(*sums).alias("classes"), F.sum("count").alias("n_words"))
-        top = top_per_key(vocabulary, ["language"], [F.desc("count"), "word"], n_common_words, "rank")
-        common = top.groupBy("language").agg(list_in_order(F.struct("word", "count"), "rank").alias("common"))
-        found = join_on(totals, common, ["language"]).orderBy("language").take(MAX_LANGUAGES + 1)
-    if len(found) > MAX_LANGUAGES:
-        raise ValueError(f"{language} has over {MAX_LANGUAGES} values; is it really the language?")
+        counts = scratch.keep(_bucketed_counts(texts))
+        sums = [F.sum(F.col("classes")[index]) for index in range(N_CLASSES)]
+        totals = counts.groupBy("language").agg(F.array(*sums).alias("classes"), F.sum("count").alias("n_words"))
+        with_common = join_on(totals, _commonest(counts, n_common_words), ["language"])
+        found = with_common.orderBy("language").take(MAX_LANGUAGES + 1)
+        if len(found) > MAX_LANGUAGES:
+            raise ValueError(f"{language} has over {MAX_LANGUAGES} values; is it really the language?")
+        found = [row for row in found if row.language is not None or len(found) == 1]
+        commonest = {row.language: row.common for row in found}
+        # A bucket has the empty word, which wins ties, so a list without one is final.
+        if in_doubt := [row.language for row in found if any(word == "" for word, _ in row.common)]:
+            of_those = F.isnull("language") if in_doubt == [None] else F.col("language").isin(in_doubt)
+            candidates = _candidate_counts(texts.where(of_those), counts.where(of_those), n_common_words, scratch)
+            commonest |= dict(_commonest(candidates, n_common_words).collect())
 
     def reference(language: str | None, classes: list[int], n_words: int, common: list[tuple[str, int]]) -> dict:
         words, counts = zip(*common)
@@ -78,7 +87,7 @@ def language_references(
             "word_shares": [count / n_words for count in [*counts, n_words - sum(counts)]],
         }
 
-    return [reference(*row) for row in found if row.language is not None or len(found) == 1]
+    return [reference(row.language, row.classes, row.n_words, commonest[row.language]) for row in found]
 
 
 def assess_quality(
@@ -114,6 +123,44 @@ def keep_quality(
     return documents.where(_assessment(documents, rules, references, language, text)["kept"])
 
 
+def _bucketed_counts(texts: DataFrame) -> DataFrame:
+    """For each language, the ``count`` of each short ``word`` and of each ``bucket`` of longer words.
+
+    A text's histogram of ``classes`` is added where its first word is, so they sum to the language's.
+    """
+    classed = texts.withColumn("classes", _class_counts(F.concat_ws("", "words"), F.size("words")))
+    # For a plain posexplode Spark would add a filter that splits each text again.
+    words = classed.select("language", "classes", F.posexplode_outer("words").alias("pos", "word"))
+    word = F.when(F.length("word") <= SHORT_WORD_CHARS, F.col("word")).otherwise("").alias("word")
+    sums = [F.sum(F.when(F.col("pos") == 0, F.col("classes")[index])) for index in range(N_CLASSES)]
+    groups = words.where(F.isnotnull("word")).groupBy("language", word, _bucket().alias("bucket"))
+    return groups.agg(F.count("*").alias("count"), F.array(*sums).alias("classes"))
+
+
+def _candidate_counts(texts: DataFrame, counts: DataFrame, n: int, scratch: Scratch) -> DataFrame:
+    """The ``count`` of each short word, and of each word in a bucket that is as frequent as the ``n``-th short one."""
+    short = counts.where(F.col("word") != "").select("language", "word", "count")
+    bars = _commonest(short, n).select("language", F.get("common", n - 1)["count"].alias("bar"))
+    buckets = join_on(counts.where(F.col("word") == ""), bars, ["language"], "left")
+    frequent = buckets.where(F.col("count") >= F.zeroifnull("bar")).select("language", "bucket")
+    vocabulary = texts.select("language", F.explode_outer("words").alias("word")).groupBy("language", "word").count()
+    # While the buckets are few enough to broadcast, Spark drops the other words before it counts.
+    wanted = lookup_table(frequent, 128, scratch)
+    long = join_on(vocabulary.withColumn("bucket", _bucket()), wanted, ["language", "bucket"], "left_semi")
+    return short.unionByName(long.drop("bucket"))
+
+
+def _bucket() -> Column:
+    """The bucket of a long ``word``, and -1 for any other."""
+    return F.when(F.length("word") > SHORT_WORD_CHARS, F.pmod(F.hash("word"), WORD_BUCKETS)).otherwise(-1)
+
+
+def _commonest(counts: DataFrame, n: int) -> DataFrame:
+    """For each language the list ``common`` of its first ``n`` words with their counts, ties by word."""
+    top = top_per_key(counts, ["language"], [F.desc("count"), "word"], n, "rank")
+    return top.groupBy("language").agg(list_in_order(F.struct("word", "count"), "rank").alias("common"))
+
+
 def _assessment(
     documents: DataFrame, rules: QualityRules, references: list[dict] | None, language: str, text: str
 ) -> Column:
@@ -217,11 +264,17 @@ def _limit(rules: QualityRules, distance: float, free_bins: int, n_words: Column
 def _class_counts(characters: Column, n_words: Column) -> Column:
     """The histogram of the ``characters`` of some words: word gaps, plain letters, each rarer class, all else."""
 
-    def split(rare: Column) -> Column:
-        classes = [f"[{members}]" for members in RARER_CLASSES] + [f"[^{''.join(RARER_CLASSES)}]"]
-        return F.array(n_words, F.length(characters) - F.length(rare), *[_count(rare, class_) for class_ in classes])
+    def cut_in_turn(text: Column, patterns: list[str]) -> Column:
+        if not patterns:
+            return F.array(F.length(text))
+        return bind(
+            F.regexp_replace(text, patterns[0], ""),
+            lambda rest: F.array_prepend(cut_in_turn(rest, patterns[1:]), F.length(text) - F.length(rest)),
+        )
 
-    return bind(F.regexp_replace(characters, f"[{PLAIN_LETTERS}]+", ""), split)
+    # A class is counted by cutting it out, which leaves the next less to search. ASCII letters match faster alone.
+    classes = [f"[a-z]+|[{PLAIN_LETTERS}]+", *[f"[{members}]+" for members in RARER_CLASSES]]
+    return F.array_prepend(bind(characters, lambda text: cut_in_turn(text, classes)), n_words).cast("array<long>")
 
 
 def _count(text: Column, character_class: str) -> Column:

@@ -2,10 +2,13 @@
 
 import math
 import random
+from collections import Counter
+from unittest.mock import patch
 
 import pytest
 
 from feedmill.llm.quality import assess_quality, keep_quality, language_references
+from feedmill.sources.folders import Scratch
 from tests.helpers import frame, rows_of, tuples_of
 from tests.llm import by_hand
 from tests.llm.corpus import COMMON, ODD_TEXTS, prose, with_clashing_columns
@@ -41,6 +44,49 @@ def test_references_hold_each_languages_commonest_words(references):
     assert all(sum(one[shares]) == pytest.approx(1) for one in references for shares in ("class_shares", "word_shares"))
 
 
+@pytest.mark.parametrize("languages", [("short", "long", "tied", "few", "flat", "odd"), (None,)])
+def test_references_are_exact_whatever_the_length_of_the_commonest_words(spark, languages):
+    # Word lists made up for the test. Every row comes twice, and some have no words.
+    rare = " ".join(f"rareword{number}" for number in range(3000))
+    texts = {
+        "short": [rare, "a bb ccc " * 50],
+        "long": [rare, "a bb ccc " * 50, "Lengthy " * 60],
+        "tied": ["b c d aaaaaaaa"],
+        "few": ["onlyoneword"],
+        "flat": [rare],
+        "odd": ODD_TEXTS,
+        None: [rare, "a bb " * 50, "Lengthy " * 40],
+    }
+    rows = [(1, text, language) for language in [*languages, None] for text in [*texts[language], None, " "]] * 2
+    found = language_references(frame(spark, SCHEMA, [*rows, (2, "", "wordless")]), n_common_words=3)
+    assert [one["language"] for one in found] == sorted(languages)
+    for one in found:
+        counts = Counter(word.decode() for text in texts[one["language"]] for word in (text or "").encode().split())
+        top = sorted(counts, key=lambda word: (-counts[word], word))[:3]
+        assert one["common_words"] == top
+        assert one["word_shares"][:-1] == [counts[word] / counts.total() for word in top]
+
+
+def test_class_shares_count_every_text_once(spark):
+    rows = [(1, text, "en") for text in ["a Éb, a 12 #!"] * 2 + ["Lengthy a", None, "\n"]] + [(2, "X", None)]
+    [found] = language_references(frame(spark, SCHEMA, rows))
+    assert found["class_shares"] == [count / 38 for count in [12, 13, 3, 4, 2, 2, 2]]
+
+
+@pytest.mark.parametrize("common", ["a", "lengthy"])
+def test_rare_long_words_are_not_gathered_one_by_one(spark, common):
+    texts = spark.range(50_000).selectExpr(f"'{common} of the to rareword' || id as text", "'en' as lang")
+    keep, sizes = Scratch.keep, []
+
+    def keep_and_count(scratch, rows):
+        sizes.append((kept := keep(scratch, rows)).count())
+        return kept
+
+    with patch.object(Scratch, "keep", keep_and_count):
+        [found] = language_references(texts, n_common_words=3)
+    assert found["common_words"] == [common, "of", "the"] and sum(sizes) < 2_000
+
+
 def test_the_distance_is_that_of_jensen_and_shannon(spark):
     def distance(counts, shares):
         pairs = [(count / sum(counts), share) for count, share in zip(counts, shares)]
